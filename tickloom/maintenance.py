@@ -1,0 +1,68 @@
+"""Batch jobs that change a stored bar table. Running any of them twice equals running it once."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.swing import THRESHOLD_PCT
+from tickloom.operators import revisions
+from tickloom.operators.bars import finish_bars, trade_bars
+from tickloom.operators.trades import timed_trades
+from tickloom.sources.bar_tables import BarTable
+from tickloom.sources.storage import Location, materialize
+from tickloom.sources.tables import KeyedTable
+
+
+def apply_writes(table: BarTable, updates: DataFrame, loads: int) -> None:
+    """Replay a log of writes in ``write_id`` order. An interrupted replay skips finished loads."""
+    first, last = updates.agg(F.min("write_id"), F.max("write_id")).first()
+    if first is None:
+        return
+    step = (last - first) // loads + 1
+    for start in range(first, last + 1, step):
+        end = min(start + step - 1, last)
+        load = updates.where(F.col("write_id").between(start, end))
+        table.upsert(revisions.current_bars(load), f"writes.{start}.{end}")
+
+
+def backfill(
+    table: BarTable, records: DataFrame, assets: DataFrame, threshold: float = THRESHOLD_PCT
+) -> DataFrame:
+    """Recompute bars from archived trades, late ones included, upsert them and return them.
+
+    The records must cover whole minutes, since each bar replaces the stored one.
+    """
+    return _upsert(table, finish_bars(trade_bars(timed_trades(records)), assets, threshold))
+
+
+def reflag(table: BarTable, threshold: float = THRESHOLD_PCT) -> DataFrame:
+    """Apply a threshold to all stored bars, and return those it corrected."""
+    return _upsert(table, revisions.reflagged_bars(table.read(), threshold))
+
+
+def reenrich(table: BarTable, assets: DataFrame) -> DataFrame:
+    """Apply metadata with one row per symbol to all stored bars, and return those it corrected."""
+    return _upsert(table, revisions.reenriched_bars(table.read(), assets))
+
+
+def compact(table: KeyedTable) -> None:
+    """Fold the table's revisions into one load, and check that each key then occurs once."""
+    table.compact()
+    repeated = table.read().groupBy(*table.key).count().where(F.col("count") > 1).first()
+    if repeated:
+        raise ValueError(f"{table.location} holds a key more than once: {repeated}")
+
+
+def roll_up_hours(bars: DataFrame, location: Location) -> KeyedTable:
+    """Replace, in an hourly table, the whole hours that these minute bars cover."""
+    hourly = materialize(revisions.hourly_bars(bars))
+    table = KeyedTable(location, hourly.schema, ["hour_start", "symbol"], "hour_start").create()
+    covered = table.read().join(hourly.select("hour_start").distinct(), "hour_start", "left_semi")
+    table.upsert(hourly, delete=covered.join(hourly, table.key, "left_anti"))
+    return table
+
+
+def _upsert(table: BarTable, changes: DataFrame) -> DataFrame:
+    """Settle the changes first: they may be computed from the very table they are written to."""
+    changes = materialize(changes)
+    table.upsert(changes)
+    return changes
