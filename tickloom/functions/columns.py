@@ -1,6 +1,6 @@
 """Small tools for composing column expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_
 
@@ -28,6 +28,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body mentions it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def evaluate_once(**values: Column) -> Column:
     """Select costly values so that later filters reuse them.
 

@@ -19,7 +19,10 @@ _LONG_DIGITS = 19
 def parse_amount(text: ColumnOrName) -> Column:
     """A decimal with optional sign and exponent, NaN or Infinity as a double; otherwise null."""
     text = as_column(text)
-    return F.when(text.rlike(_AMOUNT), text.try_cast("double"))
+    # Text with a digit at both ends has no such spelling but the hexadecimal one.
+    skips_pattern = (text >= "0") & F.substring(text, -1, 1).between("0", "9")
+    skips_pattern &= ~text.startswith("0x") & ~text.startswith("0X")
+    return F.when(skips_pattern | text.rlike(_AMOUNT), text.try_cast("double"))
 
 
 def truncate_to_long(text: ColumnOrName) -> Column:

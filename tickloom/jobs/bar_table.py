@@ -1,4 +1,4 @@
-"""Batch jobs that change a stored bar table. Running any of them twice equals running it once."""
+"""Loading, correcting, compacting and rolling up a stored bar table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -18,6 +18,7 @@ from tickloom.operators.components import connected_components, local_components
 from tickloom.operators.joins import join_lookup
 from tickloom.operators.ordering import first_per_key
 from tickloom.operators.returns import MIN_RETURNS, return_matrix
+from tickloom.session import shuffle_partitions
 from tickloom.sources.storage import materialize
 
 BLOCK_SYMBOLS = 1000
@@ -133,7 +134,7 @@ def _over_tiles(
         return pd.concat(summarize(tile)) if tile.correlation.size else pd.DataFrame()
 
     # Tiles are little data but much work, so their tasks must not be merged by size.
-    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(vectors.sparkSession)
     return (
         vectors.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))

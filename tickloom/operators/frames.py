@@ -1,15 +1,17 @@
 """Raw JSON frames checked against the trade contract.
 
 Frames are read as variants, the one JSON form in Spark that is strict about syntax, keeps key
-case, tells null from absent, and tells a number from a quoted one.
+case, tells null from absent, and tells a number from a quoted one. Of repeated keys the last
+wins. Spark has only a session-wide switch for that, which the operators here turn on.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import all_of, evaluate_once, named
+from tickloom.functions.columns import all_of, evaluate_once, let, named, record
 from tickloom.functions.numbers import truncate_to_long
-from tickloom.schemas import FRAME, TRADE_FIELDS
+from tickloom.functions.plain_frames import outline, plain_trade
+from tickloom.schemas import ENVELOPE_KEY, FRAME, TEXT_FIELDS, TIME_FIELDS, TRADE_FIELDS
 
 ACCEPTED = "accepted"
 NOT_OBJECT = "not_object"
@@ -17,31 +19,14 @@ MISSING_FIELD = "missing_field"
 BAD_TIME = "bad_time"
 VERDICTS = (ACCEPTED, NOT_OBJECT, MISSING_FIELD, BAD_TIME)
 
-ENVELOPE_KEY = "data"
-TIME_FIELDS = ("E", "T")
-TEXT_FIELDS = ("e", "s", "p", "q")
 NULL_TEXT = "None"
 
 _MEMBERS = "map<string, variant>"
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:
-    """Add ``members``, the frame as a map; null unless the whole text is one JSON object.
-
-    Of repeated keys the last wins. Spark has only a session-wide switch for that, turned on here.
-    """
-    frames.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after one value and would overlook text behind it. In an array, the frame
-    # is followed directly by its checksum only if nothing else comes between.
-    checksum = F.xxhash64("frame_text")
-    sealed = F.concat(F.lit("["), "frame_text", F.lit(","), checksum.cast("string"), F.lit("]"))
-    members = F.when(
-        F.try_variant_get("_sealed", "$[1]", "long") == checksum,
-        F.try_variant_get("_sealed", "$[0]", _MEMBERS),
-    )
-    return frames.withColumn("_sealed", F.try_parse_json(sealed)).select(
-        *frames.columns, evaluate_once(members=members)
-    )
+    """Add ``members``, the frame as a map; null unless the whole text is one JSON object."""
+    return _with_parsed(frames, members=_members(F.col("frame_text")))
 
 
 def unwrap_envelopes(frames: DataFrame) -> DataFrame:
@@ -49,11 +34,11 @@ def unwrap_envelopes(frames: DataFrame) -> DataFrame:
 
     Only one level is unwrapped. The payload is null if it is not an object.
     """
-    inner = F.col("members")[ENVELOPE_KEY]
-    payload = F.when(inner.isNull(), F.col("members")).otherwise(inner.try_cast(_MEMBERS))
-    return parse_frames(frames).select(
-        *frames.columns, evaluate_once(is_wrapped=inner.isNotNull(), payload=payload)
+    members = F.col("members")
+    unwrapped = evaluate_once(
+        is_wrapped=members[ENVELOPE_KEY].isNotNull(), payload=_payload(members)
     )
+    return parse_frames(frames).select(*frames.columns, unwrapped)
 
 
 def check_contract(frames: DataFrame) -> DataFrame:
@@ -61,31 +46,15 @@ def check_contract(frames: DataFrame) -> DataFrame:
 
     Only the two times are checked for type. The other four become text whatever they hold.
     """
-    payload = F.col("payload")
-    coerced = unwrap_envelopes(frames).select(
-        *frames.columns,
-        evaluate_once(
-            is_object=payload.isNotNull(),
-            **{
-                column: (_as_time if name in TIME_FIELDS else _as_text)(payload[name])
-                for name, column in TRADE_FIELDS.items()
-            },
-            is_complete=all_of(payload[name].isNotNull() for name in TRADE_FIELDS),
-        ),
-    )
-    has_times = all_of(F.isnotnull(TRADE_FIELDS[name]) for name in TIME_FIELDS)
-    verdict = (
-        F.when(~F.col("is_object"), NOT_OBJECT)
-        .when(~F.col("is_complete"), MISSING_FIELD)
-        .when(~has_times, BAD_TIME)
-        .otherwise(ACCEPTED)
-    )
-    is_accepted = F.col("is_complete") & has_times
-    return coerced.select(
-        *frames.columns,
-        verdict.alias("verdict"),
-        *[F.when(is_accepted, F.col(column)).alias(column) for column in TRADE_FIELDS.values()],
-    )
+    text = F.col("frame_text")
+
+    def accept_or_parse(plain: Column) -> Column:
+        accepted = record(verdict=F.lit(ACCEPTED), trade=plain)
+        parsed = let(let(_members(text), _payload), _check_payload)
+        return F.when(plain.isNotNull(), accepted).otherwise(parsed)
+
+    checked = _with_parsed(frames, checked=let(plain_trade(text), accept_or_parse))
+    return checked.select(*frames.columns, "checked.verdict", "checked.trade.*")
 
 
 def accepted_trades(checked: DataFrame) -> DataFrame:
@@ -102,29 +71,84 @@ def rejected_frames(checked: DataFrame) -> DataFrame:
     )
 
 
+def without_accepted_text(checked: DataFrame) -> DataFrame:
+    """Only a quarantine needs a frame's text, so a cache can be spared that of accepted frames."""
+    text = F.when(F.col("verdict") != ACCEPTED, F.col("frame_text"))
+    return checked.withColumn("frame_text", text)
+
+
 def field_drift(frames: DataFrame) -> DataFrame:
-    """How often, and from when to when, each payload key was sent with each JSON type."""
-    fields = unwrap_envelopes(frames).select(
-        "received_at", F.explode("payload").alias("field_name", "value")
+    """How often, and from when to when, each payload key was sent with each JSON type.
+
+    Frames are counted by outline first, so that a layout is parsed once rather than per frame.
+    """
+    seen = named(
+        frame_count=F.sum("frame_count"),
+        first_seen=F.min("first_seen"),
+        last_seen=F.max("last_seen"),
+    )
+    sightings = named(frame_count=F.lit(1), first_seen="received_at", last_seen="received_at")
+    layouts = (
+        frames.select(outline("frame_text").alias("frame_text"), *sightings)
+        .groupBy("frame_text")
+        .agg(*seen)
     )
     name, kind = F.col("field_name"), F.col("json_type")
     in_contract = (name.isin(*TEXT_FIELDS) & (kind == "string")) | (
         name.isin(*TIME_FIELDS) & (kind == "number")
     )
     return (
-        fields.withColumn("sql_type", F.schema_of_variant("value"))
-        .groupBy(name, _json_type(F.col("sql_type")).alias("json_type"))
-        .agg(
-            *named(
-                frame_count=F.count("*"),
-                first_seen=F.min("received_at"),
-                last_seen=F.max("received_at"),
-            )
-        )
+        unwrap_envelopes(layouts)
+        .select("*", F.explode("payload").alias("field_name", "value"))
+        .groupBy(name, let(F.schema_of_variant("value"), _json_type).alias("json_type"))
+        .agg(*seen)
         .withColumn("in_contract", in_contract)
     )
 
 
+def _with_parsed(frames: DataFrame, **values: Column) -> DataFrame:
+    frames.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return frames.select("*", evaluate_once(**values))
+
+
+def _members(text: Column) -> Column:
+    # The parser stops after one value and would overlook text behind it. In an array, the frame
+    # is followed directly by its checksum only if nothing else comes between.
+    checksum = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+
+    def unseal(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "long") == checksum
+        return F.when(is_whole, F.try_variant_get(pair, "$[0]", _MEMBERS))
+
+    return let(F.try_parse_json(sealed), unseal)
+
+
+def _payload(members: Column) -> Column:
+    inner = members[ENVELOPE_KEY]
+    return F.when(inner.isNull(), members).otherwise(inner.try_cast(_MEMBERS))
+
+
+def _check_payload(payload: Column) -> Column:
+    coerced = {
+        column: (_as_time if name in TIME_FIELDS else _as_text)(payload[name])
+        for name, column in TRADE_FIELDS.items()
+    }
+    is_complete = all_of(payload[name].isNotNull() for name in TRADE_FIELDS)
+
+    def decide(trade: Column) -> Column:
+        has_times = all_of(trade[TRADE_FIELDS[name]].isNotNull() for name in TIME_FIELDS)
+        verdict = (
+            F.when(payload.isNull(), NOT_OBJECT)
+            .when(~is_complete, MISSING_FIELD)
+            .when(~has_times, BAD_TIME)
+            .otherwise(ACCEPTED)
+        )
+        return record(verdict=verdict, trade=F.when(is_complete & has_times, trade))
+
+    return let(record(**coerced), decide)
+
+
 def _as_text(value: Column) -> Column:
     # By way of a double, an unquoted 2.50 reads "2.5" and 100.0 keeps its ".0".
     has_fraction = F.schema_of_variant(value).startswith("DECIMAL")
@@ -135,7 +159,7 @@ def _as_text(value: Column) -> Column:
 def _as_time(value: Column) -> Column:
     is_whole = F.schema_of_variant(value) == "BIGINT"
     return F.when(is_whole, value.try_cast("long")).otherwise(
-        truncate_to_long(value.try_cast("string"))
+        let(value.try_cast("string"), truncate_to_long)
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from tickloom.session import shuffle_partitions
 from tickloom.sources.storage import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tickloom.broadcastLimitBytes"
@@ -43,7 +44,7 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     sizes = materialize(rows.groupBy(*on).count())
     fair_share = (sizes.agg(F.sum("count")).first()[0] or 1) / partitions
     # Fewer keys than there are partitions can exceed a fair share.

@@ -1,7 +1,8 @@
 """Ordered computations that stay parallel when one key holds most of the rows.
 
-A plain ``Window.partitionBy(key)`` hands a whole key to one task. Everything here cuts a key's
-rows into blocks, works on the blocks side by side, and lets only small summaries cross them.
+A plain ``Window.partitionBy(key)`` hands a whole key to one task, so it is used only after a count
+has shown that no key is busy. Otherwise a key's rows are cut into blocks, the blocks are worked on
+side by side, and only small summaries cross them.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,11 +14,15 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName, as_column
 from tickloom.functions.times import DAY, floor_to_multiple, micros
+from tickloom.session import shuffle_partitions
 from tickloom.sources.storage import materialize
 
 Aggregate = Callable[[ColumnOrName], Column]
 WindowMeasures = Callable[[WindowSpec], Mapping[str, Column]]
 
+BUSY_KEY_SETTING = "spark.tickloom.busyKeyRows"
+_DEFAULT_BUSY_KEY_ROWS = 50_000
+
 ROW = "_row"
 _BLOCK = "_block"
 _GROUP = "_group"
@@ -44,6 +49,17 @@ def lowest(value: ColumnOrName) -> Running:
     return Running(value, F.min, F.least)
 
 
+def has_busy_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a key outweighs both a shuffle partition and ``spark.tickloom.busyKeyRows``."""
+    if not keys:
+        return True
+    spark = rows.sparkSession
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    largest, everything = sizes.agg(F.max("_rows"), F.sum("_rows")).fillna(0).first()
+    harmless = int(spark.conf.get(BUSY_KEY_SETTING, str(_DEFAULT_BUSY_KEY_ROWS)))
+    return largest > max(harmless, everything / shuffle_partitions(spark))
+
+
 def sort_into_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort the rows across the cluster and give each a ``ROW`` id that rises, with gaps, in order.
 
@@ -67,6 +83,11 @@ def with_position(
     size: str | None = None,
 ) -> DataFrame:
     """Number each key's rows from 1 in order, and optionally add their count as ``size``."""
+    if not has_busy_key(rows, keys):
+        window = Window.partitionBy(*keys).orderBy(*order)
+        sizes = [F.count("*").over(_all_rows(window)).alias(size)] if size else []
+        return rows.select("*", F.row_number().over(window).cast("long").alias(name), *sizes)
+
     blocks, group = _grouped_blocks(rows, keys, order)
     whole = Window.partitionBy(*group)
     through = F.sum("_rows").over(whole.orderBy(_BLOCK))
@@ -98,12 +119,16 @@ def with_preceding(
 ) -> DataFrame:
     """Add aggregates over the key's rows before each row, and over all the key's rows."""
     overall = overall or {}
+    if not has_busy_key(rows, keys):
+        window = Window.partitionBy(*keys).orderBy(*order)
+        return rows.select("*", *_running(window, preceding, overall, lambda _: F.lit(None)))
+
     blocks, group = _grouped_blocks(rows, keys, order)
     partials = blocks.groupBy(*group, _BLOCK).agg(
         *[m.aggregate(m.value).alias(name) for name, m in {**preceding, **overall}.items()]
     )
     all_blocks = Window.partitionBy(*group)
-    earlier_blocks = all_blocks.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = _earlier_rows(all_blocks.orderBy(_BLOCK))
     # Only keys that cross a border need a carry: at most two rows per shuffle partition.
     carries = partials.select(
         F.struct(*group, _BLOCK).alias("_piece"),
@@ -113,20 +138,10 @@ def with_preceding(
     ).where(F.col("_blocks") > 1)
 
     block = Window.partitionBy(_BLOCK, *group).orderBy(ROW)
-    earlier_rows = block.rowsBetween(Window.unboundedPreceding, -1)
-    all_rows = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    results = [
-        m.merge(F.col(name), m.aggregate(m.value).over(earlier_rows)).alias(name)
-        for name, m in preceding.items()
-    ] + [
-        F.coalesce(name, m.aggregate(m.value).over(all_rows)).alias(name)
-        for name, m in overall.items()
-    ]
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        blocks.repartitionById(partitions, _BLOCK)
+        blocks.repartitionById(shuffle_partitions(rows.sparkSession), _BLOCK)
         .join(F.broadcast(carries), F.struct(*group, _BLOCK) == F.col("_piece"), "left")
-        .select(*rows.columns, *results)
+        .select(*rows.columns, *_running(block, preceding, overall, F.col))
     )
 
 
@@ -192,13 +207,13 @@ def merge_spans(
 
     def merge_within_blocks(rows: DataFrame) -> DataFrame:
         window = Window.partitionBy(*keys, _BLOCK).orderBy(start)
-        reach = F.max(end).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        reach = F.max(end).over(_earlier_rows(window))
         opening = F.when(F.coalesce(F.col(start) - reach > gap, F.lit(True)), F.col(start))
         return (
             rows.withColumn("_opening", opening)
             .withColumn(start, F.max("_opening").over(window))
             .groupBy(*keys, _BLOCK, start)
-            .agg(F.max(end).alias(end), *[merge(name).alias(name) for name, merge in measures.items()])
+            .agg(*[merge(name).alias(name) for name, merge in {end: F.max, **measures}.items()])
         )
 
     block = F.col(_BLOCK)
@@ -230,6 +245,31 @@ def first_per_key(
     )
 
 
+def _earlier_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _all_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _running(
+    window: WindowSpec,
+    preceding: Mapping[str, Running],
+    overall: Mapping[str, Running],
+    carried: Callable[[str], Column],
+) -> list[Column]:
+    """The measures within a window, completed by what is carried in from outside it."""
+    before, whole = _earlier_rows(window), _all_rows(window)
+    return [
+        m.merge(carried(name), m.aggregate(m.value).over(before)).alias(name)
+        for name, m in preceding.items()
+    ] + [
+        F.coalesce(carried(name), m.aggregate(m.value).over(whole)).alias(name)
+        for name, m in overall.items()
+    ]
+
+
 def _grouped_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> tuple[DataFrame, list[str]]:

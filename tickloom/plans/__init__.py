@@ -1,6 +1,7 @@
 """Ready-to-run jobs of the form ``job(spark, data_dir) -> DataFrame``.
 
-A plan binds operators to the datasets in one folder. Plans that write tables, topics or
-checkpoints put them in a new folder under ``spark.checkpoint.dir`` and return what they read
-back. Each ``*_sql`` module states its neighbour's results in DuckDB SQL, for the tests.
+A plan binds operators and jobs to the datasets in one folder. Plans that write tables, topics or
+checkpoints return what they read back. They write to ``home``, where a later run goes on from the
+last, or else to scratch space under ``spark.checkpoint.dir``. Each ``*_sql`` module states its
+neighbour's results in DuckDB SQL, for the tests.
 """

@@ -14,12 +14,11 @@ from tickloom.functions.times import HOUR, floor_time
 from tickloom.operators.bars import COUNTED_BAR, flag_anomalies, trade_bars
 from tickloom.operators.messages import decode_messages
 from tickloom.operators.trades import ALLOWED_LEAD, timed_trades
-from tickloom.plans.inputs import restored_bar_table, trade_records
-from tickloom.schemas import BAR_KEY, TRADE
+from tickloom.plans.inputs import restored_bar_table, trade_records, workspace
+from tickloom.schemas import BAR_KEY, MESSAGE_POSITION, TRADE
 from tickloom.sources.bar_tables import create_bar_table
 from tickloom.sources.datasets import dataset_uri, read_dataset, stream_dataset
 from tickloom.sources.registry import newest_schema
-from tickloom.sources.storage import scratch_folder
 from tickloom.sources.tables import AppendTable, KeyedTable
 from tickloom.sources.topics import TRADE_TOPIC, captured_topic
 from tickloom.streaming import bars
@@ -33,34 +32,34 @@ DOWNTIME = timedelta(seconds=15)
 _BAR_INPUTS = ["received_at", "symbol", "price_text", "quantity_text", "trade_time_ms"]
 
 
-def launch_frames_to_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def launch_frames_to_bar_table(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Launch the whole service from nothing: frames to topic to bar table."""
-    settings = Settings(
-        home=scratch_folder(spark, "service").uri,
+    inputs = Inputs(
         frames=dataset_uri(data_dir, "raw_frames"),
         registry=dataset_uri(data_dir, "schema_versions"),
         assets=dataset_uri(data_dir, "assets"),
-        lateness=None,
     )
-    with BarService(spark, settings) as service:
-        service.catch_up()
+    with BarService(spark, Settings(home=workspace(spark, home).uri, lateness=None)) as service:
+        service.catch_up(inputs)
         return service.table.read()
 
 
 def stream_topic_to_bar_table(
-    spark: SparkSession, data_dir: str, topic: str = TRADE_TOPIC
+    spark: SparkSession, data_dir: str, topic: str = TRADE_TOPIC, home: str | None = None
 ) -> DataFrame:
     """The main job: decode a captured topic and upsert flagged, enriched minute bars."""
     schema = newest_schema(read_dataset(spark, data_dir, "schema_versions"), topic)
-    messages = captured_topic(stream_dataset(spark, data_dir, "topic_messages"), topic)
-    home = scratch_folder(spark, "bars")
-    table = create_bar_table(home)
+    backlog = stream_dataset(spark, data_dir, "topic_messages", batch_bytes=None)
+    folder = workspace(spark, home)
+    table = create_bar_table(folder)
     bars.bar_job(
-        decode_messages(messages, schema),
+        decode_messages(captured_topic(backlog, topic), schema),
         read_dataset(spark, data_dir, "assets"),
         table,
-        home / "checkpoint",
-        identity=bars.MESSAGE_IDENTITY,
+        folder / "checkpoint",
+        identity=MESSAGE_POSITION,
     ).drain()
     return table.read()
 
@@ -69,7 +68,7 @@ def stream_resume_after_stop(
     spark: SparkSession, data_dir: str, stopped_at: datetime = STOPPED_AT
 ) -> DataFrame:
     """Stop the bar job in mid-minute and restart it, so that open bars go on from their state."""
-    home = scratch_folder(spark, "bars")
+    home = workspace(spark)
     table, assets = create_bar_table(home), read_dataset(spark, data_dir, "assets")
     replay = Replay.cut_at(_bar_inputs(spark, data_dir), [stopped_at])
     for part in (0, 1):
@@ -88,7 +87,7 @@ def stream_relaunch_from_latest(
 
     Trades of the downtime are lost, and bars that both runs see keep only the second's trades.
     """
-    home = scratch_folder(spark, "bars")
+    home = workspace(spark)
     runs = Runs(home / "checkpoints")
     replay = Replay.cut_at(_bar_inputs(spark, data_dir), [stopped_at, stopped_at + downtime])
 
@@ -109,8 +108,9 @@ def stream_relaunch_from_latest(
 
 def reset_and_rebuild_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty a filled bar table and stream the archive into it with fresh state."""
-    table = restored_bar_table(spark, data_dir)
-    checkpoint = Runs(scratch_folder(spark, "checkpoints")).restart()
+    home = workspace(spark)
+    table = restored_bar_table(home, data_dir)
+    checkpoint = Runs(home / "checkpoints").restart()
     table.truncate()
     trades = stream_dataset(spark, data_dir, "trades")
     assets = read_dataset(spark, data_dir, "assets")
@@ -125,7 +125,7 @@ def stream_late_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bar_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision of every bar, with the hour of the batch that made it."""
-    home = scratch_folder(spark, "changelog")
+    home = workspace(spark)
     changelog = AppendTable(home / "changelog", bars.BAR_CHANGE).create()
     replay = Replay.by_period(_bar_inputs(spark, data_dir))
     replay.play(bars.changelog_job(replay.stream(), changelog, home / "checkpoint"))
@@ -135,7 +135,7 @@ def stream_bar_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar appended once, when it is final, for consumers that cannot upsert."""
-    home = scratch_folder(spark, "closed")
+    home = workspace(spark)
     folder = AppendTable(home / "closed_bars", COUNTED_BAR).create()
     replay = Replay.by_period(_bar_inputs(spark, data_dir))
     replay.play(bars.closed_bar_job(replay.stream(), folder, home / "checkpoint"), flush=True)
@@ -146,7 +146,7 @@ def stream_future_time_guard(
     spark: SparkSession, data_dir: str, allowed_lead: timedelta = ALLOWED_LEAD
 ) -> DataFrame:
     """Bars under the watermark, with future-dated trades quarantined before they can move it."""
-    home = scratch_folder(spark, "guarded")
+    home = workspace(spark)
     table = create_bar_table(home, schema=COUNTED_BAR)
     quarantine = AppendTable(home / "future_trades", TRADE).create()
     replay = Replay.by_period(trade_records(spark, data_dir))
@@ -158,18 +158,18 @@ def stream_future_time_guard(
     return table.read()
 
 
-def stream_dedup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_bars(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Bars in which a redelivered trade counts once, however much later it comes."""
-    home = scratch_folder(spark, "deduplicated")
-    table = create_bar_table(home, schema=COUNTED_BAR)
+    folder = workspace(spark, home)
+    table = create_bar_table(folder, schema=COUNTED_BAR)
     trades = stream_dataset(spark, data_dir, "trades")
-    bars.deduplicated_bar_job(trades, table, home / "checkpoint", lateness=None).drain()
+    bars.deduplicated_bar_job(trades, table, folder / "checkpoint", lateness=None).drain()
     return table.read()
 
 
 def stream_tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive streamed as one backlog into epoch-aligned minute bars."""
-    home = scratch_folder(spark, "bars")
+    home = workspace(spark)
     table = create_bar_table(home, schema=COUNTED_BAR)
     trades = stream_dataset(spark, data_dir, "trades")
     bars.counted_bar_job(trades, table, home / "checkpoint", lateness=None).drain()
@@ -229,7 +229,7 @@ def stream_checkpoint_resume(
     spark: SparkSession, data_dir: str, stopped_at: datetime = STOPPED_AT
 ) -> DataFrame:
     """The bars that a restart continued, with their trade counts before and after it."""
-    home = scratch_folder(spark, "changelog")
+    home = workspace(spark)
     changelog = AppendTable(home / "changelog", bars.BAR_CHANGE).create()
     replay = Replay.cut_at(_bar_inputs(spark, data_dir), [stopped_at])
     for part in (0, 1):
@@ -246,7 +246,7 @@ def stream_checkpoint_resume(
 def _replay_with_watermark(
     spark: SparkSession, data_dir: str
 ) -> tuple[KeyedTable, list[BatchReport]]:
-    home = scratch_folder(spark, "bars")
+    home = workspace(spark)
     table = create_bar_table(home, schema=COUNTED_BAR)
     replay = Replay.by_period(_bar_inputs(spark, data_dir))
     return table, replay.play(bars.counted_bar_job(replay.stream(), table, home / "checkpoint"))

@@ -5,62 +5,71 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom import maintenance
 from tickloom.functions.columns import named, record
 from tickloom.functions.swing import THRESHOLD_PCT
 from tickloom.functions.times import MINUTE, floor_time
+from tickloom.jobs import bar_table as jobs
 from tickloom.operators import revisions
 from tickloom.operators.bars import finish_bars, merge_origins, trade_bars
 from tickloom.operators.trades import timed_trades
-from tickloom.plans.inputs import listed_assets, restored_bar_table, stored_bars, trade_records
+from tickloom.plans.inputs import (
+    listed_assets,
+    restored_bar_table,
+    stored_bars,
+    trade_records,
+    workspace,
+)
 from tickloom.schemas import BAR, BAR_KEY
 from tickloom.sources.bar_tables import create_bar_table
 from tickloom.sources.datasets import read_dataset
-from tickloom.sources.storage import scratch_folder
 
 AS_OF = datetime(2024, 5, 14, 20, 48, 30, tzinfo=UTC)
 
 
-def upsert_bar_updates(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
+def upsert_bar_updates(
+    spark: SparkSession, data_dir: str, loads: int = 3, home: str | None = None
+) -> DataFrame:
     """Apply the logged writes to a new bar table in several loads, and return its bars."""
-    table = create_bar_table(scratch_folder(spark, "bars"))
-    maintenance.apply_writes(table, _updates(spark, data_dir), loads)
+    table = create_bar_table(workspace(spark, home))
+    jobs.apply_writes(table, _updates(spark, data_dir), loads)
     return table.read()
 
 
-def backfill_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_bar_table(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Merge bars recomputed from the archive into the table; ``origin`` says what happened."""
-    table = restored_bar_table(spark, data_dir)
+    table = restored_bar_table(workspace(spark, home), data_dir)
     before = table.read()
     records, assets = trade_records(spark, data_dir), listed_assets(spark, data_dir)
-    origins = merge_origins(before, maintenance.backfill(table, records, assets))
+    origins = merge_origins(before, jobs.backfill(table, records, assets))
     return table.read().join(origins, BAR_KEY).select(*BAR.names, "origin")
 
 
-def bar_reflag(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD_PCT) -> DataFrame:
+def bar_reflag(
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD_PCT, home: str | None = None
+) -> DataFrame:
     """Correct the stored bars that were flagged under another threshold, and return them."""
-    corrected = maintenance.reflag(restored_bar_table(spark, data_dir), threshold)
+    corrected = jobs.reflag(restored_bar_table(workspace(spark, home), data_dir), threshold)
     return corrected.select(*BAR_KEY, "high_price", "low_price", "price_swing_pct", "is_anomaly")
 
 
-def bar_reenrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_reenrich(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Correct the stored bars whose metadata is out of date, and return old and new values."""
-    table = restored_bar_table(spark, data_dir)
-    corrected = maintenance.reenrich(table, listed_assets(spark, data_dir))
+    table = restored_bar_table(workspace(spark, home), data_dir)
+    corrected = jobs.reenrich(table, listed_assets(spark, data_dir))
     return corrected.select(*BAR_KEY, "old_asset_name", "old_category", "asset_name", "category")
 
 
-def bar_table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_table_compact(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Rewrite the log of writes as current bars divided by day, and account for each day."""
-    table = restored_bar_table(spark, data_dir)
-    maintenance.compact(table)
+    table = restored_bar_table(workspace(spark, home), data_dir)
+    jobs.compact(table)
     return revisions.compaction_summary(_updates(spark, data_dir), table.read())
 
 
-def bar_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_hourly_rollup(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Roll the stored bars up into an hourly table and return it."""
-    location = scratch_folder(spark, "hourly") / "hourly_bars"
-    return maintenance.roll_up_hours(stored_bars(spark, data_dir), location).read()
+    location = workspace(spark, home) / "hourly_bars"
+    return jobs.roll_up_hours(stored_bars(spark, data_dir), location).read()
 
 
 def bar_table_as_of(spark: SparkSession, data_dir: str, instant: datetime = AS_OF) -> DataFrame:
@@ -80,7 +89,7 @@ def bar_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bars of the trades that came on time, then upsert those that late trades change."""
-    table = create_bar_table(scratch_folder(spark, "bars"))
+    table = create_bar_table(workspace(spark))
     trades, assets = timed_trades(trade_records(spark, data_dir)), listed_assets(spark, data_dir)
     is_late = F.unix_millis(floor_time("received_at", MINUTE)) > F.col("trade_time_ms")
     table.upsert(finish_bars(trade_bars(trades.where(~is_late)), assets))
@@ -91,7 +100,7 @@ def bar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_table_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill a bar table, create it again, and describe the columns it then has."""
-    warehouse = scratch_folder(spark, "bars")
+    warehouse = workspace(spark)
     create_bar_table(warehouse).upsert(stored_bars(spark, data_dir))
     table = create_bar_table(warehouse)
     bars = table.read()
@@ -110,7 +119,7 @@ def bar_table_create(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_table_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Truncate a filled bar table, and compare it before and after."""
-    table = restored_bar_table(spark, data_dir)
+    table = restored_bar_table(workspace(spark), data_dir)
     before = table.read().select(F.count("*")).scalar()
     table.truncate()
     after = table.read()

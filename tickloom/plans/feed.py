@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import feed_quality, sketches
-from tickloom.plans.inputs import trade_records
-from tickloom.sources.storage import scratch_folder
+from tickloom.plans.inputs import trade_records, workspace
 from tickloom.sources.tables import KeyedTable
 
 
@@ -38,9 +37,9 @@ def approx_large_trade_thresholds(spark: SparkSession, data_dir: str) -> DataFra
     return sketches.large_trade_thresholds(trade_records(spark, data_dir))
 
 
-def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_symbols(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Store a sketch per quarter hour, and estimate active symbols at three sizes from those."""
-    location = scratch_folder(spark, "sketches")
+    location = workspace(spark, home) / "symbol_sketches"
     table = KeyedTable(location, sketches.SYMBOL_SKETCH, ["window_start"]).create()
     table.upsert(sketches.symbol_sketches(trade_records(spark, data_dir)))
     return sketches.active_symbols(table.read())

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import named
 from tickloom.functions.wire import symbol_key
+from tickloom.jobs.frames import sort_frames
 from tickloom.operators import frames
-from tickloom.schemas import REJECTED_FRAME, TRADE, TRADE_RECORD
+from tickloom.plans.inputs import workspace
+from tickloom.schemas import REJECTED_FRAME
 from tickloom.sources.datasets import read_dataset, stream_dataset
 from tickloom.sources.registry import trade_schema
-from tickloom.sources.storage import cached, scratch_folder
 from tickloom.sources.tables import AppendTable
 from tickloom.sources.topics import TRADE_TOPIC, FolderTopic
 from tickloom.streaming.producer import producer_job
@@ -18,14 +19,18 @@ WRITE_SCHEMA_ID = 7
 
 
 def ingest_frames_to_topic(
-    spark: SparkSession, data_dir: str, topic: str = TRADE_TOPIC, schema_id: int = WRITE_SCHEMA_ID
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = TRADE_TOPIC,
+    schema_id: int = WRITE_SCHEMA_ID,
+    home: str | None = None,
 ) -> DataFrame:
     """Stream the frames through the producer and return the topic it fills."""
-    home = scratch_folder(spark, "ingest")
-    target = FolderTopic(home / "topics", topic)
-    quarantine = AppendTable(home / "rejected_frames", REJECTED_FRAME).create()
+    folder = workspace(spark, home)
+    target = FolderTopic(folder / "topics", topic)
+    quarantine = AppendTable(folder / "rejected_frames", REJECTED_FRAME).create()
     stream = stream_dataset(spark, data_dir, "raw_frames")
-    producer_job(stream, target, trade_schema(schema_id), quarantine, home / "checkpoint").drain()
+    producer_job(stream, target, trade_schema(schema_id), quarantine, folder / "checkpoint").drain()
     return target.read().select(
         *named(
             frame_id="log_offset",
@@ -36,19 +41,11 @@ def ingest_frames_to_topic(
     )
 
 
-def frame_contract_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def frame_contract_validate(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Sort landed frames into a trade table and a quarantine, and return every frame's verdict."""
-    home = scratch_folder(spark, "validate")
-    trades = AppendTable(home / "trades", TRADE).create()
-    quarantine = AppendTable(home / "rejected_frames", REJECTED_FRAME).create()
-    with cached(frames.check_contract(_landed(spark, data_dir))) as checked:
-        trades.append(frames.accepted_trades(checked))
-        quarantine.append(frames.rejected_frames(checked))
-    accepted = trades.read().select(
-        *named(frame_id="arrival_id", verdict=F.lit(frames.ACCEPTED)), *TRADE_RECORD.names
-    )
-    rejected = quarantine.read().select("frame_id", F.col("reason").alias("verdict"))
-    return accepted.unionByName(rejected, allowMissingColumns=True)
+    return sort_frames(_landed(spark, data_dir), workspace(spark, home)).verdicts()
 
 
 def frame_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:

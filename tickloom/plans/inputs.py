@@ -1,4 +1,4 @@
-"""Views of the datasets that several plans start from."""
+"""What several plans start from: views of the datasets, and a folder to write to."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,10 +6,15 @@ from tickloom.operators.assets import resolve_assets
 from tickloom.operators.revisions import current_bars
 from tickloom.sources.bar_tables import create_bar_table
 from tickloom.sources.datasets import read_dataset
-from tickloom.sources.storage import scratch_folder
+from tickloom.sources.storage import Location, scratch_folder
 from tickloom.sources.tables import KeyedTable
 
 
+def workspace(spark: SparkSession, home: str | None = None) -> Location:
+    """The folder for a plan's tables and checkpoints: ``home``, or else new scratch space."""
+    return Location(spark, home) if home else scratch_folder(spark, "plan")
+
+
 def trade_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "trades")
 
@@ -24,8 +29,9 @@ def stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_bars(read_dataset(spark, data_dir, "bar_updates"))
 
 
-def restored_bar_table(spark: SparkSession, data_dir: str) -> KeyedTable:
-    """A new bar table that holds the stored bars, for plans that change them."""
-    table = create_bar_table(scratch_folder(spark, "bars"))
-    table.replace(stored_bars(spark, data_dir))
+def restored_bar_table(home: Location, data_dir: str) -> KeyedTable:
+    """The bar table in ``home``. If it was never written to, it gets the stored bars first."""
+    table = create_bar_table(home)
+    if not table.folder.loads():
+        table.replace(stored_bars(home.spark, data_dir))
     return table

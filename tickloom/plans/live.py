@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models import online, swing
-from tickloom.plans.inputs import stored_bars, trade_records
+from tickloom.plans.inputs import stored_bars, trade_records, workspace
 from tickloom.sources.bar_tables import bar_table_at
 from tickloom.sources.datasets import read_dataset, stream_dataset
-from tickloom.sources.storage import scratch_folder
 from tickloom.sources.tables import AppendTable, KeyedTable
 from tickloom.streaming import alerts, monitors, sessions, views
 from tickloom.streaming.learning import online_model_job
@@ -32,73 +31,81 @@ def stream_sql_over_views(
     data_dir: str,
     statement: str = CATEGORY_ACTIVITY,
     key: Sequence[str] = ("window_start", "category"),
+    home: str | None = None,
 ) -> DataFrame:
     """Run SQL over live ``trades`` and ``metadata``; by default, activity per category."""
-    home = scratch_folder(spark, "sql")
+    folder = workspace(spark, home)
     trades, assets = _trades(spark, data_dir), read_dataset(spark, data_dir, "assets")
     job, table = views.sql_job(
-        statement, key, trades, assets, home / "result", home / "checkpoint", lateness=None
+        statement, key, trades, assets, folder / "result", folder / "checkpoint", lateness=None
     )
     job.drain()
     return table.read()
 
 
-def stream_sliding_swing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_swing_alerts(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Swings within one-minute windows that start every 15 seconds."""
-    home = scratch_folder(spark, "alerts")
-    table = bar_table_at(home / "alerts", alerts.SLIDING_ALERT).create()
+    folder = workspace(spark, home)
+    table = bar_table_at(folder / "alerts", alerts.SLIDING_ALERT).create()
     trades = _trades(spark, data_dir)
-    alerts.sliding_alert_job(trades, table, home / "checkpoint", lateness=None).drain()
+    alerts.sliding_alert_job(trades, table, folder / "checkpoint", lateness=None).drain()
     return table.read()
 
 
-def stream_first_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_alert(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """One notification per anomalous bar, at the trade that makes it so."""
-    home = scratch_folder(spark, "alerts")
-    log = AppendTable(home / "alerts", alerts.FIRST_ALERT).create()
-    alerts.first_alert_job(_trades(spark, data_dir), log, home / "checkpoint").drain()
+    folder = workspace(spark, home)
+    log = AppendTable(folder / "alerts", alerts.FIRST_ALERT).create()
+    backlog = stream_dataset(spark, data_dir, "trades", batch_bytes=None)
+    alerts.first_alert_job(backlog, log, folder / "checkpoint").drain()
     return log.read()
 
 
-def stream_adaptive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_adaptive_alerts(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Learn and save a threshold per symbol from stored bars, then alert on the stream by it."""
-    home = scratch_folder(spark, "alerts")
-    thresholds = KeyedTable(home / "thresholds", swing.THRESHOLD, ["symbol"]).create()
+    folder = workspace(spark, home)
+    thresholds = KeyedTable(folder / "thresholds", swing.THRESHOLD, ["symbol"]).create()
     thresholds.replace(swing.learned_thresholds(stored_bars(spark, data_dir)))
-    table = bar_table_at(home / "alerts", alerts.ADAPTIVE_ALERT).create()
-    trades = _trades(spark, data_dir)
-    alerts.adaptive_alert_job(trades, thresholds, table, home / "checkpoint", lateness=None).drain()
+    table = bar_table_at(folder / "alerts", alerts.ADAPTIVE_ALERT).create()
+    trades, checkpoint = _trades(spark, data_dir), folder / "checkpoint"
+    alerts.adaptive_alert_job(trades, thresholds, table, checkpoint, lateness=None).drain()
     return table.read()
 
 
-def stream_ticker_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ticker_board(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Each symbol's newest price and running totals."""
-    home = scratch_folder(spark, "ticker")
-    board = KeyedTable(home / "board", monitors.TICKER, ["symbol"]).create()
-    monitors.ticker_job(_trades(spark, data_dir), board, home / "checkpoint").drain()
+    folder = workspace(spark, home)
+    board = KeyedTable(folder / "board", monitors.TICKER, ["symbol"]).create()
+    monitors.ticker_job(_trades(spark, data_dir), board, folder / "checkpoint").drain()
     return board.read()
 
 
-def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trading_sessions(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Each symbol's bursts of trading, split at pauses of more than a minute."""
-    home = scratch_folder(spark, "sessions")
-    table = sessions.create_session_table(home / "sessions")
-    sessions.session_job(_trades(spark, data_dir), table, home / "checkpoint").drain()
+    folder = workspace(spark, home)
+    table = sessions.create_session_table(folder / "sessions")
+    sessions.session_job(_trades(spark, data_dir), table, folder / "checkpoint").drain()
     return table.read().drop("ended_at")
 
 
-def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_health(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Accepted and rejected frames per minute, with an alarm above a tenth rejected."""
-    home = scratch_folder(spark, "health")
-    table = KeyedTable(home / "health", monitors.INGEST_HEALTH, ["minute_start"]).create()
+    folder = workspace(spark, home)
+    table = KeyedTable(folder / "health", monitors.INGEST_HEALTH, ["minute_start"]).create()
     frames = stream_dataset(spark, data_dir, "raw_frames")
-    monitors.ingest_health_job(frames, table, home / "checkpoint", lateness=None).drain()
+    monitors.ingest_health_job(frames, table, folder / "checkpoint", lateness=None).drain()
     return table.read()
 
 
 def stream_online_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive hour by hour, scoring each closed bar before the model learns from it."""
-    home = scratch_folder(spark, "online")
+    home = workspace(spark)
     model = KeyedTable(home / "model", online.MODEL, ["symbol"]).create()
     scores = AppendTable(home / "scores", online.SCORE).create()
     replay = Replay.by_period(trade_records(spark, data_dir))

@@ -3,44 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.jobs.metadata import publish_metadata
 from tickloom.operators import assets
-from tickloom.plans.inputs import stored_bars, trade_records
+from tickloom.plans.inputs import stored_bars, trade_records, workspace
 from tickloom.sources.datasets import read_dataset
 from tickloom.sources.metadata import SharedMetadata
-from tickloom.sources.storage import scratch_folder
 
 
-def publish_asset_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_asset_metadata(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Replace the shared metadata by the new file, report its faulty lines, and read it back."""
-    home = scratch_folder(spark, "metadata")
-    shared = SharedMetadata(home / "shared")
+    folder = workspace(spark, home)
+    shared = SharedMetadata(folder / "metadata")
     shared.publish(read_dataset(spark, data_dir, "assets"))
-
-    lines = _new_edition(spark, data_dir)
-    assets.line_problems(lines).write.parquet((home / "problems").uri)
-    edition = assets.resolve_assets(lines)
-    shared.publish(edition)
+    lines = read_dataset(spark, data_dir, "asset_file_lines")
+    edition = publish_metadata(lines, shared, folder / "metadata_problems").assets
     line_counts = edition.select("symbol", F.col("row_count").alias("line_count"))
     return shared.read().join(line_counts, "symbol", "left")
 
 
 def metadata_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the metadata in use as the shared CSV, row for row, and read it back."""
-    shared = SharedMetadata(scratch_folder(spark, "metadata"))
+    shared = SharedMetadata(workspace(spark))
     shared.publish(read_dataset(spark, data_dir, "assets"))
     return shared.read()
 
 
 def asset_metadata_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the new metadata file would add, remove and change, and how many bars that touches."""
-    old, new = read_dataset(spark, data_dir, "assets"), _new_edition(spark, data_dir)
+    old = read_dataset(spark, data_dir, "assets")
+    new = assets.parse_asset_lines(read_dataset(spark, data_dir, "asset_file_lines"))
     return assets.edition_changes(old, new, stored_bars(spark, data_dir))
 
 
 def metadata_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which symbols are unlisted, listed twice or never traded, and which look misspelt."""
     return assets.coverage(trade_records(spark, data_dir), read_dataset(spark, data_dir, "assets"))
-
-
-def _new_edition(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assets.parse_asset_lines(read_dataset(spark, data_dir, "asset_file_lines"))

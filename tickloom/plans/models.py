@@ -1,41 +1,27 @@
 """Fitting and applying the batch models."""
 
-import json
-import logging
 from datetime import UTC, datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.models import clusters, early_warning, factor, regimes, swing
+from tickloom.jobs.training import train_early_warning
+from tickloom.models import clusters, factor, regimes, swing
 from tickloom.operators.returns import return_vectors
-from tickloom.plans.inputs import stored_bars, trade_records
+from tickloom.plans.inputs import stored_bars, trade_records, workspace
 from tickloom.schemas import BAR_KEY
-from tickloom.sources.storage import materialize, scratch_folder
-
-_log = logging.getLogger(__name__)
 
 TRAINING_CUTOFF = datetime(2024, 5, 15, 1, tzinfo=UTC)
 
 
 def next_minute_anomaly_model(
-    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF, home: str | None = None
 ) -> DataFrame:
-    """Train on trades before the cutoff, and give each later bar the odds that its next is flagged.
+    """Train on trades before a cutoff, and give each later bar the odds that its next is flagged.
 
     The model is saved and scores after reloading. Its held-out quality is logged and saved too.
     """
-    home = scratch_folder(spark, "early-warning")
-    examples = materialize(early_warning.labelled_bars(trade_records(spark, data_dir)))
-    training, held_out = early_warning.split_by_time(examples, cutoff)
-    model_uri = (home / "model").uri
-    early_warning.train(training).save(model_uri)
-    predicted = early_warning.predict(PipelineModel.load(model_uri), held_out)
-
-    quality = early_warning.evaluate(predicted, training)
-    home.remember("quality.json", json.dumps(quality._asdict()))
-    _log.info("%s", quality)
-    return predicted.select(*BAR_KEY, "label", "probability")
+    trained = train_early_warning(trade_records(spark, data_dir), cutoff, workspace(spark, home))
+    return trained.held_out.select(*BAR_KEY, "label", "probability")
 
 
 def clipped_swing_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,29 +4,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.avro import RecordSchema, record_fields
-from tickloom.functions.columns import all_of, named
+from tickloom.functions.columns import named
+from tickloom.jobs import topics as jobs
 from tickloom.operators import messages, topic_audit
 from tickloom.operators.ordering import with_position
-from tickloom.operators.trades import typed_trades
 from tickloom.plans.ingest import WRITE_SCHEMA_ID
-from tickloom.plans.inputs import trade_records
-from tickloom.schemas import TRADE, TRADE_RECORD
+from tickloom.plans.inputs import trade_records, workspace
+from tickloom.schemas import MESSAGE_POSITION
 from tickloom.sources import registry
 from tickloom.sources.datasets import read_dataset, stream_dataset
-from tickloom.sources.storage import Location, cached, scratch_folder
-from tickloom.sources.tables import AppendTable, KeyedTable
+from tickloom.sources.tables import AppendTable
 from tickloom.sources.topics import TRADE_TOPIC, FolderTopic, captured_topic
 from tickloom.streaming.job import StreamJob
-from tickloom.streaming.producer import trade_messages
 
 MIXED_TOPIC = "margin_trades"
-_POSITION = ["partition_id", "log_offset"]
-_ARCHIVED = ["event_type", "event_time_ms", "symbol", "price", "quantity", "trade_timestamp"]
 
 
-def replay_trades_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_trades_to_topic(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Republish archived trades, and return the topic with each message's place in its key."""
-    published = _publish_archive(spark, data_dir).read().drop("headers")
+    published = _publish_archive(spark, data_dir, home).read().drop("headers")
     return with_position(published, ["message_key"], ["log_offset"], "key_position").select(
         *named(arrival_id="log_offset", message_key=F.col("message_key").cast("string")),
         "key_position",
@@ -53,31 +51,19 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_stream_scan(spark: SparkSession, data_dir: str, topic: str = TRADE_TOPIC) -> DataFrame:
     """Subscribe to one topic of the capture and return all it delivers, lost offsets tolerated."""
-    home = scratch_folder(spark, "subscribe")
+    home = workspace(spark)
     stream = captured_topic(stream_dataset(spark, data_dir, "topic_messages"), topic)
     received = AppendTable(home / "received", stream.schema).create()
     StreamJob(stream, received.append, home / "checkpoint", mode="append").drain()
-    return received.read().select(*_POSITION, _key_hex(), _value_hex())
+    return received.read().select(*MESSAGE_POSITION, _key_hex(), _value_hex())
 
 
 def topic_decode_to_archive(
-    spark: SparkSession, data_dir: str, topic: str = TRADE_TOPIC, home: Location | None = None
+    spark: SparkSession, data_dir: str, topic: str = TRADE_TOPIC, home: str | None = None
 ) -> DataFrame:
-    """Decode a topic into a typed trade archive, keeping corrupt messages in a quarantine.
-
-    Both are keyed by partition and offset, so running again on the same ``home`` adds no copies.
-    """
-    home = home or scratch_folder(spark, "archive")
-    records = _topic(spark, data_dir, topic).distinct()
-    with cached(messages.decode_messages(records, _newest(spark, data_dir, topic))) as decoded:
-        trades = typed_trades(decoded.where(~F.col("is_corrupt"))).select(*_POSITION, *_ARCHIVED)
-        archive = KeyedTable(home / "trades", trades.schema, _POSITION).create()
-        archive.upsert(trades)
-        quarantine = KeyedTable(home / "corrupt_messages", records.schema, _POSITION).create()
-        quarantine.upsert(decoded.where("is_corrupt"))
-    sound = archive.read().select(*_POSITION, F.lit(False).alias("is_corrupt"), *_ARCHIVED)
-    corrupt = quarantine.read().select(*_POSITION, F.lit(True).alias("is_corrupt"))
-    return sound.unionByName(corrupt, allowMissingColumns=True)
+    """Decode a topic into a typed trade archive, keeping corrupt messages in a quarantine."""
+    fetched, schema = _topic(spark, data_dir, topic), _newest(spark, data_dir, topic)
+    return jobs.archive_topic(fetched, schema, workspace(spark, home)).records()
 
 
 def schema_evolution_read(
@@ -89,20 +75,16 @@ def schema_evolution_read(
     return messages.resolve_messages(records, history).drop("message_value")
 
 
-def topic_schema_migrate(spark: SparkSession, data_dir: str, topic: str = MIXED_TOPIC) -> DataFrame:
+def topic_schema_migrate(
+    spark: SparkSession, data_dir: str, topic: str = MIXED_TOPIC, home: str | None = None
+) -> DataFrame:
     """Copy a topic to a new one under its newest schema, quarantining what cannot be read."""
-    home = scratch_folder(spark, "migrate")
+    folder = workspace(spark, home)
     history = registry.schema_history(_versions(spark, data_dir), topic)
-    target = FolderTopic(home / "topics", topic)
-    is_readable = F.col("status") == messages.READABLE
-    origin = F.create_map(F.lit("old_schema_id"), F.col("writer_schema_id").cast("string"))
-    records = _topic(spark, data_dir, topic).distinct()
-    with cached(messages.migrate_messages(records, history)) as migrated:
-        target.mirror(migrated.where(is_readable).withColumn("headers", origin))
-        refused = migrated.where(~is_readable).select(*records.columns, *named(reason="status"))
-        AppendTable(home / "unreadable_messages", refused.schema).create().append(refused)
-    old_schema_id = F.col("headers")["old_schema_id"].cast("long").alias("old_schema_id")
-    return target.read().select(*_POSITION, old_schema_id, _key_hex(), _value_hex())
+    target = FolderTopic(folder / "topics", topic)
+    jobs.migrate_topic(_topic(spark, data_dir, topic), history, target, folder)
+    old_schema_id = F.col("headers")[jobs.OLD_SCHEMA_HEADER].cast("long").alias("old_schema_id")
+    return target.read().select(*MESSAGE_POSITION, old_schema_id, _key_hex(), _value_hex())
 
 
 def wire_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +123,7 @@ def avro_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def wire_header_strip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched record split into magic byte, schema id and body."""
     return messages.split_headers(_fetched(spark, data_dir)).select(
-        "topic", *_POSITION, "magic_byte", "schema_id", F.hex("body").alias("body_hex")
+        "topic", *MESSAGE_POSITION, "magic_byte", "schema_id", F.hex("body").alias("body_hex")
     )
 
 
@@ -150,7 +132,8 @@ def avro_decode(spark: SparkSession, data_dir: str, topic: str = TRADE_TOPIC) ->
     schema = _newest(spark, data_dir, topic)
     fields = F.struct(*named(**record_fields(F.col("record"), schema)))
     text = F.when(F.isnotnull("record"), F.to_json(fields)).alias("record_json")
-    return messages.decode_records(_topic(spark, data_dir, topic), schema).select(*_POSITION, text)
+    decoded = messages.decode_records(_topic(spark, data_dir, topic), schema)
+    return decoded.select(*MESSAGE_POSITION, text)
 
 
 def struct_flatten(spark: SparkSession, data_dir: str, topic: str = TRADE_TOPIC) -> DataFrame:
@@ -160,13 +143,11 @@ def struct_flatten(spark: SparkSession, data_dir: str, topic: str = TRADE_TOPIC)
     return decoded.drop("message_key", "message_value")
 
 
-def _publish_archive(spark: SparkSession, data_dir: str) -> FolderTopic:
-    home = scratch_folder(spark, "publish")
-    trades = trade_records(spark, data_dir)
-    is_complete = all_of(map(F.isnotnull, TRADE_RECORD.names))
-    AppendTable(home / "incomplete_trades", TRADE).create().append(trades.where(~is_complete))
-    topic = FolderTopic(home / "topics", TRADE_TOPIC)
-    topic.publish(trade_messages(trades.where(is_complete), registry.trade_schema(WRITE_SCHEMA_ID)))
+def _publish_archive(spark: SparkSession, data_dir: str, home: str | None = None) -> FolderTopic:
+    folder = workspace(spark, home)
+    topic = FolderTopic(folder / "topics", TRADE_TOPIC)
+    schema = registry.trade_schema(WRITE_SCHEMA_ID)
+    jobs.republish_trades(trade_records(spark, data_dir), schema, topic, folder)
     return topic
 
 

@@ -41,7 +41,10 @@ TRADE_FIELDS = {
     "q": "quantity_text",
     "T": "trade_time_ms",
 }
+TIME_FIELDS = ("E", "T")
+TEXT_FIELDS = ("e", "s", "p", "q")
 WIRE_FIELDS = {**TRADE_FIELDS, "t": "trade_no"}
+ENVELOPE_KEY = "data"
 
 TRADE_RECORD = schema_of(
     event_type=STRING,
@@ -63,6 +66,20 @@ MESSAGE = schema_of(
     message_value=BINARY,
     headers=MapType(STRING, STRING),
 )
+MESSAGE_POSITION = ["partition_id", "log_offset"]
+UNREADABLE_MESSAGE = schema_of(
+    partition_id=LONG, log_offset=LONG, message_key=BINARY, message_value=BINARY, reason=STRING
+)
+ARCHIVED_TRADE = schema_of(
+    partition_id=LONG,
+    log_offset=LONG,
+    event_type=STRING,
+    event_time_ms=LONG,
+    symbol=STRING,
+    price=DOUBLE,
+    quantity=DOUBLE,
+    trade_timestamp=TIMESTAMP,
+)
 FETCHED_MESSAGE = schema_of(
     log_offset=LONG,
     topic=STRING,

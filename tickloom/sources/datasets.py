@@ -1,9 +1,13 @@
 """The input datasets: ``<name>.parquet`` files or folders side by side in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tickloom import schemas
 
+# Enough to keep a large cluster busy, and little enough to redo after a failure.
+BATCH_BYTES = 512 * 1024**3
+
 DATASETS = {
     "raw_frames": schemas.FRAME,
     "topic_messages": schemas.FETCHED_MESSAGE,
@@ -25,15 +29,24 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DATASETS[name]).parquet(dataset_uri(data_dir, name))
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_dataset(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
     """The dataset as a stream: first what is there, then any files that are added."""
-    return spark.readStream.schema(DATASETS[name]).parquet(watchable(dataset_uri(data_dir, name)))
+    reader = spark.readStream.format("parquet").schema(DATASETS[name])
+    return follow_files(reader, dataset_uri(data_dir, name), batch_bytes)
 
 
-def watchable(uri: str) -> str:
-    """The location as a pattern that matches only itself.
+def follow_files(
+    reader: DataStreamReader, uri: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """Stream a file or folder, taking at most about ``batch_bytes`` of it per micro-batch.
 
-    A file stream refuses the path of a single file, but takes a pattern for a file or a folder.
+    Files come in the order they were written, which need not be that of their rows. A job that
+    depends on row order passes ``None``, and so gets a backlog as one batch.
     """
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    # A file stream refuses the path of a single file, but takes a pattern that matches only it.
     parent, slash, name = uri.rstrip("/").rpartition("/")
-    return f"{parent}{slash}{{{name}}}"
+    return reader.load(f"{parent}{slash}{{{name}}}")

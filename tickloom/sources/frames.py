@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import named
-from tickloom.schemas import FRAME
-from tickloom.sources.datasets import watchable
+from tickloom.schemas import FRAME, STRING, schema_of
+from tickloom.sources.datasets import follow_files
 
 FORMATS = ("parquet", "json", "text")
 
@@ -20,10 +20,12 @@ def read_frames(
     """The frames in a file or folder, as a batch or as a stream that follows new files."""
     if file_format not in FORMATS:
         raise ValueError(f"frames can be landed as {', '.join(FORMATS)}, not as {file_format}")
-    reader, uri = (spark.readStream, watchable(uri)) if streaming else (spark.read, uri)
+    schema = schema_of(value=STRING) if file_format == "text" else FRAME
+    reader = (spark.readStream if streaming else spark.read).format(file_format).schema(schema)
+    rows = follow_files(reader, uri) if streaming else reader.load(uri)
     if file_format != "text":
-        return reader.format(file_format).schema(FRAME).load(uri)
-    return reader.text(uri).select(
+        return rows
+    return rows.select(
         *named(
             frame_id=F.lit(None).cast("long"),
             received_at="_metadata.file_modification_time",

@@ -1,7 +1,9 @@
 """Asset metadata as CSV: the hand-kept file, and the shared copy that jobs read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.functions.columns import named
 from tickloom.schemas import ASSET
 from tickloom.sources.storage import Location
 from tickloom.sources.tables import LoadFolder
@@ -21,6 +23,12 @@ def read_asset_csv(spark: SparkSession, uri: str) -> DataFrame:
     return spark.read.schema(ASSET).options(**options).csv(uri)
 
 
+def read_file_lines(spark: SparkSession, uri: str) -> DataFrame:
+    """A text file's lines. Their numbers are unique, and exact within the file's first split."""
+    number = F.monotonically_increasing_id() + 1
+    return spark.read.text(uri).select(*named(line_no=number, line_text="value"))
+
+
 class SharedMetadata:
     """The published copy of the metadata.
 
@@ -33,11 +41,11 @@ class SharedMetadata:
 
     def publish(self, assets: DataFrame) -> None:
         writer = assets.select(*ASSET.names).write.options(**_DIALECT)
-        self._editions.commit(lambda draft: writer.csv(draft.uri), is_base=True)
+        self._editions.commit(lambda draft: writer.csv(draft.uri), replace=True)
 
     def read(self) -> DataFrame:
         location = self._editions.location
-        editions = self._editions.live_uris()
+        editions = self._editions.live()
         if not editions:
             raise FileNotFoundError(f"no metadata has been published at {location}")
-        return read_asset_csv(location.spark, editions[-1])
+        return read_asset_csv(location.spark, self._editions.uri_of(editions[-1]))

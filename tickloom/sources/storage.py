@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
 _scoped_folders: ContextVar[list["Location"] | None] = ContextVar("scoped_folders", default=None)
@@ -17,7 +18,7 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = uri.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+        self._path = self._java("org.apache.hadoop.fs.Path")(uri)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -36,7 +37,11 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        # Joined in the JVM, since asking for each name in turn costs three calls per entry.
+        entries = self._files.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\r\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def move_to(self, target: "Location") -> None:
         if target.exists() or not self._files.rename(self._path, target._path):
@@ -60,6 +65,9 @@ class Location:
         draft.move_to(note)
         return text
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
+
 
 def unique_name() -> str:
     return uuid.uuid4().hex[:16]

@@ -1,8 +1,8 @@
-"""Parquet tables that take retried writes safely.
+"""Parquet tables that take retried writes safely, for clusters without a transactional format.
 
 A table is a folder of numbered *loads*. Each load is written aside and renamed into place, so a
 reader sees all of it or none, and it carries its writer's id, so writing it again does nothing.
-A *base* load supersedes all before it, which is how a table is replaced, truncated or compacted.
+A load can stand in for earlier ones, which is how a table is replaced, truncated or compacted.
 Files are never changed or removed: a DataFrame keeps reading the loads it started with.
 """
 
@@ -18,26 +18,34 @@ from tickloom.functions.times import utc_date
 from tickloom.schemas import BOOLEAN, STRING, columns_of, schema_of
 from tickloom.sources.storage import Location, unique_name
 
+FOLD_LOADS = 32
+
 _LOAD = "load"
 _DAY = "load_day"
 _DELETED = "is_deleted"
-_NUMBER_WIDTH = 10
+_WIDTH = 10
+
+Writer = Callable[[Location], None]
 
 
 class Load(NamedTuple):
+    """A load stands for ``span`` load numbers, ending with its own."""
+
     number: int
-    is_base: bool
+    span: int
     load_id: str
 
     @property
     def folder_name(self) -> str:
-        kind = "base" if self.is_base else "add"
-        return f"{_LOAD}={self.number:0{_NUMBER_WIDTH}d}-{kind}-{self.load_id}"
+        return f"{_LOAD}={self.number:0{_WIDTH}d}-{self.span:0{_WIDTH}d}-{self.load_id}"
 
     @classmethod
     def parse(cls, folder_name: str) -> "Load":
-        number, kind, load_id = folder_name.removeprefix(f"{_LOAD}=").split("-", 2)
-        return cls(int(number), kind == "base", load_id)
+        number, span, load_id = folder_name.removeprefix(f"{_LOAD}=").split("-", 2)
+        return cls(int(number), int(span), load_id)
+
+    def covers(self, earlier: "Load") -> bool:
+        return self.number - self.span <= earlier.number - earlier.span
 
 
 class LoadFolder:
@@ -49,28 +57,50 @@ class LoadFolder:
     def loads(self) -> list[Load]:
         return [Load.parse(name) for name in self.location.names() if name.startswith(f"{_LOAD}=")]
 
-    def live_uris(self, before: str | None = None) -> list[str]:
+    def live(self, before: str | None = None) -> list[Load]:
         """The loads that make up the table now, or that did just before the given load."""
         live: list[Load] = []
         for load in self.loads():
             if load.load_id == before:
                 break
-            if load.is_base:
-                live.clear()
+            while live and load.covers(live[-1]):
+                live.pop()
             live.append(load)
-        return [f"{self.location}/{load.folder_name}" for load in live]
+        return live
 
-    def commit(
-        self, write: Callable[[Location], None], load_id: str | None = None, is_base: bool = False
-    ) -> bool:
+    def uri_of(self, load: Load) -> str:
+        return f"{self.location}/{load.folder_name}"
+
+    def superseded_uris(self) -> list[str]:
+        """The folders that new readers no longer open, for a retention policy to clear away."""
+        loads = self.loads()
+        live = set(self.live())
+        return [self.uri_of(load) for load in loads if load not in live]
+
+    def commit(self, write: Writer, load_id: str | None = None, replace: bool = False) -> bool:
         """Let ``write`` fill a new load. False, and no call, if that id is committed already."""
         if load_id is not None and any(load.load_id == load_id for load in self.loads()):
             return False
+        draft = self.draft(write)
+        number = self.newest_number() + 1
+        load = Load(number, number if replace else 1, load_id or unique_name())
+        draft.move_to(self.location / load.folder_name)
+        return True
+
+    def commit_in_place_of(self, loads: Sequence[Load], write: Writer) -> None:
+        """Let ``write`` fill a stand-in for these loads. Loads added meanwhile stay after it."""
+        span = loads[-1].number - loads[0].number + loads[0].span
+        load = Load(loads[-1].number, span, unique_name())
+        self.draft(write).move_to(self.location / load.folder_name)
+
+    def draft(self, write: Writer) -> Location:
+        """A folder filled by ``write`` that no reader sees."""
         draft = self.location / f"_draft-{unique_name()}"
         write(draft)
-        number = max((load.number for load in self.loads()), default=0) + 1
-        draft.move_to(self.location / Load(number, is_base, load_id or unique_name()).folder_name)
-        return True
+        return draft
+
+    def newest_number(self) -> int:
+        return max((load.number for load in self.loads()), default=0)
 
 
 class _Table:
@@ -93,10 +123,11 @@ class _Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _scan(self, uris: Sequence[str], stored: StructType) -> DataFrame:
+    def _scan(self, loads: Sequence[Load], stored: StructType) -> DataFrame:
         spark = self.location.spark
-        if uris:
-            return spark.read.schema(stored).option("basePath", self.location.uri).parquet(*uris)
+        if loads:
+            reader = spark.read.schema(stored).option("basePath", self.location.uri)
+            return reader.parquet(*map(self.folder.uri_of, loads))
         if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.location}")
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stored]
@@ -108,18 +139,42 @@ class AppendTable(_Table):
 
     def __init__(self, location: Location, schema: StructType, partition_by: Sequence[str] = ()):
         super().__init__(location, schema)
-        self._partition_by = list(partition_by)
+        self.partition_by = list(partition_by)
         columns = columns_of(self.schema)
         folders = {_LOAD: STRING, **{name: columns.pop(name) for name in partition_by}}
         self._stored = schema_of(**columns, **folders)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Add the rows, unless a load with that id is there. Returns whether they were added."""
-        writer = self._conform(rows).write.partitionBy(*self._partition_by)
+        writer = self._conform(rows).write.partitionBy(*self.partition_by)
         return self.folder.commit(lambda draft: writer.parquet(draft.uri), load_id)
 
+    def append_or_reject(self, rows: DataFrame, rejects: "AppendTable", where: Column) -> None:
+        """Add rows here, or to ``rejects`` where the condition holds, computing them only once.
+
+        The rows carry the columns of both tables, which must be partitioned alike and lie on
+        one file system.
+        """
+        is_rejected = F.coalesce(where, F.lit(False))
+        columns = {**columns_of(self.schema), **columns_of(rejects.schema)}
+        values = []
+        for name, kind in columns.items():
+            belongs = F.when(is_rejected, name in rejects.schema.names)
+            belongs = belongs.otherwise(name in self.schema.names)
+            values.append(F.when(belongs, F.col(name)).cast(kind).alias(name))
+        sides = rows.select(is_rejected.alias("is_rejected"), *values)
+        writer = sides.write.partitionBy("is_rejected", *self.partition_by)
+        draft = self.folder.draft(lambda folder: writer.parquet(folder.uri))
+        for side, table in (("is_rejected=true", rejects), ("is_rejected=false", self)):
+            if side in draft.names():
+                table.folder.commit((draft / side).move_to)
+
+    def absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those of the rows whose key the table does not hold yet."""
+        return rows.join(self.read().select(*key), list(key), "left_anti")
+
     def read(self) -> DataFrame:
-        return self._scan(self.folder.live_uris(), self._stored).select(*self.schema.names)
+        return self._scan(self.folder.live(), self._stored).select(*self.schema.names)
 
     def read_stream(self, latest_for: Location | None = None) -> DataFrame:
         """Follow the table from its first load.
@@ -129,17 +184,18 @@ class AppendTable(_Table):
         """
         rows = self.location.spark.readStream.schema(self._stored).parquet(self.location.uri)
         if latest_for is not None:
-            newest = max((load.number for load in self.folder.loads()), default=0)
-            rows = rows.where(_load_number() > int(latest_for.remember("start_after", str(newest))))
+            skipped = latest_for.remember("start_after", str(self.folder.newest_number()))
+            rows = rows.where(_load_number() > int(skipped))
         return rows.select(*self.schema.names)
 
 
 class KeyedTable(_Table):
     """One current row per key: the one in the latest load that has the key.
 
-    A write costs only its own rows; readers resolve revisions until :meth:`compact` folds them.
-    With a ``time_key``, one of the key columns, files are divided by UTC day and reads of a time
-    range skip the other days.
+    A write costs only its own rows, and readers resolve the revisions. Every ``fold_loads`` loads
+    of one size are folded into one, so a reader opens few however long a stream has run. With a
+    ``time_key``, one of the key columns, files are divided by UTC day and reads of a time range
+    skip the other days.
     """
 
     def __init__(
@@ -148,12 +204,14 @@ class KeyedTable(_Table):
         schema: StructType,
         key: Sequence[str],
         time_key: str | None = None,
+        fold_loads: int = FOLD_LOADS,
     ):
         if time_key is not None and time_key not in key:
             raise ValueError(f"the time key {time_key} must be part of the key")
         super().__init__(location, schema)
         self.key = list(key)
         self._time_key = time_key
+        self._fold_loads = fold_loads
         folders = {_LOAD: STRING, **({_DAY: DateType()} if time_key else {})}
         self._stored = schema_of(**columns_of(self.schema), **{_DELETED: BOOLEAN}, **folders)
 
@@ -164,25 +222,28 @@ class KeyedTable(_Table):
 
         As in a SQL ``MERGE``, no key may occur twice. Returns False for a repeated load id.
         """
-        changes = self._conform(rows).withColumn(_DELETED, F.lit(False))
+        changes = self._as_changes(rows)
         if delete is not None:
             tombstones = delete.select(*self.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        return self.folder.commit(lambda draft: self._write(changes, draft), load_id)
+        is_new = self.folder.commit(self._writer(changes), load_id)
+        self._fold_newest_loads()
+        return is_new
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows, one per key, the whole table."""
-        rows = self._conform(rows).withColumn(_DELETED, F.lit(False))
-        self.folder.commit(lambda draft: self._write(rows, draft), is_base=True)
+        self.folder.commit(self._writer(self._as_changes(rows)), replace=True)
 
     def truncate(self) -> None:
         """Empty the table and keep its columns."""
-        self.folder.commit(Location.make_folder, is_base=True)
+        self.folder.commit(Location.make_folder, replace=True)
 
     def compact(self) -> None:
-        """Fold all revisions into one load, which reads without a shuffle. Stop writers first."""
-        if len(self.folder.live_uris()) > 1:
-            self.replace(self.read())
+        """Fold all revisions into one load, which reads without a shuffle. Writers may go on."""
+        loads = self.folder.live()
+        if len(loads) > 1:
+            current = self._latest(loads).where(~F.col(_DELETED))
+            self.folder.commit_in_place_of(loads, self._writer(current))
 
     def read(
         self, start: datetime | None = None, end: datetime | None = None, before: str | None = None
@@ -197,31 +258,48 @@ class KeyedTable(_Table):
             wanted &= (F.col(_DAY) >= utc_date(F.lit(start))) & (F.col(self._time_key) >= start)
         if end is not None:
             wanted &= (F.col(_DAY) <= utc_date(F.lit(end))) & (F.col(self._time_key) <= end)
-        return self._current(self.folder.live_uris(before), lambda rows: rows.where(wanted))
+        return self._current(before, lambda rows: rows.where(wanted))
 
     def read_keys(self, keys: DataFrame, before: str | None = None) -> DataFrame:
         """The current rows of these keys. Joining on the day too lets Spark skip other days."""
         keys = self._with_day(keys.select(*self.key))
-        uris = self.folder.live_uris(before)
-        return self._current(uris, lambda rows: rows.join(keys, keys.columns, "left_semi"))
-
-    def _current(self, uris: Sequence[str], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        rows = narrow(self._scan(uris, self._stored))
-        if len(uris) > 1:
-            values = [name for name in [*self.schema.names, _DELETED] if name not in self.key]
-            rows = (
-                rows.withColumn(_LOAD, _load_number())
-                .groupBy(*self.key)
-                .agg(*[F.max_by(name, _LOAD).alias(name) for name in values])
-            )
-        return rows.where(~F.col(_DELETED)).select(*self.schema.names)
+        return self._current(before, lambda rows: rows.join(keys, keys.columns, "left_semi"))
+
+    def _current(self, before: str | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        changes = self._latest(self.folder.live(before), narrow)
+        return changes.where(~F.col(_DELETED)).select(*self.schema.names)
+
+    def _latest(
+        self, loads: Sequence[Load], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Each key's last change in these loads, which may be its removal."""
+        columns = [*self.schema.names, _DELETED]
+        rows = narrow(self._scan(loads, self._stored))
+        if len(loads) > 1:
+            last = [F.max_by(name, _LOAD).alias(name) for name in columns if name not in self.key]
+            rows = rows.withColumn(_LOAD, _load_number()).groupBy(*self.key).agg(*last)
+        return rows.select(*columns)
+
+    def _fold_newest_loads(self) -> None:
+        while True:
+            newest = self.folder.live()[-self._fold_loads :]
+            if len(newest) < self._fold_loads or len({load.span for load in newest}) > 1:
+                return
+            self.folder.commit_in_place_of(newest, self._writer(self._latest(newest)))
+
+    def _as_changes(self, rows: DataFrame) -> DataFrame:
+        return self._conform(rows).withColumn(_DELETED, F.lit(False))
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_DAY, utc_date(self._time_key)) if self._time_key else rows
 
-    def _write(self, rows: DataFrame, draft: Location) -> None:
-        self._with_day(rows).write.parquet(draft.uri, partitionBy=_DAY if self._time_key else None)
+    def _writer(self, changes: DataFrame) -> Writer:
+        if self._time_key is None:
+            return lambda draft: changes.write.parquet(draft.uri)
+        # In time order, row group statistics let a short look-back skip most of its day.
+        by_day = self._with_day(changes).sortWithinPartitions(_DAY, self._time_key)
+        return lambda draft: by_day.write.parquet(draft.uri, partitionBy=_DAY)
 
 
 def _load_number() -> Column:
-    return F.substring(_LOAD, 1, _NUMBER_WIDTH).cast("long")
+    return F.substring(_LOAD, 1, _WIDTH).cast("long")

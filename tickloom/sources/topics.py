@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import named
 from tickloom.functions.wire import partition_for
-from tickloom.schemas import MESSAGE
+from tickloom.schemas import MESSAGE, MESSAGE_POSITION
 from tickloom.sources.storage import Location
 from tickloom.sources.tables import AppendTable
 
@@ -36,9 +36,9 @@ class FolderTopic:
     def __init__(self, root: Location, name: str, partitions: int = PARTITIONS):
         if not name or partitions < 1:
             raise ValueError("a topic needs a name and at least one partition")
-        self._log = AppendTable(root / name, MESSAGE, partition_by=["partition_id"]).create()
+        self.log = AppendTable(root / name, MESSAGE, partition_by=["partition_id"]).create()
         # An existing topic keeps its partition count, or keys would move between partitions.
-        self.partitions = int(self._log.location.remember("_partitions", str(partitions)))
+        self.partitions = int(self.log.location.remember("_partitions", str(partitions)))
 
     def publish(self, messages: DataFrame, load_id: str | None = None) -> bool:
         placed = messages.withColumns(
@@ -48,17 +48,13 @@ class FolderTopic:
                 "headers": F.lit(None),
             }
         )
-        return self.mirror(placed, load_id)
-
-    def mirror(self, messages: DataFrame, load_id: str | None = None) -> bool:
-        """Add messages of another topic at the partitions and offsets they had there."""
-        return self._log.append(messages.sortWithinPartitions("partition_id", "log_offset"), load_id)
+        return self.log.append(placed.sortWithinPartitions(*MESSAGE_POSITION), load_id)
 
     def subscribe(self, latest_for: Location | None = None) -> DataFrame:
-        return self._log.read_stream(latest_for)
+        return self.log.read_stream(latest_for)
 
     def read(self) -> DataFrame:
-        return self._log.read()
+        return self.log.read()
 
 
 @dataclass(frozen=True)
@@ -111,5 +107,5 @@ class KafkaTopic:
 def captured_topic(fetched: DataFrame, name: str) -> DataFrame:
     """One topic's messages in a batch or stream of fetched records, refetches included."""
     return fetched.where(F.col("topic") == name).select(
-        "partition_id", "log_offset", "message_key", "message_value"
+        *MESSAGE_POSITION, "message_key", "message_value"
     )

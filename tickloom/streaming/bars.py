@@ -25,7 +25,6 @@ from tickloom.sources.tables import AppendTable, KeyedTable
 from tickloom.streaming.job import LARGE_STATE, StreamJob
 
 LATENESS = MINUTE
-MESSAGE_IDENTITY = ("partition_id", "log_offset")
 BAR_CHANGE = schema_of(revised_at=TIMESTAMP, **columns_of(COUNTED_BAR))
 
 

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.avro import RecordSchema
-from tickloom.operators.frames import ACCEPTED, accepted_trades, check_contract, rejected_frames
-from tickloom.operators.messages import encode_trades
+from tickloom.operators.frames import (
+    ACCEPTED,
+    accepted_trades,
+    check_contract,
+    rejected_frames,
+    without_accepted_text,
+)
+from tickloom.operators.messages import trade_messages
 from tickloom.sources.storage import Location, cached
 from tickloom.sources.tables import AppendTable
 from tickloom.sources.topics import Topic
@@ -18,13 +24,6 @@ _log = logging.getLogger(__name__)
 COUNTS = "frames"
 
 
-def trade_messages(trades: DataFrame, schema: RecordSchema) -> DataFrame:
-    """Complete trade records as messages ready to publish, in arrival order."""
-    return encode_trades(trades, schema).select(
-        F.col("arrival_id").alias("sequence_no"), "message_key", "message_value"
-    )
-
-
 def producer_job(
     frames: DataFrame,
     topic: Topic,
@@ -51,7 +50,5 @@ def producer_job(
                 topic.publish(trade_messages(accepted_trades(checked), schema), load_id)
         _log.info("load %s: %d frames accepted, %d rejected", load_id, accepted, rejected)
 
-    # Only the quarantine needs a frame's text, so the cache is spared that of accepted frames.
-    kept_text = F.when(~is_accepted, F.col("frame_text"))
-    checked = check_contract(frames).withColumn("frame_text", kept_text)
+    checked = without_accepted_text(check_contract(frames))
     return StreamJob(checked.observe(COUNTS, *counts), route, checkpoint, mode="append")

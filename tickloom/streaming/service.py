@@ -1,5 +1,6 @@
 """The whole chain as one service: frames to topic, topic to bar table."""
 
+import time
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Self
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.swing import THRESHOLD_PCT
+from tickloom.functions.times import MINUTE
 from tickloom.operators.messages import decode_messages
 from tickloom.schemas import ASSET, REJECTED_FRAME, SCHEMA_VERSION
 from tickloom.sources.bar_tables import (
@@ -20,28 +22,25 @@ from tickloom.sources.bar_tables import (
 from tickloom.sources.frames import read_frames
 from tickloom.sources.metadata import SharedMetadata, read_asset_csv
 from tickloom.sources.registry import newest_schema
-from tickloom.sources.storage import Location
+from tickloom.sources.storage import Location, unique_name
 from tickloom.sources.tables import AppendTable
 from tickloom.sources.topics import PARTITIONS, TRADE_TOPIC, FolderTopic, KafkaTopic, Topic
 from tickloom.streaming.bars import LATENESS, bar_job
 from tickloom.streaming.job import Runs, StreamJob
 from tickloom.streaming.producer import producer_job
 
+_POLL_SECONDS = 1
+
 
 @dataclass(frozen=True)
 class Settings:
-    """Where the service reads and writes, and by which rules.
+    """Where the service keeps its data, and by which rules it builds bars.
 
-    ``frames``, ``registry`` and ``assets`` are inputs; ``assets`` is a CSV unless it ends in
-    ``.parquet``. All that the service writes goes under ``home``, except a topic when
-    ``kafka_brokers`` is set and a bar table when ``cassandra_catalog`` is.
+    All that it writes goes under ``home``, except the topic when ``kafka_brokers`` is set and the
+    bar table when ``cassandra_catalog`` is.
     """
 
     home: str
-    frames: str
-    registry: str
-    assets: str
-    frame_format: str = "parquet"
     topic: str = TRADE_TOPIC
     partitions: int = PARTITIONS
     namespace: str = NAMESPACE
@@ -53,6 +52,19 @@ class Settings:
     cassandra_catalog: str | None = None
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """What a launch reads: landed frames, the schema registry table and the asset metadata.
+
+    ``assets`` is a CSV unless it ends in ``.parquet``. Without it the published metadata stays.
+    """
+
+    frames: str
+    registry: str
+    assets: str | None = None
+    frame_format: str = "parquet"
+
+
 class BarService:
     """Creates the topic and the bar table if they are absent, and runs the two streams.
 
@@ -61,14 +73,15 @@ class BarService:
 
     def __init__(self, spark: SparkSession, settings: Settings):
         self._spark = spark
-        self._settings = settings
-        home = Location(spark, settings.home)
-        self.topic = self._open_topic(home)
-        self.table = self._open_table(home)
-        self.metadata = SharedMetadata(home / "metadata")
-        self.quarantine = AppendTable(home / "rejected_frames", REJECTED_FRAME).create()
-        self._producer_runs = Runs(home / "checkpoints" / "producer")
-        self._aggregator_runs = Runs(home / "checkpoints" / "aggregator")
+        self.settings = settings
+        self.home = Location(spark, settings.home)
+        self.topic = self._open_topic()
+        self.table = self._open_table()
+        self.metadata = SharedMetadata(self.home / "metadata")
+        self.quarantine = AppendTable(self.home / "rejected_frames", REJECTED_FRAME).create()
+        self._producer_runs = Runs(self.home / "checkpoints" / "producer")
+        self._aggregator_runs = Runs(self.home / "checkpoints" / "aggregator")
+        self._launches = self.home / "launches"
 
     def __enter__(self) -> Self:
         return self
@@ -76,27 +89,55 @@ class BarService:
     def __exit__(self, *_: object) -> None:
         self.stop()
 
-    def start(self) -> tuple[StreamingQuery, StreamingQuery]:
+    def start(self, inputs: Inputs) -> list[StreamingQuery]:
         """Start the producer and the aggregator, each from where it stopped."""
-        every = self._settings.batch_interval
-        producer, aggregator = self._jobs()
-        return producer.start(every), aggregator.start(every)
+        return [job.start(self.settings.batch_interval) for job in self._jobs(inputs)]
 
-    def catch_up(self) -> None:
+    def catch_up(self, inputs: Inputs) -> None:
         """Turn all frames that have landed into bars, and stop."""
-        for job in self._jobs():
+        for job in self._jobs(inputs):
             job.drain()
 
+    def serve(self, inputs: Inputs) -> None:
+        """Run until a stream fails or some application calls :meth:`stop_everywhere`."""
+        launch = self._launches / unique_name()
+        launch.make_folder()
+        try:
+            queries = self.start(inputs)
+            while not (launch / "stop").exists():
+                if any([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+                    break
+        finally:
+            self.stop()
+            (launch / "stopped").make_folder()
+
     def stop(self) -> None:
+        """Stop the streams of this session."""
         self._producer_runs.stop()
         self._aggregator_runs.stop()
 
+    def stop_everywhere(self, patience: timedelta = MINUTE) -> None:
+        """Also ask other applications that serve this home to stop, and wait until they have.
+
+        One that was killed never answers. That raises ``TimeoutError``, but only the first time.
+        """
+        self.stop()
+        launches = [self._launches / name for name in self._launches.names()]
+        running = [launch for launch in launches if not launch.names()]
+        for launch in running:
+            (launch / "stop").make_folder()
+        deadline = time.monotonic() + patience.total_seconds()
+        while silent := [launch for launch in running if not (launch / "stopped").exists()]:
+            if time.monotonic() >= deadline:
+                raise TimeoutError(f"no answer from {silent}; if they are dead, ask again")
+            time.sleep(_POLL_SECONDS)
+
     def forget_progress(self, skip_backlog: bool = False) -> None:
         """Have the aggregator start without state, at the topic's oldest or newest message.
 
         With the backlog skipped, a bar that was open is overwritten by one of later trades only.
         """
-        self.stop()
+        self.stop_everywhere()
         checkpoint = self._aggregator_runs.restart()
         checkpoint.remember("starts_at", "latest" if skip_backlog else "earliest")
 
@@ -105,13 +146,14 @@ class BarService:
         self.forget_progress(skip_backlog)
         self.table.truncate()
 
-    def _jobs(self) -> tuple[StreamJob, StreamJob]:
-        spark, settings = self._spark, self._settings
-        registry = spark.read.schema(SCHEMA_VERSION).parquet(settings.registry)
+    def _jobs(self, inputs: Inputs) -> tuple[StreamJob, StreamJob]:
+        spark, settings = self._spark, self.settings
+        registry = spark.read.schema(SCHEMA_VERSION).parquet(inputs.registry)
         schema = newest_schema(registry, settings.topic)
-        self.metadata.publish(self._read_assets())
+        if inputs.assets:
+            self.metadata.publish(self._read_assets(inputs.assets))
 
-        frames = read_frames(spark, settings.frames, settings.frame_format, streaming=True)
+        frames = read_frames(spark, inputs.frames, inputs.frame_format, streaming=True)
         producer = producer_job(
             frames, self.topic, schema, self.quarantine, self._producer_runs.current()
         )
@@ -127,21 +169,20 @@ class BarService:
         )
         return producer, aggregator
 
-    def _read_assets(self) -> DataFrame:
-        uri = self._settings.assets
+    def _read_assets(self, uri: str) -> DataFrame:
         if uri.rstrip("/").endswith(".parquet"):
             return self._spark.read.schema(ASSET).parquet(uri)
         return read_asset_csv(self._spark, uri)
 
-    def _open_topic(self, home: Location) -> Topic:
-        settings = self._settings
+    def _open_topic(self) -> Topic:
+        settings = self.settings
         if settings.kafka_brokers:
             return KafkaTopic(self._spark, settings.kafka_brokers, settings.topic)
-        return FolderTopic(home / "topics", settings.topic, settings.partitions)
+        return FolderTopic(self.home / "topics", settings.topic, settings.partitions)
 
-    def _open_table(self, home: Location) -> BarTable:
-        settings = self._settings
+    def _open_table(self) -> BarTable:
+        settings = self.settings
         if settings.cassandra_catalog:
             names = settings.cassandra_catalog, settings.namespace, settings.table
             return CassandraBarTable(self._spark, *names).create()
-        return create_bar_table(home / "tables", settings.namespace, settings.table)
+        return create_bar_table(self.home / "tables", settings.namespace, settings.table)
