@@ -17,14 +17,14 @@ from tickloom.operators.trades import ALLOWED_LEAD, timed_trades
 from tickloom.plans.inputs import restored_bar_table, trade_records, workspace
 from tickloom.schemas import BAR_KEY, MESSAGE_POSITION, TRADE
 from tickloom.sources.bar_tables import create_bar_table
-from tickloom.sources.datasets import dataset_uri, read_dataset, stream_dataset
+from tickloom.sources.datasets import dataset_uri, read_dataset
 from tickloom.sources.registry import newest_schema
 from tickloom.sources.tables import AppendTable, KeyedTable
 from tickloom.sources.topics import TRADE_TOPIC, captured_topic
 from tickloom.streaming import bars
 from tickloom.streaming.job import Runs, StreamJob
-from tickloom.streaming.replay import BatchReport, Replay, reports_as_rows
-from tickloom.streaming.service import BarService, Settings
+from tickloom.streaming.replay import Backlog, BatchReport, Replay, reports_as_rows
+from tickloom.streaming.service import BarService, Inputs, Settings
 
 STOPPED_AT = datetime(2024, 5, 15, 0, 23, 20, tzinfo=UTC)
 DOWNTIME = timedelta(seconds=15)
@@ -51,16 +51,12 @@ def stream_topic_to_bar_table(
 ) -> DataFrame:
     """The main job: decode a captured topic and upsert flagged, enriched minute bars."""
     schema = newest_schema(read_dataset(spark, data_dir, "schema_versions"), topic)
-    backlog = stream_dataset(spark, data_dir, "topic_messages", batch_bytes=None)
+    backlog = Backlog(spark, data_dir, "topic_messages")
+    records = decode_messages(captured_topic(backlog.stream(batch_bytes=None), topic), schema)
     folder = workspace(spark, home)
-    table = create_bar_table(folder)
-    bars.bar_job(
-        decode_messages(captured_topic(backlog, topic), schema),
-        read_dataset(spark, data_dir, "assets"),
-        table,
-        folder / "checkpoint",
-        identity=MESSAGE_POSITION,
-    ).drain()
+    table, assets = create_bar_table(folder), read_dataset(spark, data_dir, "assets")
+    checkpoint = folder / "checkpoint"
+    backlog.drain(bars.bar_job(records, assets, table, checkpoint, identity=MESSAGE_POSITION))
     return table.read()
 
 
@@ -71,9 +67,9 @@ def stream_resume_after_stop(
     home = workspace(spark)
     table, assets = create_bar_table(home), read_dataset(spark, data_dir, "assets")
     replay = Replay.cut_at(_bar_inputs(spark, data_dir), [stopped_at])
-    for part in (0, 1):
-        replay.release_through(part)
-        bars.bar_job(replay.stream(), assets, table, home / "checkpoint", lateness=None).drain()
+    job = bars.bar_job(replay.stream(), assets, table, home / "checkpoint", lateness=None)
+    replay.drain(job, through=0)
+    replay.drain(job, through=1)
     return table.read()
 
 
@@ -97,8 +93,7 @@ def stream_relaunch_from_latest(
         rows = flag_anomalies(bars.live_bars(trades, lateness=None)).drop("trade_count")
         rows = rows.withColumn("run_no", F.lit(run_no).cast("long"))
         table = create_bar_table(home, schema=rows.schema)
-        replay.release_through(part)
-        StreamJob(rows, table.upsert, checkpoint).drain()
+        replay.drain(StreamJob(rows, table.upsert, checkpoint), through=part)
         return table
 
     launch(run_no=1, part=0)
@@ -106,15 +101,16 @@ def stream_relaunch_from_latest(
     return launch(run_no=2, part=2).read()
 
 
-def reset_and_rebuild_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Empty a filled bar table and stream the archive into it with fresh state."""
-    home = workspace(spark)
-    table = restored_bar_table(home, data_dir)
-    checkpoint = Runs(home / "checkpoints").restart()
+def reset_and_rebuild_bar_table(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
+    """Stop the stream, empty a filled bar table, and stream the archive into it with no state."""
+    folder = workspace(spark, home)
+    table, assets = restored_bar_table(folder, data_dir), read_dataset(spark, data_dir, "assets")
+    checkpoint = Runs(folder / "checkpoints").restart()
     table.truncate()
-    trades = stream_dataset(spark, data_dir, "trades")
-    assets = read_dataset(spark, data_dir, "assets")
-    bars.bar_job(trades, assets, table, checkpoint, lateness=None).drain()
+    trades = Backlog(spark, data_dir, "trades")
+    trades.drain(bars.bar_job(trades.stream(), assets, table, checkpoint, lateness=None))
     return table.read()
 
 
@@ -162,8 +158,8 @@ def stream_dedup_bars(spark: SparkSession, data_dir: str, home: str | None = Non
     """Bars in which a redelivered trade counts once, however much later it comes."""
     folder = workspace(spark, home)
     table = create_bar_table(folder, schema=COUNTED_BAR)
-    trades = stream_dataset(spark, data_dir, "trades")
-    bars.deduplicated_bar_job(trades, table, folder / "checkpoint", lateness=None).drain()
+    trades, checkpoint = Backlog(spark, data_dir, "trades"), folder / "checkpoint"
+    trades.drain(bars.deduplicated_bar_job(trades.stream(), table, checkpoint, lateness=None))
     return table.read()
 
 
@@ -171,8 +167,8 @@ def stream_tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive streamed as one backlog into epoch-aligned minute bars."""
     home = workspace(spark)
     table = create_bar_table(home, schema=COUNTED_BAR)
-    trades = stream_dataset(spark, data_dir, "trades")
-    bars.counted_bar_job(trades, table, home / "checkpoint", lateness=None).drain()
+    trades = Backlog(spark, data_dir, "trades")
+    trades.drain(bars.counted_bar_job(trades.stream(), table, home / "checkpoint", lateness=None))
     return table.read()
 
 
@@ -232,9 +228,9 @@ def stream_checkpoint_resume(
     home = workspace(spark)
     changelog = AppendTable(home / "changelog", bars.BAR_CHANGE).create()
     replay = Replay.cut_at(_bar_inputs(spark, data_dir), [stopped_at])
-    for part in (0, 1):
-        replay.release_through(part)
-        bars.changelog_job(replay.stream(), changelog, home / "checkpoint", lateness=None).drain()
+    job = bars.changelog_job(replay.stream(), changelog, home / "checkpoint", lateness=None)
+    replay.drain(job, through=0)
+    replay.drain(job, through=1)
     return (
         changelog.read()
         .groupBy(*BAR_KEY)

@@ -1,17 +1,19 @@
 """Live alerts, boards and monitors, each run over the archive as a stream."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models import online, swing
+from tickloom.plans.bar_streams import STOPPED_AT
 from tickloom.plans.inputs import stored_bars, trade_records, workspace
 from tickloom.sources.bar_tables import bar_table_at
-from tickloom.sources.datasets import read_dataset, stream_dataset
+from tickloom.sources.datasets import read_dataset
 from tickloom.sources.tables import AppendTable, KeyedTable
 from tickloom.streaming import alerts, monitors, sessions, views
 from tickloom.streaming.learning import online_model_job
-from tickloom.streaming.replay import Replay
+from tickloom.streaming.replay import Backlog, Replay
 
 CATEGORY_ACTIVITY = """
 SELECT window.start AS window_start, category, count(*) AS trade_count,
@@ -35,11 +37,12 @@ def stream_sql_over_views(
 ) -> DataFrame:
     """Run SQL over live ``trades`` and ``metadata``; by default, activity per category."""
     folder = workspace(spark, home)
-    trades, assets = _trades(spark, data_dir), read_dataset(spark, data_dir, "assets")
+    trades, assets = Backlog(spark, data_dir, "trades"), read_dataset(spark, data_dir, "assets")
+    output, checkpoint = folder / "result", folder / "checkpoint"
     job, table = views.sql_job(
-        statement, key, trades, assets, folder / "result", folder / "checkpoint", lateness=None
+        statement, key, trades.stream(), assets, output, checkpoint, lateness=None
     )
-    job.drain()
+    trades.drain(job)
     return table.read()
 
 
@@ -49,8 +52,8 @@ def stream_sliding_swing_alerts(
     """Swings within one-minute windows that start every 15 seconds."""
     folder = workspace(spark, home)
     table = bar_table_at(folder / "alerts", alerts.SLIDING_ALERT).create()
-    trades = _trades(spark, data_dir)
-    alerts.sliding_alert_job(trades, table, folder / "checkpoint", lateness=None).drain()
+    trades, checkpoint = Backlog(spark, data_dir, "trades"), folder / "checkpoint"
+    trades.drain(alerts.sliding_alert_job(trades.stream(), table, checkpoint, lateness=None))
     return table.read()
 
 
@@ -58,8 +61,8 @@ def stream_first_alert(spark: SparkSession, data_dir: str, home: str | None = No
     """One notification per anomalous bar, at the trade that makes it so."""
     folder = workspace(spark, home)
     log = AppendTable(folder / "alerts", alerts.FIRST_ALERT).create()
-    backlog = stream_dataset(spark, data_dir, "trades", batch_bytes=None)
-    alerts.first_alert_job(backlog, log, folder / "checkpoint").drain()
+    trades, checkpoint = Backlog(spark, data_dir, "trades"), folder / "checkpoint"
+    trades.drain(alerts.first_alert_job(trades.stream(batch_bytes=None), log, checkpoint))
     return log.read()
 
 
@@ -71,8 +74,9 @@ def stream_adaptive_alerts(
     thresholds = KeyedTable(folder / "thresholds", swing.THRESHOLD, ["symbol"]).create()
     thresholds.replace(swing.learned_thresholds(stored_bars(spark, data_dir)))
     table = bar_table_at(folder / "alerts", alerts.ADAPTIVE_ALERT).create()
-    trades, checkpoint = _trades(spark, data_dir), folder / "checkpoint"
-    alerts.adaptive_alert_job(trades, thresholds, table, checkpoint, lateness=None).drain()
+    trades, checkpoint = Backlog(spark, data_dir, "trades"), folder / "checkpoint"
+    job = alerts.adaptive_alert_job(trades.stream(), thresholds, table, checkpoint, lateness=None)
+    trades.drain(job)
     return table.read()
 
 
@@ -80,7 +84,8 @@ def stream_ticker_board(spark: SparkSession, data_dir: str, home: str | None = N
     """Each symbol's newest price and running totals."""
     folder = workspace(spark, home)
     board = KeyedTable(folder / "board", monitors.TICKER, ["symbol"]).create()
-    monitors.ticker_job(_trades(spark, data_dir), board, folder / "checkpoint").drain()
+    trades = Backlog(spark, data_dir, "trades")
+    trades.drain(monitors.ticker_job(trades.stream(), board, folder / "checkpoint"))
     return board.read()
 
 
@@ -90,7 +95,8 @@ def stream_trading_sessions(
     """Each symbol's bursts of trading, split at pauses of more than a minute."""
     folder = workspace(spark, home)
     table = sessions.create_session_table(folder / "sessions")
-    sessions.session_job(_trades(spark, data_dir), table, folder / "checkpoint").drain()
+    trades = Backlog(spark, data_dir, "trades")
+    trades.drain(sessions.session_job(trades.stream(), table, folder / "checkpoint"))
     return table.read().drop("ended_at")
 
 
@@ -98,20 +104,20 @@ def stream_ingest_health(spark: SparkSession, data_dir: str, home: str | None =
     """Accepted and rejected frames per minute, with an alarm above a tenth rejected."""
     folder = workspace(spark, home)
     table = KeyedTable(folder / "health", monitors.INGEST_HEALTH, ["minute_start"]).create()
-    frames = stream_dataset(spark, data_dir, "raw_frames")
-    monitors.ingest_health_job(frames, table, folder / "checkpoint", lateness=None).drain()
+    frames, checkpoint = Backlog(spark, data_dir, "raw_frames"), folder / "checkpoint"
+    frames.drain(monitors.ingest_health_job(frames.stream(), table, checkpoint, lateness=None))
     return table.read()
 
 
-def stream_online_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archive hour by hour, scoring each closed bar before the model learns from it."""
+def stream_online_anomaly_model(
+    spark: SparkSession, data_dir: str, stopped_at: datetime = STOPPED_AT
+) -> DataFrame:
+    """Score each closed bar before the model learns from it, with a stop and restart on the way."""
     home = workspace(spark)
     model = KeyedTable(home / "model", online.MODEL, ["symbol"]).create()
     scores = AppendTable(home / "scores", online.SCORE).create()
-    replay = Replay.by_period(trade_records(spark, data_dir))
-    replay.play(online_model_job(replay.stream(), model, scores, home / "checkpoint"), flush=True)
+    replay = Replay.cut_at(trade_records(spark, data_dir), [stopped_at])
+    job = online_model_job(replay.stream(), model, scores, home / "checkpoint")
+    replay.drain(job, through=0)
+    replay.drain(job, through=1)
     return scores.read()
-
-
-def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_dataset(spark, data_dir, "trades")

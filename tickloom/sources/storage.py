@@ -5,8 +5,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cached_property
 
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _scoped_folders: ContextVar[list["Location"] | None] = ContextVar("scoped_folders", default=None)
@@ -15,14 +16,15 @@ _scoped_folders: ContextVar[list["Location"] | None] = ContextVar("scoped_folder
 class Location:
     """A path on any file system that Spark can reach. Renames there must be atomic."""
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, is_scratch: bool = False):
         self.spark = spark
         self.uri = uri.rstrip("/")
-        self._path = self._java("org.apache.hadoop.fs.Path")(uri)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.is_scratch = is_scratch
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.uri}/{name}")
+        child = Location(self.spark, f"{self.uri}/{name}", self.is_scratch)
+        child._files = self._files
+        return child
 
     def __repr__(self) -> str:
         return self.uri
@@ -30,6 +32,14 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_mounted(self) -> bool:
+        """Whether this is a path of the operating system, rather than of HDFS or an object store."""
+        return self._files.getUri().getScheme() == "file"
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -37,11 +47,12 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        # Joined in the JVM, since asking for each name in turn costs three calls per entry.
+        # Fetched as one text, "{path,path}": asking the JVM name by name is slow for a long log.
         entries = self._files.listStatus(self._path)
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\r\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = self._files.makeQualified(self._path).toString()
+        return sorted(f",{listing[1:-1]}".split(f",{folder}/")[1:])
 
     def move_to(self, target: "Location") -> None:
         if target.exists() or not self._files.rename(self._path, target._path):
@@ -65,6 +76,14 @@ class Location:
         draft.move_to(note)
         return text
 
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._java("org.apache.hadoop.fs.Path")(self.uri)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, class_name)
 
@@ -78,7 +97,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
 
     It is removed when the enclosing :func:`scratch_scope` ends, or else with the application.
     """
-    folder = Location(spark, f"{_shared_root(spark)}/tickloom-{purpose}-{unique_name()}")
+    folder = Location(spark, _shared_root(spark), is_scratch=True) / f"{purpose}-{unique_name()}"
     folder.make_folder()
     scope = _scoped_folders.get()
     if scope is None:

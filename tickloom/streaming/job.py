@@ -1,5 +1,6 @@
 """A streaming computation together with its sink and its checkpoint."""
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import interval
-from tickloom.session import temporary_settings
+from tickloom.session import shuffle_partitions, temporary_settings
 from tickloom.sources.storage import Location, scratch_scope, unique_name
 
 # Keeps state on local disk, for jobs that remember every message rather than every open bar.
@@ -19,6 +20,18 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+# A mounted file system renames atomically, and Hadoop keeps checksums there already. Spark's
+# defaults would add checksum files of their own and start several processes for every rename.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+_INPUT_BYTES_PER_PARTITION = 4 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -38,13 +51,27 @@ class StreamJob:
     def with_settings(self, settings: Mapping[str, str]) -> "StreamJob":
         return replace(self, settings={**self.settings, **settings})
 
+    def sized_for(self, input_bytes: int) -> "StreamJob":
+        """Use no more of the session's shuffle partitions than an input of this size can fill.
+
+        Adaptive execution does not do that for a stream with state. A checkpoint keeps its
+        partition count for good, so one that outlives this run is left at full width.
+        """
+        if not self.checkpoint.is_scratch:
+            return self
+        filled = 1 + math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION)
+        partitions = min(filled, shuffle_partitions(self.rows.sparkSession))
+        return self.with_settings({"spark.sql.shuffle.partitions": str(partitions)})
+
     def start(self, every: timedelta = timedelta(0)) -> StreamingQuery:
         """Run until stopped, starting a batch at most this often."""
         return self._start(processingTime=interval(every))
 
     def drain(self) -> StreamingQuery:
         """Process the input that is there now, and return the finished query."""
-        query = self._start(availableNow=True)
+        # Only an appending job has rows left to emit after its last input: the windows it closed.
+        job = self if self.mode == "append" else self.with_settings(NO_EMPTY_BATCHES)
+        query = job._start(availableNow=True)
         try:
             query.awaitTermination()
         finally:
@@ -60,7 +87,8 @@ class StreamJob:
                     # Spark saves a batch's state only while computing it.
                     batch.write.format("noop").mode("append").save()
 
-        with temporary_settings(self.rows.sparkSession, self.settings):
+        defaults = _MOUNTED_CHECKPOINT if self.checkpoint.is_mounted() else {}
+        with temporary_settings(self.rows.sparkSession, {**defaults, **self.settings}):
             return (
                 self.rows.writeStream.queryName(self.checkpoint.uri)
                 .outputMode(self.mode)

@@ -1,4 +1,4 @@
-"""Archived rows fed to a stream slice by slice, to reproduce lateness, stops and restarts."""
+"""Archived rows fed to a stream: all at once, or in slices that reproduce lateness and stops."""
 
 import logging
 from collections import deque
@@ -9,20 +9,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickloom.functions.times import EPOCH, HOUR, floor_time
 from tickloom.schemas import LONG, TIMESTAMP, schema_of
+from tickloom.sources.datasets import BATCH_BYTES, dataset_uri, stream_dataset
 from tickloom.sources.storage import Location, scratch_folder
 from tickloom.sources.tables import AppendTable
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import NO_EMPTY_BATCHES, StreamJob
 
 _log = logging.getLogger(__name__)
 
-_ONE_BATCH_PER_SLICE = {
-    # An extra batch between two slices would move the watermark early.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    "spark.sql.streaming.numRecentProgressUpdates": "4",
-}
+# An empty batch between two slices would move the watermark early.
+_ONE_BATCH_PER_SLICE = {**NO_EMPTY_BATCHES, "spark.sql.streaming.numRecentProgressUpdates": "4"}
 
 
 class BatchReport(NamedTuple):
@@ -45,6 +44,21 @@ def reports_as_rows(spark: SparkSession, reports: Sequence[BatchReport]) -> Data
     return spark.createDataFrame(reports, schema_of(**columns))
 
 
+class Backlog:
+    """A dataset as a stream that a job reads to its present end."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str):
+        self._dataset = spark, data_dir, name
+        self._location = Location(spark, dataset_uri(data_dir, name))
+
+    def stream(self, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+        return stream_dataset(*self._dataset, batch_bytes)
+
+    def drain(self, job: StreamJob) -> None:
+        """Run a job that reads :meth:`stream` until it has caught up."""
+        job.sized_for(self._location.size()).drain()
+
+
 class Replay:
     """Stages rows once, in parallel, by slice number, and releases the slices in that order."""
 
@@ -55,6 +69,7 @@ class Replay:
         rows.withColumn("slice", slice_no).write.partitionBy("slice").parquet(self._staged.uri)
         names = [name for name in self._staged.names() if name.startswith("slice=")]
         self._pending = deque(sorted(int(name.removeprefix("slice=")) for name in names))
+        self._bytes = self._staged.size()
 
     @classmethod
     def by_period(cls, rows: DataFrame, period: timedelta = HOUR) -> "Replay":
@@ -74,13 +89,18 @@ class Replay:
         while self._pending and self._pending[0] <= slice_no:
             self._inbox.folder.commit((self._staged / f"slice={self._pending.popleft()}").move_to)
 
+    def drain(self, job: StreamJob, through: int) -> None:
+        """Release the slices up to this one, and run a job until it has caught up with them."""
+        self.release_through(through)
+        job.sized_for(self._bytes).drain()
+
     def play(self, job: StreamJob, flush: bool = False) -> list[BatchReport]:
         """Run a job that reads :meth:`stream`, giving each remaining slice a batch of its own.
 
         ``flush`` adds an empty batch, in which the last slice's watermark takes effect.
         """
         reports: list[BatchReport] = []
-        query = job.with_settings(_ONE_BATCH_PER_SLICE).start()
+        query = job.sized_for(self._bytes).with_settings(_ONE_BATCH_PER_SLICE).start()
         try:
             while self._pending:
                 self.release_through(self._pending[0])
@@ -95,13 +115,17 @@ class Replay:
 
 def _await_batch(query: StreamingQuery, earlier: Sequence[BatchReport]) -> BatchReport:
     last = earlier[-1].batch_no if earlier else -1
-    executed = []
+
+    def is_new_batch(progress: StreamingQueryProgress | None) -> bool:
+        return bool(progress) and progress.batchId > last and "addBatch" in progress.durationMs
+
+    progress = None
     # A listing that began before the release can end the wait early, so wait for the batch itself.
-    while not executed:
+    while progress is None:
         query.processAllAvailable()
-        recent = query.recentProgress
-        executed = [p for p in recent if p.batchId > last and "addBatch" in p.durationMs]
-    progress = executed[0]
+        progress = query.lastProgress
+        if not is_new_batch(progress):
+            progress = next(filter(is_new_batch, query.recentProgress), None)
     state = progress.stateOperators
     report = BatchReport(
         batch_no=progress.batchId,
