@@ -46,8 +46,8 @@ class RecordSchema:
         """Whether each field is either written with the same type or has a default."""
         written = {field.name: field.type for field in writer.fields}
         return all(
-            written[field.name] == field.type if field.name in written else field.default is not None
-            for field in self.fields
+            written[f.name] == f.type if f.name in written else f.default is not None
+            for f in self.fields
         )
 
 
@@ -191,5 +191,5 @@ class _Cursors:
         try:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
-            self.intact &= [text.decode(errors="ignore").encode() == text for text in texts.tolist()]
+            self.intact &= [raw.decode(errors="ignore").encode() == raw for raw in texts.tolist()]
             return pc.if_else(self.intact, texts, b"").cast(pa.string())

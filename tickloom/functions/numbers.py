@@ -38,7 +38,8 @@ def truncate_to_long(text: ColumnOrName) -> Column:
     shift = F.when(exponent == "", 0.0).otherwise(exponent.try_cast("double"))
     width = F.length(digits) - F.length(fraction) + shift
     # One digit more than a bigint holds is enough to make the cast fail.
-    kept = F.rpad(digits, F.least(F.greatest(width, F.lit(0)), F.lit(_LONG_DIGITS + 1)).cast("int"), "0")
+    width = F.least(F.greatest(width, F.lit(0)), F.lit(_LONG_DIGITS + 1))
+    kept = F.rpad(digits, width.cast("int"), "0")
     return F.when(text.rlike(_DECIMAL_PARTS), F.concat(sign, F.lit("0"), kept).try_cast("long"))
 
 

@@ -3,14 +3,13 @@
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import named
 from tickloom.functions.swing import THRESHOLD_PCT
 from tickloom.functions.times import MINUTE, millis
 from tickloom.operators.bars import flag_anomalies, trade_bars
@@ -19,6 +18,7 @@ from tickloom.operators.trades import sound_trades
 from tickloom.schemas import BAR_KEY
 
 _LOOKBACKS_MINUTES = (5, 30)
+_ROC_STEPS = 10_000
 FEATURES = [
     "swing",
     "trades",
@@ -67,7 +67,7 @@ def split_by_time(examples: DataFrame, cutoff: datetime) -> tuple[DataFrame, Dat
     return examples.where(start <= cutoff - 2 * MINUTE), examples.where(start >= cutoff)
 
 
-def train(examples: DataFrame, penalty: float = 0.001) -> PipelineModel:
+def train(examples: DataFrame, penalty: float = 0.001) -> LogisticRegressionModel:
     """Fit a logistic regression.
 
     One light example of each label, at the mean of the features, keeps the fit defined when the
@@ -79,17 +79,14 @@ def train(examples: DataFrame, penalty: float = 0.001) -> PipelineModel:
         .withColumn("target", F.explode(F.lit([0.0, 1.0])))
     )
     rows = examples.withColumns({"weight": F.lit(1.0), "target": F.col("label").cast("double")})
-    stages = [
-        VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(labelCol="target", weightCol="weight", regParam=penalty, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(rows.select(*anchors.columns).unionByName(anchors))
+    learner = LogisticRegression(labelCol="target", weightCol="weight", regParam=penalty, tol=1e-4)
+    return learner.fit(_with_feature_vector(rows.select(*anchors.columns).unionByName(anchors)))
 
 
-def predict(model: PipelineModel, examples: DataFrame) -> DataFrame:
+def predict(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
     """Add the ``probability`` that the next bar is flagged."""
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(examples).select(*examples.columns, probability)
+    return model.transform(_with_feature_vector(examples)).select(*examples.columns, probability)
 
 
 def evaluate(predicted: DataFrame, training: DataFrame) -> Quality:
@@ -107,10 +104,24 @@ def evaluate(predicted: DataFrame, training: DataFrame) -> Quality:
         log_loss(F.lit(flat_rate)),
     ).first()
 
-    def roc_area(score: str) -> float | None:
-        if positives in (0, bars):
-            return None
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol=score)
-        return evaluator.evaluate(predicted.withColumn("label", F.col("label").cast("double")))
+    swing = F.col("price_swing_pct")
+    areas = (_roc_area(predicted, score) for score in (F.col("probability"), 1 - 1 / (1 + swing)))
+    return Quality(bars, positives, *areas, *losses)
 
-    return Quality(bars, positives, roc_area("probability"), roc_area("price_swing_pct"), *losses)
+
+def _roc_area(examples: DataFrame, score: Column) -> float | None:
+    """From a histogram of a score between 0 and 1, so that no example is sorted or shuffled."""
+    steps = (
+        examples.groupBy(F.floor(score * _ROC_STEPS).alias("step"))
+        .agg(*named(hits=F.count_if("label"), misses=F.count_if(~F.col("label"))))
+        .toArrow()
+        .sort_by("step")
+    )
+    hits, misses = (steps[name].to_numpy().astype(float) for name in ("hits", "misses"))
+    if not hits.any() or not misses.any():
+        return None
+    return float(hits @ (np.cumsum(misses) - misses / 2) / (hits.sum() * misses.sum()))
+
+
+def _with_feature_vector(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector(F.array(*FEATURES)))

@@ -28,14 +28,12 @@ def threshold_sweep(
 ) -> DataFrame:
     """How many bars and symbols each pair of window size and threshold would flag."""
     sizes = [timedelta(seconds=seconds) for seconds in windows_seconds]
+    flags = [F.count_if(F.col("swing") > bp / 100) for bp in thresholds_bp]
     per_symbol = (
         resample_trades(sound_trades(records), sizes)
         .withColumn("swing", swing_pct())
         .groupBy("size_seconds", "symbol")
-        .agg(
-            F.count("*").alias("bars"),
-            F.array(*[F.count_if(F.col("swing") > bp / 100) for bp in thresholds_bp]).alias("flags"),
-        )
+        .agg(*named(bars=F.count("*"), flags=F.array(*flags)))
         .select("size_seconds", "bars", F.posexplode("flags").alias("slot", "flagged"))
     )
     # Every combination is reported even when there are no trades at all.

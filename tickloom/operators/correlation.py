@@ -93,7 +93,8 @@ def co_movement_groups(
             symbols, targets = np.concatenate([tile.left, tile.right]), targets + len(tile.left)
         links = np.bincount(np.concatenate([sources, targets]), minlength=len(symbols))
         roots = local_components(len(symbols), sources, targets)
-        return [pd.DataFrame({"symbol": symbols, "root": symbols[roots], "links": links})[links > 0]]
+        forest = pd.DataFrame({"symbol": symbols, "root": symbols[roots], "links": links})
+        return [forest[links > 0]]
 
     schema = "symbol string, root string, links long"
     forests = materialize(_over_tiles(vectors, forest_in_tile, schema, min_common, block_symbols))

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import evaluate_once, named, record
 from tickloom.functions.numbers import is_positive, percent_change
-from tickloom.functions.times import HOUR, MINUTE, floor_to_multiple, micros, millis
+from tickloom.functions.times import (
+    HOUR,
+    MINUTE,
+    floor_to_multiple,
+    micros,
+    millis,
+    whole_ms_between,
+)
 from tickloom.operators.joins import join_lookup
 from tickloom.operators.ordering import highest, with_nearby, with_position, with_preceding
 from tickloom.operators.trades import (
@@ -102,6 +109,29 @@ def outages(records: DataFrame, longer_than: timedelta = MINUTE) -> DataFrame:
     )
 
 
+def silent_symbols(records: DataFrame, min_trades: int = 20, pauses: float = 10.0) -> DataFrame:
+    """Symbols that have been quiet for many of their mean pauses while the feed went on.
+
+    That is how a dropped subscription or a halted market looks, and neither leaves a bar to flag.
+    """
+    feed_end = records.select(F.max("received_at")).scalar()
+    first, last = F.min("received_at"), F.max("received_at")
+    return (
+        records.where(F.isnotnull("symbol"))
+        .groupBy("symbol")
+        .agg(
+            *named(
+                trade_count=F.count("*"),
+                last_received=last,
+                mean_pause_ms=F.try_divide(whole_ms_between(first, last), F.count("*") - 1),
+            )
+        )
+        .withColumn("silence_ms", whole_ms_between("last_received", feed_end))
+        .where(F.col("trade_count") >= min_trades)
+        .where(F.col("silence_ms") > pauses * F.col("mean_pause_ms"))
+    )
+
+
 def lateness_losses(
     records: DataFrame, delays_seconds: Sequence[int] = DELAYS_SECONDS
 ) -> DataFrame:
@@ -115,10 +145,8 @@ def lateness_losses(
     )
     minute = floor_to_multiple("trade_time_ms", millis(MINUTE))
     overdue_ms = F.col("front") - minute - millis(MINUTE)
-    bars = fronts.groupBy("symbol", minute).agg(
-        F.count("*").alias("trades"),
-        *[F.count_if(overdue_ms >= delay * 1000).alias(f"lost_{delay}") for delay in delays_seconds],
-    )
+    losses = {f"lost_{delay}": F.count_if(overdue_ms >= delay * 1000) for delay in delays_seconds}
+    bars = fronts.groupBy("symbol", minute).agg(*named(trades=F.count("*"), **losses))
 
     def outcome(delay: int) -> Column:
         lost, all_trades = F.col(f"lost_{delay}"), F.col("trades")

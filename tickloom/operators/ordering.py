@@ -181,8 +181,8 @@ def with_nearby_bars(
     after: timedelta = timedelta(0),
 ) -> DataFrame:
     """:func:`with_nearby` over each symbol's bars, a day at a time; see :func:`time_frame`."""
-    start = F.unix_micros("window_start")
-    return with_nearby(bars, ["symbol"], start, measures, micros(DAY), micros(before), micros(after))
+    start, day = F.unix_micros("window_start"), micros(DAY)
+    return with_nearby(bars, ["symbol"], start, measures, day, micros(before), micros(after))
 
 
 def time_frame(window: WindowSpec, start: timedelta, end: timedelta) -> WindowSpec:

@@ -43,8 +43,10 @@ def top_movers(bars: DataFrame, count: int = 5) -> DataFrame:
         .where(change != 0)
         .withColumn("side", F.when(change > 0, "gainer").otherwise("loser"))
     )
-    top = first_per_key(moves, ["hour_start", "side"], [F.abs(change).desc(), "symbol"], count)
-    return top.select("hour_start", "side", "position", "symbol", "first_price", "last_price", change)
+    biggest_first = [F.abs(change).desc(), "symbol"]
+    return first_per_key(moves, ["hour_start", "side"], biggest_first, count).select(
+        "hour_start", "side", "position", "symbol", "first_price", "last_price", change
+    )
 
 
 def rolling_stats(bars: DataFrame, lookback: timedelta = timedelta(minutes=30)) -> DataFrame:
@@ -136,7 +138,8 @@ def smoothed_volatility(bars: DataFrame, decay: float = 0.94) -> DataFrame:
         .where(F.col("bars") == chunk_bars)
         .groupBy("symbol")
         .agg(F.sort_array(F.collect_list(F.struct("chunk", *terms))).alias("chunks"))
-        .select("symbol", F.posexplode(F.aggregate("chunks", nothing, carry_on)).alias("chunk", "carry"))
+        .withColumn("carries", F.aggregate("chunks", nothing, carry_on))
+        .select("symbol", F.posexplode("carries").alias("chunk", "carry"))
     )
 
     so_far = Window.partitionBy("symbol", "chunk").orderBy("step")

@@ -4,10 +4,10 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import named
+from tickloom.functions.columns import named, record
 from tickloom.functions.times import millis
 from tickloom.operators.ordering import total, with_preceding
 from tickloom.operators.trades import sound_trades
@@ -39,15 +39,12 @@ def return_vectors(
 
     A return needs levels in two adjacent buckets. The calendar bounds a row, not the traffic.
     """
-    levels = F.col("levels")
-    moves = F.zip_with(
-        F.slice(levels, 2, F.size(levels)),
-        levels,
-        lambda level, previous: F.when(
-            level["bucket"] == previous["bucket"] + 1,
-            F.struct(level["bucket"].alias("bucket"), F.ln(level["level"] / previous["level"]).alias("move")),
-        ),
-    )
+
+    def move(current: Column, previous: Column) -> Column:
+        change = record(bucket=current["bucket"], move=F.ln(current["level"] / previous["level"]))
+        return F.when(current["bucket"] == previous["bucket"] + 1, change)
+
+    moves = F.zip_with(F.slice("levels", 2, F.size("levels")), "levels", move)
     return materialize(
         median_levels(records, bucket)
         .groupBy("symbol")

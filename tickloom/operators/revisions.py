@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import named
-from tickloom.functions.numbers import finite
-from tickloom.functions.swing import THRESHOLD_PCT, swing_pct
-from tickloom.functions.times import HOUR, floor_time, utc_date, whole_ms_between
+from tickloom.functions.columns import all_of, named
+from tickloom.functions.numbers import finite, is_positive
+from tickloom.functions.swing import THRESHOLD_PCT, is_anomalous, swing_pct
+from tickloom.functions.times import HOUR, MINUTE, floor_time, micros, utc_date, whole_ms_between
 from tickloom.operators.bars import enrich_bars, flag_anomalies
 from tickloom.operators.joins import join_lookup
 from tickloom.schemas import BAR, BAR_KEY
@@ -68,6 +68,60 @@ def revision_audit(updates: DataFrame) -> DataFrame:
     )
 
 
+def launch_history(updates: DataFrame) -> DataFrame:
+    """Each launch of the bar job: when it wrote, how much, and how long it was down before.
+
+    A bar written twice under one batch number is a retry. A launch that starts at the newest input
+    never sees the trades of its ``downtime_ms``.
+    """
+    launches = (
+        updates.groupBy("run_no", "batch_id")
+        .agg(
+            *named(
+                writes=F.count("*"),
+                bars=F.count_distinct(*BAR_KEY),
+                first=F.min("written_at"),
+                last=F.max("written_at"),
+            )
+        )
+        .groupBy("run_no")
+        .agg(
+            *named(
+                first_write=F.min("first"),
+                last_write=F.max("last"),
+                batch_count=F.count("*"),
+                retried_batches=F.count_if(F.col("writes") > F.col("bars")),
+                write_count=F.sum("writes"),
+                largest_batch=F.max("bars"),
+            )
+        )
+    )
+    ends = launches.select(*named(run_no=F.col("run_no") + 1, previous_write="last_write"))
+    return launches.join(ends, "run_no", "left").select(
+        *launches.columns, whole_ms_between("previous_write", "first_write").alias("downtime_ms")
+    )
+
+
+def inconsistent_bars(bars: DataFrame, threshold: float = THRESHOLD_PCT) -> DataFrame:
+    """One row for each ``fault`` of each bar that the bar rules could not give for sound trades."""
+    mean, high, low = (F.col(name) for name in ("average_price", "high_price", "low_price"))
+    has_prices = all_of(map(is_positive, (mean, high, low)))
+    swing, rounding = F.col("price_swing_pct"), 1e-9
+    checks = {
+        "off_minute": (floor_time("window_start", MINUTE) == F.col("window_start"))
+        & (F.unix_micros("window_end") - F.unix_micros("window_start") == micros(MINUTE)),
+        "unusable_price": has_prices,
+        "unusable_volume": is_positive("total_volume"),
+        "mean_outside_range": F.when(
+            has_prices, mean.between(low * (1 - rounding), high * (1 + rounding))
+        ).otherwise(True),
+        "wrong_swing": swing.eqNullSafe(swing_pct()) | (F.abs(swing - swing_pct()) <= rounding),
+        "wrong_flag": F.col("is_anomaly") == is_anomalous(swing, threshold),
+    }
+    faults = [F.when(holds, None).otherwise(fault) for fault, holds in checks.items()]
+    return bars.select(*BAR_KEY, F.explode(F.array(*faults)).alias("fault")).dropna()
+
+
 def reflagged_bars(bars: DataFrame, threshold: float = THRESHOLD_PCT) -> DataFrame:
     """The bars whose flag is different under this threshold, corrected."""
     return (

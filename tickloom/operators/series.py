@@ -81,22 +81,17 @@ def interpolate_prices(series: DataFrame, step: timedelta = MINUTE) -> DataFrame
     Meant for a dashboard's time range, which bounds a metric's points to one per step.
     """
     at, value = F.unix_micros("time"), F.col("value")
-    following = F.lead(record(at=at, value=value)).over(Window.partitionBy("metric").orderBy("time"))
+    in_order = Window.partitionBy("metric").orderBy("time")
     last_step = F.coalesce(F.col("next.at") - micros(step), at)
     is_filled = F.col("step") > at
     share = F.try_divide(F.col("step") - at, F.col("next.at") - at)
+    on_line = F.when(is_filled, value + (F.col("next.value") - value) * share).otherwise(value)
+    points = named(time=F.timestamp_micros("step"), value=on_line, is_filled=is_filled)
     return (
         series.where(is_positive(value) & (at % micros(step) == 0))
-        .withColumn("next", following)
+        .withColumn("next", F.lead(record(at=at, value=value)).over(in_order))
         .withColumn("step", F.explode(F.sequence(at, last_step, F.lit(micros(step)))))
-        .select(
-            "metric",
-            *named(
-                time=F.timestamp_micros("step"),
-                value=F.when(is_filled, value + (F.col("next.value") - value) * share).otherwise(value),
-                is_filled=is_filled,
-            ),
-        )
+        .select("metric", *points)
     )
 
 

@@ -41,7 +41,8 @@ def swing_bars(
     trades = sound_trades(records).select("symbol", *TRADE_ORDER, "price")
     pieces = (
         sort_into_blocks(trades, ["symbol", *TRADE_ORDER])
-        .select(F.expr(f"{ROW} div {piece_rows}").alias("piece"), ROW, "symbol", "trade_time_ms", "price")
+        .select(ROW, "symbol", "trade_time_ms", "price")
+        .withColumn("piece", F.expr(f"{ROW} div {piece_rows}"))
         .groupBy("piece")
     )
 

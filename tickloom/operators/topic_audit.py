@@ -7,10 +7,12 @@ needs and only then drops the copies, so message bodies are never shuffled.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.avro import RecordSchema
 from tickloom.functions.columns import named, record
-from tickloom.functions.wire import MAGIC_BYTE
-from tickloom.operators.messages import split_headers
+from tickloom.functions.wire import MAGIC_BYTE, symbol_key
+from tickloom.operators.messages import decode_messages, split_headers
 from tickloom.operators.ordering import highest, with_preceding
+from tickloom.schemas import MESSAGE_POSITION
 from tickloom.sources.registry import newest_versions, value_subjects
 
 _PARTITION = ["topic", "partition_id"]
@@ -104,6 +106,32 @@ def partition_load(fetched: DataFrame) -> DataFrame:
     )
 
 
+def key_audit(messages: DataFrame, schema: RecordSchema) -> DataFrame:
+    """Per partition, whether messages are keyed by the symbol inside them.
+
+    Only that keeps a symbol's trades in one partition, and so in order.
+    """
+    keying = (
+        F.when(F.col("is_corrupt"), "unreadable")
+        .when(F.isnull("message_key"), "no_key")
+        .when(F.col("message_key") == symbol_key("symbol"), "by_symbol")
+        .otherwise("other_key")
+    )
+    return (
+        decode_messages(messages, schema)
+        .select(*MESSAGE_POSITION, keying.alias("keying"))
+        .distinct()
+        .groupBy("partition_id", "keying")
+        .agg(
+            *named(
+                message_count=F.count("*"),
+                first_offset=F.min("log_offset"),
+                last_offset=F.max("log_offset"),
+            )
+        )
+    )
+
+
 def _header_counts(fetched: DataFrame) -> DataFrame:
     size = F.zeroifnull(F.length("body")).alias("size")
     return (

@@ -39,7 +39,8 @@ SELECT window_start, symbol, price_swing_pct, trade_count, high[2] AS high_arriv
        abs(high[1] - low[1]) AS move_ms
 FROM (
     SELECT window_start, symbol, {_TRADE_SWING} AS price_swing_pct, count(*) AS trade_count,
-           first(trade ORDER BY price DESC, trade) AS high, first(trade ORDER BY price, trade) AS low
+           first(trade ORDER BY price DESC, trade) AS high,
+           first(trade ORDER BY price, trade) AS low
     FROM (SELECT *, [trade_time_ms, arrival_id] AS trade FROM {SOUND_TRADES}) GROUP BY ALL
 )
 WHERE price_swing_pct > 1.5

@@ -82,6 +82,18 @@ def bar_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revision_audit(_updates(spark, data_dir))
 
 
+def launch_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each launch of the bar job, with its batches, its retries and the downtime before it."""
+    return revisions.launch_history(_updates(spark, data_dir))
+
+
+def bar_consistency_audit(
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD_PCT
+) -> DataFrame:
+    """The stored bars whose values are unusable or contradict each other, fault by fault."""
+    return revisions.inconsistent_bars(stored_bars(spark, data_dir), threshold)
+
+
 def bar_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of each key in the log of writes."""
     return stored_bars(spark, data_dir)

@@ -1,6 +1,13 @@
 """The results of the bar table plans in DuckDB SQL."""
 
-from tickloom.plans.inputs_sql import LISTED_ASSETS, STORED_BARS, SWING, finished_bars, floor_time
+from tickloom.plans.inputs_sql import (
+    LISTED_ASSETS,
+    STORED_BARS,
+    SWING,
+    finished_bars,
+    floor_time,
+    positive,
+)
 
 BAR_TABLE_SCAN = f"SELECT * FROM {STORED_BARS}"
 UPSERT_BAR_UPDATES = BAR_TABLE_SCAN
@@ -60,6 +67,43 @@ WHERE written_at <= TIMESTAMPTZ '2024-05-14 20:48:30+00'
 QUALIFY write_id = max(write_id) OVER (PARTITION BY window_start, symbol)
 """
 
+LAUNCH_HISTORY = """
+WITH writes AS (
+    SELECT *, count(*) OVER (PARTITION BY run_no, batch_id, window_start, symbol) AS copies,
+           count(DISTINCT (window_start, symbol)) OVER (PARTITION BY run_no, batch_id) AS bars
+    FROM bar_updates
+)
+SELECT run_no, min(written_at) AS first_write, max(written_at) AS last_write,
+       count(DISTINCT batch_id) AS batch_count,
+       count(DISTINCT batch_id) FILTER (copies > 1) AS retried_batches,
+       count(*) AS write_count, max(bars) AS largest_batch,
+       (epoch_us(first_write)
+           - (SELECT epoch_us(max(written_at)) FROM bar_updates WHERE run_no = writes.run_no - 1)
+       ) // 1000 AS downtime_ms
+FROM writes GROUP BY run_no
+"""
+
+BAR_CONSISTENCY_AUDIT = f"""
+WITH bars AS (
+    SELECT *, {SWING} AS swing, {positive("total_volume")} IS TRUE AS has_volume,
+           ({positive("average_price")} AND {positive("high_price")} AND {positive("low_price")})
+               IS TRUE AS has_prices
+    FROM {STORED_BARS}
+), faults AS (
+    SELECT *, 'off_minute' AS fault FROM bars
+    WHERE window_start <> date_trunc('minute', window_start)
+       OR window_end <> window_start + INTERVAL 1 MINUTE
+    UNION ALL SELECT *, 'unusable_price' FROM bars WHERE NOT has_prices
+    UNION ALL SELECT *, 'unusable_volume' FROM bars WHERE NOT has_volume
+    UNION ALL SELECT *, 'mean_outside_range' FROM bars WHERE has_prices
+        AND average_price NOT BETWEEN low_price * (1 - 1e-9) AND high_price * (1 + 1e-9)
+    UNION ALL SELECT *, 'wrong_swing' FROM bars WHERE price_swing_pct IS DISTINCT FROM swing
+        AND (abs(price_swing_pct - swing) <= 1e-9) IS NOT TRUE
+    UNION ALL SELECT *, 'wrong_flag' FROM bars WHERE is_anomaly <> ((price_swing_pct > 1.5) IS TRUE)
+)
+SELECT window_start, symbol, fault FROM faults
+"""
+
 BAR_REVISION_AUDIT = """
 SELECT window_start, symbol, count(*) AS write_count, count(DISTINCT run_no) AS run_count,
        (epoch_us(max(written_at)) - epoch_us(min(written_at))) // 1000 AS settle_ms,

@@ -17,6 +17,11 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.outages(trade_records(spark, data_dir))
 
 
+def silent_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols that stopped arriving while the rest of the feed went on."""
+    return feed_quality.silent_symbols(trade_records(spark, data_dir))
+
+
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades and bars that each lateness allowance would lose at worst."""
     return feed_quality.lateness_losses(trade_records(spark, data_dir))

@@ -107,6 +107,11 @@ def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audit.partition_load(_fetched(spark, data_dir))
 
 
+def topic_key_audit(spark: SparkSession, data_dir: str, topic: str = TRADE_TOPIC) -> DataFrame:
+    """How many of each partition's messages are keyed by their own symbol, and how many are not."""
+    return topic_audit.key_audit(_topic(spark, data_dir, topic), _newest(spark, data_dir, topic))
+
+
 def schema_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema that a consumer would start with, for each topic that has messages."""
     topics = _fetched(spark, data_dir).select("topic").distinct()

@@ -19,7 +19,8 @@ def _varint(number: str) -> str:
     zigzag = f"if({number} >= 0, 2 * {number}::HUGEINT, -2 * {number}::HUGEINT - 1)"
     return f"""array_to_string([
         printf('%02X', (rest % 128 + if(rest > 127, 128, 0))::INT)
-        FOR rest IN [{zigzag} >> 7 * i FOR i IN range(10) IF i = 0 OR {zigzag} >> 7 * i > 0]], '')"""
+        FOR rest IN [{zigzag} >> 7 * i FOR i IN range(10) IF i = 0 OR {zigzag} >> 7 * i > 0]
+    ], '')"""
 
 
 def _encoded(schema_id: int, layout: list[tuple[str, str]]) -> str:
@@ -103,6 +104,15 @@ SELECT partition_id, log_offset, if(is_corrupt, NULL, json_object(
 FROM ({STRUCT_FLATTEN})
 """
 
+TOPIC_KEY_AUDIT = f"""
+SELECT partition_id,
+       CASE WHEN symbol IS NULL THEN 'unreadable' WHEN m.message_key IS NULL THEN 'no_key'
+            WHEN m.message_key = encode(symbol) THEN 'by_symbol' ELSE 'other_key' END AS keying,
+       count(DISTINCT log_offset) AS message_count,
+       min(log_offset) AS first_offset, max(log_offset) AS last_offset
+FROM {_SPOT_MESSAGES} m LEFT JOIN {SPOT_TRADES} USING (partition_id, log_offset) GROUP BY ALL
+"""
+
 TOPIC_DECODE_TO_ARCHIVE = f"""
 WITH trades AS (SELECT DISTINCT * FROM ({STRUCT_FLATTEN}))
 SELECT * EXCLUDE (price_text, quantity_text, trade_time_ms) FROM {TYPED_TRADES}

@@ -33,7 +33,7 @@ class Location:
         return self._files.exists(self._path)
 
     def is_mounted(self) -> bool:
-        """Whether this is a path of the operating system, rather than of HDFS or an object store."""
+        """Whether this is a path of the operating system, not of HDFS or an object store."""
         return self._files.getUri().getScheme() == "file"
 
     def size(self) -> int:
