@@ -5,7 +5,7 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 
 from tickloom.models import early_warning
@@ -30,7 +30,7 @@ def train_early_warning(records: DataFrame, cutoff: datetime, home: Location) ->
     examples = materialize(early_warning.labelled_bars(records))
     training, held_out = early_warning.split_by_time(examples, cutoff)
     early_warning.train(training).save(model_uri)
-    predicted = early_warning.predict(LogisticRegressionModel.load(model_uri), held_out)
+    predicted = early_warning.predict(GeneralizedLinearRegressionModel.load(model_uri), held_out)
 
     quality = early_warning.evaluate(predicted, training)
     folder.remember("quality.json", json.dumps(quality._asdict()))

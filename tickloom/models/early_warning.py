@@ -4,8 +4,8 @@ from datetime import datetime, timedelta
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -67,8 +67,8 @@ def split_by_time(examples: DataFrame, cutoff: datetime) -> tuple[DataFrame, Dat
     return examples.where(start <= cutoff - 2 * MINUTE), examples.where(start >= cutoff)
 
 
-def train(examples: DataFrame, penalty: float = 0.001) -> LogisticRegressionModel:
-    """Fit a logistic regression.
+def train(examples: DataFrame, penalty: float = 0.001) -> GeneralizedLinearRegressionModel:
+    """Fit a logistic regression by reweighted least squares, which needs only a few passes.
 
     One light example of each label, at the mean of the features, keeps the fit defined when the
     history is empty or holds one label only.
@@ -79,14 +79,20 @@ def train(examples: DataFrame, penalty: float = 0.001) -> LogisticRegressionMode
         .withColumn("target", F.explode(F.lit([0.0, 1.0])))
     )
     rows = examples.withColumns({"weight": F.lit(1.0), "target": F.col("label").cast("double")})
-    learner = LogisticRegression(labelCol="target", weightCol="weight", regParam=penalty, tol=1e-4)
+    learner = GeneralizedLinearRegression(
+        family="binomial",
+        labelCol="target",
+        weightCol="weight",
+        predictionCol="probability",
+        regParam=penalty,
+        tol=1e-3,
+    )
     return learner.fit(_with_feature_vector(rows.select(*anchors.columns).unionByName(anchors)))
 
 
-def predict(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
+def predict(model: GeneralizedLinearRegressionModel, examples: DataFrame) -> DataFrame:
     """Add the ``probability`` that the next bar is flagged."""
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(_with_feature_vector(examples)).select(*examples.columns, probability)
+    return model.transform(_with_feature_vector(examples)).drop("features")
 
 
 def evaluate(predicted: DataFrame, training: DataFrame) -> Quality:

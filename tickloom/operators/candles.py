@@ -11,7 +11,7 @@ from tickloom.functions.columns import evaluate_once, named
 from tickloom.functions.swing import is_anomalous, swing_pct
 from tickloom.functions.times import HOUR, MINUTE, floor_time, floor_to_multiple
 from tickloom.operators.bars import enrich_bars, price_range
-from tickloom.operators.ordering import total, with_preceding
+from tickloom.operators.ordering import has_busy_key, total, with_preceding
 from tickloom.operators.trades import TRADE_ORDER, sound_trades, timed_trades, window_start
 
 RESOLUTIONS_MINUTES = (1, 5, 15, 60, 1440)
@@ -102,7 +102,12 @@ def volume_bars(records: DataFrame, bars_per_symbol: int = 50) -> DataFrame:
         .where(F.col("units") > 0)
     )
     running = with_preceding(
-        trades, ["symbol"], TRADE_ORDER, {"before": total("units")}, {"whole": total("units")}
+        trades,
+        ["symbol"],
+        TRADE_ORDER,
+        preceding={"before": total("units")},
+        overall={"whole": total("units")},
+        is_busy=has_busy_key(records, ["symbol"]),
     )
     bar_no = F.call_function("div", F.col("before") * bars_per_symbol, F.col("whole"))
     return running.groupBy("symbol", bar_no.cast("int").alias("bar_no")).agg(

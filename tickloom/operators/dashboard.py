@@ -11,6 +11,7 @@ from tickloom.functions.swing import swing_band
 from tickloom.functions.times import EPOCH, MINUTE, floor_to_multiple, micros, utc_text
 from tickloom.operators.ordering import with_position
 from tickloom.operators.series import rank_across_metrics, with_log_scale
+from tickloom.sources.storage import materialize
 
 OVERVIEW_LOOKBACK = timedelta(minutes=30)
 HISTORY_LOOKBACK = timedelta(hours=3)
@@ -151,8 +152,19 @@ def summarize_ranges(requests: DataFrame, bars: DataFrame) -> DataFrame:
     Bars are summed over aligned spans of 1, 2, 4, ... minutes. Any range is tiled exactly by at
     most two spans of each size, so a week-long request joins to a few rows, not to its bars.
     """
+    minutes = materialize(
+        bars.groupBy("window_start").agg(
+            *named(
+                bar_count=F.count("*"),
+                anomaly_count=F.count_if("is_anomaly"),
+                max_swing=F.max(finite("price_swing_pct")),
+                first_start=F.min("window_start"),
+                last_start=F.max("window_start"),
+            )
+        )
+    )
     start = F.unix_micros("window_start")
-    first, last, is_aligned = bars.agg(
+    first, last, is_aligned = minutes.agg(
         F.zeroifnull(F.min(start)), F.zeroifnull(F.max(start)), F.every(start % micros(MINUTE) == 0)
     ).first()
     tick = micros(MINUTE) if is_aligned else 1
@@ -169,17 +181,7 @@ def summarize_ranges(requests: DataFrame, bars: DataFrame) -> DataFrame:
     }
     merged = [merge(name).alias(name) for name, merge in merges.items()]
     totals = (
-        bars.groupBy("window_start")
-        .agg(
-            *named(
-                bar_count=F.count("*"),
-                anomaly_count=F.count_if("is_anomaly"),
-                max_swing=F.max(finite("price_swing_pct")),
-                first_start=F.min("window_start"),
-                last_start=F.max("window_start"),
-            )
-        )
-        .withColumn("span", spans)
+        minutes.withColumn("span", spans)
         .groupBy(span, floor_to_multiple(start - first, span).alias("offset"))
         .agg(*merged)
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import evaluate_once, named, record
@@ -17,7 +17,7 @@ from tickloom.functions.times import (
     whole_ms_between,
 )
 from tickloom.operators.joins import join_lookup
-from tickloom.operators.ordering import highest, with_nearby, with_position, with_preceding
+from tickloom.operators.ordering import has_busy_key, highest, with_nearby_rows, with_preceding
 from tickloom.operators.trades import (
     TRADE_ORDER,
     is_future_dated,
@@ -28,7 +28,7 @@ from tickloom.operators.trades import (
 from tickloom.schemas import TRADE_RECORD
 
 DELAYS_SECONDS = (0, 10, 60, 300, 1800, 7200)
-_TICK_BLOCK_ROWS = 50_000
+_ARRIVALS_PER_BLOCK = 10_000
 
 
 def quality_profile(records: DataFrame) -> DataFrame:
@@ -136,13 +136,15 @@ def lateness_losses(
     records: DataFrame, delays_seconds: Sequence[int] = DELAYS_SECONDS
 ) -> DataFrame:
     """What each watermark delay would lose at worst, were it advanced after every trade."""
-    trades = timed_trades(records).where(~is_future_dated())
-    fronts = with_preceding(
-        trades.select("arrival_id", "symbol", "trade_time_ms"),
-        [],
-        ["arrival_id"],
-        {"front": highest("trade_time_ms")},
-    )
+    # Arrival ids are unique, which bounds a block. Only each block's newest time crosses blocks.
+    block = floor_to_multiple("arrival_id", _ARRIVALS_PER_BLOCK).alias("block")
+    trades = timed_trades(records).where(~is_future_dated()).select("*", block)
+    newest = trades.groupBy("block").agg(F.max("trade_time_ms").alias("newest"))
+    carries = with_preceding(newest, [], ["block"], {"carried": highest("newest")})
+    arrivals = Window.partitionBy("block").orderBy("arrival_id")
+    in_block = F.max("trade_time_ms").over(arrivals.rowsBetween(Window.unboundedPreceding, -1))
+    fronts = trades.join(carries, "block").withColumn("front", F.greatest("carried", in_block))
+
     minute = floor_to_multiple("trade_time_ms", millis(MINUTE))
     overdue_ms = F.col("front") - minute - millis(MINUTE)
     losses = {f"lost_{delay}": F.count_if(overdue_ms >= delay * 1000) for delay in delays_seconds}
@@ -179,10 +181,15 @@ def bad_ticks(
 
         return {"prices": F.array(*[price_at(o) for o in range(-reach, reach + 1) if o != 0])}
 
-    numbered = with_position(trades, [], ["symbol", *TRADE_ORDER])
+    # The median lies between the extremes, so most trades are cleared without sorting anything.
+    may_be_bad = (percent_change("price", F.array_min("prices")) > tolerance_pct) | (
+        percent_change("price", F.array_max("prices")) < -tolerance_pct
+    )
+    is_busy = has_busy_key(records, ["symbol"])
     count = F.array_size("sorted_prices")
     return (
-        with_nearby(numbered, ["symbol"], "position", neighbours, _TICK_BLOCK_ROWS, reach, reach)
+        with_nearby_rows(trades, ["symbol"], TRADE_ORDER, neighbours, reach, is_busy)
+        .where(may_be_bad)
         .select("*", evaluate_once(sorted_prices=F.sort_array(F.array_compact("prices"))))
         .where(count >= min_neighbours)
         .select(

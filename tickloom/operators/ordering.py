@@ -3,17 +3,21 @@
 A plain ``Window.partitionBy(key)`` hands a whole key to one task, so it is used only after a count
 has shown that no key is busy. Otherwise a key's rows are cut into blocks, the blocks are worked on
 side by side, and only small summaries cross them.
+
+That count evaluates the input once more. A caller with cheaper rows to count, such as the same
+trades before parsing, passes the answer of :func:`has_busy_key` as ``is_busy``.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName, as_column
 from tickloom.functions.times import DAY, floor_to_multiple, micros
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.session import shuffle_partitions
 from tickloom.sources.storage import materialize
 
@@ -49,15 +53,17 @@ def lowest(value: ColumnOrName) -> Running:
     return Running(value, F.min, F.least)
 
 
-def has_busy_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a key outweighs both a shuffle partition and ``spark.tickloom.busyKeyRows``."""
+def has_busy_key(rows: DataFrame, keys: Sequence[ColumnOrName], weight: str | None = None) -> bool:
+    """Whether a key outweighs both a shuffle partition and ``spark.tickloom.busyKeyRows``.
+
+    Each row counts once, or as often as its ``weight`` column says.
+    """
     if not keys:
         return True
     spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    largest, everything = sizes.agg(F.max("_rows"), F.sum("_rows")).fillna(0).first()
-    harmless = int(spark.conf.get(BUSY_KEY_SETTING, str(_DEFAULT_BUSY_KEY_ROWS)))
-    return largest > max(harmless, everything / shuffle_partitions(spark))
+    sizes = rows.groupBy(*keys).agg(F.sum(weight or F.lit(1)).alias("_rows"))
+    largest, everything = (n or 0 for n in sizes.agg(F.max("_rows"), F.sum("_rows")).first())
+    return largest > max(_harmless_rows(spark), everything / shuffle_partitions(spark))
 
 
 def sort_into_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -100,9 +106,8 @@ def with_position(
             F.sum("_rows").over(whole).alias("_size"),
         )
     )
-    if not keys:
-        # One row per shuffle partition.
-        offsets = F.broadcast(offsets)
+    # Without keys, there is one offset per shuffle partition.
+    offsets = broadcast_if_small(materialize(offsets)) if keys else F.broadcast(offsets)
     return blocks.join(offsets, F.struct(*group, _BLOCK) == F.col("_piece")).select(
         *rows.columns,
         (F.col(ROW) + F.col("_shift")).alias(name),
@@ -116,10 +121,11 @@ def with_preceding(
     order: Sequence[ColumnOrName],
     preceding: Mapping[str, Running],
     overall: Mapping[str, Running] | None = None,
+    is_busy: bool | None = None,
 ) -> DataFrame:
     """Add aggregates over the key's rows before each row, and over all the key's rows."""
     overall = overall or {}
-    if not has_busy_key(rows, keys):
+    if not _needs_blocks(rows, keys, is_busy):
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.select("*", *_running(window, preceding, overall, lambda _: F.lit(None)))
 
@@ -174,6 +180,23 @@ def with_nearby(
     )
 
 
+def with_nearby_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    measures: WindowMeasures,
+    reach: int,
+    is_busy: bool | None = None,
+) -> DataFrame:
+    """Add window measures that look at most ``reach`` of the key's rows back and ahead."""
+    if not _needs_blocks(rows, keys, is_busy):
+        return rows.withColumns(dict(measures(Window.partitionBy(*keys).orderBy(*order))))
+    numbered = with_position(rows, [], [*keys, *order], "_position")
+    block_size = max(_harmless_rows(rows.sparkSession) // 10, 10 * reach)
+    nearby = with_nearby(numbered, keys, "_position", measures, block_size, reach, reach)
+    return nearby.drop("_position")
+
+
 def with_nearby_bars(
     bars: DataFrame,
     measures: WindowMeasures,
@@ -245,6 +268,14 @@ def first_per_key(
     )
 
 
+def _harmless_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUSY_KEY_SETTING, str(_DEFAULT_BUSY_KEY_ROWS)))
+
+
+def _needs_blocks(rows: DataFrame, keys: Sequence[str], is_busy: bool | None) -> bool:
+    return has_busy_key(rows, keys) if is_busy is None else is_busy
+
+
 def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import named, record
 from tickloom.functions.times import millis
-from tickloom.operators.ordering import total, with_preceding
+from tickloom.operators.ordering import has_busy_key, total, with_preceding
 from tickloom.operators.trades import sound_trades
 from tickloom.sources.storage import materialize
 
@@ -19,13 +19,14 @@ MIN_RETURNS = 15
 
 def median_levels(records: DataFrame, bucket: timedelta = BUCKET) -> DataFrame:
     """The exact lower median ``level`` per symbol and numbered ``bucket``, of any size."""
-    prices = (
-        sound_trades(records)
-        .groupBy("symbol", F.expr(f"trade_time_ms div {millis(bucket)}").alias("bucket"), "price")
-        .count()
-    )
+    number = F.expr(f"trade_time_ms div {millis(bucket)}").alias("bucket")
     ranked = with_preceding(
-        prices, ["symbol", "bucket"], ["price"], {"below": total("count")}, {"all": total("count")}
+        sound_trades(records).groupBy("symbol", number, "price").count(),
+        ["symbol", "bucket"],
+        ["price"],
+        preceding={"below": total("count")},
+        overall={"all": total("count")},
+        is_busy=has_busy_key(records, ["symbol", number]),
     )
     below, everything = F.col("below"), F.col("all")
     holds_middle = (2 * below < everything) & (2 * (below + F.col("count")) >= everything)

@@ -4,7 +4,7 @@ Plans about lateness replay the archive with one micro-batch per hour of arrival
 their input as a backlog and drop nothing as late.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,13 @@ from tickloom.functions.times import HOUR, floor_time
 from tickloom.operators.bars import COUNTED_BAR, flag_anomalies, trade_bars
 from tickloom.operators.messages import decode_messages
 from tickloom.operators.trades import ALLOWED_LEAD, timed_trades
-from tickloom.plans.inputs import restored_bar_table, trade_records, workspace
+from tickloom.plans.inputs import (
+    STOPPED_AT,
+    bar_inputs,
+    restored_bar_table,
+    trade_records,
+    workspace,
+)
 from tickloom.schemas import BAR_KEY, MESSAGE_POSITION, TRADE
 from tickloom.sources.bar_tables import create_bar_table
 from tickloom.sources.datasets import dataset_uri, read_dataset
@@ -26,11 +32,8 @@ from tickloom.streaming.job import Runs, StreamJob
 from tickloom.streaming.replay import Backlog, BatchReport, Replay, reports_as_rows
 from tickloom.streaming.service import BarService, Inputs, Settings
 
-STOPPED_AT = datetime(2024, 5, 15, 0, 23, 20, tzinfo=UTC)
 DOWNTIME = timedelta(seconds=15)
 
-_BAR_INPUTS = ["received_at", "symbol", "price_text", "quantity_text", "trade_time_ms"]
-
 
 def launch_frames_to_bar_table(
     spark: SparkSession, data_dir: str, home: str | None = None
@@ -66,7 +69,7 @@ def stream_resume_after_stop(
     """Stop the bar job in mid-minute and restart it, so that open bars go on from their state."""
     home = workspace(spark)
     table, assets = create_bar_table(home), read_dataset(spark, data_dir, "assets")
-    replay = Replay.cut_at(_bar_inputs(spark, data_dir), [stopped_at])
+    replay = Replay.cut_at(bar_inputs(spark, data_dir), [stopped_at])
     job = bars.bar_job(replay.stream(), assets, table, home / "checkpoint", lateness=None)
     replay.drain(job, through=0)
     replay.drain(job, through=1)
@@ -85,7 +88,7 @@ def stream_relaunch_from_latest(
     """
     home = workspace(spark)
     runs = Runs(home / "checkpoints")
-    replay = Replay.cut_at(_bar_inputs(spark, data_dir), [stopped_at, stopped_at + downtime])
+    replay = Replay.cut_at(bar_inputs(spark, data_dir), [stopped_at, stopped_at + downtime])
 
     def launch(run_no: int, part: int) -> KeyedTable:
         checkpoint = runs.restart()
@@ -123,7 +126,7 @@ def stream_bar_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision of every bar, with the hour of the batch that made it."""
     home = workspace(spark)
     changelog = AppendTable(home / "changelog", bars.BAR_CHANGE).create()
-    replay = Replay.by_period(_bar_inputs(spark, data_dir))
+    replay = Replay.by_period(bar_inputs(spark, data_dir))
     replay.play(bars.changelog_job(replay.stream(), changelog, home / "checkpoint"))
     batch_hour = floor_time("revised_at", HOUR).alias("batch_hour")
     return changelog.read().select(batch_hour, *COUNTED_BAR.names)
@@ -133,7 +136,7 @@ def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar appended once, when it is final, for consumers that cannot upsert."""
     home = workspace(spark)
     folder = AppendTable(home / "closed_bars", COUNTED_BAR).create()
-    replay = Replay.by_period(_bar_inputs(spark, data_dir))
+    replay = Replay.by_period(bar_inputs(spark, data_dir))
     replay.play(bars.closed_bar_job(replay.stream(), folder, home / "checkpoint"), flush=True)
     return folder.read()
 
@@ -227,7 +230,7 @@ def stream_checkpoint_resume(
     """The bars that a restart continued, with their trade counts before and after it."""
     home = workspace(spark)
     changelog = AppendTable(home / "changelog", bars.BAR_CHANGE).create()
-    replay = Replay.cut_at(_bar_inputs(spark, data_dir), [stopped_at])
+    replay = Replay.cut_at(bar_inputs(spark, data_dir), [stopped_at])
     job = bars.changelog_job(replay.stream(), changelog, home / "checkpoint", lateness=None)
     replay.drain(job, through=0)
     replay.drain(job, through=1)
@@ -244,9 +247,5 @@ def _replay_with_watermark(
 ) -> tuple[KeyedTable, list[BatchReport]]:
     home = workspace(spark)
     table = create_bar_table(home, schema=COUNTED_BAR)
-    replay = Replay.by_period(_bar_inputs(spark, data_dir))
+    replay = Replay.by_period(bar_inputs(spark, data_dir))
     return table, replay.play(bars.counted_bar_job(replay.stream(), table, home / "checkpoint"))
-
-
-def _bar_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trade_records(spark, data_dir).select(*_BAR_INPUTS)

@@ -1,5 +1,7 @@
 """What several plans start from: views of the datasets, and a folder to write to."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.assets import resolve_assets
@@ -9,6 +11,9 @@ from tickloom.sources.datasets import read_dataset
 from tickloom.sources.storage import Location, scratch_folder
 from tickloom.sources.tables import KeyedTable
 
+# Where the plans about restarts interrupt their stream, unless they are told another instant.
+STOPPED_AT = datetime(2024, 5, 15, 0, 23, 20, tzinfo=UTC)
+
 
 def workspace(spark: SparkSession, home: str | None = None) -> Location:
     """The folder for a plan's tables and checkpoints: ``home``, or else new scratch space."""
@@ -19,6 +24,12 @@ def trade_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "trades")
 
 
+def bar_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only what bars need of the trades, so that a replay stages no more than that."""
+    columns = "received_at", "symbol", "price_text", "quantity_text", "trade_time_ms"
+    return trade_records(spark, data_dir).select(*columns)
+
+
 def listed_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata in use, one row per symbol."""
     return resolve_assets(read_dataset(spark, data_dir, "assets"))

@@ -6,8 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models import online, swing
-from tickloom.plans.bar_streams import STOPPED_AT
-from tickloom.plans.inputs import stored_bars, trade_records, workspace
+from tickloom.plans.inputs import STOPPED_AT, bar_inputs, stored_bars, workspace
 from tickloom.sources.bar_tables import bar_table_at
 from tickloom.sources.datasets import read_dataset
 from tickloom.sources.tables import AppendTable, KeyedTable
@@ -116,7 +115,7 @@ def stream_online_anomaly_model(
     home = workspace(spark)
     model = KeyedTable(home / "model", online.MODEL, ["symbol"]).create()
     scores = AppendTable(home / "scores", online.SCORE).create()
-    replay = Replay.cut_at(trade_records(spark, data_dir), [stopped_at])
+    replay = Replay.cut_at(bar_inputs(spark, data_dir), [stopped_at])
     job = online_model_job(replay.stream(), model, scores, home / "checkpoint")
     replay.drain(job, through=0)
     replay.drain(job, through=1)

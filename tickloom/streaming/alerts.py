@@ -13,7 +13,7 @@ from tickloom.functions.swing import THRESHOLD_PCT, is_anomalous, swing_pct
 from tickloom.functions.times import MINUTE
 from tickloom.operators.bars import aggregate_windows, assign_windows, flag_anomalies, price_range
 from tickloom.operators.joins import broadcast_if_small, join_lookup
-from tickloom.operators.ordering import highest, lowest, total, with_preceding
+from tickloom.operators.ordering import has_busy_key, highest, lowest, total, with_preceding
 from tickloom.operators.trades import sound_trades, window_start
 from tickloom.schemas import BAR_KEY, BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from tickloom.sources.bar_tables import bar_table_at
@@ -96,6 +96,7 @@ def first_alert_job(
             BAR_KEY,
             ["arrival_id"],
             {"ahead": total(F.lit(1)), "top": highest("price"), "bottom": lowest("price")},
+            is_busy=has_busy_key(crossing, BAR_KEY, weight="trade_count"),
         )
         high, low = F.greatest("high", "top"), F.least("low", "bottom")
         new_high, new_low = F.greatest(high, "price"), F.least(low, "price")
