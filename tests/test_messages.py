@@ -8,7 +8,7 @@ from tickloom.functions.avro import RecordSchema
 from tickloom.operators import messages
 from tickloom.plans.topics import replay_trades_to_topic
 from tickloom.schemas import SCHEMA_VERSION, TRADE, TRADE_RECORD
-from tickloom.sources.registry import newest_schema, trade_schema
+from tickloom.sources.registry import newest_schema, schema_history, trade_schema
 
 RECORD = ("trade", 1_704_067_200_001, "AAA", "100.00", "1.5", 1_704_067_200_000)
 # RECORD under schema id 7, with its body as the Apache Avro library for Java writes it.
@@ -83,9 +83,10 @@ def test_migrating_twice_equals_migrating_once(spark):
 
 def test_the_newest_schema_goes_by_version_and_must_exist(spark):
     text = schema_text(SIX_FIELDS)
-    rows = [("a-value", 5, 3, text), ("a-value", 1, 9, text), ("A-value", 8, 4, text)]
+    rows = [("a-value", 5, 3, text), ("a-value", 1, 9, '"string"'), ("A-value", 8, 4, text)]
     versions = as_dataframe(spark, SCHEMA_VERSION, rows)
     assert newest_schema(versions, "a") == trade_schema(3)
+    assert schema_history(versions, "a") == [RecordSchema(9, ()), trade_schema(3)]
     with pytest.raises(LookupError):
         newest_schema(versions, "b")
 

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -76,6 +77,18 @@ def test_a_busy_key_is_noticed_and_spread_evenly(spark, rows):
     assert max(size for _, size in table_rows(blocks.groupBy("_block").count())) < 150
 
 
+def test_positions_survive_the_failure_of_every_first_attempt(spark, rows):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("failed on purpose")
+
+    with temporary_settings(spark, NOTHING_IS_SMALL):
+        shaky = rows.coalesce(2).mapInArrow(fail_once, rows.schema)
+        numbered = ordering.with_position(shaky, ["key"], ["at"])
+    assert_same_rows(numbered, ordering.with_position(rows, ["key"], ["at"]))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookups(spark, rows, how, either_size):
     lookup = as_dataframe(spark, "key string, name string", [("hot", "H"), ("a", "A"), ("b", "B")])

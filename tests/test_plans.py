@@ -1,16 +1,13 @@
-"""Every plan against the SQL that states its result: on sample, skewed and empty data."""
+"""Every plan against the SQL that states its result, on four kinds of data."""
 
-import random
 from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_matches_sql, stated_sql
+from tests.markets import hostile_market, read_market, skewed_market
 from tests.rows import NOTHING_IS_SMALL, write_datasets
 from tickloom.plans.catalog import PLANS
-from tickloom.schemas import BAR, TRADE_RECORD
-from tickloom.sources.datasets import DATASETS, dataset_uri
 
 SETTINGS = {
     "sample": {},
@@ -20,45 +17,24 @@ SETTINGS = {
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.ansi.enabled": "false",
     },
+    "hostile": {},
     "empty": {},
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def skewed_copy(sample_dir: str) -> dict[str, list[dict]]:
-    """The sample with a third of its rows under one symbol, and with values blanked at random."""
-    tables = {name: pq.read_table(dataset_uri(sample_dir, name)).to_pylist() for name in DATASETS}
-    chance = random.Random(7)
-    for row in tables["trades"][::3] + tables["bar_updates"][::3]:
-        row["symbol"] = "HOT"
-    for row in tables["series_frames"][::3]:
-        row["series_label"] = "value HOT"
-    may_be_null = {
-        "trades": TRADE_RECORD.names,
-        "bar_updates": [name for name in BAR.names[3:] if name != "is_anomaly"],
-        "assets": DATASETS["assets"].names,
-        "series_frames": ["series_label", "point_time", "point_value"],
-        "range_requests": ["range_from", "range_to"],
-    }
-    for name, columns in may_be_null.items():
-        for row in chance.sample(tables[name], len(tables[name]) // 10):
-            row[chance.choice(columns)] = None
-    for name in ("assets", "series_frames", "topic_messages"):
-        tables[name] += tables[name][:1] * (len(tables[name]) // 2)
-    return tables
-
-
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_dir, tmp_path_factory):
     """Start the selected comparisons side by side, since each alone leaves most cores idle."""
-    folders = {
-        "sample": sample_dir,
-        "skewed": write_datasets(tmp_path_factory.mktemp("skewed"), **skewed_copy(sample_dir)),
-        "empty": write_datasets(
-            tmp_path_factory.mktemp("empty"),
-            schema_versions=pq.read_table(dataset_uri(sample_dir, "schema_versions")).to_pylist(),
-        ),
+    registry = {"schema_versions": read_market(sample_dir)["schema_versions"]}
+    markets = {
+        "skewed": skewed_market(sample_dir),
+        "hostile": hostile_market() | registry,
+        "empty": registry,
     }
+    folders = {"sample": sample_dir}
+    for data, tables in markets.items():
+        folders[data] = write_datasets(tmp_path_factory.mktemp(data), **tables)
 
     def compare(name: str, data: str) -> None:
         session = spark.newSession()

@@ -118,6 +118,27 @@ def test_a_serving_application_follows_text_files_and_stops_on_request(service,
     assert_same_rows(stored(service), [("A", 1.0, False, "Alpha")])
 
 
+def test_bars_span_a_compatible_change_of_schema(service, frames, launch, command, tmp_path):
+    registry, file = ["--registry", str(tmp_path / "registry")], tmp_path / "trade.avsc"
+    for _ in range(2):
+        command("register-schema", *registry)
+    frames.send(trade_frame("A", 0, 100))
+    launch(*registry)
+
+    file.write_text(schema_text({"venue": "string"} | SIX_FIELDS))
+    with pytest.raises(ValueError):
+        command("register-schema", *registry, "--file", str(file))
+    file.write_text(schema_text({"venue": "string"} | SIX_FIELDS, venue="main"))
+    command("register-schema", *registry, "--file", str(file))
+    frames.send(trade_frame("A", 1, 110))
+    command("reset")
+    launch(*registry)
+
+    versions = service.home.spark.read.parquet(registry[1]).select("version_no", "schema_id")
+    assert_same_rows(versions, [(1, 1), (2, 2)])
+    assert_same_rows(stored(service), [("A", 2.0, True, "Alpha")])
+
+
 def test_a_launch_needs_a_registered_schema(launch):
     with pytest.raises(LookupError):
         launch("--topic", "unregistered")

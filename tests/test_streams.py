@@ -12,7 +12,7 @@ from tickloom.operators.bars import COUNTED_BAR
 from tickloom.schemas import ASSET, FRAME, TRADE
 from tickloom.session import temporary_settings
 from tickloom.sources.bar_tables import create_bar_table
-from tickloom.sources.storage import scratch_folder
+from tickloom.sources.storage import Location, scratch_folder
 from tickloom.sources.tables import AppendTable, KeyedTable
 from tickloom.streaming import alerts, bars, monitors, sessions, views
 from tickloom.streaming.job import StreamJob
@@ -183,11 +183,12 @@ def test_online_scores_do_not_depend_on_batches_or_crashes(spark, inbox, home):
     assert_same_rows(outliers, [(minute(30), 30)])
 
 
-def test_only_a_throwaway_checkpoint_is_narrowed_to_its_input(spark, inbox, table, home):
+def test_only_a_throwaway_checkpoint_is_narrowed_to_its_backlog(spark, inbox, table, home):
     lasting = StreamJob(inbox.stream(), table.upsert, home / "checkpoint")
     throwaway = StreamJob(inbox.stream(), table.upsert, scratch_folder(spark, "test") / "state")
-    key = "spark.sql.shuffle.partitions"
+    key, backlog = "spark.sql.shuffle.partitions", Location(spark, str(inbox.folder))
+    (inbox.folder / "filler").write_bytes(bytes(10 * 1024**2))
+    assert throwaway.sized_for(backlog).settings[key] == spark.conf.get(key)
     with temporary_settings(spark, {key: "500"}):
-        assert key not in lasting.sized_for(1000).settings
-        assert throwaway.sized_for(1000).settings[key] == "2"
-        assert throwaway.sized_for(10**12).settings[key] == "500"
+        assert throwaway.sized_for(backlog).settings[key] == "4"
+        assert key not in lasting.sized_for(backlog).settings

@@ -64,6 +64,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, pairs):
     assert table.upsert(pairs(a=3), "retried")
 
 
+def test_writers_that_race_for_a_load_number_both_count(table, pairs, monkeypatch):
+    monkeypatch.setattr(table.folder, "newest_number", lambda: 0)
+    table.upsert(pairs(a=1))
+    table.upsert(pairs(b=2))
+    assert_same_rows(table.read(), [("a", 1), ("b", 2)])
+
+
 def test_truncation_keeps_the_columns(table, pairs):
     table.upsert(pairs(a=1))
     table.truncate()

@@ -1,20 +1,35 @@
 """What an operator does with the bar service."""
 
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.jobs import bar_table
+from tickloom.jobs import registry as registry_jobs
 from tickloom.jobs.metadata import publish_metadata
 from tickloom.operators import dashboard
 from tickloom.operators.assets import resolve_assets
 from tickloom.schemas import TRADE
 from tickloom.sources.metadata import read_file_lines
+from tickloom.sources.registry import TRADE_SCHEMA_TEXT
+from tickloom.sources.storage import Location
 from tickloom.sources.tables import KeyedTable
 from tickloom.streaming.service import BarService, Inputs
 
 
+def register_schema(service: BarService, registry: str, file: str | None = None) -> None:
+    """Add an Avro schema file to the registry as the topic's newest version.
+
+    Without --file it is the six-field trade record. The next start writes messages under it.
+    """
+    text = Path(file).read_text() if file else TRADE_SCHEMA_TEXT
+    location = Location(service.home.spark, registry)
+    schema = registry_jobs.register_schema(location, service.settings.topic, text)
+    print(f"{service.settings.topic} is written with schema {schema.schema_id}")
+
+
 def start(
     service: BarService, inputs: Inputs, once: bool = False, from_latest: bool = False
 ) -> None:
@@ -109,6 +124,7 @@ def _recent_bars(service: BarService, end: datetime | None, lookback: timedelta)
 
 
 COMMANDS = {
+    "register-schema": register_schema,
     "start": start,
     "stop": stop,
     "reset": reset,

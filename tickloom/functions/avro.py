@@ -45,7 +45,7 @@ class RecordSchema:
     def can_read(self, writer: "RecordSchema") -> bool:
         """Whether each field is either written with the same type or has a default."""
         written = {field.name: field.type for field in writer.fields}
-        return all(
+        return bool(written) and all(
             written[f.name] == f.type if f.name in written else f.default is not None
             for f in self.fields
         )

@@ -137,7 +137,7 @@ def lateness_losses(
 ) -> DataFrame:
     """What each watermark delay would lose at worst, were it advanced after every trade."""
     # Arrival ids are unique, which bounds a block. Only each block's newest time crosses blocks.
-    block = floor_to_multiple("arrival_id", _ARRIVALS_PER_BLOCK).alias("block")
+    block = F.expr(f"arrival_id div {_ARRIVALS_PER_BLOCK}").alias("block")
     trades = timed_trades(records).where(~is_future_dated()).select("*", block)
     newest = trades.groupBy("block").agg(F.max("trade_time_ms").alias("newest"))
     carries = with_preceding(newest, [], ["block"], {"carried": highest("newest")})

@@ -5,6 +5,8 @@ case, tells null from absent, and tells a number from a quoted one. Of repeated
 wins. Spark has only a session-wide switch for that, which the operators here turn on.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,14 +48,7 @@ def check_contract(frames: DataFrame) -> DataFrame:
 
     Only the two times are checked for type. The other four become text whatever they hold.
     """
-    text = F.col("frame_text")
-
-    def accept_or_parse(plain: Column) -> Column:
-        accepted = record(verdict=F.lit(ACCEPTED), trade=plain)
-        parsed = let(let(_members(text), _payload), _check_payload)
-        return F.when(plain.isNotNull(), accepted).otherwise(parsed)
-
-    checked = _with_parsed(frames, checked=let(plain_trade(text), accept_or_parse))
+    checked = _with_parsed(frames, checked=_verdict_and_trade())
     return checked.select(*frames.columns, "checked.verdict", "checked.trade.*")
 
 
@@ -111,6 +106,19 @@ def _with_parsed(frames: DataFrame, **values: Column) -> DataFrame:
     return frames.select("*", evaluate_once(**values))
 
 
+@cache
+def _verdict_and_trade() -> Column:
+    """Built once: the expression is large, and each of its parts is a call into the JVM."""
+    text = F.col("frame_text")
+
+    def accept_or_parse(plain: Column) -> Column:
+        accepted = record(verdict=F.lit(ACCEPTED), trade=plain)
+        parsed = let(let(_members(text), _payload), _check_payload)
+        return F.when(plain.isNotNull(), accepted).otherwise(parsed)
+
+    return let(plain_trade(text), accept_or_parse)
+
+
 def _members(text: Column) -> Column:
     # The parser stops after one value and would overlook text behind it. In an array, the frame
     # is followed directly by its checksum only if nothing else comes between.

@@ -1,6 +1,7 @@
 """From trade records, whose amounts are text, to typed trades fit for bars and statistics."""
 
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ ALLOWED_LEAD = timedelta(seconds=60)
 
 def typed_trades(records: DataFrame) -> DataFrame:
     """Add ``price``, ``quantity`` and ``trade_timestamp``. Bad values become null; rows stay."""
-    return records.withColumns({**_amounts(), "trade_timestamp": from_epoch_ms("trade_time_ms")})
+    return records.withColumns(_typed_columns())
 
 
 def timed_trades(records: DataFrame) -> DataFrame:
@@ -25,11 +26,12 @@ def timed_trades(records: DataFrame) -> DataFrame:
 
 def sound_trades(records: DataFrame) -> DataFrame:
     """Timed trades whose price and quantity are both finite and positive."""
+    typed = _typed_columns()
     return (
         records.where(_has_bar())
-        .select("*", evaluate_once(**_amounts()))
+        .select("*", evaluate_once(price=typed["price"], quantity=typed["quantity"]))
         .where(is_positive("price") & is_positive("quantity"))
-        .withColumn("trade_timestamp", from_epoch_ms("trade_time_ms"))
+        .withColumn("trade_timestamp", typed["trade_timestamp"])
     )
 
 
@@ -43,9 +45,15 @@ def is_future_dated(allowed_lead: timedelta = ALLOWED_LEAD) -> Column:
     return F.unix_micros("trade_timestamp") - F.unix_micros("received_at") > micros(allowed_lead)
 
 
-def _amounts() -> dict[str, Column]:
-    return {"price": parse_amount("price_text"), "quantity": parse_amount("quantity_text")}
+@cache
+def _typed_columns() -> dict[str, Column]:
+    return {
+        "price": parse_amount("price_text"),
+        "quantity": parse_amount("quantity_text"),
+        "trade_timestamp": from_epoch_ms("trade_time_ms"),
+    }
 
 
+@cache
 def _has_bar() -> Column:
     return F.isnotnull("symbol") & is_plausible_ms("trade_time_ms")

@@ -29,7 +29,8 @@ from tickloom.sources.tables import AppendTable, KeyedTable
 from tickloom.sources.topics import TRADE_TOPIC, captured_topic
 from tickloom.streaming import bars
 from tickloom.streaming.job import Runs, StreamJob
-from tickloom.streaming.replay import Backlog, BatchReport, Replay, reports_as_rows
+from tickloom.streaming.progress import BATCH_REPORT, BatchReport
+from tickloom.streaming.replay import Backlog, Replay
 from tickloom.streaming.service import BarService, Inputs, Settings
 
 DOWNTIME = timedelta(seconds=15)
@@ -178,12 +179,13 @@ def stream_tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one watermark that all symbols share, batch by batch."""
     reports = _replay_with_watermark(spark, data_dir)[1]
-    return reports_as_rows(spark, reports).select("batch_no", "watermark")
+    return spark.createDataFrame(reports, BATCH_REPORT).select("batch_no", "watermark")
 
 
 def stream_bar_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, the bars kept in state, revised, evicted, and refused as late."""
-    return reports_as_rows(spark, _replay_with_watermark(spark, data_dir)[1]).drop("watermark")
+    reports = _replay_with_watermark(spark, data_dir)[1]
+    return spark.createDataFrame(reports, BATCH_REPORT).drop("watermark")
 
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:

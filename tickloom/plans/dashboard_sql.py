@@ -21,7 +21,7 @@ def _band(swing: str) -> str:
 def _decimals(column: str, places: int) -> str:
     return f"""CASE WHEN isnan({column}) THEN 'NaN'
         WHEN isinf({column}) THEN if({column} > 0, 'Infinity', '-Infinity')
-        ELSE if({column} < 0, '-', '')
+        ELSE if(signbit({column}), '-', '')
             || round(abs({column})::VARCHAR::DECIMAL(38, 22), {places})::VARCHAR END"""
 
 

@@ -8,7 +8,8 @@ DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 
 
 def floor_time(column: str, seconds: int | str) -> str:
-    return f"to_timestamp(epoch_us({column}) // 1000000 // ({seconds}) * ({seconds}))"
+    time, size = f"epoch_us({column})", f"(({seconds})::BIGINT * 1000000)"
+    return f"make_timestamptz({time} - ({time} % {size} + {size}) % {size})"
 
 
 def positive(column: str) -> str:

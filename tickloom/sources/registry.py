@@ -1,21 +1,33 @@
 """Lookups in the schema registry, a table of (subject, version_no, schema_id, schema_text)."""
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.avro import Field, RecordSchema
-from tickloom.schemas import TRADE_FIELDS, TRADE_RECORD
+from tickloom.functions.avro import RecordSchema
+from tickloom.schemas import SCHEMA_VERSION, TRADE_FIELDS, TRADE_RECORD
 
 VALUE_SUFFIX = "-value"
+TRADE_SCHEMA_TEXT = json.dumps(
+    {
+        "type": "record",
+        "name": "Trade",
+        "fields": [
+            {"name": name, "type": TRADE_RECORD[column].dataType.typeName()}
+            for name, column in TRADE_FIELDS.items()
+        ],
+    }
+)
+
+
+def read_registry(spark: SparkSession, uri: str) -> DataFrame:
+    return spark.read.schema(SCHEMA_VERSION).parquet(uri)
 
 
 def trade_schema(schema_id: int) -> RecordSchema:
     """The six-field trade record, for a producer that is told its id instead of looking it up."""
-    fields = (
-        Field(name, TRADE_RECORD[column].dataType.typeName())
-        for name, column in TRADE_FIELDS.items()
-    )
-    return RecordSchema(schema_id, tuple(fields))
+    return RecordSchema.parse(schema_id, TRADE_SCHEMA_TEXT)
 
 
 def value_subjects(versions: DataFrame) -> DataFrame:
@@ -36,8 +48,12 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 
 
 def schema_history(versions: DataFrame, topic: str) -> list[RecordSchema]:
-    """The topic's value schemas, oldest first. Fails if it has none."""
-    return [RecordSchema.parse(*version) for version in _registered(versions, topic)]
+    """The topic's value schemas, oldest first. Fails if it has none.
+
+    An older version that is no flat record is listed without fields, so only its messages are lost.
+    """
+    *older, newest = _registered(versions, topic)
+    return [*(_parse_or_blank(*version) for version in older), RecordSchema.parse(*newest)]
 
 
 def newest_schema(versions: DataFrame, topic: str) -> RecordSchema:
@@ -45,6 +61,13 @@ def newest_schema(versions: DataFrame, topic: str) -> RecordSchema:
     return RecordSchema.parse(*_registered(versions, topic)[-1])
 
 
+def _parse_or_blank(schema_id: int, text: str) -> RecordSchema:
+    try:
+        return RecordSchema.parse(schema_id, text)
+    except ValueError:
+        return RecordSchema(schema_id, ())
+
+
 def _registered(versions: DataFrame, topic: str) -> list[tuple[int, str]]:
     rows = versions.where(F.col("subject") == topic + VALUE_SUFFIX).collect()
     if not rows:

@@ -10,19 +10,19 @@ from functools import cached_property
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_SCRATCH_PREFIX = "tickloom-scratch-"
 _scoped_folders: ContextVar[list["Location"] | None] = ContextVar("scoped_folders", default=None)
 
 
 class Location:
     """A path on any file system that Spark can reach. Renames there must be atomic."""
 
-    def __init__(self, spark: SparkSession, uri: str, is_scratch: bool = False):
+    def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = uri.rstrip("/")
-        self.is_scratch = is_scratch
 
     def __truediv__(self, name: str) -> "Location":
-        child = Location(self.spark, f"{self.uri}/{name}", self.is_scratch)
+        child = Location(self.spark, f"{self.uri}/{name}")
         child._files = self._files
         return child
 
@@ -36,6 +36,10 @@ class Location:
         """Whether this is a path of the operating system, not of HDFS or an object store."""
         return self._files.getUri().getScheme() == "file"
 
+    def is_scratch(self) -> bool:
+        """Whether this lies in a :func:`scratch_folder`, and so ends with the application."""
+        return f"/{_SCRATCH_PREFIX}" in self.uri
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
@@ -97,7 +101,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
 
     It is removed when the enclosing :func:`scratch_scope` ends, or else with the application.
     """
-    folder = Location(spark, _shared_root(spark), is_scratch=True) / f"{purpose}-{unique_name()}"
+    folder = Location(spark, f"{_shared_root(spark)}/{_SCRATCH_PREFIX}{purpose}-{unique_name()}")
     folder.make_folder()
     scope = _scoped_folders.get()
     if scope is None:

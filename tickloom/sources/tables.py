@@ -45,7 +45,8 @@ class Load(NamedTuple):
         return cls(int(number), int(span), load_id)
 
     def covers(self, earlier: "Load") -> bool:
-        return self.number - self.span <= earlier.number - earlier.span
+        """Loads of two writers that raced for one number do not cover each other."""
+        return self.span > earlier.span and self.number - self.span <= earlier.number - earlier.span
 
 
 class LoadFolder:

@@ -51,15 +51,15 @@ class StreamJob:
     def with_settings(self, settings: Mapping[str, str]) -> "StreamJob":
         return replace(self, settings={**self.settings, **settings})
 
-    def sized_for(self, input_bytes: int) -> "StreamJob":
-        """Use no more of the session's shuffle partitions than an input of this size can fill.
+    def sized_for(self, backlog: Location) -> "StreamJob":
+        """Use no more of the session's shuffle partitions than the files of a backlog can fill.
 
         Adaptive execution does not do that for a stream with state. A checkpoint keeps its
         partition count for good, so one that outlives this run is left at full width.
         """
-        if not self.checkpoint.is_scratch:
+        if not self.checkpoint.is_scratch():
             return self
-        filled = 1 + math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION)
+        filled = 1 + math.ceil(backlog.size() / _INPUT_BYTES_PER_PARTITION)
         partitions = min(filled, shuffle_partitions(self.rows.sparkSession))
         return self.with_settings({"spark.sql.shuffle.partitions": str(partitions)})
 

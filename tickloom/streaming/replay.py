@@ -1,47 +1,18 @@
 """Archived rows fed to a stream: all at once, or in slices that reproduce lateness and stops."""
 
-import logging
 from collections import deque
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from tickloom.functions.times import EPOCH, HOUR, floor_time
-from tickloom.schemas import LONG, TIMESTAMP, schema_of
+from tickloom.functions.times import HOUR, floor_time
 from tickloom.sources.datasets import BATCH_BYTES, dataset_uri, stream_dataset
 from tickloom.sources.storage import Location, scratch_folder
 from tickloom.sources.tables import AppendTable
 from tickloom.streaming.job import NO_EMPTY_BATCHES, StreamJob
-
-_log = logging.getLogger(__name__)
-
-# An empty batch between two slices would move the watermark early.
-_ONE_BATCH_PER_SLICE = {**NO_EMPTY_BATCHES, "spark.sql.streaming.numRecentProgressUpdates": "4"}
-
-
-class BatchReport(NamedTuple):
-    """What one micro-batch did to a job's state.
-
-    Trades are combined before the watermark judges them, so ``late_drops`` counts the bars whose
-    late trades were refused rather than those trades.
-    """
-
-    batch_no: int
-    watermark: datetime
-    state_rows: int
-    updated_rows: int
-    evicted_rows: int
-    late_drops: int
-
-
-def reports_as_rows(spark: SparkSession, reports: Sequence[BatchReport]) -> DataFrame:
-    columns = {**dict.fromkeys(BatchReport._fields, LONG), "watermark": TIMESTAMP}
-    return spark.createDataFrame(reports, schema_of(**columns))
+from tickloom.streaming.progress import BatchReport, BatchWatcher
 
 
 class Backlog:
@@ -56,20 +27,19 @@ class Backlog:
 
     def drain(self, job: StreamJob) -> None:
         """Run a job that reads :meth:`stream` until it has caught up."""
-        job.sized_for(self._location.size()).drain()
+        job.sized_for(self._location).drain()
 
 
 class Replay:
     """Stages rows once, in parallel, by slice number, and releases the slices in that order."""
 
     def __init__(self, rows: DataFrame, slice_no: Column):
-        folder = scratch_folder(rows.sparkSession, "replay")
-        self._staged = folder / "staged"
-        self._inbox = AppendTable(folder / "inbox", rows.schema).create()
+        self._folder = scratch_folder(rows.sparkSession, "replay")
+        self._staged = self._folder / "staged"
+        self._inbox = AppendTable(self._folder / "inbox", rows.schema).create()
         rows.withColumn("slice", slice_no).write.partitionBy("slice").parquet(self._staged.uri)
         names = [name for name in self._staged.names() if name.startswith("slice=")]
         self._pending = deque(sorted(int(name.removeprefix("slice=")) for name in names))
-        self._bytes = self._staged.size()
 
     @classmethod
     def by_period(cls, rows: DataFrame, period: timedelta = HOUR) -> "Replay":
@@ -92,48 +62,23 @@ class Replay:
     def drain(self, job: StreamJob, through: int) -> None:
         """Release the slices up to this one, and run a job until it has caught up with them."""
         self.release_through(through)
-        job.sized_for(self._bytes).drain()
+        job.sized_for(self._folder).drain()
 
     def play(self, job: StreamJob, flush: bool = False) -> list[BatchReport]:
         """Run a job that reads :meth:`stream`, giving each remaining slice a batch of its own.
 
         ``flush`` adds an empty batch, in which the last slice's watermark takes effect.
         """
-        reports: list[BatchReport] = []
-        query = job.sized_for(self._bytes).with_settings(_ONE_BATCH_PER_SLICE).start()
+        # An empty batch between two slices would move the watermark early.
+        query = job.sized_for(self._folder).with_settings(NO_EMPTY_BATCHES).start()
+        watcher, reports = BatchWatcher(query), []
         try:
             while self._pending:
                 self.release_through(self._pending[0])
-                reports.append(_await_batch(query, reports))
+                reports += watcher.wait()
             if flush:
                 self._inbox.append(self._inbox.read().limit(0))
-                reports.append(_await_batch(query, reports))
+                reports += watcher.wait()
         finally:
             query.stop()
         return reports
-
-
-def _await_batch(query: StreamingQuery, earlier: Sequence[BatchReport]) -> BatchReport:
-    last = earlier[-1].batch_no if earlier else -1
-
-    def is_new_batch(progress: StreamingQueryProgress | None) -> bool:
-        return bool(progress) and progress.batchId > last and "addBatch" in progress.durationMs
-
-    progress = None
-    # A listing that began before the release can end the wait early, so wait for the batch itself.
-    while progress is None:
-        query.processAllAvailable()
-        progress = query.lastProgress
-        if not is_new_batch(progress):
-            progress = next(filter(is_new_batch, query.recentProgress), None)
-    state = progress.stateOperators
-    report = BatchReport(
-        batch_no=progress.batchId,
-        watermark=datetime.fromisoformat(progress.eventTime.get("watermark", str(EPOCH))),
-        state_rows=sum(operator.numRowsTotal for operator in state),
-        updated_rows=sum(operator.numRowsUpdated for operator in state),
-        evicted_rows=sum(operator.numRowsRemoved for operator in state),
-        late_drops=sum(operator.numRowsDroppedByWatermark for operator in state),
-    )
-    _log.info("%s", report)
-    return report

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.swing import THRESHOLD_PCT
 from tickloom.functions.times import MINUTE
-from tickloom.operators.messages import decode_messages
-from tickloom.schemas import ASSET, REJECTED_FRAME, SCHEMA_VERSION
+from tickloom.operators.messages import resolve_messages
+from tickloom.schemas import ASSET, REJECTED_FRAME
 from tickloom.sources.bar_tables import (
     NAMESPACE,
     TABLE,
@@ -21,13 +21,14 @@ from tickloom.sources.bar_tables import (
 )
 from tickloom.sources.frames import read_frames
 from tickloom.sources.metadata import SharedMetadata, read_asset_csv
-from tickloom.sources.registry import newest_schema
+from tickloom.sources.registry import read_registry, schema_history
 from tickloom.sources.storage import Location, unique_name
 from tickloom.sources.tables import AppendTable
 from tickloom.sources.topics import PARTITIONS, TRADE_TOPIC, FolderTopic, KafkaTopic, Topic
 from tickloom.streaming.bars import LATENESS, bar_job
 from tickloom.streaming.job import Runs, StreamJob
 from tickloom.streaming.producer import producer_job
+from tickloom.streaming.progress import BatchWatcher
 
 _POLL_SECONDS = 1
 
@@ -96,17 +97,19 @@ class BarService:
     def catch_up(self, inputs: Inputs) -> None:
         """Turn all frames that have landed into bars, and stop."""
         for job in self._jobs(inputs):
-            job.drain()
+            job.sized_for(Location(self._spark, inputs.frames)).drain()
 
     def serve(self, inputs: Inputs) -> None:
         """Run until a stream fails or some application calls :meth:`stop_everywhere`."""
         launch = self._launches / unique_name()
         launch.make_folder()
         try:
-            queries = self.start(inputs)
+            producer, aggregator = self.start(inputs)
+            watcher = BatchWatcher(aggregator)
             while not (launch / "stop").exists():
-                if any([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+                if any(query.awaitTermination(_POLL_SECONDS) for query in (producer, aggregator)):
                     break
+                watcher.poll()
         finally:
             self.stop()
             (launch / "stopped").make_folder()
@@ -148,19 +151,19 @@ class BarService:
 
     def _jobs(self, inputs: Inputs) -> tuple[StreamJob, StreamJob]:
         spark, settings = self._spark, self.settings
-        registry = spark.read.schema(SCHEMA_VERSION).parquet(inputs.registry)
-        schema = newest_schema(registry, settings.topic)
+        history = schema_history(read_registry(spark, inputs.registry), settings.topic)
         if inputs.assets:
             self.metadata.publish(self._read_assets(inputs.assets))
 
         frames = read_frames(spark, inputs.frames, inputs.frame_format, streaming=True)
         producer = producer_job(
-            frames, self.topic, schema, self.quarantine, self._producer_runs.current()
+            frames, self.topic, history[-1], self.quarantine, self._producer_runs.current()
         )
         checkpoint = self._aggregator_runs.current()
         skips_backlog = checkpoint.remember("starts_at", "earliest") == "latest"
+        messages = self.topic.subscribe(checkpoint if skips_backlog else None)
         aggregator = bar_job(
-            decode_messages(self.topic.subscribe(checkpoint if skips_backlog else None), schema),
+            resolve_messages(messages, history),
             self.metadata.read(),
             self.table,
             checkpoint,
