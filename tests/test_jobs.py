@@ -116,5 +116,5 @@ def test_publishing_reports_the_lines_to_fix(spark, home):
     lines = as_dataframe(spark, FILE_LINE, list(enumerate(texts)))
     problems = publish_metadata(lines, shared, home / "report").problems
     assert_same_rows(shared.read(), [("A", "Al, pha", "X"), (" B", None, None)])
-    expected = [(1, "repeated_symbol"), (3, "no_symbol"), (4, "repeated_symbol")]
-    assert_same_rows(problems.select("line_no", "problem"), expected)
+    expected = [(1, texts[1], "repeated_symbol", "A", 2), (3, texts[3], "no_symbol", None, 1)]
+    assert_same_rows(problems, expected)

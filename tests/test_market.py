@@ -81,7 +81,8 @@ def test_clipping_equals_repeated_removal(spark, either_size):
             if max(left) <= cutoff:
                 break
             left, removals = [value for value in left if value <= cutoff], removals + 1
-        expected.append((symbol, len(values), removals, len(left), statistics.mean(left), max(left)))
+        kept = len(left), statistics.mean(left), max(left)
+        expected.append((symbol, len(values), removals, *kept))
     rows = [
         bar(symbol, at, price_swing_pct=swing)
         for symbol, values in swings.items()

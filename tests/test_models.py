@@ -52,7 +52,8 @@ def test_later_trades_change_neither_features_nor_training_labels(spark, trades)
         early_warning.labelled_bars(as_dataframe(spark, TRADE, rows))
         for rows in (trades, [row for row in trades if row["received_at"] < cutoff])
     )
-    assert_same_rows(*(early_warning.split_by_time(rows, cutoff)[0] for rows in (everything, known)))
+    training_sets = [early_warning.split_by_time(rows, cutoff)[0] for rows in (everything, known)]
+    assert_same_rows(*training_sets)
     before = everything.where(everything.window_start < cutoff)
     assert_same_rows(before.drop("label"), known.drop("label"))
 

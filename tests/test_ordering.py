@@ -27,7 +27,8 @@ def rows(spark):
 def test_positions(rows, keys, either_size):
     order = [F.desc_nulls_last("value"), "at"]
     whole = Window.partitionBy(*keys)
-    expected = rows.select("*", F.row_number().over(whole.orderBy(*order)), F.count("*").over(whole))
+    position = F.row_number().over(whole.orderBy(*order))
+    expected = rows.select("*", position, F.count("*").over(whole))
     assert_same_rows(ordering.with_position(rows, keys, order, size="size"), expected)
 
 

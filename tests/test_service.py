@@ -152,6 +152,7 @@ def test_any_plan_runs_from_the_command_line(spark, data_dir, tmp_path):
 def test_options_follow_parameter_types():
     parse = build_parser().parse_args
     options = parse("history --home h --lateness none --lookback 2h --end 2024-01-01".split())
-    assert (options.lateness, options.lookback, options.end) == (None, timedelta(hours=2), minute(0))
+    assert options.lateness is None
+    assert (options.lookback, options.end) == (timedelta(hours=2), minute(0))
     with pytest.raises(SystemExit):
         parse("history --home h --lookback soon".split())

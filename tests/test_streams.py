@@ -153,17 +153,27 @@ def test_the_alarm_needs_more_than_a_tenth_rejected(spark, tmp_path, home):
     assert_same_rows(table.read(), [(START, 11, 9, 1, 1, 0, True)])
 
 
-def test_sql_runs_over_a_stream_and_leaves_no_views(spark, inbox, home):
+def test_sql_runs_over_a_stream_and_leaves_no_views(spark, inbox, home, either_size):
     statement = "SELECT category, count(*) n FROM trades JOIN metadata USING (symbol) GROUP BY 1;"
     assets = as_dataframe(spark, ASSET, [("A", "Alpha", "Major")] * 2)
-    job, table = views.sql_job(
-        statement, ["category"], inbox.stream(), assets, home / "result", home / "checkpoint"
-    )
+    live = views.live_views(inbox.stream(), assets, as_dataframe(spark, TRADE, [trade("A", 0, 1)]))
+    job, table = views.sql_job(statement, ["category"], live, home / "result", home / "checkpoint")
     feed(job, inbox, [trade("A", 0, 1)], [trade("A", 1, 1), trade("B", 1, 1)])
     assert_same_rows(table.read(), [("Major", 2)])
     assert not spark.catalog.tableExists("trades")
 
 
+def test_a_statement_keeps_hints_and_restores_the_views_it_shadows(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.range(7).createTempView("many")
+    frames = {"many": session.range(100), "few": session.range(2).hint("broadcast")}
+    joined = views.sql_over_views(session, "SELECT * FROM many JOIN few USING (id)", **frames)
+    joined.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    assert (joined.count(), session.table("many").count()) == (2, 7)
+
+
 def test_online_scores_do_not_depend_on_batches_or_crashes(spark, inbox, home):
     model = KeyedTable(home / "model", online.MODEL, ["symbol"]).create()
     scores = AppendTable(home / "scores", online.SCORE).create()

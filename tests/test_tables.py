@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.rows import as_dataframe, bar, minute
 from tickloom.schemas import ASSET, BAR, LONG, STRING, schema_of
+from tickloom.session import temporary_settings
 from tickloom.sources.bar_tables import CassandraBarTable, create_bar_table
 from tickloom.sources.metadata import SharedMetadata
 from tickloom.sources.storage import Location, materialize, scratch_scope
@@ -96,6 +97,15 @@ def test_a_time_range_is_inclusive_and_opens_only_its_days(spark, home, capsys):
     assert "PartitionFilters: [isnotnull(load_day" in capsys.readouterr().out
 
 
+def test_a_wide_bulk_load_writes_few_files_a_day(spark, home):
+    table = create_bar_table(home)
+    bars = as_dataframe(spark, BAR, [bar("A", 10 * at) for at in range(1440)]).repartition(16)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        table.replace(bars)
+    assert len(table.read().inputFiles()) <= 10 + 16
+    assert_same_rows(table.read(), bars)
+
+
 def test_one_write_fills_a_table_and_its_quarantine(home, pairs):
     kept = AppendTable(home / "kept", PAIR).create()
     rejects = AppendTable(home / "rejects", schema_of(key=STRING)).create()
@@ -109,7 +119,8 @@ def test_published_metadata_reads_back_unchanged(spark, home):
     with pytest.raises(FileNotFoundError):
         shared.read()
     shared.publish(as_dataframe(spark, ASSET, [("OLD", "Old", "Gone")]))
-    rows = [(" A ", 'Al, "pha"', None), ("007", "", "two\nlines"), ("é\\", "null", "#"), ASSET.names]
+    rows = [(" A ", 'Al, "pha"', None), ("007", "", "two\nlines"), ("é\\", "null", "#")]
+    rows.append(tuple(ASSET.names))
     shared.publish(as_dataframe(spark, ASSET, rows))
     assert_same_rows(shared.read(), rows)
 

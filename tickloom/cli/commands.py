@@ -1,7 +1,9 @@
 """What an operator does with the bar service."""
 
+import signal
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +45,10 @@ def start(
     if once:
         service.catch_up(inputs)
     else:
-        service.serve(inputs)
+        interrupted = Event()
+        for number in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(number, lambda *_: interrupted.set())
+        service.serve(inputs, interrupted)
 
 
 def stop(service: BarService) -> None:

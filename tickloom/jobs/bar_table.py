@@ -7,9 +7,10 @@ from tickloom.functions.swing import THRESHOLD_PCT
 from tickloom.operators import revisions
 from tickloom.operators.bars import finish_bars, trade_bars
 from tickloom.operators.trades import timed_trades
+from tickloom.schemas import BAR_KEY
 from tickloom.sources.bar_tables import BarTable
 from tickloom.sources.storage import Location, materialize
-from tickloom.sources.tables import KeyedTable
+from tickloom.sources.tables import KeyedTable, in_stretches
 
 
 def apply_writes(table: BarTable, updates: DataFrame, loads: int) -> None:
@@ -21,7 +22,7 @@ def apply_writes(table: BarTable, updates: DataFrame, loads: int) -> None:
     for start in range(first, last + 1, step):
         end = min(start + step - 1, last)
         load = updates.where(F.col("write_id").between(start, end))
-        table.upsert(revisions.current_bars(load), f"writes.{start}.{end}")
+        table.upsert(in_stretches(revisions.current_bars(load), BAR_KEY), f"writes.{start}.{end}")
 
 
 def backfill(
@@ -57,12 +58,13 @@ def roll_up_hours(bars: DataFrame, location: Location) -> KeyedTable:
     hourly = materialize(revisions.hourly_bars(bars))
     table = KeyedTable(location, hourly.schema, ["hour_start", "symbol"], "hour_start").create()
     covered = table.read().join(hourly.select("hour_start").distinct(), "hour_start", "left_semi")
-    table.upsert(hourly, delete=covered.join(hourly, table.key, "left_anti"))
+    vanished = covered.join(hourly, table.key, "left_anti")
+    table.upsert(in_stretches(hourly, table.key), delete=vanished)
     return table
 
 
 def _upsert(table: BarTable, changes: DataFrame) -> DataFrame:
     """Settle the changes first: they may be computed from the very table they are written to."""
     changes = materialize(changes)
-    table.upsert(changes)
+    table.upsert(in_stretches(changes, BAR_KEY))
     return changes

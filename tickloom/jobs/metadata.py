@@ -23,7 +23,7 @@ class Publication(NamedTuple):
 def publish_metadata(lines: DataFrame, shared: SharedMetadata, report: Location) -> Publication:
     """Replace the shared copy by a file's lines, one row per symbol.
 
-    Lines without a symbol and lines that repeat one are listed in a table at ``report``.
+    Lines without a symbol and repeated symbols are listed in a table at ``report``.
     """
     parsed = parse_asset_lines(lines)
     problems = line_problems(parsed)

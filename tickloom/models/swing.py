@@ -44,7 +44,8 @@ def clipped_baselines(bars: DataFrame, sigmas: float = 3.0) -> DataFrame:
     Only high values go, so what remains is always the values up to some bound, and running sums in
     value order give the cutoff that would apply at each bound. Adding values at or above a bound
     never pulls the cutoff below it. Clipping therefore ends at the highest value within its own
-    cutoff, and the data need not be read once per removal.
+    cutoff, and the data need not be read once per removal. Only the values above their own cutoff,
+    a small part of a symbol's one bar a minute, are gathered to count the removals.
     """
     swing, copies = F.col("swing"), F.col("count")
     values = materialize(

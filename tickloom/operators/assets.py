@@ -39,13 +39,14 @@ def resolve_assets(assets: DataFrame) -> DataFrame:
 
 
 def line_problems(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that someone should fix: ``no_symbol`` or ``repeated_symbol``."""
-    repeated = parsed.groupBy("symbol").count().where(F.col("count") > 1)
+    """What to fix: each line with ``no_symbol``, and each ``repeated_symbol`` by its first line."""
+    lacks_symbol = F.isnull("symbol")
+    problem = F.when(lacks_symbol, "no_symbol").otherwise("repeated_symbol").alias("problem")
     return (
-        parsed.join(repeated, "symbol", "left_semi")
-        .withColumn("problem", F.lit("repeated_symbol"))
-        .unionByName(parsed.where(F.isnull("symbol")).withColumn("problem", F.lit("no_symbol")))
-        .select("line_no", "line_text", "problem")
+        parsed.groupBy("symbol", F.when(lacks_symbol, F.col("line_no")).alias("own_line"))
+        .agg(*named(first=F.min(F.struct("line_no", "line_text")), line_count=F.count("*")))
+        .where(lacks_symbol | (F.col("line_count") > 1))
+        .select("first.*", problem, "symbol", "line_count")
     )
 
 

@@ -9,8 +9,9 @@ from tickloom.functions.columns import named, record
 from tickloom.functions.numbers import finite, fixed_decimals
 from tickloom.functions.swing import swing_band
 from tickloom.functions.times import EPOCH, MINUTE, floor_to_multiple, micros, utc_text
-from tickloom.operators.ordering import with_position
-from tickloom.operators.series import rank_across_metrics, with_log_scale
+from tickloom.operators.ordering import has_busy_key, with_position
+from tickloom.operators.series import with_log_scale
+from tickloom.schemas import BAR_KEY
 from tickloom.sources.storage import materialize
 
 OVERVIEW_LOOKBACK = timedelta(minutes=30)
@@ -81,20 +82,14 @@ def legend_summary(bars: DataFrame) -> DataFrame:
 
 
 def panel_ranks(bars: DataFrame) -> DataFrame:
-    """Each bar's place among its minute's bars in every panel."""
-    points = bars.select(*named(time="window_start", metric="symbol", **PANELS)).unpivot(
-        ["time", "metric"], list(PANELS), "panel", "value"
-    )
-    return (
-        rank_across_metrics(points, within=["panel"])
-        .groupBy(*named(window_start="time", symbol="metric"))
-        .agg(
-            *[
-                F.max(F.when(F.col("panel") == panel, F.col("position"))).alias(f"{panel}_position")
-                for panel in PANELS
-            ]
-        )
-    )
+    """Each bar's place among its minute's bars in every panel: highest or NaN first, null last."""
+    positions = {f"{panel}_position": column for panel, column in PANELS.items()}
+    ranked = bars.select(*BAR_KEY, *PANELS.values())
+    is_busy = has_busy_key(bars, ["window_start"])
+    for name, column in positions.items():
+        order = [F.desc_nulls_last(column), "symbol"]
+        ranked = with_position(ranked, ["window_start"], order, name, is_busy=is_busy).drop(column)
+    return ranked
 
 
 def band_counts(bars: DataFrame) -> DataFrame:

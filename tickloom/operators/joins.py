@@ -13,6 +13,8 @@ BROADCAST_LIMIT_SETTING = "spark.tickloom.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _BYTES_PER_VALUE = 16
 
+SALT = "salt"
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows against ``spark.tickloom.broadcastLimitBytes``."""
@@ -34,19 +36,25 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join to a lookup: by broadcast if it fits, else by a salted shuffle.
-
-    Salting spreads the rows of each key that would outweigh a shuffle partition by their
-    ``spread_by`` column, and copies only those keys' lookup rows.
-    """
-    on = list(on)
+    """Inner or left join to a lookup: by broadcast if it fits, else by a salted shuffle."""
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), on, how)
+        return rows.join(F.broadcast(lookup), list(on), how)
+    spread, copied = salt_busy_keys(rows, lookup, on, spread_by, traffic=rows)
+    return spread.join(copied, [*on, SALT], how).drop(SALT)
 
-    partitions = shuffle_partitions(rows.sparkSession)
-    sizes = materialize(rows.groupBy(*on).count())
-    fair_share = (sizes.agg(F.sum("count")).first()[0] or 1) / partitions
+
+def salt_busy_keys(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, traffic: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a ``salt`` to join on as well, so that no key outweighs a partition.
+
+    The rows of keys that are busy in ``traffic`` are spread by their ``spread_by`` column, and only
+    those keys' lookup rows are copied. For a stream, ``traffic`` is a batch of its earlier rows.
+    """
+    on = list(on)
+    sizes = materialize(traffic.groupBy(*on).count())
+    fair_share = (sizes.agg(F.sum("count")).first()[0] or 1) / shuffle_partitions(rows.sparkSession)
     # Fewer keys than there are partitions can exceed a fair share.
     busy = F.broadcast(
         sizes.where(F.col("count") > fair_share).select(
@@ -54,8 +62,8 @@ def join_lookup(
         )
     )
     salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.join(busy, on, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    spread = rows.join(busy, on, "left").withColumn(SALT, F.pmod(F.xxhash64(spread_by), salts))
     copied = lookup.join(busy, on, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+        SALT, F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    return spread.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    return spread.drop("_salts"), copied.drop("_salts")

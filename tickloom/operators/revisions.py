@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import all_of, named
@@ -12,8 +12,7 @@ from tickloom.functions.times import HOUR, MINUTE, floor_time, micros, utc_date,
 from tickloom.operators.bars import enrich_bars, flag_anomalies
 from tickloom.operators.joins import join_lookup
 from tickloom.schemas import BAR, BAR_KEY
-
-_VALUES = [name for name in BAR.names if name not in BAR_KEY]
+from tickloom.sources.storage import materialize
 
 
 def current_bars(updates: DataFrame) -> DataFrame:
@@ -21,30 +20,43 @@ def current_bars(updates: DataFrame) -> DataFrame:
 
     One aggregate per column, rather than one over a struct, lets Spark skip unused columns.
     """
-    return updates.groupBy(*BAR_KEY).agg(*map(_last_written, _VALUES)).select(*BAR.names)
+    last = {name: F.max_by(name, "write_id") for name in BAR.names if name not in BAR_KEY}
+    return updates.groupBy(*BAR_KEY).agg(*named(**last)).select(*BAR.names)
 
 
 def bars_as_of(updates: DataFrame, instant: datetime) -> DataFrame:
-    """The bars that readers saw at an instant, with the count and the outcome of later writes."""
+    """The bars that readers saw at an instant, with the count and the outcome of later writes.
+
+    Later goes by ``write_id``. Only the few bars for which the clock disagrees need a join.
+    """
+    write_id, was_written = F.col("write_id"), F.col("written_at") <= instant
     shown = ["average_price", "total_volume", "price_swing_pct", "is_anomaly"]
-    visible = (
-        updates.where(F.col("written_at") <= instant)
-        .groupBy(*BAR_KEY)
-        .agg(F.max("write_id").alias("visible_id"), *map(_last_written, shown))
+    bars = materialize(
+        updates.groupBy(*BAR_KEY)
+        .agg(
+            *named(
+                visible_id=F.max(F.when(was_written, write_id)),
+                **{name: F.max_by(name, F.when(was_written, write_id)) for name in shown},
+                unseen_writes=F.count_if(~was_written),
+                first_unseen_id=F.min(F.when(~was_written, write_id)),
+                final_is_anomaly=F.max_by("is_anomaly", write_id),
+            )
+        )
+        .where(F.isnotnull("visible_id"))
     )
-    afterwards = updates.where(F.col("written_at") > instant)
-    changes = (
-        join_lookup(afterwards, visible.select(*BAR_KEY, "visible_id"), BAR_KEY, "write_id")
-        .where(F.col("write_id") > F.col("visible_id"))
+    disordered = bars.where("first_unseen_id < visible_id").select(*BAR_KEY, "visible_id")
+    overtaken = (
+        join_lookup(updates.where(~was_written), disordered, BAR_KEY, "write_id")
+        .where(write_id < F.col("visible_id"))
         .groupBy(*BAR_KEY)
-        .agg(*named(writes=F.count("*"), last_flag=F.max_by("is_anomaly", "write_id")))
+        .count()
     )
-    return visible.join(changes, BAR_KEY, "left").select(
+    return bars.join(overtaken, BAR_KEY, "left").select(
         *BAR_KEY,
         F.col("visible_id").alias("write_id"),
         *shown,
-        F.zeroifnull("writes").alias("later_writes"),
-        F.coalesce("last_flag", "is_anomaly").alias("final_is_anomaly"),
+        (F.col("unseen_writes") - F.zeroifnull("count")).alias("later_writes"),
+        "final_is_anomaly",
     )
 
 
@@ -170,7 +182,3 @@ def compaction_summary(updates: DataFrame, compacted: DataFrame) -> DataFrame:
         )
     )
     return before.join(after, "bar_date", "left")
-
-
-def _last_written(name: str) -> Column:
-    return F.max_by(name, "write_id").alias(name)

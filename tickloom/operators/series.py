@@ -53,11 +53,6 @@ def split_series(
     return with_position(series, [*within, "metric"], order, size="series_length")
 
 
-def rank_across_metrics(series: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """At each time, the ``position`` of each metric by falling value: NaN first, null last."""
-    return with_position(series, [*within, "time"], [F.desc_nulls_last("value"), "metric"])
-
-
 def with_log_scale(series: DataFrame) -> DataFrame:
     """Add the base-10 ``log_value``, which is null at and below zero."""
     return series.withColumn("log_value", F.log10("value"))

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models import online, swing
-from tickloom.plans.inputs import STOPPED_AT, bar_inputs, stored_bars, workspace
+from tickloom.plans.inputs import STOPPED_AT, bar_inputs, stored_bars, trade_records, workspace
 from tickloom.sources.bar_tables import bar_table_at
 from tickloom.sources.datasets import read_dataset
 from tickloom.sources.tables import AppendTable, KeyedTable
@@ -19,9 +19,9 @@ SELECT window.start AS window_start, category, count(*) AS trade_count,
        count_if(is_unlisted) AS unlisted_trades, sum(amount) AS turnover,
        max(amount) AS largest_trade
 FROM (
-    SELECT trade_timestamp, price * quantity AS amount, metadata.symbol IS NULL AS is_unlisted,
+    SELECT trade_timestamp, price * quantity AS amount, m.symbol IS NULL AS is_unlisted,
            coalesce(category, 'unknown') AS category
-    FROM trades LEFT JOIN metadata ON trades.symbol = metadata.symbol
+    FROM trades t LEFT JOIN salted_metadata m ON t.symbol = m.symbol AND t.salt = m.salt
 )
 GROUP BY window(trade_timestamp, '5 minutes'), category
 """
@@ -37,10 +37,8 @@ def stream_sql_over_views(
     """Run SQL over live ``trades`` and ``metadata``; by default, activity per category."""
     folder = workspace(spark, home)
     trades, assets = Backlog(spark, data_dir, "trades"), read_dataset(spark, data_dir, "assets")
-    output, checkpoint = folder / "result", folder / "checkpoint"
-    job, table = views.sql_job(
-        statement, key, trades.stream(), assets, output, checkpoint, lateness=None
-    )
+    live = views.live_views(trades.stream(), assets, trade_records(spark, data_dir), lateness=None)
+    job, table = views.sql_job(statement, key, live, folder / "result", folder / "checkpoint")
     trades.drain(job)
     return table.read()
 

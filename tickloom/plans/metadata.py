@@ -16,7 +16,8 @@ def publish_asset_metadata(
     """Replace the shared metadata by the new file, report its faulty lines, and read it back."""
     folder = workspace(spark, home)
     shared = SharedMetadata(folder / "metadata")
-    shared.publish(read_dataset(spark, data_dir, "assets"))
+    if not shared.exists():
+        shared.publish(read_dataset(spark, data_dir, "assets"))
     lines = read_dataset(spark, data_dir, "asset_file_lines")
     edition = publish_metadata(lines, shared, folder / "metadata_problems").assets
     line_counts = edition.select("symbol", F.col("row_count").alias("line_count"))

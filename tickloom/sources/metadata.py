@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import named
 from tickloom.schemas import ASSET
+from tickloom.sources.loads import LoadFolder
 from tickloom.sources.storage import Location
-from tickloom.sources.tables import LoadFolder
 
 _DIALECT = {
     "header": True,
@@ -39,6 +39,9 @@ class SharedMetadata:
     def __init__(self, location: Location):
         self._editions = LoadFolder(location)
 
+    def exists(self) -> bool:
+        return bool(self._editions.loads())
+
     def publish(self, assets: DataFrame) -> None:
         writer = assets.select(*ASSET.names).write.options(**_DIALECT)
         self._editions.commit(lambda draft: writer.csv(draft.uri), replace=True)

@@ -49,13 +49,13 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        if not len(entries):
             return []
         # Fetched as one text, "{path,path}": asking the JVM name by name is slow for a long log.
-        entries = self._files.listStatus(self._path)
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        folder = self._files.makeQualified(self._path).toString()
+        folder = paths[0].toString().rpartition("/")[0]
         return sorted(f",{listing[1:-1]}".split(f",{folder}/")[1:])
 
     def move_to(self, target: "Location") -> None:

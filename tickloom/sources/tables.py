@@ -1,14 +1,8 @@
-"""Parquet tables that take retried writes safely, for clusters without a transactional format.
-
-A table is a folder of numbered *loads*. Each load is written aside and renamed into place, so a
-reader sees all of it or none, and it carries its writer's id, so writing it again does nothing.
-A load can stand in for earlier ones, which is how a table is replaced, truncated or compacted.
-Files are never changed or removed: a DataFrame keeps reading the loads it started with.
-"""
+"""Parquet tables made of atomic loads, so that a retried write is harmless."""
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from typing import NamedTuple, Self
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,92 +10,15 @@ from pyspark.sql.types import DateType, StructType
 
 from tickloom.functions.times import utc_date
 from tickloom.schemas import BOOLEAN, STRING, columns_of, schema_of
-from tickloom.sources.storage import Location, unique_name
+from tickloom.session import shuffle_partitions
+from tickloom.sources.loads import LOAD, Load, LoadFolder, Writer, load_number
+from tickloom.sources.storage import Location
 
 FOLD_LOADS = 32
 
-_LOAD = "load"
 _DAY = "load_day"
 _DELETED = "is_deleted"
-_WIDTH = 10
-
-Writer = Callable[[Location], None]
-
-
-class Load(NamedTuple):
-    """A load stands for ``span`` load numbers, ending with its own."""
-
-    number: int
-    span: int
-    load_id: str
-
-    @property
-    def folder_name(self) -> str:
-        return f"{_LOAD}={self.number:0{_WIDTH}d}-{self.span:0{_WIDTH}d}-{self.load_id}"
-
-    @classmethod
-    def parse(cls, folder_name: str) -> "Load":
-        number, span, load_id = folder_name.removeprefix(f"{_LOAD}=").split("-", 2)
-        return cls(int(number), int(span), load_id)
-
-    def covers(self, earlier: "Load") -> bool:
-        """Loads of two writers that raced for one number do not cover each other."""
-        return self.span > earlier.span and self.number - self.span <= earlier.number - earlier.span
-
-
-class LoadFolder:
-    """The loads of one table, whatever their file format."""
-
-    def __init__(self, location: Location):
-        self.location = location
-
-    def loads(self) -> list[Load]:
-        return [Load.parse(name) for name in self.location.names() if name.startswith(f"{_LOAD}=")]
-
-    def live(self, before: str | None = None) -> list[Load]:
-        """The loads that make up the table now, or that did just before the given load."""
-        live: list[Load] = []
-        for load in self.loads():
-            if load.load_id == before:
-                break
-            while live and load.covers(live[-1]):
-                live.pop()
-            live.append(load)
-        return live
-
-    def uri_of(self, load: Load) -> str:
-        return f"{self.location}/{load.folder_name}"
-
-    def superseded_uris(self) -> list[str]:
-        """The folders that new readers no longer open, for a retention policy to clear away."""
-        loads = self.loads()
-        live = set(self.live())
-        return [self.uri_of(load) for load in loads if load not in live]
-
-    def commit(self, write: Writer, load_id: str | None = None, replace: bool = False) -> bool:
-        """Let ``write`` fill a new load. False, and no call, if that id is committed already."""
-        if load_id is not None and any(load.load_id == load_id for load in self.loads()):
-            return False
-        draft = self.draft(write)
-        number = self.newest_number() + 1
-        load = Load(number, number if replace else 1, load_id or unique_name())
-        draft.move_to(self.location / load.folder_name)
-        return True
-
-    def commit_in_place_of(self, loads: Sequence[Load], write: Writer) -> None:
-        """Let ``write`` fill a stand-in for these loads. Loads added meanwhile stay after it."""
-        span = loads[-1].number - loads[0].number + loads[0].span
-        load = Load(loads[-1].number, span, unique_name())
-        self.draft(write).move_to(self.location / load.folder_name)
-
-    def draft(self, write: Writer) -> Location:
-        """A folder filled by ``write`` that no reader sees."""
-        draft = self.location / f"_draft-{unique_name()}"
-        write(draft)
-        return draft
-
-    def newest_number(self) -> int:
-        return max((load.number for load in self.loads()), default=0)
+_HARMLESS_FILES_PER_DAY = 12
 
 
 class _Table:
@@ -142,7 +59,7 @@ class AppendTable(_Table):
         super().__init__(location, schema)
         self.partition_by = list(partition_by)
         columns = columns_of(self.schema)
-        folders = {_LOAD: STRING, **{name: columns.pop(name) for name in partition_by}}
+        folders = {LOAD: STRING, **{name: columns.pop(name) for name in partition_by}}
         self._stored = schema_of(**columns, **folders)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
@@ -186,7 +103,7 @@ class AppendTable(_Table):
         rows = self.location.spark.readStream.schema(self._stored).parquet(self.location.uri)
         if latest_for is not None:
             skipped = latest_for.remember("start_after", str(self.folder.newest_number()))
-            rows = rows.where(_load_number() > int(skipped))
+            rows = rows.where(load_number() > int(skipped))
         return rows.select(*self.schema.names)
 
 
@@ -213,7 +130,7 @@ class KeyedTable(_Table):
         self.key = list(key)
         self._time_key = time_key
         self._fold_loads = fold_loads
-        folders = {_LOAD: STRING, **({_DAY: DateType()} if time_key else {})}
+        folders = {LOAD: STRING, **({_DAY: DateType()} if time_key else {})}
         self._stored = schema_of(**columns_of(self.schema), **{_DELETED: BOOLEAN}, **folders)
 
     def upsert(
@@ -233,7 +150,7 @@ class KeyedTable(_Table):
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows, one per key, the whole table."""
-        self.folder.commit(self._writer(self._as_changes(rows)), replace=True)
+        self.folder.commit(self._bulk_writer(self._as_changes(rows)), replace=True)
 
     def truncate(self) -> None:
         """Empty the table and keep its columns."""
@@ -244,7 +161,7 @@ class KeyedTable(_Table):
         loads = self.folder.live()
         if len(loads) > 1:
             current = self._latest(loads).where(~F.col(_DELETED))
-            self.folder.commit_in_place_of(loads, self._writer(current))
+            self.folder.commit_in_place_of(loads, self._bulk_writer(current))
 
     def read(
         self, start: datetime | None = None, end: datetime | None = None, before: str | None = None
@@ -277,8 +194,8 @@ class KeyedTable(_Table):
         columns = [*self.schema.names, _DELETED]
         rows = narrow(self._scan(loads, self._stored))
         if len(loads) > 1:
-            last = [F.max_by(name, _LOAD).alias(name) for name in columns if name not in self.key]
-            rows = rows.withColumn(_LOAD, _load_number()).groupBy(*self.key).agg(*last)
+            last = [F.max_by(name, LOAD).alias(name) for name in columns if name not in self.key]
+            rows = rows.withColumn(LOAD, load_number()).groupBy(*self.key).agg(*last)
         return rows.select(*columns)
 
     def _fold_newest_loads(self) -> None:
@@ -286,7 +203,7 @@ class KeyedTable(_Table):
             newest = self.folder.live()[-self._fold_loads :]
             if len(newest) < self._fold_loads or len({load.span for load in newest}) > 1:
                 return
-            self.folder.commit_in_place_of(newest, self._writer(self._latest(newest)))
+            self.folder.commit_in_place_of(newest, self._bulk_writer(self._latest(newest)))
 
     def _as_changes(self, rows: DataFrame) -> DataFrame:
         return self._conform(rows).withColumn(_DELETED, F.lit(False))
@@ -301,6 +218,17 @@ class KeyedTable(_Table):
         by_day = self._with_day(changes).sortWithinPartitions(_DAY, self._time_key)
         return lambda draft: by_day.write.parquet(draft.uri, partitionBy=_DAY)
 
+    def _bulk_writer(self, changes: DataFrame) -> Writer:
+        if self._time_key is not None:
+            changes = in_stretches(changes, list(dict.fromkeys([self._time_key, *self.key])))
+        return self._writer(changes)
+
 
-def _load_number() -> Column:
-    return F.substring(_LOAD, 1, _WIDTH).cast("long")
+def in_stretches(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give each task one stretch of a bulk load, in an order that starts with its time key.
+
+    Otherwise every task of a wide job would add a small file to every day.
+    """
+    if shuffle_partitions(rows.sparkSession) <= _HARMLESS_FILES_PER_DAY:
+        return rows
+    return rows.repartitionByRange(*order)

@@ -53,7 +53,7 @@ def live_bars(
 
 def static_metadata(assets: DataFrame) -> DataFrame:
     """One row per symbol, fixed for the life of a stream that joins to it."""
-    return broadcast_if_small(materialize(resolve_assets(assets).select(*ASSET.names)))
+    return materialize(resolve_assets(assets).select(*ASSET.names))
 
 
 def bar_job(
@@ -67,7 +67,7 @@ def bar_job(
 ) -> StreamJob:
     """The main job: upsert every bar a batch changed, open ones too, flagged and enriched."""
     bars = live_bars(timed_trades(records), lateness, identity)
-    finished = finish_bars(bars, static_metadata(assets), threshold)
+    finished = finish_bars(bars, broadcast_if_small(static_metadata(assets)), threshold)
     return StreamJob(finished, table.upsert, checkpoint, settings=LARGE_STATE if identity else {})
 
 

@@ -3,6 +3,7 @@
 import time
 from dataclasses import dataclass
 from datetime import timedelta
+from threading import Event
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,17 +100,19 @@ class BarService:
         for job in self._jobs(inputs):
             job.sized_for(Location(self._spark, inputs.frames)).drain()
 
-    def serve(self, inputs: Inputs) -> None:
-        """Run until a stream fails or some application calls :meth:`stop_everywhere`."""
+    def serve(self, inputs: Inputs, interrupted: Event | None = None) -> None:
+        """Run until interrupted, a stream fails, or any application asks to stop everywhere."""
+        interrupted = interrupted or Event()
         launch = self._launches / unique_name()
         launch.make_folder()
         try:
             producer, aggregator = self.start(inputs)
             watcher = BatchWatcher(aggregator)
-            while not (launch / "stop").exists():
-                if any(query.awaitTermination(_POLL_SECONDS) for query in (producer, aggregator)):
-                    break
+            while not (interrupted.wait(_POLL_SECONDS) or (launch / "stop").exists()):
                 watcher.poll()
+                if ended := [query for query in (producer, aggregator) if not query.isActive]:
+                    ended[0].awaitTermination()
+                    break
         finally:
             self.stop()
             (launch / "stopped").make_folder()

@@ -1,10 +1,13 @@
 """A user's SQL over the live trades and the metadata."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.operators.joins import SALT, fits_broadcast, salt_busy_keys
 from tickloom.operators.trades import sound_trades
 from tickloom.sources.storage import Location
 from tickloom.sources.tables import KeyedTable
@@ -15,24 +18,52 @@ from tickloom.streaming.job import StreamJob
 def sql_over_views(spark: SparkSession, statement: str, **views: DataFrame) -> DataFrame:
     """Run a query in which each DataFrame goes by its keyword. With a stream, it is a stream.
 
-    The names hold for this statement only and leave the session's own views alone.
+    The names hold for this statement only. Views of the session that had them come back after it.
     """
-    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in views)
-    body = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {bindings} SELECT * FROM (\n{body}\n)", **views)
+    shadowed = {}
+    try:
+        for name, rows in views.items():
+            try:
+                rows.createTempView(name)
+            except AnalysisException:
+                shadowed[name] = spark.table(name)
+                rows.createOrReplaceTempView(name)
+        return spark.sql(statement)
+    finally:
+        for name in views:
+            spark.catalog.dropTempView(name)
+        for name, rows in shadowed.items():
+            rows.createTempView(name)
+
+
+def live_views(
+    records: DataFrame,
+    assets: DataFrame,
+    past_trades: DataFrame,
+    lateness: timedelta | None = LATENESS,
+) -> dict[str, DataFrame]:
+    """The stream of sound ``trades``, and the static ``metadata`` with one row per symbol.
+
+    Joining ``salted_metadata`` on symbol and salt gives the same rows as joining ``metadata``, but
+    spreads the symbols that were busy in the past if the metadata is too large to broadcast.
+    """
+    trades, metadata = with_lateness(sound_trades(records), lateness), static_metadata(assets)
+    if fits_broadcast(metadata):
+        metadata = F.broadcast(metadata)
+        trades, salted = (side.withColumn(SALT, F.lit(0)) for side in (trades, metadata))
+    else:
+        trades, salted = salt_busy_keys(trades, metadata, ["symbol"], "arrival_id", past_trades)
+    return {"trades": trades, "metadata": metadata, "salted_metadata": salted}
 
 
 def sql_job(
     statement: str,
     key: Sequence[str],
-    records: DataFrame,
-    assets: DataFrame,
+    views: Mapping[str, DataFrame],
     output: Location,
     checkpoint: Location,
-    lateness: timedelta | None = LATENESS,
 ) -> tuple[StreamJob, KeyedTable]:
-    """Upsert the result of a statement over ``trades`` and ``metadata`` into a table, by key."""
-    trades = with_lateness(sound_trades(records), lateness)
-    rows = sql_over_views(output.spark, statement, trades=trades, metadata=static_metadata(assets))
+    """Upsert the result of a statement over streaming views into a table, by key."""
+    rows = sql_over_views(output.spark, statement, **views)
     table = KeyedTable(output, rows.schema, key).create()
     return StreamJob(rows, table.upsert, checkpoint), table
