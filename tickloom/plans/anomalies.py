@@ -7,30 +7,52 @@ from tickloom.plans.inputs import stored_bars, trade_records
 
 
 def anomaly_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many alerts other window sizes and thresholds would raise."""
+    """How many alerts other window sizes and thresholds would raise.
+
+    One row per combination, all from a single pass over the trades, for choosing a rule whose
+    alerts people can keep up with.
+    """
     return anomalies.threshold_sweep(trade_records(spark, data_dir))
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A symbol's nearby flagged minutes as one incident each."""
+    """A symbol's nearby flagged minutes as one incident each.
+
+    Flags at most three minutes apart belong together. Each incident has its span and its worst
+    minute.
+    """
     return anomalies.episodes(stored_bars(spark, data_dir))
 
 
 def anomaly_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two trades behind each anomalous minute, and the move's direction and speed."""
+    """The two trades behind each anomalous minute, and the move's direction and speed.
+
+    Their arrival ids lead back to the records, which tells a stray tick from a real move.
+    """
     return anomalies.drilldown(trade_records(spark, data_dir))
 
 
 def market_wide_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes in which at least a fifth of the symbols are flagged together."""
+    """Minutes in which at least a fifth of the symbols are flagged together.
+
+    Such alerts have one cause, in the market or in the feed, and are better read as one event.
+    """
     return anomalies.market_shocks(stored_bars(spark, data_dir))
 
 
 def post_anomaly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price 1, 5 and 15 minutes after each alert, to see whether moves persist."""
+    """The price 1, 5 and 15 minutes after each alert, to see whether moves persist.
+
+    Three rows per flagged bar. The ratio to its close is null if the symbol did not trade in that
+    time.
+    """
     return anomalies.follow_up_returns(trade_records(spark, data_dir))
 
 
 def baseline_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars whose swing or volume is unusual for their own symbol's last half hour."""
+    """Bars whose swing or volume is unusual for their own symbol's last half hour.
+
+    One row per bar and measure above four times the recent mean. This catches a calm symbol waking
+    up well below the fixed threshold.
+    """
     return anomalies.baseline_spikes(stored_bars(spark, data_dir))

@@ -39,7 +39,12 @@ DOWNTIME = timedelta(seconds=15)
 def launch_frames_to_bar_table(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
-    """Launch the whole service from nothing: frames to topic to bar table."""
+    """Launch the whole service from nothing: frames to topic to bar table.
+
+    Creates the topic and the table, publishes the metadata, runs the producer and then the
+    aggregator, and returns the stored bars. A second launch in the same home handles only new
+    frames.
+    """
     inputs = Inputs(
         frames=dataset_uri(data_dir, "raw_frames"),
         registry=dataset_uri(data_dir, "schema_versions"),
@@ -53,7 +58,11 @@ def launch_frames_to_bar_table(
 def stream_topic_to_bar_table(
     spark: SparkSession, data_dir: str, topic: str = TRADE_TOPIC, home: str | None = None
 ) -> DataFrame:
-    """The main job: decode a captured topic and upsert flagged, enriched minute bars."""
+    """The main job: decode a captured topic and upsert flagged, enriched minute bars.
+
+    Refetched offsets count once, corrupt messages are skipped, and a one-minute watermark bounds
+    the state. It refuses to start if the topic has no registered schema.
+    """
     schema = newest_schema(read_dataset(spark, data_dir, "schema_versions"), topic)
     backlog = Backlog(spark, data_dir, "topic_messages")
     records = decode_messages(captured_topic(backlog.stream(batch_bytes=None), topic), schema)
@@ -67,7 +76,10 @@ def stream_topic_to_bar_table(
 def stream_resume_after_stop(
     spark: SparkSession, data_dir: str, stopped_at: datetime = STOPPED_AT
 ) -> DataFrame:
-    """Stop the bar job in mid-minute and restart it, so that open bars go on from their state."""
+    """Stop the bar job in mid-minute and restart it, so that open bars go on from their state.
+
+    The table ends up as after an unbroken run, which is what makes deployments and crashes safe.
+    """
     home = workspace(spark)
     table, assets = create_bar_table(home), read_dataset(spark, data_dir, "assets")
     replay = Replay.cut_at(bar_inputs(spark, data_dir), [stopped_at])
@@ -108,7 +120,11 @@ def stream_relaunch_from_latest(
 def reset_and_rebuild_bar_table(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
-    """Stop the stream, empty a filled bar table, and stream the archive into it with no state."""
+    """Stop the stream, empty a filled bar table, and stream the archive into it with no state.
+
+    For starting over after a change of rules: the table keeps its place and columns, and none of
+    its earlier bars survives.
+    """
     folder = workspace(spark, home)
     table, assets = restored_bar_table(folder, data_dir), read_dataset(spark, data_dir, "assets")
     checkpoint = Runs(folder / "checkpoints").restart()
@@ -119,12 +135,19 @@ def reset_and_rebuild_bar_table(
 
 
 def stream_late_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars under the one-minute watermark: late trades count while their bar is open."""
+    """Bars under the one-minute watermark: late trades count while their bar is open.
+
+    Shows what the live job would have stored for this archive. Each batch's evictions and late
+    drops are logged.
+    """
     return _replay_with_watermark(spark, data_dir)[0].read()
 
 
 def stream_bar_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every revision of every bar, with the hour of the batch that made it."""
+    """Every revision of every bar, with the hour of the batch that made it.
+
+    Values are cumulative, so a consumer can follow a bar as it forms by keeping its newest row.
+    """
     home = workspace(spark)
     changelog = AppendTable(home / "changelog", bars.BAR_CHANGE).create()
     replay = Replay.by_period(bar_inputs(spark, data_dir))
@@ -134,7 +157,10 @@ def stream_bar_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bar appended once, when it is final, for consumers that cannot upsert."""
+    """Each bar appended once, when it is final, for consumers that cannot upsert.
+
+    Bars that the watermark has not passed at the end stay in the checkpoint and are not returned.
+    """
     home = workspace(spark)
     folder = AppendTable(home / "closed_bars", COUNTED_BAR).create()
     replay = Replay.by_period(bar_inputs(spark, data_dir))
@@ -145,7 +171,10 @@ def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_future_time_guard(
     spark: SparkSession, data_dir: str, allowed_lead: timedelta = ALLOWED_LEAD
 ) -> DataFrame:
-    """Bars under the watermark, with future-dated trades quarantined before they can move it."""
+    """Bars under the watermark, with future-dated trades quarantined before they can move it.
+
+    Without the guard, one faulty clock closes every symbol's bars until real time has caught up.
+    """
     home = workspace(spark)
     table = create_bar_table(home, schema=COUNTED_BAR)
     quarantine = AppendTable(home / "future_trades", TRADE).create()
@@ -159,7 +188,11 @@ def stream_future_time_guard(
 
 
 def stream_dedup_bars(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Bars in which a redelivered trade counts once, however much later it comes."""
+    """Bars in which a redelivered trade counts once, however much later it comes.
+
+    Trades have no id, so a redelivery is a record equal in all six fields. Without this, replaying
+    a topic inflates the volume.
+    """
     folder = workspace(spark, home)
     table = create_bar_table(folder, schema=COUNTED_BAR)
     trades, checkpoint = Backlog(spark, data_dir, "trades"), folder / "checkpoint"

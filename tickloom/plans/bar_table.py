@@ -29,14 +29,22 @@ AS_OF = datetime(2024, 5, 14, 20, 48, 30, tzinfo=UTC)
 def upsert_bar_updates(
     spark: SparkSession, data_dir: str, loads: int = 3, home: str | None = None
 ) -> DataFrame:
-    """Apply the logged writes to a new bar table in several loads, and return its bars."""
+    """Apply the logged writes to a new bar table in several loads, and return its bars.
+
+    The highest write id of a bar wins with all its values, nulls included, however the log is cut
+    into loads. A load that was already applied is skipped.
+    """
     table = create_bar_table(workspace(spark, home))
     jobs.apply_writes(table, _updates(spark, data_dir), loads)
     return table.read()
 
 
 def backfill_bar_table(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Merge bars recomputed from the archive into the table; ``origin`` says what happened."""
+    """Merge bars recomputed from the archive into the table; ``origin`` says what happened.
+
+    This repairs bars that the stream built without their late trades or missed while it was down.
+    It returns the whole table, each bar marked kept, replaced or added.
+    """
     table = restored_bar_table(workspace(spark, home), data_dir)
     before = table.read()
     records, assets = trade_records(spark, data_dir), listed_assets(spark, data_dir)
@@ -47,38 +55,60 @@ def backfill_bar_table(spark: SparkSession, data_dir: str, home: str | None = No
 def bar_reflag(
     spark: SparkSession, data_dir: str, threshold: float = THRESHOLD_PCT, home: str | None = None
 ) -> DataFrame:
-    """Correct the stored bars that were flagged under another threshold, and return them."""
+    """Correct the stored bars that were flagged under another threshold, and return them.
+
+    Swing and flag are recomputed from the stored high and low, so no trades are needed and history
+    stays comparable after the rule changes.
+    """
     corrected = jobs.reflag(restored_bar_table(workspace(spark, home), data_dir), threshold)
     return corrected.select(*BAR_KEY, "high_price", "low_price", "price_swing_pct", "is_anomaly")
 
 
 def bar_reenrich(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Correct the stored bars whose metadata is out of date, and return old and new values."""
+    """Correct the stored bars whose metadata is out of date, and return old and new values.
+
+    Bars carry the name and category of the day they were written. A symbol that is no longer listed
+    loses both.
+    """
     table = restored_bar_table(workspace(spark, home), data_dir)
     corrected = jobs.reenrich(table, listed_assets(spark, data_dir))
     return corrected.select(*BAR_KEY, "old_asset_name", "old_category", "asset_name", "category")
 
 
 def bar_table_compact(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Rewrite the log of writes as current bars divided by day, and account for each day."""
+    """Rewrite the log of writes as current bars divided by day, and account for each day.
+
+    Readers of the result no longer resolve revisions. The job fails if a key occurs twice in it.
+    """
     table = restored_bar_table(workspace(spark, home), data_dir)
     jobs.compact(table)
     return revisions.compaction_summary(_updates(spark, data_dir), table.read())
 
 
 def bar_hourly_rollup(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Roll the stored bars up into an hourly table and return it."""
+    """Roll the stored bars up into an hourly table and return it.
+
+    Long look-backs then read a sixtieth of the rows. The hourly price is a mean of minute means,
+    since the table does not keep trade counts.
+    """
     location = workspace(spark, home) / "hourly_bars"
     return jobs.roll_up_hours(stored_bars(spark, data_dir), location).read()
 
 
 def bar_table_as_of(spark: SparkSession, data_dir: str, instant: datetime = AS_OF) -> DataFrame:
-    """The bar table as readers saw it at a past instant, and what changed afterwards."""
+    """The bar table as readers saw it at a past instant, and what changed afterwards.
+
+    For explaining an alert or a decision by the numbers that were visible at the time.
+    """
     return revisions.bars_as_of(_updates(spark, data_dir), instant)
 
 
 def bar_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each rewritten bar changed, and whether it lost volume or its flag."""
+    """How each rewritten bar changed, and whether it lost volume or its flag.
+
+    A bar only grows within one run, so either loss means that a relaunch overwrote it with part of
+    its trades and that it needs a backfill.
+    """
     return revisions.revision_audit(_updates(spark, data_dir))
 
 

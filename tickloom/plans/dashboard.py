@@ -35,7 +35,11 @@ def dashboard_refresh(
     end: datetime | None = None,
     lookback: timedelta = OVERVIEW_LOOKBACK,
 ) -> DataFrame:
-    """One refresh of the overview: the price, volume and swing series and the feed."""
+    """One refresh of the overview: the price, volume and swing series and the feed.
+
+    Four rows per bar in the range, one for each panel. Positions run forward in time within a
+    series, and from the newest bar backward in the feed.
+    """
     return dashboard.overview_panels(time_range_filter(spark, data_dir, end, lookback))
 
 
@@ -45,7 +49,10 @@ def dashboard_legend_summary(
     end: datetime | None = None,
     lookback: timedelta = OVERVIEW_LOOKBACK,
 ) -> DataFrame:
-    """The overview's legends: last, highest and lowest price, volume and largest swing."""
+    """The overview's legends: last, highest and lowest price, volume and largest swing.
+
+    One row per symbol with a bar in the range. The prices are those drawn, which are bar means.
+    """
     return dashboard.legend_summary(time_range_filter(spark, data_dir, end, lookback))
 
 
@@ -55,7 +62,10 @@ def anomaly_alert_feed(
     end: datetime | None = None,
     lookback: timedelta = OVERVIEW_LOOKBACK,
 ) -> DataFrame:
-    """The flagged bars of the range, newest first."""
+    """The flagged bars of the range, newest first.
+
+    Only a bar's current revision counts, so a flag that was later cleared does not alert.
+    """
     bars = time_range_filter(spark, data_dir, end, lookback)
     return dashboard.alert_feed(bars, only_anomalies=True)
 
@@ -76,7 +86,10 @@ def price_history_log_scale(
     end: datetime | None = None,
     lookback: timedelta = HISTORY_LOOKBACK,
 ) -> DataFrame:
-    """The price dashboard: each symbol's ordered series, on a log scale so that sizes compare."""
+    """The price dashboard: each symbol's ordered series, on a log scale so that sizes compare.
+
+    A price of zero or less keeps its point but has no logarithm.
+    """
     return dashboard.price_panel(time_range_filter(spark, data_dir, end, lookback))
 
 
@@ -86,35 +99,57 @@ def price_gap_interpolation(
     end: datetime | None = None,
     lookback: timedelta = HISTORY_LOOKBACK,
 ) -> DataFrame:
-    """The price history with its missing minutes bridged by straight lines."""
+    """The price history with its missing minutes bridged by straight lines.
+
+    Thin symbols have few bars; this gives each a point for every minute between its first and last
+    usable price, and marks those that were filled in.
+    """
     points = series.interpolate_prices(price_history(spark, data_dir, end, lookback))
     return points.withColumnRenamed("metric", "symbol")
 
 
 def series_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole price history thinned to at most four points per symbol and quarter hour."""
+    """The whole price history thinned to at most four points per symbol and quarter hour.
+
+    The first, last, lowest and highest points are kept, so a chart loses no spike.
+    """
     prices = metric_series(stored_bars(spark, data_dir), "average_price")
     return series.downsample(prices).withColumnRenamed("metric", "symbol")
 
 
 def cross_section_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bar's place within its minute by price, by volume and by swing."""
+    """Each bar's place within its minute by price, by volume and by swing.
+
+    This is the order in which a tooltip lists the symbols. Ties go by symbol, so places never
+    repeat.
+    """
     return dashboard.panel_ranks(stored_bars(spark, data_dir))
 
 
 def swing_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's bars per colour band, against their stored flags."""
+    """Each symbol's bars per colour band, against their stored flags.
+
+    Red bars without a flag, or flagged green ones, show where the chart and the alerts disagree.
+    """
     return dashboard.band_counts(stored_bars(spark, data_dir))
 
 
 def range_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars, anomalies and largest swing within each requested time range."""
+    """The bars, anomalies and largest swing within each requested time range.
+
+    One row per request, answered together instead of by a scan each. A range that is reversed or
+    lacks an end covers nothing.
+    """
     requests = read_dataset(spark, data_dir, "range_requests")
     return dashboard.summarize_ranges(requests, stored_bars(spark, data_dir))
 
 
 def bar_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status report: totals, the twenty latest bars and every anomaly, formatted."""
+    """The status report: totals, the twenty latest bars and every anomaly, formatted.
+
+    A quick check that the service is writing. A bar that is both recent and flagged appears in both
+    sections.
+    """
     return dashboard.status_report(stored_bars(spark, data_dir))
 
 

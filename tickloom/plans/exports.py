@@ -14,11 +14,18 @@ def series_rename(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_merge_rename_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All exported points as one time-ordered series per panel and metric."""
+    """All exported points as one time-ordered series per panel and metric.
+
+    The same reshaping that a dashboard applies before drawing. Overlapping exports keep all their
+    points.
+    """
     points = series.split_series(series_rename(spark, data_dir), ["panel"], ties=["result_id"])
     return points.select("panel", "metric", "position", "time", "value", "series_length")
 
 
 def series_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exported price, volume and swing side by side, per metric and time."""
+    """Exported price, volume and swing side by side, per metric and time.
+
+    For spreadsheets and scatter plots. Where exports overlap, the newest supplies the value.
+    """
     return series.widen_panels(series_rename(spark, data_dir), list(PANELS))

@@ -8,12 +8,19 @@ from tickloom.sources.tables import KeyedTable
 
 
 def trade_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol, the bad amounts, bad times and repeats that distort bars."""
+    """Per symbol, the bad amounts, bad times and repeats that distort bars.
+
+    The contract checks only that fields are present, so these faults reach the bars. A row can
+    count under several.
+    """
     return feed_quality.quality_profile(trade_records(spark, data_dir))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silences of over a minute, and whether their trades came later or were lost."""
+    """Silences of over a minute, and whether their trades came later or were lost.
+
+    A gap in the bars looks the same either way, but only a stall can be repaired by a backfill.
+    """
     return feed_quality.outages(trade_records(spark, data_dir))
 
 
@@ -23,27 +30,46 @@ def silent_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades and bars that each lateness allowance would lose at worst."""
+    """The trades and bars that each lateness allowance would lose at worst.
+
+    One row per delay. A longer delay loses less but holds more state; this shows where it stops
+    paying.
+    """
     return feed_quality.lateness_losses(trade_records(spark, data_dir))
 
 
 def bad_tick_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single prices far from their neighbours, which raise false alerts."""
+    """Single prices far from their neighbours, which raise false alerts.
+
+    One row per trade more than 5% from the median of the trades around it. A real move takes its
+    neighbours along and is not listed.
+    """
     return feed_quality.bad_ticks(trade_records(spark, data_dir))
 
 
 def approx_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of the delay from trade to arrival, hourly and overall."""
+    """Estimated quantiles of the delay from trade to arrival, hourly and overall.
+
+    Counts and maxima are exact. A negative delay means that a trade is dated after its arrival.
+    """
     return sketches.latency_quantiles(trade_records(spark, data_dir))
 
 
 def approx_large_trade_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's estimated typical and exceptional trade size."""
+    """Each symbol's estimated typical and exceptional trade size.
+
+    Sizes differ by orders of magnitude between symbols, so large is the symbol's own 99th
+    percentile. The number of trades above it is exact.
+    """
     return sketches.large_trade_thresholds(trade_records(spark, data_dir))
 
 
 def approx_active_symbols(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Store a sketch per quarter hour, and estimate active symbols at three sizes from those."""
+    """Store a sketch per quarter hour, and estimate active symbols at three sizes from those.
+
+    Distinct counts cannot be added up but sketches can, so hours and days need no second pass over
+    the trades.
+    """
     location = workspace(spark, home) / "symbol_sketches"
     table = KeyedTable(location, sketches.SYMBOL_SKETCH, ["window_start"]).create()
     table.upsert(sketches.symbol_sketches(trade_records(spark, data_dir)))
@@ -51,5 +77,9 @@ def approx_active_symbols(spark: SparkSession, data_dir: str, home: str | None =
 
 
 def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols that dominate each hour's traffic, found in bounded memory."""
+    """The symbols that dominate each hour's traffic, found in bounded memory.
+
+    Every symbol with 2% of an hour's rows is listed. Keyed by symbol, each loads a single topic
+    partition.
+    """
     return sketches.heavy_symbols(trade_records(spark, data_dir))

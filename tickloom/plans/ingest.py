@@ -25,7 +25,11 @@ def ingest_frames_to_topic(
     schema_id: int = WRITE_SCHEMA_ID,
     home: str | None = None,
 ) -> DataFrame:
-    """Stream the frames through the producer and return the topic it fills."""
+    """Stream the frames through the producer and return the topic it fills.
+
+    One row per accepted frame, with the bytes that were sent. Rejected frames go to a quarantine
+    with their reason instead of stopping the stream, and both counts are logged for each batch.
+    """
     folder = workspace(spark, home)
     target = FolderTopic(folder / "topics", topic)
     quarantine = AppendTable(folder / "rejected_frames", REJECTED_FRAME).create()
@@ -44,12 +48,20 @@ def ingest_frames_to_topic(
 def frame_contract_validate(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
-    """Sort landed frames into a trade table and a quarantine, and return every frame's verdict."""
+    """Sort landed frames into a trade table and a quarantine, and return every frame's verdict.
+
+    The batch counterpart of the producer, for finding out why frames are refused. A rerun in the
+    same home adds only frames it has not seen.
+    """
     return sort_frames(_landed(spark, data_dir), workspace(spark, home)).verdicts()
 
 
 def frame_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields the feed sends with which JSON types, and since when."""
+    """Which fields the feed sends with which JSON types, and since when.
+
+    One row per payload key and type. A row outside the contract with a recent first sighting means
+    that the feed has changed, often before anything is rejected.
+    """
     return frames.field_drift(_landed(spark, data_dir))
 
 

@@ -34,7 +34,11 @@ def stream_sql_over_views(
     key: Sequence[str] = ("window_start", "category"),
     home: str | None = None,
 ) -> DataFrame:
-    """Run SQL over live ``trades`` and ``metadata``; by default, activity per category."""
+    """Run SQL over live ``trades`` and ``metadata``; by default, activity per category.
+
+    The result stays a stream and is upserted by its key columns, so a new live report needs a
+    statement rather than a new job.
+    """
     folder = workspace(spark, home)
     trades, assets = Backlog(spark, data_dir, "trades"), read_dataset(spark, data_dir, "assets")
     live = views.live_views(trades.stream(), assets, trade_records(spark, data_dir), lateness=None)
@@ -46,7 +50,11 @@ def stream_sql_over_views(
 def stream_sliding_swing_alerts(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
-    """Swings within one-minute windows that start every 15 seconds."""
+    """Swings within one-minute windows that start every 15 seconds.
+
+    A move across the edge of a minute is split between two fixed bars and may flag neither. One row
+    per window and symbol above the threshold.
+    """
     folder = workspace(spark, home)
     table = bar_table_at(folder / "alerts", alerts.SLIDING_ALERT).create()
     trades, checkpoint = Backlog(spark, data_dir, "trades"), folder / "checkpoint"
@@ -55,7 +63,11 @@ def stream_sliding_swing_alerts(
 
 
 def stream_first_alert(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """One notification per anomalous bar, at the trade that makes it so."""
+    """One notification per anomalous bar, at the trade that makes it so.
+
+    The alert goes out without waiting for the minute to end, and later trades or a restart never
+    repeat it.
+    """
     folder = workspace(spark, home)
     log = AppendTable(folder / "alerts", alerts.FIRST_ALERT).create()
     trades, checkpoint = Backlog(spark, data_dir, "trades"), folder / "checkpoint"
@@ -66,7 +78,11 @@ def stream_first_alert(spark: SparkSession, data_dir: str, home: str | None = No
 def stream_adaptive_alerts(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
-    """Learn and save a threshold per symbol from stored bars, then alert on the stream by it."""
+    """Learn and save a threshold per symbol from stored bars, then alert on the stream by it.
+
+    One threshold floods the alerts with wild symbols and misses calm ones. The learned one is the
+    95th percentile of a symbol's swings; with little history the fixed one applies.
+    """
     folder = workspace(spark, home)
     thresholds = KeyedTable(folder / "thresholds", swing.THRESHOLD, ["symbol"]).create()
     thresholds.replace(swing.learned_thresholds(stored_bars(spark, data_dir)))
@@ -78,7 +94,11 @@ def stream_adaptive_alerts(
 
 
 def stream_ticker_board(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Each symbol's newest price and running totals."""
+    """Each symbol's newest price and running totals.
+
+    The table has one row per symbol and goes by trade time, so neither a late trade nor a
+    future-dated one can show a wrong price.
+    """
     folder = workspace(spark, home)
     board = KeyedTable(folder / "board", monitors.TICKER, ["symbol"]).create()
     trades = Backlog(spark, data_dir, "trades")
@@ -89,7 +109,11 @@ def stream_ticker_board(spark: SparkSession, data_dir: str, home: str | None = N
 def stream_trading_sessions(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
-    """Each symbol's bursts of trading, split at pauses of more than a minute."""
+    """Each symbol's bursts of trading, split at pauses of more than a minute.
+
+    For thin symbols these say more than mostly empty minutes. When a late trade bridges two
+    sessions, the table keeps only the merged one.
+    """
     folder = workspace(spark, home)
     table = sessions.create_session_table(folder / "sessions")
     trades = Backlog(spark, data_dir, "trades")
@@ -98,7 +122,10 @@ def stream_trading_sessions(
 
 
 def stream_ingest_health(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Accepted and rejected frames per minute, with an alarm above a tenth rejected."""
+    """Accepted and rejected frames per minute, with an alarm above a tenth rejected.
+
+    The producer carries on past bad frames, so this table is what shows that the feed has broken.
+    """
     folder = workspace(spark, home)
     table = KeyedTable(folder / "health", monitors.INGEST_HEALTH, ["minute_start"]).create()
     frames, checkpoint = Backlog(spark, data_dir, "raw_frames"), folder / "checkpoint"
@@ -109,7 +136,11 @@ def stream_ingest_health(spark: SparkSession, data_dir: str, home: str | None =
 def stream_online_anomaly_model(
     spark: SparkSession, data_dir: str, stopped_at: datetime = STOPPED_AT
 ) -> DataFrame:
-    """Score each closed bar before the model learns from it, with a stop and restart on the way."""
+    """Score each closed bar before the model learns from it, with a stop and restart on the way.
+
+    One row per closed bar, with the swing expected for its symbol and number of trades, and how far
+    above that it lies. Because scoring comes first, every score is out of sample.
+    """
     home = workspace(spark)
     model = KeyedTable(home / "model", online.MODEL, ["symbol"]).create()
     scores = AppendTable(home / "scores", online.SCORE).create()

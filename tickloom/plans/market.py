@@ -9,55 +9,95 @@ from tickloom.plans.inputs import listed_assets, stored_bars, trade_records
 
 
 def multi_resolution_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars from a minute to a day long, for dashboards that zoom."""
+    """Bars from a minute to a day long, for dashboards that zoom.
+
+    Every size is exact over the trades, unlike a rollup of stored minute bars.
+    """
     return candles.multi_resolution_bars(trade_records(spark, data_dir))
 
 
 def ohlc_vwap_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute candles with open, close, turnover and volume-weighted price."""
+    """Minute candles with open, close, turnover and volume-weighted price.
+
+    Only trades with a finite positive price and quantity count, in order of trade time however late
+    they arrived.
+    """
     return candles.candles(trade_records(spark, data_dir))
 
 
 def volume_clock_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fifty bars of equal volume per symbol, so that busy and quiet spells compare."""
+    """Fifty bars of equal volume per symbol, so that busy and quiet spells compare.
+
+    A trade is never split, so a large one can make bar numbers skip.
+    """
     return candles.volume_bars(trade_records(spark, data_dir))
 
 
 def swing_reset_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars that close whenever the swing passes the threshold."""
+    """Bars that close whenever the swing passes the threshold.
+
+    Their number and length measure how often a symbol makes such a move, whether it takes a second
+    or a day.
+    """
     return swing_bars(trade_records(spark, data_dir))
 
 
 def category_turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turnover and anomalies by category and hour, with subtotals and a grand total."""
+    """Turnover and anomalies by category and hour, with subtotals and a grand total.
+
+    Symbols without a category count as unknown, so the total covers all sound trades.
+    """
     return candles.category_rollup(trade_records(spark, data_dir), listed_assets(spark, data_dir))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's five biggest gainers and losers."""
+    """Each hour's five biggest gainers and losers.
+
+    The change runs from a symbol's first to its last mean price in the hour.
+    """
     return price_stats.top_movers(stored_bars(spark, data_dir))
 
 
 def rolling_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bar's trailing half hour: moving mean, price range and volume."""
+    """Each bar's trailing half hour: moving mean, price range and volume.
+
+    These are the legend values as they stood at each bar. The frame goes by time, so a thin
+    symbol's holds fewer bars.
+    """
     return price_stats.rolling_stats(stored_bars(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's worst fall and its recovery, which catches slides no single minute flags."""
+    """Each symbol's worst fall and its recovery, which catches slides no single minute flags.
+
+    One row per symbol, with when it peaked, when it bottomed and when, if ever, it regained the
+    peak.
+    """
     return price_stats.max_drawdowns(stored_bars(spark, data_dir))
 
 
 def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's exponentially smoothed price and volatility, bar by bar."""
+    """Each symbol's exponentially smoothed price and volatility, bar by bar.
+
+    Each bar keeps 94% of the past, so the estimate follows a change of pace without a window's
+    sudden edge.
+    """
     return price_stats.smoothed_volatility(stored_bars(spark, data_dir))
 
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each symbol, the three whose prices move most like its own."""
+    """For each symbol, the three whose prices move most like its own.
+
+    Correlations are of quarter-hour returns, over at least 15 that both symbols have. An alert that
+    its peers do not share is the symbol's own.
+    """
     return correlation.closest_peers(return_vectors(trade_records(spark, data_dir)))
 
 
 def co_movement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of symbols linked by strong correlations, whose alerts belong together."""
+    """Groups of symbols linked by strong correlations, whose alerts belong together.
+
+    A chain of correlations of 0.85 or more makes one group. One row per symbol with enough returns,
+    unlinked ones included.
+    """
     return correlation.co_movement_groups(return_vectors(trade_records(spark, data_dir)))

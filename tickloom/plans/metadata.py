@@ -13,7 +13,11 @@ from tickloom.sources.metadata import SharedMetadata
 def publish_asset_metadata(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
-    """Replace the shared metadata by the new file, report its faulty lines, and read it back."""
+    """Replace the shared metadata by the new file, report its faulty lines, and read it back.
+
+    The published copy has one row per symbol; line_count says how many lines of the file competed
+    for it.
+    """
     folder = workspace(spark, home)
     shared = SharedMetadata(folder / "metadata")
     if not shared.exists():
@@ -32,12 +36,20 @@ def metadata_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asset_metadata_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the new metadata file would add, remove and change, and how many bars that touches."""
+    """What the new metadata file would add, remove and change, and how many bars that touches.
+
+    A dry run for whoever edits the file: one row per symbol that differs, with both editions'
+    values.
+    """
     old = read_dataset(spark, data_dir, "assets")
     new = assets.parse_asset_lines(read_dataset(spark, data_dir, "asset_file_lines"))
     return assets.edition_changes(old, new, stored_bars(spark, data_dir))
 
 
 def metadata_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which symbols are unlisted, listed twice or never traded, and which look misspelt."""
+    """Which symbols are unlisted, listed twice or never traded, and which look misspelt.
+
+    One row per symbol of either table. An unlisted symbol's bars have no name or category, and
+    often only case or padding keeps it from matching.
+    """
     return assets.coverage(trade_records(spark, data_dir), read_dataset(spark, data_dir, "assets"))

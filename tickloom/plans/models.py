@@ -25,30 +25,53 @@ def next_minute_anomaly_model(
 
 
 def clipped_swing_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's normal swing, after removing outliers until none is left."""
+    """Each symbol's normal swing, after removing outliers until none is left.
+
+    A plain mean is dominated by the very spikes that a baseline is meant to expose.
+    """
     return swing.clipped_baselines(stored_bars(spark, data_dir))
 
 
 def swing_forecast_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A line per symbol that forecasts the next minute's swing from the current one."""
+    """A line per symbol that forecasts the next minute's swing from the current one.
+
+    The slope says how much of a turbulent minute carries over. Symbols with fewer than five pairs
+    of adjacent minutes get no line.
+    """
     return swing.swing_forecasts(stored_bars(spark, data_dir))
 
 
 def bar_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each bar departs from its symbol's usual relation of volume to swing."""
+    """How far each bar departs from its symbol's usual relation of volume to swing.
+
+    A wide swing on little volume scores high, while the same swing on heavy trading may not.
+    Symbols need twenty usable bars.
+    """
     return swing.outlier_scores(stored_bars(spark, data_dir))
 
 
 def symbol_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four clusters of symbols by activity, turnover and volatility."""
+    """Four clusters of symbols by activity, turnover and volatility.
+
+    Unlike the hand-kept categories, these cover unlisted symbols and follow how a symbol really
+    trades.
+    """
     return clusters.behaviour_clusters(stored_bars(spark, data_dir))
 
 
 def market_factor_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's weight in the main common factor of price moves."""
+    """Each symbol's weight in the main common factor of price moves.
+
+    Large weights of one sign mark the symbols that move with the market; a weight near zero marks
+    one that goes its own way.
+    """
     return factor.factor_weights(return_vectors(trade_records(spark, data_dir)))
 
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bar labelled calm or turbulent, with its symbol's learned switching odds."""
+    """Every bar labelled calm or turbulent, with its symbol's learned switching odds.
+
+    The odds say how long a spell tends to last, and so whether to expect more alerts after the
+    first.
+    """
     return regimes.volatility_regimes(stored_bars(spark, data_dir))

@@ -23,7 +23,11 @@ MIXED_TOPIC = "margin_trades"
 def replay_trades_to_topic(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
-    """Republish archived trades, and return the topic with each message's place in its key."""
+    """Republish archived trades, and return the topic with each message's place in its key.
+
+    For refilling a lost topic or feeding a new consumer. Trades are sent as they were recorded,
+    faults included; only those with a null field, which a record cannot hold, are quarantined.
+    """
     published = _publish_archive(spark, data_dir, home).read().drop("headers")
     return with_position(published, ["message_key"], ["log_offset"], "key_position").select(
         *named(arrival_id="log_offset", message_key=F.col("message_key").cast("string")),
@@ -61,7 +65,11 @@ def topic_stream_scan(spark: SparkSession, data_dir: str, topic: str = TRADE_TOP
 def topic_decode_to_archive(
     spark: SparkSession, data_dir: str, topic: str = TRADE_TOPIC, home: str | None = None
 ) -> DataFrame:
-    """Decode a topic into a typed trade archive, keeping corrupt messages in a quarantine."""
+    """Decode a topic into a typed trade archive, keeping corrupt messages in a quarantine.
+
+    One row per offset, however often it was fetched. The archive outlives the topic's retention,
+    and a rerun in the same home adds only new offsets.
+    """
     fetched, schema = _topic(spark, data_dir, topic), _newest(spark, data_dir, topic)
     return jobs.archive_topic(fetched, schema, workspace(spark, home)).records()
 
@@ -69,7 +77,11 @@ def topic_decode_to_archive(
 def schema_evolution_read(
     spark: SparkSession, data_dir: str, topic: str = MIXED_TOPIC
 ) -> DataFrame:
-    """Read a topic of mixed schema versions as one table in the newest version's shape."""
+    """Read a topic of mixed schema versions as one table in the newest version's shape.
+
+    One row per offset. Each message is decoded by the schema its header names; one that cannot be
+    keeps its row, with a status that says why.
+    """
     history = registry.schema_history(_versions(spark, data_dir), topic)
     records = _topic(spark, data_dir, topic).drop("message_key").distinct()
     return messages.resolve_messages(records, history).drop("message_value")
@@ -78,7 +90,11 @@ def schema_evolution_read(
 def topic_schema_migrate(
     spark: SparkSession, data_dir: str, topic: str = MIXED_TOPIC, home: str | None = None
 ) -> DataFrame:
-    """Copy a topic to a new one under its newest schema, quarantining what cannot be read."""
+    """Copy a topic to a new one under its newest schema, quarantining what cannot be read.
+
+    Afterwards a consumer that knows one layout can read every message. Keys, partitions and offsets
+    are kept, and the source is not touched.
+    """
     folder = workspace(spark, home)
     history = registry.schema_history(_versions(spark, data_dir), topic)
     target = FolderTopic(folder / "topics", topic)
@@ -88,22 +104,37 @@ def topic_schema_migrate(
 
 
 def wire_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the header bytes that consumers skip against the schema registry."""
+    """Check the header bytes that consumers skip against the schema registry.
+
+    One row per topic and distinct header. Anything but ok points to a producer that writes
+    something other than the topic's registered records.
+    """
     return topic_audit.header_audit(_fetched(spark, data_dir), _versions(spark, data_dir))
 
 
 def schema_latest_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each topic's messages already use its newest schema."""
+    """How many of each topic's messages already use its newest schema.
+
+    The time of the last other message tells when support for older versions can be dropped.
+    """
     return topic_audit.schema_adoption(_fetched(spark, data_dir), _versions(spark, data_dir))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of offsets that were lost."""
+    """The ranges of offsets that were lost.
+
+    The consumer skips missing offsets without complaint, so this is where such losses show. The
+    append times on both sides of a gap bound the bars that may be incomplete.
+    """
     return topic_audit.offset_gaps(_fetched(spark, data_dir))
 
 
 def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How keys load each partition, and whether they stay in one."""
+    """How keys load each partition, and whether they stay in one.
+
+    One row per partition. A dominant key explains a lagging consumer, and a key in two partitions
+    has lost its ordering.
+    """
     return topic_audit.partition_load(_fetched(spark, data_dir))
 
 
