@@ -99,7 +99,9 @@ def test_factor_weights_reach_the_leading_singular_value(spark, buckets):
     assert np.linalg.norm(weights @ unit_rows) >= 0.999 * np.linalg.norm(unit_rows, 2)
 
 
-def test_regimes_recover_planted_spells(spark):
+@pytest.mark.parametrize("bars_at_once", [500, 500_000])
+def test_regimes_recover_planted_spells(spark, monkeypatch, bars_at_once):
+    monkeypatch.setattr("tickloom.models.regimes._BARS_AT_ONCE", bars_at_once)
     chance = np.random.default_rng(4)
     is_wild = spells(chance, 2000)
     swings = np.expm1(chance.gamma(2, np.where(is_wild, 0.5, 0.05)))

@@ -25,6 +25,7 @@ _GAMMA_SHAPE = 2.0
 _STRAY_ODDS = 0.01
 _MAX_ITERATIONS = 100
 _TOLERANCE = 1e-2
+_BARS_AT_ONCE = 500_000
 
 # Expected counts, a calm and a turbulent one of each: bars, their summed values, stays, switches.
 _COUNTS = [f"{what}_{state}" for what in ("bars", "sum", "stays", "switches") for state in (0, 1)]
@@ -44,14 +45,18 @@ def volatility_regimes(bars: DataFrame) -> DataFrame:
 
     def fit_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts = _fit(batch["shown"].to_numpy(), prior).reshape(len(batch), -1)
-            yield pd.DataFrame(counts, columns=_COUNTS).assign(symbol=batch["symbol"])
+            for part in _in_parts(batch["shown"]):
+                counts = _fit(part.to_numpy(), prior).reshape(len(part), -1)
+                yield pd.DataFrame(counts, part.index, _COUNTS).assign(symbol=batch["symbol"])
 
     @F.pandas_udf("array<double>")
     def turbulence(values: pd.Series, counts: pd.Series) -> pd.Series:
-        chains = _Chains(values.to_numpy())
-        states, _ = chains.smooth(np.stack(counts).reshape(-1, *prior.shape))
-        return pd.Series(np.split(states[:, 1], chains.starts[1:]))
+        odds = []
+        for part in _in_parts(values):
+            chains = _Chains(part.to_numpy())
+            states, _ = chains.smooth(np.stack(counts[part.index]).reshape(-1, *prior.shape))
+            odds += np.split(states[:, 1], chains.starts[1:])
+        return pd.Series(odds)
 
     models = (
         days.select("symbol", "shown")
@@ -83,6 +88,11 @@ def volatility_regimes(bars: DataFrame) -> DataFrame:
     )
 
 
+def _in_parts(sequences: pd.Series) -> Iterator[pd.Series]:
+    """Whole sequences in parts of bounded size, since a bar takes some hundred bytes to work on."""
+    return (part for _, part in sequences.groupby(sequences.map(len).cumsum() // _BARS_AT_ONCE))
+
+
 def _prior_counts(market_level: float) -> np.ndarray:
     """Three bars of each regime, well below and well above the market, in spells of 20 and 10."""
     bars = np.array([3.0, 3.0])

@@ -12,7 +12,7 @@ from tickloom.functions.times import interval
 from tickloom.session import shuffle_partitions, temporary_settings
 from tickloom.sources.storage import Location, scratch_scope, unique_name
 
-# Keeps state on local disk, for jobs that remember every message rather than every open bar.
+# Lets state outgrow memory, for jobs that remember every message rather than every open bar.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -87,8 +87,10 @@ class StreamJob:
                     # Spark saves a batch's state only while computing it.
                     batch.write.format("noop").mode("append").save()
 
+        spark = self.rows.sparkSession
         defaults = _MOUNTED_CHECKPOINT if self.checkpoint.is_mounted() else {}
-        with temporary_settings(self.rows.sparkSession, {**defaults, **self.settings}):
+        unless_set = {key: spark.conf.get(key, value) for key, value in defaults.items()}
+        with temporary_settings(spark, {**unless_set, **self.settings}):
             return (
                 self.rows.writeStream.queryName(self.checkpoint.uri)
                 .outputMode(self.mode)

@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, floor_time
+from tickloom.session import temporary_settings
 from tickloom.sources.datasets import BATCH_BYTES, dataset_uri, stream_dataset
 from tickloom.sources.storage import Location, scratch_folder
 from tickloom.sources.tables import AppendTable
 from tickloom.streaming.job import NO_EMPTY_BATCHES, StreamJob
 from tickloom.streaming.progress import BatchReport, BatchWatcher
 
+# A split of an archive spans few slices, so a task can write them side by side without sorting.
+_UNSORTED_STAGING = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 class Backlog:
     """A dataset as a stream that a job reads to its present end."""
@@ -37,7 +41,8 @@ class Replay:
         self._folder = scratch_folder(rows.sparkSession, "replay")
         self._staged = self._folder / "staged"
         self._inbox = AppendTable(self._folder / "inbox", rows.schema).create()
-        rows.withColumn("slice", slice_no).write.partitionBy("slice").parquet(self._staged.uri)
+        with temporary_settings(rows.sparkSession, _UNSORTED_STAGING):
+            rows.withColumn("slice", slice_no).write.partitionBy("slice").parquet(self._staged.uri)
         names = [name for name in self._staged.names() if name.startswith("slice=")]
         self._pending = deque(sorted(int(name.removeprefix("slice=")) for name in names))
 
