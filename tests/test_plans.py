@@ -8,6 +8,7 @@ from tests.comparison import assert_matches_sql, stated_sql
 from tests.markets import hostile_market, read_market, skewed_market
 from tests.rows import NOTHING_IS_SMALL, write_datasets
 from tickloom.plans.catalog import PLANS
+from tickloom.streaming.job import LARGE_STATE
 
 SETTINGS = {
     "sample": {},
@@ -17,7 +18,7 @@ SETTINGS = {
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.ansi.enabled": "false",
     },
-    "hostile": {},
+    "hostile": LARGE_STATE,
     "empty": {},
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")

@@ -15,7 +15,7 @@ from tickloom.sources.bar_tables import create_bar_table
 from tickloom.sources.storage import Location, scratch_folder
 from tickloom.sources.tables import AppendTable, KeyedTable
 from tickloom.streaming import alerts, bars, monitors, sessions, views
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import LARGE_STATE, StreamJob
 from tickloom.streaming.learning import online_model_job
 
 
@@ -202,3 +202,12 @@ def test_only_a_throwaway_checkpoint_is_narrowed_to_its_backlog(spark, inbox, ta
     with temporary_settings(spark, {key: "500"}):
         assert throwaway.sized_for(backlog).settings[key] == "4"
         assert key not in lasting.sized_for(backlog).settings
+
+
+def test_a_large_backlog_gets_state_that_can_outgrow_memory(spark, inbox, table, home):
+    job = StreamJob(inbox.stream(), table.upsert, home / "checkpoint")
+    backlog = Location(spark, f"{inbox.folder}/*.parquet")
+    assert job.sized_for(backlog).settings == {}
+    with open(inbox.folder / "sparse.parquet", "wb") as file:
+        file.truncate(1024**3)
+    assert job.sized_for(backlog).settings == LARGE_STATE

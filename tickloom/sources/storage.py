@@ -41,8 +41,9 @@ class Location:
         return f"/{_SCRATCH_PREFIX}" in self.uri
 
     def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._files.getContentSummary(self._path).getLength()
+        """The bytes in and below all files and folders that this path or pattern matches."""
+        matches = self._files.globStatus(self._path) or []
+        return sum(self._files.getContentSummary(m.getPath()).getLength() for m in matches)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

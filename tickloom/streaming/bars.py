@@ -27,6 +27,12 @@ from tickloom.streaming.job import LARGE_STATE, StreamJob
 LATENESS = MINUTE
 BAR_CHANGE = schema_of(revised_at=TIMESTAMP, **columns_of(COUNTED_BAR))
 
+# Deduplication remembers every trade, and counting that state would double its lookups.
+_TRADE_STATE = {
+    **LARGE_STATE,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def with_lateness(trades: DataFrame, lateness: timedelta | None) -> DataFrame:
     if lateness is None:
@@ -68,7 +74,7 @@ def bar_job(
     """The main job: upsert every bar a batch changed, open ones too, flagged and enriched."""
     bars = live_bars(timed_trades(records), lateness, identity)
     finished = finish_bars(bars, broadcast_if_small(static_metadata(assets)), threshold)
-    return StreamJob(finished, table.upsert, checkpoint, settings=LARGE_STATE if identity else {})
+    return StreamJob(finished, table.upsert, checkpoint, settings=_TRADE_STATE if identity else {})
 
 
 def counted_bar_job(
@@ -89,7 +95,7 @@ def deduplicated_bar_job(
 ) -> StreamJob:
     """Upsert bars in which records equal in all six fields count once."""
     bars = live_bars(timed_trades(records), lateness, TRADE_RECORD.names)
-    return StreamJob(bars, table.upsert, checkpoint, settings=LARGE_STATE)
+    return StreamJob(bars, table.upsert, checkpoint, settings=_TRADE_STATE)
 
 
 def changelog_job(

@@ -12,13 +12,12 @@ from tickloom.functions.times import interval
 from tickloom.session import shuffle_partitions, temporary_settings
 from tickloom.sources.storage import Location, scratch_scope, unique_name
 
-# Lets state outgrow memory, for jobs that remember every message rather than every open bar.
+# Lets state outgrow memory. It is saved in the checkpoint all the same.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -31,7 +30,8 @@ _MOUNTED_CHECKPOINT = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
-_INPUT_BYTES_PER_PARTITION = 4 * 1024**2
+_BACKLOG_BYTES_PER_PARTITION = 4 * 1024**2
+_LARGE_BACKLOG_BYTES = 256 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -52,16 +52,19 @@ class StreamJob:
         return replace(self, settings={**self.settings, **settings})
 
     def sized_for(self, backlog: Location) -> "StreamJob":
-        """Use no more of the session's shuffle partitions than the files of a backlog can fill.
+        """Fit the job's state to the files it has to catch up with.
 
-        Adaptive execution does not do that for a stream with state. A checkpoint keeps its
-        partition count for good, so one that outlives this run is left at full width.
+        A large backlog opens more bars at once than memory holds. A small one cannot fill all the
+        shuffle partitions, and adaptive execution does not merge those of a stream with state. As a
+        checkpoint keeps its partition count for good, only a throwaway one gets fewer.
         """
+        size = backlog.size()
+        job = self.with_settings(LARGE_STATE) if size > _LARGE_BACKLOG_BYTES else self
         if not self.checkpoint.is_scratch():
-            return self
-        filled = 1 + math.ceil(backlog.size() / _INPUT_BYTES_PER_PARTITION)
+            return job
+        filled = 1 + math.ceil(size / _BACKLOG_BYTES_PER_PARTITION)
         partitions = min(filled, shuffle_partitions(self.rows.sparkSession))
-        return self.with_settings({"spark.sql.shuffle.partitions": str(partitions)})
+        return job.with_settings({"spark.sql.shuffle.partitions": str(partitions)})
 
     def start(self, every: timedelta = timedelta(0)) -> StreamingQuery:
         """Run until stopped, starting a batch at most this often."""

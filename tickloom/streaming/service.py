@@ -98,7 +98,7 @@ class BarService:
     def catch_up(self, inputs: Inputs) -> None:
         """Turn all frames that have landed into bars, and stop."""
         for job in self._jobs(inputs):
-            job.sized_for(Location(self._spark, inputs.frames)).drain()
+            job.drain()
 
     def serve(self, inputs: Inputs, interrupted: Event | None = None) -> None:
         """Run until interrupted, a stream fails, or any application asks to stop everywhere."""
@@ -173,7 +173,7 @@ class BarService:
             settings.lateness,
             settings.threshold,
         )
-        return producer, aggregator
+        return producer, aggregator.sized_for(Location(spark, inputs.frames))
 
     def _read_assets(self, uri: str) -> DataFrame:
         if uri.rstrip("/").endswith(".parquet"):
