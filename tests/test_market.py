@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import statistics
 from itertools import permutations
 
@@ -13,10 +14,11 @@ from tests.rows import as_dataframe, bar, minute, trade, unsound_trades
 from tickloom.models.swing import clipped_baselines
 from tickloom.operators.correlation import closest_peers, co_movement_groups
 from tickloom.operators.dashboard import summarize_ranges
-from tickloom.operators.feed_quality import outages, silent_symbols
+from tickloom.operators.feed_quality import bad_ticks, outages, silent_symbols
 from tickloom.operators.price_stats import max_drawdowns, smoothed_volatility
 from tickloom.operators.swing_bars import swing_bars
 from tickloom.schemas import BAR, RANGE_REQUEST, TRADE
+from tickloom.session import temporary_settings
 
 
 @pytest.mark.parametrize("piece_rows", [3, 37, 100_000])
@@ -119,6 +121,19 @@ def test_a_stall_is_told_from_a_loss(spark):
     )
 
 
+def test_a_stray_tick_is_told_from_a_real_move(spark, either_size):
+    prices = [100] * 49 + [200] + [100] * 9 + [100 + 2 * step for step in range(30)] + [160] * 9
+    trades = [trade("A", second, price) for second, price in enumerate(prices)]
+    records = as_dataframe(spark, TRADE, [*trades, trade("A", 999, 1), *unsound_trades("A")])
+    assert_same_rows(bad_ticks(records), [(trades[49]["arrival_id"], "A", 200.0, 10, 100.0, 100.0)])
+
+
+def test_the_tick_check_stays_small_enough_for_the_jvm_to_compile(spark, capsys):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        bad_ticks(as_dataframe(spark, TRADE, [trade("A", 0, 1)])).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_silence_is_judged_by_a_symbols_own_pace(spark):
     paces = {"dropped": 1, "slow": 20, "live": 25}
     trades = [trade(symbol, n * pace, 1) for symbol, pace in paces.items() for n in range(21)]

@@ -179,7 +179,7 @@ def bad_ticks(
             distance = F.abs(F.lead("trade_time_ms", offset).over(window) - F.col("trade_time_ms"))
             return F.when(distance <= millis(within), F.lead("price", offset).over(window))
 
-        return {"prices": F.array(*[price_at(o) for o in range(-reach, reach + 1) if o != 0])}
+        return {"nearby": F.array(*[price_at(o) for o in range(-reach, reach + 1) if o != 0])}
 
     # The median lies between the extremes, so most trades are cleared without sorting anything.
     may_be_bad = (percent_change("price", F.array_min("prices")) > tolerance_pct) | (
@@ -189,6 +189,7 @@ def bad_ticks(
     count = F.array_size("sorted_prices")
     return (
         with_nearby_rows(trades, ["symbol"], TRADE_ORDER, neighbours, reach, is_busy)
+        .select("arrival_id", "symbol", "price", evaluate_once(prices=F.col("nearby")))
         .where(may_be_bad)
         .select("*", evaluate_once(sorted_prices=F.sort_array(F.array_compact("prices"))))
         .where(count >= min_neighbours)
