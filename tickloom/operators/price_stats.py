@@ -18,6 +18,7 @@ from tickloom.operators.ordering import (
     with_preceding,
 )
 from tickloom.schemas import BAR_KEY
+from tickloom.sources.storage import materialize
 
 _SMALLEST_WEIGHT = 1e-15
 
@@ -72,7 +73,7 @@ def max_drawdowns(bars: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak, and when it regained that peak."""
     price, start, peak = F.col("price"), F.col("window_start"), F.col("first_at_peak.price")
     peaks = with_preceding(
-        usable_prices(bars),
+        materialize(usable_prices(bars)),
         ["symbol"],
         [start],
         {
@@ -112,7 +113,7 @@ def smoothed_volatility(bars: DataFrame, decay: float = 0.94) -> DataFrame:
     chunk_bars = math.ceil(math.log(_SMALLEST_WEIGHT, decay))
     seen, price = F.col("seen"), F.col("price")
     steps = with_preceding(
-        usable_prices(bars),
+        materialize(usable_prices(bars)),
         ["symbol"],
         ["window_start"],
         {"seen": total(F.lit(1)), "previous": highest(F.struct("window_start", price))},
