@@ -1,25 +1,25 @@
 """Connected components of an undirected graph."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import named
+from tickloom.operators.joins import join_stored
 from tickloom.sources.storage import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, least node of its component) for every node but those least ones.
+    """(node, parent) with the least node of its component as parent, for all but those least ones.
 
-    Alternates large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce
-    and Beyond", 2014), which never add edges and flatten a chain in logarithmically many passes.
+    Each pass points every node at its least grandparent and hands its other edges up to the
+    parents (Liu and Tarjan, "Simple Concurrent Connected Components Algorithms", 2019). That never
+    adds an edge, and flattens a chain in logarithmically many passes. The edges are read several
+    times, so they should be stored.
     """
-    one, other = edges.columns
-    edges = edges.where(F.col(one) != F.col(other)).select(
-        *named(node=F.greatest(one, other), parent=F.least(one, other))
-    )
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    edges = _oriented(edges, *map(F.col, edges.columns))
+    while not (tangled := materialize(_tangled_nodes(edges))).isEmpty():
+        edges = materialize(_lifted(edges, tangled))
     return edges
 
 
@@ -34,23 +34,26 @@ def local_components(nodes: int, sources: np.ndarray, targets: np.ndarray) -> np
     return roots
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each node at the least neighbour of its parent."""
-    above = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("least"))
-    return edges.join(above, "parent", "left").select(
-        "node", F.coalesce("least", "parent").alias("parent")
+def _oriented(edges: DataFrame, one: Column, other: Column) -> DataFrame:
+    return edges.where(one != other).select(
+        *named(node=F.greatest(one, other), parent=F.least(one, other))
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each node, and its other parents, at its least parent."""
-    least = edges.groupBy("node").agg(F.min("parent").alias("least"))
-    moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(least, "node").select(*named(node=moved, parent="least")).distinct()
+def _tangled_nodes(edges: DataFrame) -> DataFrame:
+    """The least parent of each node that has two parents, or both a parent and a child."""
+    ends = edges.select("parent", F.explode(F.array("node", "parent")).alias("end"))
+    least = F.min(F.when(F.col("end") != F.col("parent"), F.col("parent")))
+    return (
+        ends.groupBy("end")
+        .agg(*named(least=least, edges=F.count("*")))
+        .where(F.col("least").isNotNull() & (F.col("edges") > 1))
+        .select("end", "least")
+    )
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node has two parents, or both a parent and a child."""
-    ends = edges.select(F.posexplode(F.array("node", "parent")).alias("side", "end"))
-    is_tangled = F.bool_or(F.col("side") == 0) & (F.count("*") > 1)
-    return ends.groupBy("end").agg(is_tangled.alias("is_tangled")).where("is_tangled").isEmpty()
+def _lifted(edges: DataFrame, tangled: DataFrame) -> DataFrame:
+    edges = join_stored(edges, tangled.toDF("node", "least"), ["node"], "parent", "left")
+    edges = join_stored(edges, tangled.toDF("parent", "grandparent"), ["parent"], "node", "left")
+    lower = F.when(F.col("parent") != F.col("least"), F.col("least")).otherwise(F.col("node"))
+    return _oriented(edges, lower, F.coalesce("grandparent", "parent")).distinct()

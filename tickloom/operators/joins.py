@@ -1,4 +1,4 @@
-"""Joins of many rows to a lookup with one row per key, safe for busy keys and large lookups."""
+"""Joins of many rows to a lookup with few rows per key, safe for busy keys and large lookups."""
 
 from collections.abc import Sequence
 
@@ -37,7 +37,13 @@ def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Inner or left join to a lookup: by broadcast if it fits, else by a salted shuffle."""
-    lookup = materialize(lookup)
+    return join_stored(rows, materialize(lookup), on, spread_by, how)
+
+
+def join_stored(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """:func:`join_lookup` for a lookup that is a stored table already, and so cheap to measure."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     spread, copied = salt_busy_keys(rows, lookup, on, spread_by, traffic=rows)

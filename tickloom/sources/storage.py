@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cached_property
@@ -32,6 +32,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def qualified(self) -> str:
+        """The full URI, with the scheme and host that the cluster would assume."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def is_mounted(self) -> bool:
         """Whether this is a path of the operating system, not of HDFS or an object store."""
         return self._files.getUri().getScheme() == "file"
@@ -130,10 +134,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike ``checkpoint()``, later readers get column pruning and true sizes for join planning.
     """
-    spark = rows.sparkSession
-    uri = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(uri)
-    return spark.read.schema(rows.schema).parquet(uri)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch that it needed on the way."""
+    folder = scratch_folder(spark, "result")
+    with scratch_scope():
+        return _store(build(), folder)
 
 
 @contextmanager
@@ -146,6 +154,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _store(rows: DataFrame, folder: Location) -> DataFrame:
+    uri = (folder / "data").uri
+    rows.write.parquet(uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(uri)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
