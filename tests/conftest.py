@@ -8,6 +8,15 @@ from tests.rows import NOTHING_IS_SMALL, Inbox
 from tickloom.session import build_session, temporary_settings
 from tickloom.sources.storage import Location
 
+# On a local disk, Spark's defaults add checksum files and start several processes for each rename.
+QUICK_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -16,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.checkpoint.dir": str(folder / "scratch"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "3",
+        **QUICK_CHECKPOINTS,
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
         # Hundreds of tiny jobs never repay the optimising compiler.
@@ -30,6 +40,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

@@ -1,6 +1,8 @@
 """Builders for test input. All symbols, prices and messages are made up for the tests."""
 
 import json
+import os
+import time
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from itertools import count
@@ -16,10 +18,16 @@ from tickloom.operators.joins import BROADCAST_LIMIT_SETTING
 from tickloom.operators.ordering import BUSY_KEY_SETTING
 from tickloom.schemas import TRADE
 from tickloom.sources.datasets import DATASETS, dataset_uri
+from tickloom.streaming.job import STATE_STORE_SETTING
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 START_MS = 1_704_067_200_000
 NOTHING_IS_SMALL = {BUSY_KEY_SETTING: "0", BROADCAST_LIMIT_SETTING: "0"}
+STATE_IN_MEMORY = {
+    STATE_STORE_SETTING: (
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    )
+}
 SIX_FIELDS = {"e": "string", "E": "long", "s": "string", "p": "string", "q": "string", "T": "long"}
 
 _arrivals = count()
@@ -129,9 +137,10 @@ class Inbox:
         self._spark, self.folder, self._schema = spark, folder, schema
         folder.mkdir()
 
-    def send(self, *rows: dict) -> None:
+    def send(self, *rows: dict | tuple, age: timedelta = timedelta(0)) -> None:
         draft = self.folder / "_draft"
         pq.write_table(as_table(self._schema, rows), draft)
+        os.utime(draft, (time.time() - age.total_seconds(),) * 2)
         draft.rename(self.folder / f"{next(_arrivals)}.parquet")
 
     def stream(self) -> DataFrame:

@@ -1,13 +1,17 @@
 from math import nan
 
+import pytest
+
 from tests.comparison import assert_same_rows
-from tests.rows import as_dataframe, bar, minute, trade
+from tests.rows import NOTHING_IS_SMALL, as_dataframe, bar, minute, trade
 from tickloom.operators.assets import resolve_assets
 from tickloom.operators.bars import finish_bars, trade_bars
 from tickloom.operators.revisions import inconsistent_bars
 from tickloom.operators.trades import timed_trades
 from tickloom.plans import bars, dashboard
 from tickloom.schemas import ASSET, BAR, TRADE
+from tickloom.session import temporary_settings
+from tickloom.sources.storage import Location
 
 
 def test_bar_rules(spark):
@@ -71,3 +75,19 @@ def test_a_dashboard_range_reaches_the_scan(spark, sample_dir, capsys):
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(window_start" in plan and "LessThanOrEqual(window_start" in plan
     assert "asset_name" not in plan
+
+
+def test_a_refresh_stores_nothing(spark, sample_dir):
+    with temporary_settings(spark, NOTHING_IS_SMALL):
+        scratch = Location(spark, spark.conf.get("spark.checkpoint.dir"))
+        before = scratch.names()
+        for plan in (dashboard.dashboard_refresh, dashboard.alert_feed, dashboard.series_sort):
+            assert plan(spark, sample_dir).collect()
+    assert scratch.names() == before
+
+
+@pytest.mark.parametrize("plan", [dashboard.bar_table_report, dashboard.series_merge])
+def test_the_log_is_scanned_once(spark, sample_dir, capsys, plan):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan(spark, sample_dir).explain("formatted")
+    assert capsys.readouterr().out.count(") Scan parquet") == 1

@@ -3,11 +3,23 @@
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.rows import START_MS, as_dataframe, bar, frame, minute, trade, trade_frame, wire_value
+from tests.rows import (
+    START_MS,
+    as_dataframe,
+    bar,
+    frame,
+    minute,
+    trade,
+    trade_frame,
+    wire_value,
+    write_datasets,
+)
 from tickloom.jobs import bar_table
 from tickloom.jobs.frames import sort_frames
 from tickloom.jobs.metadata import publish_metadata
 from tickloom.jobs.topics import archive_topic, migrate_topic
+from tickloom.operators.revisions import launch_history
+from tickloom.plans.bar_table import bar_table_compact
 from tickloom.schemas import ASSET, BAR, BAR_UPDATE, FILE_LINE, FRAME, MESSAGE, TRADE
 from tickloom.sources.bar_tables import create_bar_table
 from tickloom.sources.metadata import SharedMetadata
@@ -63,7 +75,7 @@ def test_reenriching_settles(table, assets):
 
 @pytest.mark.parametrize("loads", [1, 3])
 def test_writes_apply_in_order_however_they_are_cut(spark, home, loads):
-    writes = [bar("A", 0, float(n), write_id=n, batch_id=-n) for n in (40, 2, 7)]
+    writes = [bar("A", 0, float(n), write_id=n, batch_id=-n) for n in (40, 2, 7, 20)]
     table = create_bar_table(home)
     for _ in range(2):
         bar_table.apply_writes(table, as_dataframe(spark, BAR_UPDATE, writes), loads)
@@ -71,6 +83,35 @@ def test_writes_apply_in_order_however_they_are_cut(spark, home, loads):
     assert_same_rows(table.read().select("average_price"), [(40.0,)])
 
 
+def test_writes_apply_again_after_a_truncation_or_a_change_of_the_log(spark, home):
+    table = create_bar_table(home)
+
+    def apply(*writes: tuple[int, str]) -> None:
+        log = [bar(symbol, 0, float(number), write_id=number) for number, symbol in writes]
+        bar_table.apply_writes(table, as_dataframe(spark, BAR_UPDATE, log), loads=2)
+
+    apply((0, "A"), (9, "A"))
+    table.truncate()
+    apply((0, "A"), (9, "A"))
+    assert_same_rows(table.read().select("symbol", "average_price"), [("A", 9.0)])
+    apply((0, "A"), (1, "B"), (9, "A"))
+    assert_same_rows(table.read().select("symbol", "average_price"), [("A", 9.0), ("B", 1.0)])
+
+
+def test_compacting_a_grown_log_includes_its_new_writes(spark, home, tmp_path):
+    writes = [bar(symbol, 0, write_id=number) for number, symbol in enumerate("AAB")]
+    for count, expected in ((2, (2, 1)), (3, (3, 2))):
+        data_dir = write_datasets(tmp_path / str(count), bar_updates=writes[:count])
+        summary = bar_table_compact(spark, data_dir, home.uri)
+        assert_same_rows(summary.select("writes_before", "bars_after"), [expected])
+
+
+def test_downtime_reaches_back_over_a_launch_that_wrote_nothing(spark):
+    writes = [bar("A", 0, run_no=run, batch_id=0, written_at=minute(run)) for run in (2, 3, 5)]
+    launches = launch_history(as_dataframe(spark, BAR_UPDATE, writes))
+    assert_same_rows(launches.select("run_no", "downtime_ms"), [(2, None), (3, 60_000), (5, 120_000)])
+
+
 def test_compaction_notices_a_repeated_key(spark, home):
     table = create_bar_table(home)
     table.upsert(as_dataframe(spark, BAR, [bar("A", 0)] * 2))

@@ -15,9 +15,10 @@ from tickloom.models.swing import clipped_baselines
 from tickloom.operators.correlation import closest_peers, co_movement_groups
 from tickloom.operators.dashboard import summarize_ranges
 from tickloom.operators.feed_quality import bad_ticks, outages, silent_symbols
-from tickloom.operators.price_stats import max_drawdowns, smoothed_volatility
+from tickloom.operators.premium import spot_premiums
+from tickloom.operators.price_stats import category_indexes, max_drawdowns, smoothed_volatility
 from tickloom.operators.swing_bars import swing_bars
-from tickloom.schemas import BAR, RANGE_REQUEST, TRADE
+from tickloom.schemas import ASSET, BAR, RANGE_REQUEST, TRADE
 from tickloom.session import temporary_settings
 
 
@@ -137,13 +138,42 @@ def test_the_tick_check_stays_small_enough_for_the_jvm_to_compile(spark, capsys)
 def test_silence_is_judged_by_a_symbols_own_pace(spark):
     paces = {"dropped": 1, "slow": 20, "live": 25}
     trades = [trade(symbol, n * pace, 1) for symbol, pace in paces.items() for n in range(21)]
-    silent = silent_symbols(as_dataframe(spark, TRADE, [*trades, trade("rare", 0, 1)]))
-    assert_same_rows(silent.drop("last_received"), [("dropped", 21, 1000.0, 480_000)])
+    rare = [trade("once", 0, 1), trade("twice", 0, 1), trade("twice", 2, 1)]
+    silent = silent_symbols(as_dataframe(spark, TRADE, trades + rare)).drop("last_received")
+    expected = [("dropped", 21, 1000.0, 480_000, False), ("twice", 2, 2000.0, 498_000, True)]
+    assert_same_rows(silent, expected)
 
 
-@pytest.fixture
-def market(spark):
+def test_margin_trades_meet_the_last_spot_trade_at_or_before_them(spark, either_size):
+    def records(*rows: tuple):
+        trades = [trade(*made, partition_id=part, log_offset=offset) for part, offset, *made in rows]
+        return as_dataframe(spark, f"partition_id long, log_offset long, {TRADE.toDDL()}", trades)
+
+    spot = records((0, 9, "A", 1, 50), (1, 0, "A", 1, 100), (1, 1, "A", 2, 0), (0, 1, "A", 9, 1))
+    margin = records((0, 1, "A", 0, 7), (0, 2, "A", 1, 101), (0, 3, "A", 3, 90), (0, 4, "B", 5, 1))
+    priced = spot_premiums(margin, spot).select("log_offset", "spot_age_ms", "premium_pct")
+    assert_same_rows(priced, [(1, None, None), (2, 0, 1.0), (3, 2000, -10.0), (4, None, None)])
+
+
+def test_a_category_index_chains_mean_moves_and_rests_over_gaps(spark, either_size):
+    prices = {"A": {0: 1, 1: 8, 2: 4, 5: 1, 6: 3}, "B": {0: 2, 1: 1, 2: 0}, "C": {0: 5, 1: 5}}
+    bars = [bar(symbol, at, float(p)) for symbol, own in prices.items() for at, p in own.items()]
+    assets = as_dataframe(spark, ASSET, [("A", None, "Major"), ("B", None, "Major")])
+    assert_same_rows(
+        category_indexes(as_dataframe(spark, BAR, bars), assets),
+        [
+            ("Major", minute(1), 2, 1, 1, 2.0, 200.0),
+            ("Major", minute(2), 1, 0, 1, 0.5, 100.0),
+            ("Major", minute(6), 1, 1, 0, 3.0, 300.0),
+            ("unknown", minute(1), 1, 0, 0, 1.0, 100.0),
+        ],
+    )
+
+
+@pytest.fixture(params=[3, 2048], ids=["many chunks", "one chunk"])
+def market(request, spark, monkeypatch):
     """Return vectors of three families and two odd symbols, and every pair's correlation."""
+    monkeypatch.setattr("tickloom.operators.correlation.CHUNK_BUCKETS", request.param)
     chance = np.random.default_rng(1)
     families = chance.normal(size=(3, 24))
     returns = {

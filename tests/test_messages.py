@@ -1,10 +1,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, table_rows
 from tests.rows import SIX_FIELDS, as_dataframe, schema_text, trade, wire_value, write_datasets
-from tickloom.functions.avro import RecordSchema
+from tickloom.functions import avro
+from tickloom.functions.record_schema import RecordSchema, with_optional_text
 from tickloom.operators import messages
 from tickloom.plans.topics import replay_trades_to_topic
 from tickloom.schemas import SCHEMA_VERSION, TRADE, TRADE_RECORD
@@ -72,6 +74,58 @@ def test_versions_are_matched_by_field_name(spark):
     )
 
 
+def test_optional_fields_are_unions_with_null(spark):
+    fields = {"s": "string", "venue": ["null", "string"], "t": ["long", "null"]}
+    schema = RecordSchema.parse(1, schema_text(fields))
+    cases = {
+        ("A", None, None): wire_value(1, ("A", 0, 1)),
+        ("A", "", -5): wire_value(1, ("A", 1, "", 0, -5)),
+    }
+    trades = as_dataframe(spark, "symbol string, venue string, trade_no long", list(cases))
+    encoded = messages.encode_trades(trades, schema).drop("message_key")
+    assert_same_rows(encoded, [(*record, value) for record, value in cases.items()])
+    # The last value is corrupt on purpose: its union has no third branch.
+    values = values_of(spark, [*cases.values(), wire_value(1, ("A", 2, "", 1))])
+    decoded = messages.decode_messages(values, schema).select(*trades.columns)
+    assert_same_rows(decoded, [*cases, (None, None, None)])
+
+
+def test_a_field_may_become_optional_but_not_required():
+    required, optional, absent = (
+        RecordSchema.parse(1, schema_text({"s": "string", **venue}))
+        for venue in ({"venue": "string"}, {"venue": ["null", "string"]}, {})
+    )
+    defaulted = RecordSchema.parse(2, with_optional_text(schema_text({"s": "string"}), "venue"))
+    assert optional.can_read(required) and defaulted.can_read(absent)
+    assert not required.can_read(optional) and not optional.can_read(absent)
+
+
+def test_sparks_own_avro_functions_are_used_when_loaded(spark, monkeypatch):
+    texts = []
+
+    # Stand-ins made up for the test, which keep a record as JSON instead of as Avro.
+    def to_avro(record, text):
+        texts.append(text)
+        return F.to_json(record).cast("binary")
+
+    def from_avro(body, text, options):
+        texts.append(text)
+        columns = ", ".join(f"{f.name} {f.type}" for f in RecordSchema.parse(0, text).fields)
+        return F.from_json(body.cast("string"), columns, options)
+
+    stand_ins = {"has_spark_avro": lambda: True, "to_avro": to_avro, "from_avro": from_avro}
+    for name, stand_in in stand_ins.items():
+        monkeypatch.setattr(avro, name, stand_in)
+    trades = as_dataframe(spark, TRADE_RECORD, [RECORD, (None, *RECORD[1:])])
+    sent = messages.encode_trades(trades, trade_schema(7)).select("message_value")
+    sent = sent.union(values_of(spark, [wire_value(7, ["junk"])]).drop("number"))
+    read = messages.resolve_messages(sent, [trade_schema(7), NEWEST]).drop("message_value")
+    failed = [(status, None, None, None, None) for status in ("bad_header", "corrupt")]
+    assert_same_rows(read, [("ok", 7, RECORD[5], "AAA", -1), *failed])
+    parser = getattr(spark._jvm, "org.apache.avro.Schema$Parser")
+    assert [len(parser().parse(text).getFields()) for text in texts] == [6, 6, 3]
+
+
 def test_migrating_twice_equals_migrating_once(spark):
     history = [trade_schema(7), NEWEST]
     once = messages.migrate_messages(values_of(spark, [wire_value(7, RECORD) + b"xx"]), history)

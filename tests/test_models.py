@@ -58,10 +58,11 @@ def test_later_trades_change_neither_features_nor_training_labels(spark, trades)
     assert_same_rows(before.drop("label"), known.drop("label"))
 
 
-def test_early_warning_without_any_history_is_undecided(spark, home):
+def test_early_warning_without_any_history_is_undecided_and_says_so(spark, home, caplog):
     records = as_dataframe(spark, TRADE, [trade("A", 60, 1)])
     trained = train_early_warning(records, minute(0), home)
     assert_same_rows(trained.held_out.select("label", "probability"), [(False, 0.5)])
+    assert "learned nothing" in caplog.text
 
 
 def test_clusters_find_four_planted_kinds(spark):
@@ -110,7 +111,14 @@ def test_regimes_recover_planted_spells(spark, monkeypatch, bars_at_once):
     labelled = volatility_regimes(as_dataframe(spark, BAR, rows)).toArrow().to_pandas()
 
     assert len(labelled) == len(rows) and labelled.turbulent_probability.between(0, 1).all()
+    assert labelled.converged.all()
     found = labelled[labelled.symbol == "A"].sort_values("window_start")
     assert ((found.regime == "turbulent") == is_wild).mean() > 0.95
     switching = found[["calm_to_turbulent", "turbulent_to_calm"]].iloc[0]
     assert list(switching) == pytest.approx([0.05, 0.05], abs=0.02)
+
+
+def test_a_fit_that_was_cut_short_is_marked(spark, monkeypatch):
+    monkeypatch.setattr("tickloom.models.regimes._MAX_ITERATIONS", 1)
+    rows = [bar("A", at, price_swing_pct=float(at % 5)) for at in range(20)]
+    assert volatility_regimes(as_dataframe(spark, BAR, rows)).where("converged").isEmpty()

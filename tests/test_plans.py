@@ -6,19 +6,19 @@ import pytest
 
 from tests.comparison import assert_matches_sql, stated_sql
 from tests.markets import hostile_market, read_market, skewed_market
-from tests.rows import NOTHING_IS_SMALL, write_datasets
+from tests.rows import NOTHING_IS_SMALL, STATE_IN_MEMORY, write_datasets
 from tickloom.plans.catalog import PLANS
-from tickloom.streaming.job import LARGE_STATE
 
 SETTINGS = {
     "sample": {},
     "skewed": {
         **NOTHING_IS_SMALL,
+        **STATE_IN_MEMORY,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.ansi.enabled": "false",
     },
-    "hostile": LARGE_STATE,
+    "hostile": {},
     "empty": {},
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")

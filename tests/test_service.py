@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -9,16 +10,21 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.rows import (
     SIX_FIELDS,
+    START,
+    START_MS,
     Inbox,
     frame,
     minute,
     schema_text,
     trade,
     trade_frame,
+    wire_value,
     write_datasets,
 )
 from tickloom.cli import build_parser, main
-from tickloom.schemas import FRAME
+from tickloom.plans.dashboard import dashboard_legend_summary
+from tickloom.plans.market import category_price_index
+from tickloom.schemas import FETCHED_MESSAGE, FRAME
 from tickloom.sources.datasets import dataset_uri
 from tickloom.streaming.service import BarService, Inputs, Settings
 
@@ -38,7 +44,7 @@ def frames(spark, tmp_path):
 def inputs(tmp_path, data_dir, frames):
     assets = tmp_path / "assets.csv"
     assets.write_text("symbol,asset_name,category\nA,Alpha,Major\n")
-    return Inputs(str(frames.folder), dataset_uri(data_dir, "schema_versions"), str(assets))
+    return Inputs(dataset_uri(data_dir, "schema_versions"), str(frames.folder), str(assets))
 
 
 @pytest.fixture
@@ -108,7 +114,7 @@ def test_a_serving_application_follows_text_files_and_stops_on_request(service,
     (lines / "first.txt").write_text(trade_frame("A", 0, 100)["frame_text"] + "\n")
     elsewhere = BarService(service.home.spark.newSession(), service.settings)
     with ThreadPoolExecutor(1) as pool:
-        text_inputs = Inputs(str(lines), inputs.registry, inputs.assets, "text")
+        text_inputs = replace(inputs, frames=str(lines), frame_format="text")
         serving = pool.submit(elsewhere.serve, text_inputs)
         deadline = time.monotonic() + 120
         while not (service.table.folder.loads() or serving.done() or time.monotonic() > deadline):
@@ -139,6 +145,58 @@ def test_bars_span_a_compatible_change_of_schema(service, frames, launch, comman
     assert_same_rows(stored(service), [("A", 2.0, True, "Alpha")])
 
 
+def test_a_restart_takes_a_file_that_is_older_than_all_it_has_seen(service, frames, launch):
+    frames.send(trade_frame("A", 0, 100))
+    launch()
+    frames.send(trade_frame("A", 1, 100), age=timedelta(days=800))
+    launch()
+    assert_same_rows(stored(service), [("A", 2.0, False, "Alpha")])
+
+
+def test_a_starting_backlog_gives_all_its_bars_under_any_batch_size(spark, home, frames, inputs):
+    for number in range(4):
+        frames.send(trade_frame("A", 600 * number, 100), age=timedelta(minutes=number))
+    with BarService(spark, Settings(home.uri, batch_interval=timedelta(0), batch_bytes=1)) as service:
+        for query in service.start(inputs):
+            query.processAllAvailable()
+        assert len(service.topic.log.folder.loads()) == service.table.read().count() == 4
+
+
+def test_text_frames_get_unique_offsets_in_line_order(service, inputs, tmp_path):
+    lines, prices = tmp_path / "lines", []
+    lines.mkdir()
+    for name, sent in (("first", [101, 101, 101, 102]), ("second", [103, 101])):
+        texts = [trade_frame("A", 0, price)["frame_text"] for price in sent]
+        (lines / name).write_text("\n".join([*texts, "not json"]))
+        service.catch_up(replace(inputs, frames=str(lines), frame_format="text"))
+        prices += sent
+    messages = service.topic.read().orderBy("log_offset").collect()
+    ids = [row.log_offset for row in messages] + [row[0] for row in service.quarantine.read().collect()]
+    assert len(set(ids) - {None}) == 8
+    assert all(str(p).encode() in row.message_value for p, row in zip(prices, messages, strict=True))
+
+
+def test_the_aggregator_alone_follows_a_captured_topic(spark, service, inputs, tmp_path):
+    def fetched(offset: int, price: str) -> tuple:
+        return offset, "spot_trades", 0, START, b"A", wire_value(7, ("", 0, "A", price, "1", START_MS))
+
+    capture = Inbox(spark, tmp_path / "capture", FETCHED_MESSAGE)
+    for records in ([fetched(1, "100")] * 2, [fetched(1, "100"), fetched(9, "110")]):
+        capture.send(*records)
+        service.catch_up(replace(inputs, frames=None, captured=str(capture.folder)))
+    assert_same_rows(stored(service), [("A", 2.0, True, "Alpha")])
+    assert "topics" not in service.home.names()
+
+
+def test_plans_over_current_bars_read_the_services_table(spark, service, frames, launch):
+    frames.send(trade_frame("A", 0, 100), trade_frame("A", 60, 110))
+    launch()
+    legends = dashboard_legend_summary(spark, service.home.uri, end=minute(5))
+    assert_same_rows(legends, [("A", 110.0, 110.0, 100.0, 2.0, 0.0)])
+    index = category_price_index(spark, service.home.uri)
+    assert_same_rows(index, [("Major", minute(1), 1, 1, 0, 1.1, 110.0)])
+
+
 def test_a_launch_needs_a_registered_schema(launch):
     with pytest.raises(LookupError):
         launch("--topic", "unregistered")

@@ -6,17 +6,30 @@ from pathlib import Path
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.rows import START, START_MS, Inbox, as_dataframe, frame, minute, trade, trade_frame
-from tickloom.models import online
+from tests.rows import (
+    START,
+    START_MS,
+    STATE_IN_MEMORY,
+    Inbox,
+    as_dataframe,
+    frame,
+    minute,
+    trade,
+    trade_frame,
+    write_datasets,
+)
+from tickloom.models import online, swing
 from tickloom.operators.bars import COUNTED_BAR
+from tickloom.plans.bar_streams import stream_late_trade_bars
+from tickloom.plans.live import stream_first_alert
 from tickloom.schemas import ASSET, FRAME, TRADE
 from tickloom.session import temporary_settings
-from tickloom.sources.bar_tables import create_bar_table
-from tickloom.sources.storage import Location, scratch_folder
+from tickloom.sources.bar_tables import bar_table_at, create_bar_table
 from tickloom.sources.tables import AppendTable, KeyedTable
 from tickloom.streaming import alerts, bars, monitors, sessions, views
-from tickloom.streaming.job import LARGE_STATE, StreamJob
+from tickloom.streaming.job import NO_EMPTY_BATCHES, StreamJob
 from tickloom.streaming.learning import online_model_job
+from tickloom.streaming.progress import BatchLog
 
 
 @pytest.fixture(autouse=True)
@@ -31,6 +44,8 @@ def table(home):
 
 
 def feed(job: StreamJob, inbox: Inbox, *batches: list[dict]) -> None:
+    """Unless the job appends closed bars, no empty batch comes between these."""
+    job = job if job.mode == "append" else job.with_settings(NO_EMPTY_BATCHES)
     for batch in batches:
         inbox.send(*batch)
         job.drain()
@@ -125,7 +140,7 @@ def test_a_late_trade_joins_two_sessions(inbox, home):
     feed(job, inbox, [trade("A", 0, 2)])
     crash_and_restart(job)
     assert_same_rows(
-        table.read().drop("ended_at"),
+        table.read().drop("filed_at"),
         [
             ("A", START_MS - 60_000, START_MS + 60_000, 3, 3.0, 3.0, 1.0),
             ("A", START_MS + 120_001, START_MS + 120_001, 1, 1.0, 9.0, 9.0),
@@ -193,21 +208,81 @@ def test_online_scores_do_not_depend_on_batches_or_crashes(spark, inbox, home):
     assert_same_rows(outliers, [(minute(30), 30)])
 
 
-def test_only_a_throwaway_checkpoint_is_narrowed_to_its_backlog(spark, inbox, table, home):
-    lasting = StreamJob(inbox.stream(), table.upsert, home / "checkpoint")
-    throwaway = StreamJob(inbox.stream(), table.upsert, scratch_folder(spark, "test") / "state")
-    key, backlog = "spark.sql.shuffle.partitions", Location(spark, str(inbox.folder))
-    (inbox.folder / "filler").write_bytes(bytes(10 * 1024**2))
-    assert throwaway.sized_for(backlog).settings[key] == spark.conf.get(key)
-    with temporary_settings(spark, {key: "500"}):
-        assert throwaway.sized_for(backlog).settings[key] == "4"
-        assert key not in lasting.sized_for(backlog).settings
-
-
-def test_a_large_backlog_gets_state_that_can_outgrow_memory(spark, inbox, table, home):
-    job = StreamJob(inbox.stream(), table.upsert, home / "checkpoint")
-    backlog = Location(spark, f"{inbox.folder}/*.parquet")
-    assert job.sized_for(backlog).settings == {}
-    with open(inbox.folder / "sparse.parquet", "wb") as file:
-        file.truncate(1024**3)
-    assert job.sized_for(backlog).settings == LARGE_STATE
+@pytest.mark.parametrize("settings, store", [({}, "RocksDB"), (STATE_IN_MEMORY, "HDFSBacked")])
+def test_state_can_outgrow_memory_unless_told_otherwise(spark, inbox, table, home, settings, store):
+    job = bars.counted_bar_job(inbox.stream(), table, home / "checkpoint")
+    with temporary_settings(spark, settings):
+        feed(job, inbox, [trade("A", 0, 1)])
+    assert f"{store}StateStoreProvider" in (Path(job.checkpoint.uri) / "offsets" / "0").read_text()
+
+
+def test_a_drained_job_remembers_only_open_minutes(inbox, table, home):
+    inbox.send(*(trade("A", second, 1) for second in range(0, 600, 30)))
+    query = bars.deduplicated_bar_job(inbox.stream(), table, home / "checkpoint").drain()
+    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [2, 4]
+    assert table.read().count() == 10 and len(table.folder.loads()) == 1
+
+
+def test_late_drops_are_stored_and_a_rerun_takes_only_new_trades(spark, tmp_path, home):
+    trades = [trade("A", hour * 3600, 1) for hour in range(3)]
+    trades.append(trade("late", -600, 1, received_at=minute(121)))
+    stream_late_trade_bars(spark, write_datasets(tmp_path / "one", trades=trades), home.uri)
+    drops = BatchLog(home).read().select("batch_no", "late_drops")
+    assert_same_rows(drops, [(0, 0), (1, 0), (2, 1)])
+
+    grown = write_datasets(tmp_path / "two", trades=[*trades, trade("A", 7201, 2)])
+    stored = stream_late_trade_bars(spark, grown, home.uri).select("window_start", "trade_count")
+    assert_same_rows(stored, [(minute(0), 1), (minute(60), 1), (minute(120), 2)])
+
+
+def test_sliding_alerts_are_revised_across_batches_and_a_crash(inbox, home):
+    table = bar_table_at(home / "alerts", alerts.SLIDING_ALERT).create()
+    job = alerts.sliding_alert_job(inbox.stream(), table, home / "state", timedelta(seconds=30))
+    feed(job, inbox, [trade("A", 50, 100)], [trade("A", 70, 102)])
+    assert_same_rows(table.read(), [(minute(0.5), "A", 2, 102.0, 100.0, 2.0)])
+    crash_and_restart(job)
+    feed(job, inbox, [trade("A", 55, 110)])
+    revised = [(minute(0), "A", 2, 110.0, 100.0, 10.0), (minute(0.5), "A", 3, 110.0, 100.0, 10.0)]
+    assert_same_rows(table.read(), revised)
+
+
+def test_adaptive_alerts_are_revised_across_batches_and_a_crash(spark, inbox, home, either_size):
+    thresholds = KeyedTable(home / "thresholds", swing.THRESHOLD, ["symbol"]).create()
+    thresholds.replace(as_dataframe(spark, swing.THRESHOLD, [("calm", 0.5)]))
+    table = bar_table_at(home / "alerts", alerts.ADAPTIVE_ALERT).create()
+    job = alerts.adaptive_alert_job(inbox.stream(), thresholds, table, home / "checkpoint")
+    feed(job, inbox, [trade(symbol, 0, price) for symbol in ("calm", "new") for price in (100, 101)])
+    assert_same_rows(table.read(), [(minute(0), "calm", 1.0, 0.5, True)])
+    crash_and_restart(job)
+    feed(job, inbox, [trade("calm", 1, 103), trade("new", 1, 102)])
+    revised = [(minute(0), "calm", 3.0, 0.5, True), (minute(0), "new", 2.0, 1.5, False)]
+    assert_same_rows(table.read(), revised)
+
+
+def test_first_alerts_do_not_depend_on_the_ranges_of_arrival(spark, tmp_path, home):
+    trades = [trade("A", 50 - n, price) for n, price in enumerate([100, 101, 101.5, 102, 110, 50])]
+    data_dir = write_datasets(tmp_path / "data", trades=trades[::-1])
+    found = stream_first_alert(spark, data_dir, batch_trades=2, home=home.uri)
+    assert_same_rows(found.select("arrival_id", "trades_seen"), [(trades[3]["arrival_id"], 4)])
+    assert BatchLog(home).read().count() == 3
+
+
+def test_an_ancient_trade_opens_no_other_days_sessions(inbox, home):
+    table = sessions.create_session_table(home / "sessions")
+    job = sessions.session_job(inbox.stream(), table, home / "checkpoint")
+    feed(job, inbox, [trade("A", 0, 1)])
+    files = {path: path.read_bytes() for path in Path(table.location.uri).rglob("*.parquet")}
+    for path in files:
+        path.write_bytes(b"made unreadable for the test")
+    feed(job, inbox, [trade("A", 0, 1, trade_time_ms=5), trade("A", 3 * 86_400, 1)])
+    for path, content in files.items():
+        path.write_bytes(content)
+    assert table.read().count() == 3
+
+
+def test_a_session_of_many_days_takes_a_trade_from_its_middle(inbox, home):
+    table, day = sessions.create_session_table(home / "sessions"), 86_400
+    job = sessions.session_job(inbox.stream(), table, home / "checkpoint", timedelta(hours=12))
+    feed(job, inbox, [trade("A", n * day / 2, 1) for n in range(15)], [trade("A", 4 * day, 2)])
+    whole = "A", START_MS, START_MS + 7000 * day, 16, 16.0, 2.0, 1.0
+    assert_same_rows(table.read().drop("filed_at"), [whole])

@@ -1,3 +1,4 @@
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -7,11 +8,16 @@ from tests.comparison import assert_same_rows
 from tests.rows import as_dataframe, bar, minute
 from tickloom.schemas import ASSET, BAR, LONG, STRING, schema_of
 from tickloom.session import temporary_settings
-from tickloom.sources.bar_tables import CassandraBarTable, create_bar_table
+from tickloom.sources.bar_tables import (
+    CassandraBarTable,
+    create_bar_table,
+    from_table_rows,
+    to_table_rows,
+)
 from tickloom.sources.metadata import SharedMetadata
 from tickloom.sources.storage import Location, materialize, scratch_scope
 from tickloom.sources.tables import AppendTable, KeyedTable
-from tickloom.sources.topics import FolderTopic, KafkaTopic
+from tickloom.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 
 PAIR = schema_of(key=STRING, value=LONG)
 
@@ -52,6 +58,25 @@ def test_folding_keeps_removals_and_load_ids(table, pairs):
     assert_same_rows(table.read(), [("b", 2), ("c", 5)])
 
 
+def test_a_writer_clears_only_its_own_superseded_loads(table, pairs):
+    table.upsert(pairs(a=0), "earlier")
+    writer = KeyedTable(table.location, PAIR, ["key"], fold_loads=3, retention=timedelta(0))
+    for step in range(1, 15):
+        assert writer.upsert(pairs(b=step), f"batch{step}")
+        assert not writer.upsert(pairs(b=-1), f"batch{step}")
+        assert len(table.folder.loads()) <= 6
+    assert table.folder.loads()[0].load_id == "earlier"
+    assert_same_rows(table.read(), [("a", 0), ("b", 14)])
+
+
+def test_changes_since_a_load_have_their_origin(table, pairs):
+    table.replace(pairs(a=1, b=1))
+    before = table.folder.newest_number()
+    table.upsert(pairs(b=2, c=2))
+    expected = [("a", 1, "kept"), ("b", 2, "replaced"), ("c", 2, "added")]
+    assert_same_rows(table.read_since(before), expected)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table, pairs):
     table.upsert(pairs(a=1))
 
@@ -66,7 +91,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, pairs):
 
 
 def test_writers_that_race_for_a_load_number_both_count(table, pairs, monkeypatch):
-    monkeypatch.setattr(table.folder, "newest_number", lambda: 0)
+    monkeypatch.setattr("tickloom.sources.loads._newest", lambda loads: 0)
     table.upsert(pairs(a=1))
     table.upsert(pairs(b=2))
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])
@@ -152,3 +177,24 @@ def test_connector_settings(spark):
     for statement in CassandraBarTable(spark, "store").create_statements():
         assert "IF NOT EXISTS" in statement
         spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
+
+
+def test_messages_map_to_kafka_records_and_back(spark):
+    columns = "sequence_no long, message_key binary, message_value binary"
+    messages = as_dataframe(spark, columns, [(2, b"A", b"second"), (1, None, b"first")])
+    records = to_kafka_records(messages.coalesce(1))
+    assert records.dtypes == [("key", "binary"), ("value", "binary")]
+    assert [tuple(row) for row in records.collect()] == [(None, b"first"), (b"A", b"second")]
+
+    fetched = from_kafka_records(records.selectExpr("*", "'t' topic", "2 partition", "7L offset"))
+    assert fetched.dtypes[:2] == [("partition_id", "bigint"), ("log_offset", "bigint")]
+    assert_same_rows(fetched, [(2, 7, None, b"first"), (2, 7, b"A", b"second")])
+
+
+def test_bars_map_to_database_rows_and_back(spark):
+    bars = as_dataframe(spark, BAR, [bar("A", at, None) for at in range(4)])
+    shuffled = bars.select(*sorted(BAR.names), F.lit(1).alias("trade_count"))
+    assert to_table_rows(shuffled).schema == BAR
+    assert_same_rows(to_table_rows(shuffled), bars)
+    in_range = as_dataframe(spark, BAR, [bar("A", at, None) for at in (1, 2)])
+    assert_same_rows(from_table_rows(shuffled, minute(1), minute(2)), in_range)

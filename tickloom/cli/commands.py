@@ -38,7 +38,7 @@ def start(
     """Turn frames into bars until stopped, going on from where the last launch ended.
 
     --once stops after the frames that have landed. --from-latest drops the open bars and the
-    topic's backlog first.
+    topic's backlog first. Without --frames, only the aggregator runs, on a topic that others fill.
     """
     if from_latest:
         service.forget_progress(skip_backlog=True)
@@ -79,6 +79,15 @@ def overview(
     return dashboard.overview_panels(_recent_bars(service, end, lookback))
 
 
+def legends(
+    service: BarService,
+    end: datetime | None = None,
+    lookback: timedelta = dashboard.OVERVIEW_LOOKBACK,
+) -> DataFrame:
+    """Show each symbol's legend values and anomaly count, up to --end or to now."""
+    return dashboard.symbol_overview(_recent_bars(service, end, lookback))
+
+
 def history(
     service: BarService,
     end: datetime | None = None,
@@ -135,6 +144,7 @@ COMMANDS = {
     "reset": reset,
     "report": report,
     "overview": overview,
+    "legends": legends,
     "history": history,
     "backfill": backfill,
     "reflag": reflag,

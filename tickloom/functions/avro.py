@@ -1,195 +1,111 @@
-"""Avro binary encoding of flat string and long records, without the optional spark-avro jar.
+"""Avro records as columns.
 
-Both directions take a whole Arrow batch one field at a time, so no Python runs per row. Reading
-varints with SQL expressions instead is several times slower.
+Spark's own ``to_avro`` and ``from_avro`` are used if the optional spark-avro jar is loaded.
+Otherwise Arrow batches go through :mod:`tickloom.functions.avro_batches`, which is several times
+faster than reading varints with SQL expressions.
 """
 
-import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.avro.functions import from_avro, to_avro
 
-_ARROW_TYPES = {"string": pa.string(), "long": pa.int64()}
+from tickloom.functions.avro_batches import read_records, write_records
+from tickloom.functions.batches import is_first_copy
+from tickloom.functions.columns import all_of, let, record
+from tickloom.functions.record_schema import RecordSchema
 
+_SPARK_AVRO_CLASS = "org/apache/spark/sql/avro/AvroDataToCatalyst.class"
 
-@dataclass(frozen=True)
-class Field:
-    name: str
-    type: str
-    default: str | int | None = None
 
-
-@dataclass(frozen=True)
-class RecordSchema:
-    """A record layout and the id under which it is registered."""
-
-    schema_id: int
-    fields: tuple[Field, ...]
-
-    @classmethod
-    def parse(cls, schema_id: int, text: str) -> "RecordSchema":
-        document = json.loads(text)
-        if not isinstance(document, dict) or not document.get("fields"):
-            raise ValueError(f"schema {schema_id} is not a record with fields")
-        fields = tuple(Field(f["name"], f["type"], f.get("default")) for f in document["fields"])
-        for field in fields:
-            if field.type not in tuple(_ARROW_TYPES):
-                raise ValueError(f"field {field.name} of schema {schema_id} is no string or long")
-        return cls(schema_id, fields)
-
-    def can_read(self, writer: "RecordSchema") -> bool:
-        """Whether each field is either written with the same type or has a default."""
-        written = {field.name: field.type for field in writer.fields}
-        return bool(written) and all(
-            written[f.name] == f.type if f.name in written else f.default is not None
-            for f in self.fields
-        )
+def has_spark_avro() -> bool:
+    loader = SparkSession.active()._jvm.Thread.currentThread().getContextClassLoader()
+    return loader.getResource(_SPARK_AVRO_CLASS) is not None
 
 
 def encode_record(values: Mapping[str, Column], schema: RecordSchema) -> Column:
-    """The binary record of values given by field name; null if one of them is null.
+    """The binary record of values given by field name; null if a required one is null.
 
     Fields that are not given take their defaults.
     """
-    slots = []
-    for slot, field in enumerate(schema.fields):
-        if field.name not in values and field.default is None:
+    slots = {}
+    for slot, field in schema.slots.items():
+        if field.name not in values and not field.has_default:
             raise ValueError(f"field {field.name} has neither a value nor a default")
-        value = values.get(field.name, F.lit(field.default))
-        slots.append(value.cast(field.type).alias(_slot_name(slot)))
+        slots[slot] = values.get(field.name, F.lit(field.default)).cast(field.type)
+    filled = record(**slots)
+    if has_spark_avro():
+        return F.when(_is_complete(filled, schema), to_avro(filled, schema.slot_text()))
 
     @F.arrow_udf("binary")
-    def to_avro(records: pa.Array) -> pa.Array:
-        parts = [part for column in records.flatten() for part in _write_field(column)]
-        return pc.binary_join_element_wise(*parts, b"")
+    def encode(records: pa.Array) -> pa.Array:
+        return write_records(records, schema)
 
-    return to_avro(F.struct(*slots))
+    return encode(filled)
 
 
-def decode_record(body: Column, schema: RecordSchema) -> Column:
+def decode_record(body: Column, schema: RecordSchema, identity: Sequence[str] = ()) -> Column:
     """The record in a binary body, for :func:`record_fields`; null as a whole if it is corrupt.
 
     Bytes after the last field are ignored.
     """
-
-    @F.arrow_udf(_record_type(schema))
-    def from_avro(bodies: pa.Array) -> pa.Array:
-        return _read_records(bodies, schema, schema)
-
-    return from_avro(body)
+    return resolve_record(body, F.lit(schema.schema_id), [schema], schema, identity)
 
 
 def resolve_record(
-    body: Column, writer_id: Column, writers: Sequence[RecordSchema], reader: RecordSchema
+    body: Column,
+    writer_id: Column,
+    writers: Sequence[RecordSchema],
+    reader: RecordSchema,
+    identity: Sequence[str] = (),
 ) -> Column:
     """Decode each body under its own writer's schema, into the reader's shape, in one pass.
 
-    The record is null if the writer is unknown or incompatible, or if the body is corrupt.
+    The record is null if the writer is unknown or incompatible, or if the body is corrupt. A caller
+    that drops copies anyway can name their ``identity`` columns. Copies within an Arrow batch are
+    then null too, which keeps a flood of one message out of the shuffle.
     """
     readable = {writer.schema_id: writer for writer in writers if reader.can_read(writer)}
+    if has_spark_avro():
+        by_writer = {n: _read_in_spark(body, writer, reader) for n, writer in readable.items()}
+        return F.coalesce(*(F.when(writer_id == n, read) for n, read in by_writer.items()))
 
-    @F.arrow_udf(_record_type(reader))
-    def from_avro(bodies: pa.Array, writer_ids: pa.Array) -> pa.Array:
+    @F.arrow_udf(", ".join(f"{slot} {field.type}" for slot, field in reader.slots.items()))
+    def decode(bodies: pa.Array, writer_ids: pa.Array, *identities: pa.Array) -> pa.Array:
         ids = writer_ids.fill_null(-1).to_numpy()
+        if identities:
+            ids = np.where(is_first_copy(*identities), ids, -1)
         rows = [np.flatnonzero(~np.isin(ids, list(readable)))]
-        records = [_read_records(pa.nulls(len(rows[0]), pa.binary()), reader, reader)]
+        records = [read_records(pa.nulls(len(rows[0]), pa.binary()), reader, reader)]
         for schema_id in readable.keys() & set(np.unique(ids).tolist()):
             rows.append(np.flatnonzero(ids == schema_id))
-            records.append(_read_records(bodies.take(rows[-1]), readable[schema_id], reader))
+            records.append(read_records(bodies.take(rows[-1]), readable[schema_id], reader))
         return pa.concat_arrays(records).take(np.argsort(np.concatenate(rows)))
 
-    return from_avro(body, writer_id.cast("long"))
+    return decode(body, writer_id.cast("long"), *([F.struct(*identity)] if identity else []))
 
 
 def record_fields(decoded: Column, schema: RecordSchema) -> dict[str, Column]:
     """The fields of a decoded record by their case-sensitive names."""
-    return {field.name: decoded[_slot_name(slot)] for slot, field in enumerate(schema.fields)}
-
-
-def _slot_name(slot: int) -> str:
-    return f"field_{slot}"
-
-
-def _record_type(schema: RecordSchema) -> str:
-    return ", ".join(f"{_slot_name(slot)} {f.type}" for slot, f in enumerate(schema.fields))
-
-
-def _write_field(values: pa.Array) -> list[pa.Array]:
-    if pa.types.is_integer(values.type):
-        return [_write_longs(values)]
-    return [_write_longs(pc.binary_length(values)), values.cast(pa.binary())]
-
-
-def _write_longs(values: pa.Array) -> pa.Array:
-    """Zigzag varints: seven bits a byte, low bits first, the top bit set on all but the last."""
-    numbers = values.fill_null(0).to_numpy().astype(np.int64)
-    zigzag = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)
-    shifts = np.arange(0, int(zigzag.max(initial=1)).bit_length(), 7, dtype=np.uint64)
-    remaining = zigzag[:, None] >> shifts
-    needed = (remaining > 0) | (shifts == 0)
-    groups = remaining[needed]
-    octets = np.where(groups > 0x7F, groups | 0x80, groups).astype(np.uint8)
-    offsets = np.append(0, needed.sum(axis=1).cumsum()).astype(np.int32)
-    buffers = [values.is_valid().buffers()[1], pa.py_buffer(offsets), pa.py_buffer(octets)]
-    return pa.Array.from_buffers(pa.binary(), len(values), buffers)
-
-
-def _read_records(bodies: pa.Array, writer: RecordSchema, reader: RecordSchema) -> pa.Array:
-    cursors = _Cursors(bodies)
-    written = {
-        field.name: pa.array(cursors.longs()) if field.type == "long" else cursors.strings()
-        for field in writer.fields
-    }
-    columns = [
-        written[field.name]
-        if field.name in written
-        else pa.repeat(pa.scalar(field.default, _ARROW_TYPES[field.type]), len(bodies))
-        for field in reader.fields
-    ]
-    names = [_slot_name(slot) for slot in range(len(columns))]
-    return pa.StructArray.from_arrays(columns, names, mask=pa.array(~cursors.intact))
-
-
-class _Cursors:
-    """A read position in each body of a batch. A body that fails once stays failed."""
-
-    def __init__(self, bodies: pa.Array):
-        bodies = bodies.cast(pa.large_binary())
-        _, offsets, data = bodies.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(bodies) + 1, 8 * bodies.offset)
-        self.octets = np.frombuffer(data or b"", np.uint8)
-        self.position, self.end = bounds[:-1].copy(), bounds[1:]
-        self.intact = np.array(bodies.is_valid())
-
-    def longs(self) -> np.ndarray:
-        zigzag = np.zeros(len(self.end), np.uint64)
-        rows = np.flatnonzero(self.intact)
-        for shift in range(0, 64, 7):
-            self.intact[rows] = self.position[rows] < self.end[rows]
-            rows = rows[self.intact[rows]]
-            octet = self.octets[self.position[rows]]
-            zigzag[rows] |= (octet & 0x7F).astype(np.uint64) << np.uint64(shift)
-            self.position[rows] += 1
-            # The tenth byte has room for one bit only.
-            rows = rows[octet > (1 if shift == 63 else 0x7F)]
-        self.intact[rows] = False
-        return (zigzag >> 1).view(np.int64) ^ -(zigzag & 1).view(np.int64)
-
-    def strings(self) -> pa.Array:
-        length = self.longs()
-        self.intact &= (length >= 0) & (length <= self.end - self.position)
-        start, self.position = self.position, self.position + np.where(self.intact, length, 0)
-        # Over the same bytes, even slots are the strings and odd slots what lies between them.
-        bounds = np.append(np.column_stack([start, self.position]), len(self.octets))
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self.octets)]
-        texts = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)[::2]
-        try:
-            return texts.cast(pa.string())
-        except pa.ArrowInvalid:
-            self.intact &= [raw.decode(errors="ignore").encode() == raw for raw in texts.tolist()]
-            return pc.if_else(self.intact, texts, b"").cast(pa.string())
+    return {field.name: decoded[slot] for slot, field in schema.slots.items()}
+
+
+def _read_in_spark(body: Column, writer: RecordSchema, reader: RecordSchema) -> Column:
+    def reshape(decoded: Column) -> Column:
+        written = record_fields(decoded, writer)
+        slots = {
+            slot: written.get(field.name, F.lit(field.default).cast(field.type))
+            for slot, field in reader.slots.items()
+        }
+        # For a corrupt body, Spark gives a record whose fields are all null.
+        return F.when(_is_complete(decoded, writer), record(**slots))
+
+    return let(from_avro(body, writer.slot_text(), {"mode": "PERMISSIVE"}), reshape)
+
+
+def _is_complete(slots: Column, schema: RecordSchema) -> Column:
+    required = (slots[slot] for slot, field in schema.slots.items() if not field.is_optional)
+    return all_of(map(F.isnotnull, [slots, *required]))

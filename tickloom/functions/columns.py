@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -41,3 +41,12 @@ def evaluate_once(**values: Column) -> Column:
     evaluation per row. Filters on other columns still reach the scan.
     """
     return F.inline(F.array(record(**values)))
+
+
+def shared_by_branches(rows: DataFrame) -> DataFrame:
+    """Have all branches of one query read these rows from a single scan and shuffle.
+
+    Spark reuses a shuffle only if it is the same in each branch, which pruning each branch's
+    columns would prevent.
+    """
+    return rows.select(evaluate_once(**{name: F.col(name) for name in rows.columns}))

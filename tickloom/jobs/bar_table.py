@@ -1,5 +1,7 @@
 """Loading, correcting, compacting and rolling up a stored bar table."""
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,32 +9,47 @@ from tickloom.functions.swing import THRESHOLD_PCT
 from tickloom.operators import revisions
 from tickloom.operators.bars import finish_bars, trade_bars
 from tickloom.operators.trades import timed_trades
-from tickloom.schemas import BAR_KEY
 from tickloom.sources.bar_tables import BarTable
 from tickloom.sources.storage import Location, materialize
-from tickloom.sources.tables import KeyedTable, in_stretches
+from tickloom.sources.tables import KeyedTable, by_day
 
 
 def apply_writes(table: BarTable, updates: DataFrame, loads: int) -> None:
-    """Replay a log of writes in ``write_id`` order. An interrupted replay skips finished loads."""
+    """Replay a log of writes in ``write_id`` order, skipping the loads that are already applied.
+
+    A load is named by its content and that of all before it. So if the log has changed, the replay
+    starts again at the first load that differs.
+    """
     first, last = updates.agg(F.min("write_id"), F.max("write_id")).first()
     if first is None:
         return
     step = (last - first) // loads + 1
-    for start in range(first, last + 1, step):
-        end = min(start + step - 1, last)
-        load = updates.where(F.col("write_id").between(start, end))
-        table.upsert(in_stretches(revisions.current_bars(load), BAR_KEY), f"writes.{start}.{end}")
+    parts = [
+        F.col("write_id").between(start, min(start + step - 1, last))
+        for start in range(first, last + 1, step)
+    ]
+    # A hash passes over nulls, so where they stand is hashed too.
+    row_hash = F.xxhash64(*updates.columns, *map(F.isnull, updates.columns))
+    hashes = updates.select("write_id", row_hash.alias("row_hash"))
+    contents = hashes.agg(*[F.bit_xor(F.when(part, F.col("row_hash"))) for part in parts]).first()
+    history, has_changed = hashlib.sha256(), False
+    for part, content in zip(parts, contents):
+        history.update(f"{content},".encode())
+        bars = by_day(revisions.current_bars(updates.where(part)))
+        if table.upsert(bars, f"writes.{history.hexdigest()[:32]}"):
+            has_changed = True
+        elif has_changed:
+            table.upsert(bars)
 
 
 def backfill(
     table: BarTable, records: DataFrame, assets: DataFrame, threshold: float = THRESHOLD_PCT
-) -> DataFrame:
-    """Recompute bars from archived trades, late ones included, upsert them and return them.
+) -> None:
+    """Recompute bars from archived trades, late ones included, and upsert them.
 
     The records must cover whole minutes, since each bar replaces the stored one.
     """
-    return _upsert(table, finish_bars(trade_bars(timed_trades(records)), assets, threshold))
+    table.upsert(by_day(finish_bars(trade_bars(timed_trades(records)), assets, threshold)))
 
 
 def reflag(table: BarTable, threshold: float = THRESHOLD_PCT) -> DataFrame:
@@ -59,12 +76,12 @@ def roll_up_hours(bars: DataFrame, location: Location) -> KeyedTable:
     table = KeyedTable(location, hourly.schema, ["hour_start", "symbol"], "hour_start").create()
     covered = table.read().join(hourly.select("hour_start").distinct(), "hour_start", "left_semi")
     vanished = covered.join(hourly, table.key, "left_anti")
-    table.upsert(in_stretches(hourly, table.key), delete=vanished)
+    table.upsert(by_day(hourly, "hour_start"), delete=vanished)
     return table
 
 
 def _upsert(table: BarTable, changes: DataFrame) -> DataFrame:
-    """Settle the changes first: they may be computed from the very table they are written to."""
+    """Settle the changes first: they are computed from the very table they are written to."""
     changes = materialize(changes)
-    table.upsert(in_stretches(changes, BAR_KEY))
+    table.upsert(by_day(changes))
     return changes

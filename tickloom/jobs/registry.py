@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tickloom.functions.avro import RecordSchema
+from tickloom.functions.record_schema import RecordSchema
 from tickloom.schemas import SCHEMA_VERSION
 from tickloom.sources.registry import VALUE_SUFFIX, read_registry
 from tickloom.sources.storage import Location

@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.avro import RecordSchema
 from tickloom.functions.columns import all_of
+from tickloom.functions.record_schema import RecordSchema
 from tickloom.operators.messages import (
     READABLE,
     decode_messages,

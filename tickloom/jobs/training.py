@@ -29,6 +29,8 @@ def train_early_warning(records: DataFrame, cutoff: datetime, home: Location) ->
     model_uri = (folder / "model").uri
     examples = materialize(early_warning.labelled_bars(records))
     training, held_out = early_warning.split_by_time(examples, cutoff)
+    if training.isEmpty():
+        _log.warning("no bar was settled by %s, so the model has learned nothing", cutoff)
     early_warning.train(training).save(model_uri)
     predicted = early_warning.predict(GeneralizedLinearRegressionModel.load(model_uri), held_out)
 

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import named
 from tickloom.functions.numbers import is_positive
 from tickloom.functions.times import utc_date
+from tickloom.operators.joins import join_lookup
 from tickloom.sources.storage import materialize
 
 _GAMMA_SHAPE = 2.0
 # Odds that a bar ignores its regime, as one with a stray tick does.
 _STRAY_ODDS = 0.01
-_MAX_ITERATIONS = 100
+_MAX_ITERATIONS = 2000
 _TOLERANCE = 1e-2
 _BARS_AT_ONCE = 500_000
 
@@ -32,7 +33,10 @@ _COUNTS = [f"{what}_{state}" for what in ("bars", "sum", "stays", "switches") fo
 
 
 def volatility_regimes(bars: DataFrame) -> DataFrame:
-    """Every bar with its ``regime``, and its symbol's typical swings and switching odds per bar."""
+    """Every bar with its ``regime``, and its symbol's typical swings and switching odds per bar.
+
+    ``converged`` is false for a symbol if the fit of one of its days had not settled when it ended.
+    """
     shown = F.when(is_positive("price_swing_pct"), F.log1p("price_swing_pct"))
     bar = F.struct("window_start", "price_swing_pct", F.coalesce(shown, F.lit(0.0)).alias("shown"))
     days = materialize(
@@ -46,8 +50,9 @@ def volatility_regimes(bars: DataFrame) -> DataFrame:
     def fit_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in _in_parts(batch["shown"]):
-                counts = _fit(part.to_numpy(), prior).reshape(len(part), -1)
-                yield pd.DataFrame(counts, part.index, _COUNTS).assign(symbol=batch["symbol"])
+                counts, converged = _fit(part.to_numpy(), prior)
+                fitted = pd.DataFrame(counts.reshape(len(part), -1), part.index, _COUNTS)
+                yield fitted.assign(symbol=batch["symbol"], converged=converged)
 
     @F.pandas_udf("array<double>")
     def turbulence(values: pd.Series, counts: pd.Series) -> pd.Series:
@@ -58,20 +63,22 @@ def volatility_regimes(bars: DataFrame) -> DataFrame:
             odds += np.split(states[:, 1], chains.starts[1:])
         return pd.Series(odds)
 
+    columns = ["symbol string", "converged boolean", *(f"{c} double" for c in _COUNTS)]
+    totals = [(F.sum(c) + count).alias(c) for c, count in zip(_COUNTS, prior.ravel().tolist())]
     models = (
         days.select("symbol", "shown")
-        .mapInPandas(fit_days, ", ".join(["symbol string", *(f"{c} double" for c in _COUNTS)]))
+        .mapInPandas(fit_days, ", ".join(columns))
         .groupBy("symbol")
-        .agg(*[(F.sum(c) + count).alias(c) for c, count in zip(_COUNTS, prior.ravel().tolist())])
+        .agg(F.every("converged").alias("converged"), *totals)
     )
     calm_swing, turbulent_swing = (F.expm1(F.col(f"sum_{s}") / F.col(f"bars_{s}")) for s in (0, 1))
     leaves_calm, leaves_turbulent = (
         F.col(f"switches_{s}") / (F.col(f"switches_{s}") + F.col(f"stays_{s}")) for s in (0, 1)
     )
     return (
-        days.join(models, "symbol")
+        join_lookup(days, models, ["symbol"], "day")
         .withColumn("odds", turbulence("shown", F.array(*_COUNTS)))
-        .select("symbol", *_COUNTS, F.inline(F.arrays_zip("bars", "odds")))
+        .select("symbol", "converged", *_COUNTS, F.inline(F.arrays_zip("bars", "odds")))
         .select(
             "symbol",
             "bars.window_start",
@@ -84,6 +91,7 @@ def volatility_regimes(bars: DataFrame) -> DataFrame:
                 calm_to_turbulent=leaves_calm,
                 turbulent_to_calm=leaves_turbulent,
             ),
+            "converged",
         )
     )
 
@@ -99,8 +107,8 @@ def _prior_counts(market_level: float) -> np.ndarray:
     return np.array([bars, bars * [0.5, 2.5] * market_level, [19, 9], [1, 1]])
 
 
-def _fit(sequences: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Expected counts per sequence. Each stops on its own, so its batch does not affect it."""
+def _fit(sequences: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Expected counts per sequence, and whether they settled. Each sequence stops on its own."""
     counts = np.zeros((len(sequences), *prior.shape))
     moving = np.arange(len(sequences))
     for _ in range(_MAX_ITERATIONS):
@@ -111,7 +119,8 @@ def _fit(sequences: np.ndarray, prior: np.ndarray) -> np.ndarray:
         if not len(moving):
             break
     level = (counts + prior)[:, 1] / (counts + prior)[:, 0]
-    return np.where((level[:, 0] > level[:, 1])[:, None, None], counts[..., ::-1], counts)
+    calm_first = np.where((level[:, 0] > level[:, 1])[:, None, None], counts[..., ::-1], counts)
+    return calm_first, ~np.isin(np.arange(len(sequences)), moving)
 
 
 class _Chains:

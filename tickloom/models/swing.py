@@ -58,7 +58,7 @@ def clipped_baselines(bars: DataFrame, sigmas: float = 3.0) -> DataFrame:
     excess = swing - F.col("floor")
     terms = {"n": copies, "sum": copies * excess, "squares": copies * excess * excess}
     prefixes = with_preceding(
-        values.join(floors, "symbol"),
+        join_lookup(values, floors, ["symbol"], "swing"),
         ["symbol"],
         [swing],
         {name: total(term) for name, term in terms.items()},

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import named
 from tickloom.functions.swing import THRESHOLD_PCT, is_anomalous, swing_pct
 from tickloom.functions.times import MINUTE, interval
+from tickloom.operators.joins import join_lookup
 from tickloom.schemas import ASSET, BAR, BAR_KEY, DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 
 COUNTED_BAR = schema_of(
@@ -64,20 +65,11 @@ def flag_anomalies(bars: DataFrame, threshold: float | Column = THRESHOLD_PCT) -
     )
 
 
-def enrich_bars(bars: DataFrame, assets: DataFrame) -> DataFrame:
+def enrich_bars(bars: DataFrame, assets: DataFrame, time: str = "window_start") -> DataFrame:
     """Add name and category from one row per symbol. Bars of unlisted symbols stay."""
-    return bars.join(assets.select(*ASSET.names), "symbol", "left")
+    return join_lookup(bars, assets.select(*ASSET.names), ["symbol"], time, "left")
 
 
 def finish_bars(bars: DataFrame, assets: DataFrame, threshold: float = THRESHOLD_PCT) -> DataFrame:
     """Flag and enrich aggregated bars, giving the bar table's columns in its order."""
     return enrich_bars(flag_anomalies(bars, threshold), assets).select(*BAR.names)
-
-
-def merge_origins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """For each bar key, whether merging leaves it ``kept``, ``replaced`` or ``added``."""
-    sides = stored.select(*BAR_KEY, F.lit("kept").alias("side")).unionByName(
-        incoming.select(*BAR_KEY, F.lit("added").alias("side"))
-    )
-    origin = F.when(F.count("*") > 1, "replaced").otherwise(F.min("side"))
-    return sides.groupBy(*BAR_KEY).agg(origin.alias("origin"))

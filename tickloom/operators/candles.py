@@ -141,7 +141,7 @@ def category_rollup(records: DataFrame, assets: DataFrame) -> DataFrame:
         .otherwise("hour")
     )
     return (
-        enrich_bars(symbol_hours, assets)
+        enrich_bars(symbol_hours, assets, "hour_start")
         .fillna(UNKNOWN_CATEGORY, ["category"])
         .rollup("category", "hour_start")
         .agg(

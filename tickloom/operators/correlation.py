@@ -3,41 +3,53 @@
 Each pair has its own common buckets, so these correlations are no distance that an index could
 prune without missing pairs. The symbols are instead dealt into blocks, and each pair of blocks is
 a tile that one task settles with a few matrix products. No pair becomes a row: a tile emits only
-its symbols' best peers, or a spanning forest of its links.
+its symbols' best peers, or a spanning forest of its links. It takes the history a chunk of buckets at
+a time, so its memory, and the number of tiles that a symbol is sent to, do not grow with history.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import named
+from tickloom.functions.times import floor_to_multiple
 from tickloom.operators.components import connected_components, local_components
 from tickloom.operators.joins import join_lookup
-from tickloom.operators.ordering import first_per_key
+from tickloom.operators.moments import PairMoments
+from tickloom.operators.ordering import first_per_key, with_position
 from tickloom.operators.returns import MIN_RETURNS, return_matrix
 from tickloom.session import shuffle_partitions
 from tickloom.sources.storage import materialize
 
 BLOCK_SYMBOLS = 1000
-_BLOCK_CELLS = 4_000_000
-# A variance this far below the raw sum of squares has lost too many digits to cancellation.
-_CANCELLATION = 1e-5
+CHUNK_BUCKETS = 2048
+
+_PIECE = ["left", "right", "chunk"]
 
 
 class Tile:
     """Correlations between two blocks of symbols, each sorted; NaN where not comparable."""
 
-    def __init__(self, vectors: pd.DataFrame, min_common: int):
-        vectors = vectors.sort_values("symbol")
-        matrix = return_matrix(vectors, np.unique(np.concatenate(vectors["buckets"].to_list())))
-        in_left, in_right = (vectors["block"] == vectors[side] for side in ("left", "right"))
-        self.is_diagonal = vectors["left"].iloc[0] == vectors["right"].iloc[0]
-        self.left = vectors["symbol"][in_left].to_numpy()
-        self.right = vectors["symbol"][in_right].to_numpy()
-        self.common, self.correlation = _correlate(matrix[in_left], matrix[in_right], min_common)
+    def __init__(self, left: range, right: range, chunks: Iterable[pd.DataFrame], min_common: int):
+        self.is_diagonal = left == right
+        self.left, self.right = np.empty(len(left), object), np.empty(len(right), object)
+        moments = PairMoments.of_nothing(len(left), len(right))
+        for chunk in chunks:
+            returns = return_matrix(chunk, np.unique(np.concatenate(chunk["buckets"].to_list())))
+            numbers, sides = chunk["number"].to_numpy(), []
+            for block, symbols in ((left, self.left), (right, self.right)):
+                inside = (numbers >= block.start) & (numbers < block.stop)
+                places = numbers[inside] - block.start
+                symbols[places] = chunk["symbol"].to_numpy()[inside]
+                sides.append(np.full((len(block), returns.shape[1]), np.nan))
+                sides[-1][places] = returns[inside]
+            moments = moments.merge(PairMoments.of(*sides))
+        self.common, self.correlation = moments.count, moments.correlation(min_common)
         if self.is_diagonal:
             np.fill_diagonal(self.correlation, np.nan)
 
@@ -122,60 +134,36 @@ def _over_tiles(
     min_common: int,
     block_symbols: int,
 ) -> DataFrame:
-    symbols, buckets = (
-        vectors.select(F.posexplode("buckets"))
-        .agg(F.count_if(F.col("pos") == 0), F.approx_count_distinct("col"))
-        .first()
-    )
-    block_symbols = max(1, min(block_symbols, _BLOCK_CELLS // max(buckets, 1)))
+    symbols, chunk_buckets = vectors.count(), CHUNK_BUCKETS
     blocks = max(1, math.ceil(symbols / block_symbols))
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        tile = Tile(rows, min_common)
-        return pd.concat(summarize(tile)) if tile.correlation.size else pd.DataFrame()
-
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces = (piece for batch in batches for piece in batch.groupby(_PIECE))
+        for firsts, in_tile in groupby(pieces, lambda piece: piece[0][:2]):
+            left, right = (range(first, min(first + block_symbols, symbols)) for first in firsts)
+            by_chunk = groupby(in_tile, lambda piece: piece[0])
+            chunks = (pd.concat([rows for _, rows in same]) for _, same in by_chunk)
+            yield from summarize(Tile(left, right, chunks, min_common))
+
+    def chunk_of(bucket: Column) -> Column:
+        return floor_to_multiple(bucket, chunk_buckets)
+
+    moves = F.arrays_zip("buckets", "returns")
+    in_chunk = F.filter(moves, lambda move: chunk_of(move.buckets) == F.col("chunk"))
+    numbers = with_position(vectors.select("symbol"), [], ["symbol"])
+    own_block = floor_to_multiple("number", block_symbols)
+    all_blocks = F.sequence(F.lit(0), F.lit((blocks - 1) * block_symbols), F.lit(block_symbols))
+    ends = {"left": F.least(own_block, "partner"), "right": F.greatest(own_block, "partner")}
     # Tiles are little data but much work, so their tasks must not be merged by size.
     partitions = shuffle_partitions(vectors.sparkSession)
     return (
-        vectors.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
+        vectors.join(numbers, "symbol")
+        .withColumn("chunk", F.explode(F.array_distinct(F.transform("buckets", chunk_of))))
+        .select("symbol", "chunk", *named(number=F.col("position") - 1, moves=in_chunk))
+        .select("symbol", "chunk", "number", "moves.buckets", "moves.returns")
+        .withColumn("partner", F.explode(all_blocks))
+        .withColumns(ends)
         .repartition(min(partitions, blocks * blocks), "left", "right")
-        .groupBy("left", "right")
-        .applyInPandas(run, schema)
+        .sortWithinPartitions(*_PIECE)
+        .mapInPandas(run, schema)
     )
-
-
-def _correlate(
-    left: np.ndarray, right: np.ndarray, min_common: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Common bucket counts and Pearson correlations of all rows of two matrices with gaps."""
-    has_x, has_y = (~np.isnan(left)).astype(float), (~np.isnan(right)).astype(float)
-    x = np.nan_to_num(left - np.nanmean(left, axis=1, keepdims=True))
-    y = np.nan_to_num(right - np.nanmean(right, axis=1, keepdims=True))
-    common = has_x @ has_y.T
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = (x * x) @ has_y.T, has_x @ (y * y).T
-    with np.errstate(divide="ignore", invalid="ignore"):
-        spread_x, spread_y = squares_x - sum_x**2 / common, squares_y - sum_y**2 / common
-        correlation = (x @ y.T - sum_x * sum_y / common) / np.sqrt(spread_x * spread_y)
-
-    correlation[common < min_common] = np.nan
-    doubtful = (spread_x <= _CANCELLATION * squares_x) | (spread_y <= _CANCELLATION * squares_y)
-    doubtful &= common >= min_common
-    for row in np.flatnonzero(doubtful.any(axis=1)):
-        correlation[row, doubtful[row]] = _correlate_directly(left[row], right[doubtful[row]])
-    return common, np.clip(correlation, -1, 1)
-
-
-def _correlate_directly(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The careful way, for pairs in which one side is constant or nearly so where they overlap."""
-    gaps = np.isnan(one) | np.isnan(others)
-    sides = []
-    for values in (np.where(gaps, np.nan, one), np.where(gaps, np.nan, others)):
-        # Shifting by a member first makes a constant side exactly zero, and so its result NaN.
-        values = values - np.nanmin(values, axis=1, keepdims=True)
-        sides.append(np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True)))
-    x, y = sides
-    with np.errstate(invalid="ignore"):
-        return (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))

@@ -5,12 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import named, record
+from tickloom.functions.columns import named, record, shared_by_branches
 from tickloom.functions.numbers import finite, fixed_decimals
 from tickloom.functions.swing import swing_band
 from tickloom.functions.times import EPOCH, MINUTE, floor_to_multiple, micros, utc_text
 from tickloom.operators.ordering import has_busy_key, with_position
-from tickloom.operators.series import with_log_scale
+from tickloom.operators.series import sort_series, with_log_scale
 from tickloom.schemas import BAR_KEY
 from tickloom.sources.storage import materialize
 
@@ -43,7 +43,7 @@ def alert_feed(bars: DataFrame, only_anomalies: bool = False) -> DataFrame:
     shown = bars.where("is_anomaly") if only_anomalies else bars
     point = named(time="window_start", metric="symbol", value="average_price")
     feed = shown.select(*point, "price_swing_pct", "asset_name", "category")
-    return with_position(feed, [], [F.desc("time"), "metric"]).select("position", *feed.columns)
+    return sort_series(feed, newest_first=True).select("position", *feed.columns)
 
 
 def overview_panels(bars: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def overview_panels(bars: DataFrame) -> DataFrame:
         for panel, column in PANELS.items()
     ] + [record(panel=F.lit("feed"), value="average_price", position="in_feed")]
     return (
-        with_position(points, [], [F.desc("time"), "metric"], name="in_feed")
+        sort_series(points, newest_first=True, name="in_feed")
         .withColumn("in_series", _position_in_range())
         .select("time", "metric", F.inline(F.array(*panels)))
         .select("panel", "time", "metric", "value", "position")
@@ -68,10 +68,11 @@ def price_panel(bars: DataFrame) -> DataFrame:
     )
 
 
-def legend_summary(bars: DataFrame) -> DataFrame:
+def legend_summary(bars: DataFrame, **leading: Column) -> DataFrame:
     """Each symbol's legend values. Price extremes are those of the mean, not of high and low."""
     return bars.groupBy("symbol").agg(
         *named(
+            **leading,
             last_price=F.max_by("average_price", "window_start"),
             max_price=F.max("average_price"),
             min_price=F.min("average_price"),
@@ -81,6 +82,14 @@ def legend_summary(bars: DataFrame) -> DataFrame:
     )
 
 
+def symbol_overview(bars: DataFrame) -> DataFrame:
+    """The legends, after each symbol's newest category and its counts of bars and anomalies."""
+    category = F.max_by("category", "window_start")
+    return legend_summary(
+        bars, category=category, bar_count=F.count("*"), anomaly_count=F.count_if("is_anomaly")
+    )
+
+
 def panel_ranks(bars: DataFrame) -> DataFrame:
     """Each bar's place among its minute's bars in every panel: highest or NaN first, null last."""
     positions = {f"{panel}_position": column for panel, column in PANELS.items()}
@@ -133,12 +142,11 @@ def format_bars(bars: DataFrame) -> DataFrame:
 
 def status_report(bars: DataFrame, latest: int = LATEST_BARS) -> DataFrame:
     """The latest bars and every anomaly, formatted, each row carrying the table's totals."""
+    bars = shared_by_branches(bars.drop("window_end", "asset_name", "category"))
     newest = format_bars(latest_bars(bars, latest)).select(F.lit("latest").alias("section"), "*")
     flagged = format_bars(anomalous_bars(bars)).select(F.lit("anomaly").alias("section"), "*")
-    totals = bar_totals(bars).first().asDict()
-    return newest.unionByName(flagged).withColumns(
-        {name: F.lit(count).cast("long") for name, count in totals.items()}
-    )
+    totals = bar_totals(bars).select(F.struct("*")).scalar().alias("totals")
+    return newest.unionByName(flagged).select("*", totals).select(*newest.columns, "totals.*")
 
 
 def summarize_ranges(requests: DataFrame, bars: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ from tickloom.operators.trades import (
 )
 from tickloom.schemas import TRADE_RECORD
 
+SILENT_PAUSES = 10.0
+THIN_TRADES = 20
 DELAYS_SECONDS = (0, 10, 60, 300, 1800, 7200)
 _ARRIVALS_PER_BLOCK = 10_000
 
@@ -109,10 +111,13 @@ def outages(records: DataFrame, longer_than: timedelta = MINUTE) -> DataFrame:
     )
 
 
-def silent_symbols(records: DataFrame, min_trades: int = 20, pauses: float = 10.0) -> DataFrame:
+def silent_symbols(
+    records: DataFrame, pauses: float = SILENT_PAUSES, thin_below: int = THIN_TRADES
+) -> DataFrame:
     """Symbols that have been quiet for many of their mean pauses while the feed went on.
 
     That is how a dropped subscription or a halted market looks, and neither leaves a bar to flag.
+    A mean pause takes two trades; ``is_thin`` marks one that rests on fewer than ``thin_below``.
     """
     feed_end = records.select(F.max("received_at")).scalar()
     first, last = F.min("received_at"), F.max("received_at")
@@ -127,7 +132,7 @@ def silent_symbols(records: DataFrame, min_trades: int = 20, pauses: float = 10.
             )
         )
         .withColumn("silence_ms", whole_ms_between("last_received", feed_end))
-        .where(F.col("trade_count") >= min_trades)
+        .withColumn("is_thin", F.col("trade_count") < thin_below)
         .where(F.col("silence_ms") > pauses * F.col("mean_pause_ms"))
     )
 

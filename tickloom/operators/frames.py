@@ -5,6 +5,7 @@ case, tells null from absent, and tells a number from a quoted one. Of repeated
 wins. Spark has only a session-wide switch for that, which the operators here turn on.
 """
 
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -52,10 +53,26 @@ def check_contract(frames: DataFrame) -> DataFrame:
     return checked.select(*frames.columns, "checked.verdict", "checked.trade.*")
 
 
-def accepted_trades(checked: DataFrame) -> DataFrame:
+def with_text_members(frames: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add payload members under the given column names. One that is no JSON string is null."""
+    if not columns:
+        return frames
+
+    def texts(payload: Column) -> Column:
+        members = {column: payload[name] for name, column in columns.items()}
+        return record(**{column: _if_string(value) for column, value in members.items()})
+
+    # A frame can hold a key only by spelling it out or by escaping it; others need no parse.
+    text = F.col("frame_text")
+    may_hold = F.greatest(text.contains("\\"), *(text.contains(name) for name in columns))
+    found = F.when(may_hold, let(let(_members(text), _payload), texts))
+    return _with_parsed(frames, found=found).select(*frames.columns, "found.*")
+
+
+def accepted_trades(checked: DataFrame, *further_columns: str) -> DataFrame:
     """The accepted frames as trades, in arrival order by frame id."""
     return checked.where(F.col("verdict") == ACCEPTED).select(
-        F.col("frame_id").alias("arrival_id"), "received_at", *TRADE_FIELDS.values()
+        *named(arrival_id="frame_id"), "received_at", *TRADE_FIELDS.values(), *further_columns
     )
 
 
@@ -164,6 +181,10 @@ def _as_text(value: Column) -> Column:
     return F.coalesce(text, value.try_cast("string"), F.lit(NULL_TEXT))
 
 
+def _if_string(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
 def _as_time(value: Column) -> Column:
     is_whole = F.schema_of_variant(value) == "BIGINT"
     return F.when(is_whole, value.try_cast("long")).otherwise(

@@ -46,6 +46,13 @@ def join_stored(
     """:func:`join_lookup` for a lookup that is a stored table already, and so cheap to measure."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
+    return join_salted(rows, lookup, on, spread_by, how)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A shuffled join that first counts the rows' keys, and spreads the busy ones."""
     spread, copied = salt_busy_keys(rows, lookup, on, spread_by, traffic=rows)
     return spread.join(copied, [*on, SALT], how).drop(SALT)
 

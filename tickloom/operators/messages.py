@@ -6,15 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import wire
-from tickloom.functions.avro import (
-    RecordSchema,
-    decode_record,
-    encode_record,
-    record_fields,
-    resolve_record,
-)
+from tickloom.functions.avro import decode_record, encode_record, record_fields, resolve_record
 from tickloom.functions.columns import evaluate_once, named
-from tickloom.schemas import WIRE_FIELDS
+from tickloom.functions.record_schema import RecordSchema
+from tickloom.schemas import TRADE_FIELDS, WIRE_FIELDS
 
 READABLE = "ok"
 
@@ -24,8 +19,15 @@ def field_columns(schema: RecordSchema) -> dict[str, str]:
     return {field.name: WIRE_FIELDS.get(field.name, field.name) for field in schema.fields}
 
 
+def optional_text_columns(schema: RecordSchema) -> dict[str, str]:
+    """The columns of the optional string fields that the schema adds to the trade contract."""
+    columns = field_columns(schema)
+    optional = (field for field in schema.fields if field.is_optional and field.type == "string")
+    return {field.name: columns[field.name] for field in optional if field.name not in TRADE_FIELDS}
+
+
 def encode_trades(trades: DataFrame, schema: RecordSchema) -> DataFrame:
-    """Add ``message_key`` and ``message_value``. The value is null if a field is null."""
+    """Add ``message_key`` and ``message_value``. The value is null if a required field is."""
     return trades.withColumns(
         {"message_key": wire.symbol_key("symbol"), "message_value": _encoded(trades, schema)}
     )
@@ -49,9 +51,11 @@ def split_headers(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_records(messages: DataFrame, schema: RecordSchema) -> DataFrame:
+def decode_records(
+    messages: DataFrame, schema: RecordSchema, identity: Sequence[str] = ()
+) -> DataFrame:
     """Add ``record``: the body read with one schema, header unchecked; null if it is corrupt."""
-    decoded = decode_record(wire.strip_header("message_value"), schema)
+    decoded = decode_record(wire.strip_header("message_value"), schema, identity)
     return messages.select("*", evaluate_once(record=decoded))
 
 
@@ -62,13 +66,17 @@ def flatten_records(decoded: DataFrame, schema: RecordSchema) -> DataFrame:
     return decoded.withColumns({columns[name]: fields[name] for name in fields}).drop("record")
 
 
-def decode_messages(messages: DataFrame, schema: RecordSchema) -> DataFrame:
+def decode_messages(
+    messages: DataFrame, schema: RecordSchema, identity: Sequence[str] = ()
+) -> DataFrame:
     """Add ``is_corrupt`` and the schema's columns, all of them null for a corrupt message."""
-    decoded = decode_records(messages, schema).withColumn("is_corrupt", F.isnull("record"))
-    return flatten_records(decoded, schema)
+    decoded = decode_records(messages, schema, identity)
+    return flatten_records(decoded.withColumn("is_corrupt", F.isnull("record")), schema)
 
 
-def resolve_messages(messages: DataFrame, history: Sequence[RecordSchema]) -> DataFrame:
+def resolve_messages(
+    messages: DataFrame, history: Sequence[RecordSchema], identity: Sequence[str] = ()
+) -> DataFrame:
     """Read each message under the version its header names, into the newest version's columns.
 
     Fields match by name: dropped ones vanish and added ones take their defaults. ``status`` says
@@ -76,9 +84,8 @@ def resolve_messages(messages: DataFrame, history: Sequence[RecordSchema]) -> Da
     """
     newest = history[-1]
     writer_id = F.when(F.col("magic_byte") == wire.MAGIC_BYTE, F.col("schema_id"))
-    resolved = split_headers(messages).select(
-        "*", evaluate_once(record=resolve_record(F.col("body"), writer_id, history, newest))
-    )
+    decoded = resolve_record(F.col("body"), writer_id, history, newest, identity)
+    resolved = split_headers(messages).select("*", evaluate_once(record=decoded))
     status = (
         F.when(writer_id.isNull(), "bad_header")
         .when(~writer_id.isin([schema.schema_id for schema in history]), "unknown_schema")

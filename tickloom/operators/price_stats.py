@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import named, record
 from tickloom.functions.numbers import is_positive, percent_change
-from tickloom.functions.times import HOUR, earlier_is_greater, floor_time
+from tickloom.functions.times import HOUR, MINUTE, earlier_is_greater, floor_time
+from tickloom.operators.bars import enrich_bars
+from tickloom.operators.candles import UNKNOWN_CATEGORY
 from tickloom.operators.ordering import (
     first_per_key,
     highest,
     time_frame,
     total,
+    with_nearby,
     with_nearby_bars,
     with_preceding,
 )
@@ -21,6 +24,8 @@ from tickloom.schemas import BAR_KEY
 from tickloom.sources.storage import materialize
 
 _SMALLEST_WEIGHT = 1e-15
+# After this many chunks, even the largest double has decayed below the smallest.
+_CHUNKS_REMEMBERED = 43
 
 
 def usable_prices(bars: DataFrame) -> DataFrame:
@@ -69,6 +74,32 @@ def rolling_stats(bars: DataFrame, lookback: timedelta = timedelta(minutes=30))
     return with_nearby_bars(values, trailing, before=lookback).drop("price", "volume")
 
 
+def category_indexes(bars: DataFrame, assets: DataFrame) -> DataFrame:
+    """Per category and minute, its symbols' geometric mean move, chained into an index from 100."""
+
+    def minute_before(window: WindowSpec) -> dict[str, Column]:
+        return {"previous": F.first("price").over(time_frame(window, -MINUTE, -MINUTE))}
+
+    price, previous = F.col("price"), F.col("previous")
+    moves = with_nearby_bars(usable_prices(bars), minute_before, before=MINUTE).dropna()
+    minutes = materialize(
+        enrich_bars(moves, assets)
+        .fillna(UNKNOWN_CATEGORY, ["category"])
+        .groupBy("category", "window_start")
+        .agg(
+            *named(
+                member_count=F.count("*"),
+                rising_count=F.count_if(price > previous),
+                falling_count=F.count_if(price < previous),
+                step=F.avg(F.ln(price) - F.ln(previous)),
+            )
+        )
+    )
+    chained = with_preceding(minutes, ["category"], ["window_start"], {"so_far": total("step")})
+    levels = {"minute_ratio": F.exp("step"), "index_level": 100 * F.expr("exp(so_far + step)")}
+    return chained.withColumns(levels).drop("step", "so_far")
+
+
 def max_drawdowns(bars: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak, and when it regained that peak."""
     price, start, peak = F.col("price"), F.col("window_start"), F.col("first_at_peak.price")
@@ -126,22 +157,20 @@ def smoothed_volatility(bars: DataFrame, decay: float = 0.94) -> DataFrame:
     }
     weight = F.pow(decay, chunk_bars - F.col("step"))
 
-    def carry_on(carries: Column, chunk: Column) -> Column:
-        last = F.element_at(carries, -1)
-        sums = {name: last[name] * decay**chunk_bars + chunk[name] for name in terms}
-        return F.array_append(carries, record(**sums))
-
-    nothing = F.array(record(**dict.fromkeys(terms, F.lit(0.0))))
-    nothing = nothing.cast("array<struct<level: double, variance: double>>")
-    carries = (
-        steps.groupBy("symbol", "chunk")
-        .agg(F.count("*").alias("bars"), *[F.sum(t * weight).alias(n) for n, t in terms.items()])
-        .where(F.col("bars") == chunk_bars)
-        .groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(F.struct("chunk", *terms))).alias("chunks"))
-        .withColumn("carries", F.aggregate("chunks", nothing, carry_on))
-        .select("symbol", F.posexplode("carries").alias("chunk", "carry"))
+    def carry_on(carry: Column, chunk: Column) -> Column:
+        return record(**{name: carry[name] * decay**chunk_bars + chunk[name] for name in terms})
+
+    def carried(window: WindowSpec) -> dict[str, Column]:
+        recent = F.collect_list(F.struct(*terms)).over(window.rangeBetween(-_CHUNKS_REMEMBERED, 0))
+        nothing = record(**dict.fromkeys(terms, F.lit(0.0)))
+        return {"carry": F.aggregate(recent, nothing, carry_on)}
+
+    chunks = steps.groupBy("symbol", "chunk").agg(
+        *[F.sum(term * weight).alias(name) for name, term in terms.items()]
     )
+    carries = with_nearby(
+        chunks, ["symbol"], "chunk", carried, 20 * _CHUNKS_REMEMBERED, before=_CHUNKS_REMEMBERED
+    ).select("symbol", (F.col("chunk") + 1).alias("chunk"), "carry")
 
     so_far = Window.partitionBy("symbol", "chunk").orderBy("step")
     level, variance = (

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import all_of, named
@@ -108,10 +108,9 @@ def launch_history(updates: DataFrame) -> DataFrame:
             )
         )
     )
-    ends = launches.select(*named(run_no=F.col("run_no") + 1, previous_write="last_write"))
-    return launches.join(ends, "run_no", "left").select(
-        *launches.columns, whole_ms_between("previous_write", "first_write").alias("downtime_ms")
-    )
+    # One row per launch. A launch that wrote nothing is absent, and counts as downtime.
+    previous_write = F.lag("last_write").over(Window.orderBy("run_no"))
+    return launches.withColumn("downtime_ms", whole_ms_between(previous_write, "first_write"))
 
 
 def inconsistent_bars(bars: DataFrame, threshold: float = THRESHOLD_PCT) -> DataFrame:

@@ -37,9 +37,25 @@ def rename_metrics(
     return series.withColumn("metric", F.regexp_replace("metric", pattern, replacement))
 
 
-def sort_series(series: DataFrame) -> DataFrame:
-    """All points by time, then metric, with their ``position`` in that order."""
-    return with_position(series, [], ["time", "metric"])
+def sort_series(series: DataFrame, newest_first: bool = False, name: str = "position") -> DataFrame:
+    """Number the points of a dashboard's time range by time, then metric. Nothing is stored.
+
+    Points are ranked within blocks of one time and first letter, so a busy minute is divided too.
+    Only the sizes of the blocks meet in one task.
+    """
+    block = ["time", "_initial"]
+    points = series.withColumn("_initial", F.substring("metric", 1, 1))
+    earlier = Window.orderBy(F.desc("time") if newest_first else "time", "_initial")
+    offsets = (
+        points.groupBy(*block)
+        .count()
+        .select(*block, (F.sum("count").over(earlier) - F.col("count")).alias("_offset"))
+    )
+    return (
+        points.withColumn("_rank", F.row_number().over(Window.partitionBy(*block).orderBy("metric")))
+        .join(offsets, block)
+        .select(*series.columns, (F.col("_offset") + F.col("_rank")).alias(name))
+    )
 
 
 def split_series(

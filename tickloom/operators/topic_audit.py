@@ -7,11 +7,11 @@ needs and only then drops the copies, so message bodies are never shuffled.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.avro import RecordSchema
 from tickloom.functions.columns import named, record
+from tickloom.functions.record_schema import RecordSchema
 from tickloom.functions.wire import MAGIC_BYTE, symbol_key
 from tickloom.operators.messages import decode_messages, split_headers
-from tickloom.operators.ordering import highest, with_preceding
+from tickloom.operators.ordering import has_busy_key, highest, with_preceding
 from tickloom.schemas import MESSAGE_POSITION
 from tickloom.sources.registry import newest_versions, value_subjects
 
@@ -63,10 +63,11 @@ def schema_adoption(fetched: DataFrame, versions: DataFrame) -> DataFrame:
 def offset_gaps(fetched: DataFrame) -> DataFrame:
     """The ranges of offsets missing between each partition's records."""
     records = with_preceding(
-        fetched.select(*_RECORD, "appended_at"),
+        fetched.select(*_RECORD, "appended_at").distinct(),
         _PARTITION,
         ["log_offset"],
         {"previous": highest(F.struct("log_offset", "appended_at"))},
+        is_busy=has_busy_key(fetched, _PARTITION),
     )
     offset, previous = F.col("log_offset"), F.col("previous.log_offset")
     return records.where(offset - previous > 1).select(

@@ -1,7 +1,8 @@
-"""The bar stream end to end, and through stops, relaunches, resets and late data.
+"""The bar stream on its own, and through stops, relaunches, resets and late data.
 
 Plans about lateness replay the archive with one micro-batch per hour of arrival. The others take
-their input as a backlog and drop nothing as late.
+their input as a backlog and drop nothing as late. With a ``home``, tables, checkpoints and the
+``batch_reports`` on evictions and late drops stay there, and a rerun handles only new rows.
 """
 
 from datetime import datetime, timedelta
@@ -19,42 +20,23 @@ from tickloom.plans.inputs import (
     bar_inputs,
     restored_bar_table,
     trade_records,
+    trade_stream,
     workspace,
 )
 from tickloom.schemas import BAR_KEY, MESSAGE_POSITION, TRADE
 from tickloom.sources.bar_tables import create_bar_table
-from tickloom.sources.datasets import dataset_uri, read_dataset
+from tickloom.sources.datasets import read_dataset, stream_dataset
 from tickloom.sources.registry import newest_schema
 from tickloom.sources.tables import AppendTable, KeyedTable
 from tickloom.sources.topics import TRADE_TOPIC, captured_topic
 from tickloom.streaming import bars
 from tickloom.streaming.job import Runs, StreamJob
-from tickloom.streaming.progress import BATCH_REPORT, BatchReport
-from tickloom.streaming.replay import Backlog, Replay
-from tickloom.streaming.service import BarService, Inputs, Settings
+from tickloom.streaming.progress import BatchLog
+from tickloom.streaming.replay import Replay
 
 DOWNTIME = timedelta(seconds=15)
 
 
-def launch_frames_to_bar_table(
-    spark: SparkSession, data_dir: str, home: str | None = None
-) -> DataFrame:
-    """Launch the whole service from nothing: frames to topic to bar table.
-
-    Creates the topic and the table, publishes the metadata, runs the producer and then the
-    aggregator, and returns the stored bars. A second launch in the same home handles only new
-    frames.
-    """
-    inputs = Inputs(
-        frames=dataset_uri(data_dir, "raw_frames"),
-        registry=dataset_uri(data_dir, "schema_versions"),
-        assets=dataset_uri(data_dir, "assets"),
-    )
-    with BarService(spark, Settings(home=workspace(spark, home).uri, lateness=None)) as service:
-        service.catch_up(inputs)
-        return service.table.read()
-
-
 def stream_topic_to_bar_table(
     spark: SparkSession, data_dir: str, topic: str = TRADE_TOPIC, home: str | None = None
 ) -> DataFrame:
@@ -64,12 +46,11 @@ def stream_topic_to_bar_table(
     the state. It refuses to start if the topic has no registered schema.
     """
     schema = newest_schema(read_dataset(spark, data_dir, "schema_versions"), topic)
-    backlog = Backlog(spark, data_dir, "topic_messages")
-    records = decode_messages(captured_topic(backlog.stream(batch_bytes=None), topic), schema)
+    fetched = stream_dataset(spark, data_dir, "topic_messages", batch_bytes=None)
+    records = decode_messages(captured_topic(fetched, topic), schema, MESSAGE_POSITION)
     folder = workspace(spark, home)
     table, assets = create_bar_table(folder), read_dataset(spark, data_dir, "assets")
-    checkpoint = folder / "checkpoint"
-    backlog.drain(bars.bar_job(records, assets, table, checkpoint, identity=MESSAGE_POSITION))
+    bars.bar_job(records, assets, table, folder / "checkpoint", identity=MESSAGE_POSITION).drain()
     return table.read()
 
 
@@ -82,7 +63,7 @@ def stream_resume_after_stop(
     """
     home = workspace(spark)
     table, assets = create_bar_table(home), read_dataset(spark, data_dir, "assets")
-    replay = Replay.cut_at(bar_inputs(spark, data_dir), [stopped_at])
+    replay = Replay.cut_at(bar_inputs(spark, data_dir), home, [stopped_at])
     job = bars.bar_job(replay.stream(), assets, table, home / "checkpoint", lateness=None)
     replay.drain(job, through=0)
     replay.drain(job, through=1)
@@ -101,7 +82,7 @@ def stream_relaunch_from_latest(
     """
     home = workspace(spark)
     runs = Runs(home / "checkpoints")
-    replay = Replay.cut_at(bar_inputs(spark, data_dir), [stopped_at, stopped_at + downtime])
+    replay = Replay.cut_at(bar_inputs(spark, data_dir), home, [stopped_at, stopped_at + downtime])
 
     def launch(run_no: int, part: int) -> KeyedTable:
         checkpoint = runs.restart()
@@ -129,58 +110,61 @@ def reset_and_rebuild_bar_table(
     table, assets = restored_bar_table(folder, data_dir), read_dataset(spark, data_dir, "assets")
     checkpoint = Runs(folder / "checkpoints").restart()
     table.truncate()
-    trades = Backlog(spark, data_dir, "trades")
-    trades.drain(bars.bar_job(trades.stream(), assets, table, checkpoint, lateness=None))
+    bars.bar_job(trade_stream(spark, data_dir), assets, table, checkpoint, lateness=None).drain()
     return table.read()
 
 
-def stream_late_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_trade_bars(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Bars under the one-minute watermark: late trades count while their bar is open.
 
-    Shows what the live job would have stored for this archive. Each batch's evictions and late
-    drops are logged.
+    Shows what the live job would have stored for this archive.
     """
-    return _replay_with_watermark(spark, data_dir)[0].read()
+    return _replay_with_watermark(spark, data_dir, home)[0].read()
 
 
-def stream_bar_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bar_changelog(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Every revision of every bar, with the hour of the batch that made it.
 
     Values are cumulative, so a consumer can follow a bar as it forms by keeping its newest row.
     """
-    home = workspace(spark)
-    changelog = AppendTable(home / "changelog", bars.BAR_CHANGE).create()
-    replay = Replay.by_period(bar_inputs(spark, data_dir))
-    replay.play(bars.changelog_job(replay.stream(), changelog, home / "checkpoint"))
+    folder = workspace(spark, home)
+    changelog = AppendTable(folder / "changelog", bars.BAR_CHANGE).create()
+    replay = Replay.by_period(bar_inputs(spark, data_dir), folder)
+    replay.play(bars.changelog_job(replay.stream(), changelog, folder / "checkpoint"))
     batch_hour = floor_time("revised_at", HOUR).alias("batch_hour")
     return changelog.read().select(batch_hour, *COUNTED_BAR.names)
 
 
-def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_bars(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Each bar appended once, when it is final, for consumers that cannot upsert.
 
     Bars that the watermark has not passed at the end stay in the checkpoint and are not returned.
     """
-    home = workspace(spark)
-    folder = AppendTable(home / "closed_bars", COUNTED_BAR).create()
-    replay = Replay.by_period(bar_inputs(spark, data_dir))
-    replay.play(bars.closed_bar_job(replay.stream(), folder, home / "checkpoint"), flush=True)
-    return folder.read()
+    folder = workspace(spark, home)
+    closed = AppendTable(folder / "closed_bars", COUNTED_BAR).create()
+    replay = Replay.by_period(bar_inputs(spark, data_dir), folder)
+    replay.play(bars.closed_bar_job(replay.stream(), closed, folder / "checkpoint"), flush=True)
+    return closed.read()
 
 
 def stream_future_time_guard(
-    spark: SparkSession, data_dir: str, allowed_lead: timedelta = ALLOWED_LEAD
+    spark: SparkSession,
+    data_dir: str,
+    allowed_lead: timedelta = ALLOWED_LEAD,
+    home: str | None = None,
 ) -> DataFrame:
     """Bars under the watermark, with future-dated trades quarantined before they can move it.
 
     Without the guard, one faulty clock closes every symbol's bars until real time has caught up.
     """
-    home = workspace(spark)
-    table = create_bar_table(home, schema=COUNTED_BAR)
-    quarantine = AppendTable(home / "future_trades", TRADE).create()
-    replay = Replay.by_period(trade_records(spark, data_dir))
+    folder = workspace(spark, home)
+    table = create_bar_table(folder, schema=COUNTED_BAR)
+    quarantine = AppendTable(folder / "future_trades", TRADE).create()
+    replay = Replay.by_period(trade_records(spark, data_dir), folder)
     bar_job, quarantine_job = bars.guarded_bar_jobs(
-        replay.stream(), table, quarantine, home / "checkpoints", allowed_lead
+        replay.stream(), table, quarantine, folder / "checkpoints", allowed_lead
     )
     replay.play(bar_job)
     quarantine_job.drain()
@@ -195,8 +179,8 @@ def stream_dedup_bars(spark: SparkSession, data_dir: str, home: str | None = Non
     """
     folder = workspace(spark, home)
     table = create_bar_table(folder, schema=COUNTED_BAR)
-    trades, checkpoint = Backlog(spark, data_dir, "trades"), folder / "checkpoint"
-    trades.drain(bars.deduplicated_bar_job(trades.stream(), table, checkpoint, lateness=None))
+    trades = trade_stream(spark, data_dir)
+    bars.deduplicated_bar_job(trades, table, folder / "checkpoint", lateness=None).drain()
     return table.read()
 
 
@@ -204,21 +188,19 @@ def stream_tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive streamed as one backlog into epoch-aligned minute bars."""
     home = workspace(spark)
     table = create_bar_table(home, schema=COUNTED_BAR)
-    trades = Backlog(spark, data_dir, "trades")
-    trades.drain(bars.counted_bar_job(trades.stream(), table, home / "checkpoint", lateness=None))
+    trades = trade_stream(spark, data_dir)
+    bars.counted_bar_job(trades, table, home / "checkpoint", lateness=None).drain()
     return table.read()
 
 
 def stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one watermark that all symbols share, batch by batch."""
-    reports = _replay_with_watermark(spark, data_dir)[1]
-    return spark.createDataFrame(reports, BATCH_REPORT).select("batch_no", "watermark")
+    return _replay_with_watermark(spark, data_dir)[1].read().select("batch_no", "watermark")
 
 
 def stream_bar_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, the bars kept in state, revised, evicted, and refused as late."""
-    reports = _replay_with_watermark(spark, data_dir)[1]
-    return spark.createDataFrame(reports, BATCH_REPORT).drop("watermark")
+    return _replay_with_watermark(spark, data_dir)[1].read().drop("watermark")
 
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +247,7 @@ def stream_checkpoint_resume(
     """The bars that a restart continued, with their trade counts before and after it."""
     home = workspace(spark)
     changelog = AppendTable(home / "changelog", bars.BAR_CHANGE).create()
-    replay = Replay.cut_at(bar_inputs(spark, data_dir), [stopped_at])
+    replay = Replay.cut_at(bar_inputs(spark, data_dir), home, [stopped_at])
     job = bars.changelog_job(replay.stream(), changelog, home / "checkpoint", lateness=None)
     replay.drain(job, through=0)
     replay.drain(job, through=1)
@@ -278,9 +260,10 @@ def stream_checkpoint_resume(
 
 
 def _replay_with_watermark(
-    spark: SparkSession, data_dir: str
-) -> tuple[KeyedTable, list[BatchReport]]:
-    home = workspace(spark)
-    table = create_bar_table(home, schema=COUNTED_BAR)
-    replay = Replay.by_period(bar_inputs(spark, data_dir))
-    return table, replay.play(bars.counted_bar_job(replay.stream(), table, home / "checkpoint"))
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> tuple[KeyedTable, BatchLog]:
+    folder = workspace(spark, home)
+    table = create_bar_table(folder, schema=COUNTED_BAR)
+    replay = Replay.by_period(bar_inputs(spark, data_dir), folder)
+    replay.play(bars.counted_bar_job(replay.stream(), table, folder / "checkpoint"))
+    return table, replay.batch_log

@@ -1,6 +1,5 @@
 """The final results of the bar stream plans in DuckDB SQL."""
 
-from tickloom.plans.ingest_sql import TRADE_COERCE
 from tickloom.plans.inputs_sql import (
     MEASURES,
     NOT_FUTURE_DATED,
@@ -47,7 +46,6 @@ _JUDGED = _judged(TIMED_TRADES)
 _KEPT = f"(FROM {_JUDGED} WHERE is_kept)"
 _GUARDED = _judged(f"(FROM {TIMED_TRADES} WHERE {NOT_FUTURE_DATED})")
 
-LAUNCH_FRAMES_TO_BAR_TABLE = f"SELECT * FROM {finished_bars(f'({TRADE_COERCE})')}"
 STREAM_TOPIC_TO_BAR_TABLE = f"SELECT * FROM {finished_bars(SPOT_TRADES)}"
 STREAM_RESUME_AFTER_STOP = f"SELECT * FROM {finished_bars('trades')}"
 RESET_AND_REBUILD_BAR_TABLE = STREAM_RESUME_AFTER_STOP

@@ -10,7 +10,7 @@ from tickloom.functions.swing import THRESHOLD_PCT
 from tickloom.functions.times import MINUTE, floor_time
 from tickloom.jobs import bar_table as jobs
 from tickloom.operators import revisions
-from tickloom.operators.bars import finish_bars, merge_origins, trade_bars
+from tickloom.operators.bars import finish_bars, trade_bars
 from tickloom.operators.trades import timed_trades
 from tickloom.plans.inputs import (
     listed_assets,
@@ -19,7 +19,7 @@ from tickloom.plans.inputs import (
     trade_records,
     workspace,
 )
-from tickloom.schemas import BAR, BAR_KEY
+from tickloom.schemas import BAR_KEY
 from tickloom.sources.bar_tables import create_bar_table
 from tickloom.sources.datasets import read_dataset
 
@@ -46,10 +46,9 @@ def backfill_bar_table(spark: SparkSession, data_dir: str, home: str | None = No
     It returns the whole table, each bar marked kept, replaced or added.
     """
     table = restored_bar_table(workspace(spark, home), data_dir)
-    before = table.read()
-    records, assets = trade_records(spark, data_dir), listed_assets(spark, data_dir)
-    origins = merge_origins(before, jobs.backfill(table, records, assets))
-    return table.read().join(origins, BAR_KEY).select(*BAR.names, "origin")
+    before = table.folder.newest_number()
+    jobs.backfill(table, trade_records(spark, data_dir), listed_assets(spark, data_dir))
+    return table.read_since(before)
 
 
 def bar_reflag(
@@ -80,9 +79,11 @@ def bar_table_compact(spark: SparkSession, data_dir: str, home: str | None = Non
 
     Readers of the result no longer resolve revisions. The job fails if a key occurs twice in it.
     """
-    table = restored_bar_table(workspace(spark, home), data_dir)
+    table = create_bar_table(workspace(spark, home), name="compacted_bars")
+    updates = _updates(spark, data_dir)
+    table.replace(revisions.current_bars(updates))
     jobs.compact(table)
-    return revisions.compaction_summary(_updates(spark, data_dir), table.read())
+    return revisions.compaction_summary(updates, table.read())
 
 
 def bar_hourly_rollup(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:

@@ -78,7 +78,8 @@ SELECT run_no, min(written_at) AS first_write, max(written_at) AS last_write,
        count(DISTINCT batch_id) FILTER (copies > 1) AS retried_batches,
        count(*) AS write_count, max(bars) AS largest_batch,
        (epoch_us(first_write)
-           - (SELECT epoch_us(max(written_at)) FROM bar_updates WHERE run_no = writes.run_no - 1)
+           - (SELECT epoch_us(written_at) FROM bar_updates WHERE run_no < writes.run_no
+              ORDER BY run_no DESC, written_at DESC LIMIT 1)
        ) // 1000 AS downtime_ms
 FROM writes GROUP BY run_no
 """

@@ -14,6 +14,7 @@ from tickloom.plans import (
     exports,
     feed,
     ingest,
+    launches,
     live,
     market,
     metadata,
@@ -27,6 +28,7 @@ _MODULES = (
     ingest,
     topics,
     bars,
+    launches,
     bar_streams,
     bar_table,
     metadata,

@@ -1,18 +1,20 @@
 """Dashboard panels and the status report over the stored bars.
 
 Ranges end at ``end``, by default the minute of the latest write, and reach ``lookback`` back.
+In the home of a bar service they end at the present time by default.
 """
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import swing
+from tickloom.functions.columns import shared_by_branches
 from tickloom.operators import dashboard, series
 from tickloom.operators.dashboard import HISTORY_LOOKBACK, OVERVIEW_LOOKBACK, metric_series
 from tickloom.operators.revisions import current_bars
-from tickloom.plans.inputs import stored_bars
+from tickloom.plans.inputs import served_table, stored_bars
 from tickloom.schemas import BAR_KEY
 from tickloom.sources.datasets import read_dataset
 
@@ -24,6 +26,9 @@ def time_range_filter(
     lookback: timedelta = OVERVIEW_LOOKBACK,
 ) -> DataFrame:
     """The current bars that start within a range, both ends included."""
+    if table := served_table(spark, data_dir):
+        end = end or datetime.now(UTC)
+        return table.read(end - lookback, end)
     updates = read_dataset(spark, data_dir, "bar_updates")
     end = end or dashboard.latest_minute(updates, "written_at")
     return dashboard.recent_bars(current_bars(updates), end, lookback)
@@ -190,7 +195,8 @@ def series_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview's three series panels as one long table."""
-    bars = time_range_filter(spark, data_dir)
+    bars = time_range_filter(spark, data_dir).select(*BAR_KEY, *dashboard.PANELS.values())
+    bars = shared_by_branches(bars)
     return series.merge_series(
         *[
             metric_series(bars, column).withColumn("panel", F.lit(panel))

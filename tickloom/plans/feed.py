@@ -24,9 +24,18 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.outages(trade_records(spark, data_dir))
 
 
-def silent_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Symbols that stopped arriving while the rest of the feed went on."""
-    return feed_quality.silent_symbols(trade_records(spark, data_dir))
+def silent_symbols(
+    spark: SparkSession,
+    data_dir: str,
+    pauses: float = feed_quality.SILENT_PAUSES,
+    thin_below: int = feed_quality.THIN_TRADES,
+) -> DataFrame:
+    """Symbols that stopped arriving while the rest of the feed went on.
+
+    A symbol is listed once it has been quiet for so many of its own mean pauses. Those with few
+    trades to judge by are marked as thin.
+    """
+    return feed_quality.silent_symbols(trade_records(spark, data_dir), pauses, thin_below)
 
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

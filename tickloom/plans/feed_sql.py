@@ -40,10 +40,10 @@ SILENT_SYMBOLS = """
 SELECT symbol, count(*) AS trade_count, max(received_at) AS last_received,
        (epoch_us(last_received) - epoch_us(min(received_at))) // 1000 / (trade_count - 1)
            AS mean_pause_ms,
-       (max(feed_end) - epoch_us(last_received)) // 1000 AS silence_ms
+       (max(feed_end) - epoch_us(last_received)) // 1000 AS silence_ms, trade_count < 20 AS is_thin
 FROM (SELECT *, epoch_us(max(received_at) OVER ()) AS feed_end FROM trades)
 WHERE symbol IS NOT NULL GROUP BY symbol
-HAVING trade_count >= 20 AND silence_ms > 10 * mean_pause_ms
+HAVING trade_count >= 2 AND silence_ms > 10 * mean_pause_ms
 """
 
 WATERMARK_DELAY_SWEEP = f"""

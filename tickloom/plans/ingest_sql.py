@@ -15,7 +15,7 @@ _PAYLOADS = """(
     FROM parsed LEFT JOIN envelopes USING (frame_id)
 )"""
 
-_FIELDS = f"""(
+PAYLOAD_FIELDS = f"""(
     SELECT frame_id, received_at, m.key AS name, m.type AS kind,
            coalesce(m.value ->> '$', 'None') AS text,
            if(regexp_full_match(text, ' *{DECIMAL} *'),
@@ -37,7 +37,7 @@ CHECKED_FRAMES = f"""(
                max(text) FILTER (name = 'p') AS price_text,
                max(text) FILTER (name = 'q') AS quantity_text,
                max(number) FILTER (name = 'T') AS trade_time_ms
-        FROM {_FIELDS} WHERE name IN ('e', 'E', 's', 'p', 'q', 'T') GROUP BY frame_id
+        FROM {PAYLOAD_FIELDS} WHERE name IN ('e', 'E', 's', 'p', 'q', 'T') GROUP BY frame_id
     ) USING (frame_id)
 )"""
 
@@ -69,7 +69,7 @@ FROM (
     SELECT *, CASE WHEN kind = 'VARCHAR' THEN 'string'
                    WHEN kind IN ('BOOLEAN', 'NULL', 'ARRAY', 'OBJECT') THEN lower(kind)
                    ELSE 'number' END AS json_type
-    FROM {_FIELDS}
+    FROM {PAYLOAD_FIELDS}
 )
 GROUP BY name, json_type
 """

@@ -1,4 +1,7 @@
-"""What several plans start from: views of the datasets, and a folder to write to."""
+"""What several plans start from: views of the datasets, and a folder to write to.
+
+For plans that need only current bars and metadata, the data folder may be a bar service's home.
+"""
 
 from datetime import UTC, datetime
 
@@ -6,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.assets import resolve_assets
 from tickloom.operators.revisions import current_bars
-from tickloom.sources.bar_tables import create_bar_table
-from tickloom.sources.datasets import read_dataset
+from tickloom.sources.bar_tables import NAMESPACE, TABLE, bar_table_at, create_bar_table
+from tickloom.sources.datasets import read_dataset, stream_dataset
+from tickloom.sources.metadata import SharedMetadata
 from tickloom.sources.storage import Location, scratch_folder
 from tickloom.sources.tables import KeyedTable
+from tickloom.streaming.service import METADATA_FOLDER, TABLES_FOLDER
 
 # Where the plans about restarts interrupt their stream, unless they are told another instant.
 STOPPED_AT = datetime(2024, 5, 15, 0, 23, 20, tzinfo=UTC)
@@ -24,20 +29,33 @@ def trade_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "trades")
 
 
+def trade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_dataset(spark, data_dir, "trades")
+
+
 def bar_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only what bars need of the trades, so that a replay stages no more than that."""
-    columns = "received_at", "symbol", "price_text", "quantity_text", "trade_time_ms"
+    columns = "arrival_id", "received_at", "symbol", "price_text", "quantity_text", "trade_time_ms"
     return trade_records(spark, data_dir).select(*columns)
 
 
+def served_table(spark: SparkSession, data_dir: str) -> KeyedTable | None:
+    """The bar table of the service whose home this folder is, if it is one."""
+    table = bar_table_at(Location(spark, str(data_dir)) / TABLES_FOLDER / NAMESPACE / TABLE)
+    return table if table.exists() else None
+
+
 def listed_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata in use, one row per symbol."""
+    if served_table(spark, data_dir):
+        return resolve_assets(SharedMetadata(Location(spark, data_dir) / METADATA_FOLDER).read())
     return resolve_assets(read_dataset(spark, data_dir, "assets"))
 
 
 def stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars that the logged writes leave behind."""
-    return current_bars(read_dataset(spark, data_dir, "bar_updates"))
+    """The current bars: those of a service's table, or those that the logged writes leave."""
+    table = served_table(spark, data_dir)
+    return table.read() if table else current_bars(read_dataset(spark, data_dir, "bar_updates"))
 
 
 def restored_bar_table(home: Location, data_dir: str) -> KeyedTable:

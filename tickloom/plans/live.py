@@ -6,14 +6,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models import online, swing
-from tickloom.plans.inputs import STOPPED_AT, bar_inputs, stored_bars, trade_records, workspace
+from tickloom.plans.inputs import (
+    STOPPED_AT,
+    bar_inputs,
+    stored_bars,
+    trade_records,
+    trade_stream,
+    workspace,
+)
 from tickloom.sources.bar_tables import bar_table_at
-from tickloom.sources.datasets import read_dataset
+from tickloom.sources.datasets import read_dataset, stream_dataset
 from tickloom.sources.tables import AppendTable, KeyedTable
 from tickloom.streaming import alerts, monitors, sessions, views
 from tickloom.streaming.learning import online_model_job
-from tickloom.streaming.replay import Backlog, Replay
+from tickloom.streaming.replay import Replay
 
+BATCH_TRADES = 5_000_000_000
 CATEGORY_ACTIVITY = """
 SELECT window.start AS window_start, category, count(*) AS trade_count,
        count_if(is_unlisted) AS unlisted_trades, sum(amount) AS turnover,
@@ -40,10 +48,10 @@ def stream_sql_over_views(
     statement rather than a new job.
     """
     folder = workspace(spark, home)
-    trades, assets = Backlog(spark, data_dir, "trades"), read_dataset(spark, data_dir, "assets")
-    live = views.live_views(trades.stream(), assets, trade_records(spark, data_dir), lateness=None)
+    trades, assets = trade_stream(spark, data_dir), read_dataset(spark, data_dir, "assets")
+    live = views.live_views(trades, assets, trade_records(spark, data_dir), lateness=None)
     job, table = views.sql_job(statement, key, live, folder / "result", folder / "checkpoint")
-    trades.drain(job)
+    job.drain()
     return table.read()
 
 
@@ -57,21 +65,23 @@ def stream_sliding_swing_alerts(
     """
     folder = workspace(spark, home)
     table = bar_table_at(folder / "alerts", alerts.SLIDING_ALERT).create()
-    trades, checkpoint = Backlog(spark, data_dir, "trades"), folder / "checkpoint"
-    trades.drain(alerts.sliding_alert_job(trades.stream(), table, checkpoint, lateness=None))
+    trades, checkpoint = trade_stream(spark, data_dir), folder / "checkpoint"
+    alerts.sliding_alert_job(trades, table, checkpoint, lateness=None).drain()
     return table.read()
 
 
-def stream_first_alert(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+def stream_first_alert(
+    spark: SparkSession, data_dir: str, batch_trades: int = BATCH_TRADES, home: str | None = None
+) -> DataFrame:
     """One notification per anomalous bar, at the trade that makes it so.
 
     The alert goes out without waiting for the minute to end, and later trades or a restart never
-    repeat it.
+    repeat it. The archive is fed in ranges of arrival, so a failure repeats only one of them.
     """
     folder = workspace(spark, home)
     log = AppendTable(folder / "alerts", alerts.FIRST_ALERT).create()
-    trades, checkpoint = Backlog(spark, data_dir, "trades"), folder / "checkpoint"
-    trades.drain(alerts.first_alert_job(trades.stream(batch_bytes=None), log, checkpoint))
+    replay = Replay.in_arrival_order(bar_inputs(spark, data_dir), folder, batch_trades)
+    replay.play(alerts.first_alert_job(replay.stream(), log, folder / "checkpoint"))
     return log.read()
 
 
@@ -87,9 +97,9 @@ def stream_adaptive_alerts(
     thresholds = KeyedTable(folder / "thresholds", swing.THRESHOLD, ["symbol"]).create()
     thresholds.replace(swing.learned_thresholds(stored_bars(spark, data_dir)))
     table = bar_table_at(folder / "alerts", alerts.ADAPTIVE_ALERT).create()
-    trades, checkpoint = Backlog(spark, data_dir, "trades"), folder / "checkpoint"
-    job = alerts.adaptive_alert_job(trades.stream(), thresholds, table, checkpoint, lateness=None)
-    trades.drain(job)
+    trades, checkpoint = trade_stream(spark, data_dir), folder / "checkpoint"
+    job = alerts.adaptive_alert_job(trades, thresholds, table, checkpoint, lateness=None)
+    job.drain()
     return table.read()
 
 
@@ -101,8 +111,8 @@ def stream_ticker_board(spark: SparkSession, data_dir: str, home: str | None = N
     """
     folder = workspace(spark, home)
     board = KeyedTable(folder / "board", monitors.TICKER, ["symbol"]).create()
-    trades = Backlog(spark, data_dir, "trades")
-    trades.drain(monitors.ticker_job(trades.stream(), board, folder / "checkpoint"))
+    trades = trade_stream(spark, data_dir)
+    monitors.ticker_job(trades, board, folder / "checkpoint").drain()
     return board.read()
 
 
@@ -116,9 +126,9 @@ def stream_trading_sessions(
     """
     folder = workspace(spark, home)
     table = sessions.create_session_table(folder / "sessions")
-    trades = Backlog(spark, data_dir, "trades")
-    trades.drain(sessions.session_job(trades.stream(), table, folder / "checkpoint"))
-    return table.read().drop("ended_at")
+    trades = trade_stream(spark, data_dir)
+    sessions.session_job(trades, table, folder / "checkpoint").drain()
+    return table.read().drop("filed_at")
 
 
 def stream_ingest_health(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
@@ -128,24 +138,24 @@ def stream_ingest_health(spark: SparkSession, data_dir: str, home: str | None =
     """
     folder = workspace(spark, home)
     table = KeyedTable(folder / "health", monitors.INGEST_HEALTH, ["minute_start"]).create()
-    frames, checkpoint = Backlog(spark, data_dir, "raw_frames"), folder / "checkpoint"
-    frames.drain(monitors.ingest_health_job(frames.stream(), table, checkpoint, lateness=None))
+    frames, checkpoint = stream_dataset(spark, data_dir, "raw_frames"), folder / "checkpoint"
+    monitors.ingest_health_job(frames, table, checkpoint, lateness=None).drain()
     return table.read()
 
 
 def stream_online_anomaly_model(
-    spark: SparkSession, data_dir: str, stopped_at: datetime = STOPPED_AT
+    spark: SparkSession, data_dir: str, stopped_at: datetime = STOPPED_AT, home: str | None = None
 ) -> DataFrame:
     """Score each closed bar before the model learns from it, with a stop and restart on the way.
 
     One row per closed bar, with the swing expected for its symbol and number of trades, and how far
     above that it lies. Because scoring comes first, every score is out of sample.
     """
-    home = workspace(spark)
-    model = KeyedTable(home / "model", online.MODEL, ["symbol"]).create()
-    scores = AppendTable(home / "scores", online.SCORE).create()
-    replay = Replay.cut_at(bar_inputs(spark, data_dir), [stopped_at])
-    job = online_model_job(replay.stream(), model, scores, home / "checkpoint")
+    folder = workspace(spark, home)
+    model = KeyedTable(folder / "model", online.MODEL, ["symbol"]).create()
+    scores = AppendTable(folder / "scores", online.SCORE).create()
+    replay = Replay.cut_at(bar_inputs(spark, data_dir), folder, [stopped_at])
+    job = online_model_job(replay.stream(), model, scores, folder / "checkpoint")
     replay.drain(job, through=0)
     replay.drain(job, through=1)
     return scores.read()

@@ -50,6 +50,16 @@ def category_turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.category_rollup(trade_records(spark, data_dir), listed_assets(spark, data_dir))
 
 
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An equal-weighted price index per category, so that whole categories compare on one chart.
+
+    Each minute moves the index by the geometric mean of the price ratios of the symbols that have a
+    bar in that minute and in the one before. It starts at 100 and stands still over gaps.
+    """
+    bars, assets = stored_bars(spark, data_dir), listed_assets(spark, data_dir)
+    return price_stats.category_indexes(bars, assets)
+
+
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's five biggest gainers and losers.
 

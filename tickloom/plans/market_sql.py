@@ -156,3 +156,19 @@ SELECT symbol, min(member) AS group_symbol, count(*) AS group_size,
        (SELECT count(*) FROM links l WHERE l.symbol = r.symbol) AS link_count
 FROM reached r GROUP BY symbol
 """
+
+CATEGORY_PRICE_INDEX = f"""
+WITH prices AS {_PRICES}, minutes AS (
+    SELECT coalesce(a.category, 'unknown') AS category, b.window_start, count(*) AS member_count,
+           count(*) FILTER (b.price > e.price) AS rising_count,
+           count(*) FILTER (b.price < e.price) AS falling_count,
+           geomean(b.price / e.price) AS minute_ratio
+    FROM prices b
+    JOIN prices e ON e.symbol = b.symbol AND e.window_start = b.window_start - INTERVAL 1 MINUTE
+    LEFT JOIN {LISTED_ASSETS} a ON a.symbol = b.symbol
+    GROUP BY ALL
+)
+SELECT *, 100 * product(minute_ratio) OVER (PARTITION BY category ORDER BY window_start)
+              AS index_level
+FROM minutes
+"""

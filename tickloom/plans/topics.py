@@ -1,23 +1,30 @@
 """Writing, reading, migrating and auditing topics of binary messages."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.avro import RecordSchema, record_fields
+from tickloom.functions.avro import record_fields
 from tickloom.functions.columns import named
+from tickloom.functions.record_schema import RecordSchema, with_optional_text
 from tickloom.jobs import topics as jobs
+from tickloom.jobs.registry import register_schema
 from tickloom.operators import messages, topic_audit
 from tickloom.operators.ordering import with_position
+from tickloom.operators.premium import spot_premiums
 from tickloom.plans.ingest import WRITE_SCHEMA_ID
 from tickloom.plans.inputs import trade_records, workspace
-from tickloom.schemas import MESSAGE_POSITION
+from tickloom.schemas import MESSAGE_POSITION, REJECTED_FRAME
 from tickloom.sources import registry
 from tickloom.sources.datasets import read_dataset, stream_dataset
 from tickloom.sources.tables import AppendTable
 from tickloom.sources.topics import TRADE_TOPIC, FolderTopic, captured_topic
 from tickloom.streaming.job import StreamJob
+from tickloom.streaming.producer import producer_job
 
 MIXED_TOPIC = "margin_trades"
+ROLLOUT_AT = datetime(2024, 5, 15, 1, tzinfo=UTC)
 
 
 def replay_trades_to_topic(
@@ -103,6 +110,54 @@ def topic_schema_migrate(
     return target.read().select(*MESSAGE_POSITION, old_schema_id, _key_hex(), _value_hex())
 
 
+def optional_field_rollout(
+    spark: SparkSession,
+    data_dir: str,
+    field: str = "venue",
+    switch_at: datetime = ROLLOUT_AT,
+    home: str | None = None,
+) -> DataFrame:
+    """Add an optional text field to the trade schema while the topic is in use.
+
+    Frames received before the switch are published under the present version, and the rest under
+    the new one, which goes into the home's copy of the registry. One consumer then reads the whole
+    topic in the new shape, where older messages lack the field.
+    """
+    folder, versions = workspace(spark, home), _versions(spark, data_dir)
+    topic, own_registry = FolderTopic(folder / "topics", TRADE_TOPIC), folder / "registry"
+    quarantine = AppendTable(folder / "rejected_frames", REJECTED_FRAME).create()
+
+    def publish(received: Column, schema: RecordSchema, checkpoint: str) -> None:
+        frames = stream_dataset(spark, data_dir, "raw_frames").where(received)
+        producer_job(frames, topic, schema, quarantine, folder / "checkpoints" / checkpoint).drain()
+
+    is_early = F.col("received_at") < switch_at
+    publish(is_early, registry.newest_schema(versions, TRADE_TOPIC), "before")
+    versions.write.parquet(own_registry.uri, mode="ignore")
+    text = with_optional_text(registry.newest_schema_text(versions, TRADE_TOPIC), field)
+    publish(~is_early, register_schema(own_registry, TRADE_TOPIC, text), "after")
+
+    history = registry.schema_history(registry.read_registry(spark, own_registry.uri), TRADE_TOPIC)
+    trade = "symbol", "price_text", "quantity_text", "trade_time_ms", field
+    records = messages.resolve_messages(topic.subscribe(), history).select(
+        F.col("log_offset").alias("frame_id"), "writer_schema_id", _value_hex(), *trade
+    )
+    consumed = AppendTable(folder / "consumed", records.schema).create()
+    StreamJob(records, consumed.append, folder / "checkpoints" / "consumer", "append").drain()
+    return consumed.read()
+
+
+def margin_spot_premium(
+    spark: SparkSession, data_dir: str, margin: str = MIXED_TOPIC, spot: str = TRADE_TOPIC
+) -> DataFrame:
+    """Price every margin trade against its symbol's last spot trade.
+
+    A large premium over a fresh spot price shows that the two topics disagree; one over an old
+    price may only show a quiet spot market, which ``spot_age_ms`` tells.
+    """
+    return spot_premiums(*(schema_evolution_read(spark, data_dir, name) for name in (margin, spot)))
+
+
 def wire_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the header bytes that consumers skip against the schema registry.
 

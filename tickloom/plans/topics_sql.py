@@ -1,6 +1,7 @@
 """The results of the topic plans in DuckDB SQL, which reads and writes records as hex text."""
 
-from tickloom.plans.inputs_sql import TYPED_TRADES
+from tickloom.plans.ingest_sql import PAYLOAD_FIELDS, TRADE_COERCE
+from tickloom.plans.inputs_sql import TYPED_TRADES, positive, timed
 
 # The layouts registered for the two trade topics, as (column, type) in wire order.
 _SIX_FIELDS = [
@@ -73,7 +74,7 @@ _SIX_COLUMNS = ", ".join(name for name, _ in _SIX_FIELDS)
 _NEWEST_COLUMNS = ", ".join(name for name, _ in _WITH_TRADE_NO)
 
 SPOT_TRADES = _decoded(f"(SELECT DISTINCT * FROM {_SPOT_MESSAGES})", _SIX_FIELDS)
-_MARGIN_TRADES = f"""(
+MARGIN_TRADES = f"""(
     SELECT *, -1 AS trade_no, '' AS venue FROM {_decoded(_margin_messages(7), _SIX_FIELDS)}
     UNION ALL BY NAME SELECT *, -1 AS trade_no FROM {_decoded(_margin_messages(8), _WITH_VENUE)}
     UNION ALL BY NAME FROM {_decoded(_margin_messages(300), _WITH_TRADE_NO)}
@@ -124,14 +125,14 @@ SELECT partition_id, log_offset,
             WHEN m.schema_id NOT IN (7, 8, 300) THEN 'unknown_schema'
             WHEN symbol IS NULL THEN 'corrupt' ELSE 'ok' END AS status,
        t.schema_id AS writer_schema_id, {_NEWEST_COLUMNS}
-FROM {_RECORDS} m LEFT JOIN {_MARGIN_TRADES} t USING (partition_id, log_offset)
+FROM {_RECORDS} m LEFT JOIN {MARGIN_TRADES} t USING (partition_id, log_offset)
 WHERE m.topic = 'margin_trades'
 """
 
 TOPIC_SCHEMA_MIGRATE = f"""
 SELECT partition_id, log_offset, schema_id AS old_schema_id, hex(message_key) AS key_hex,
        {_encoded(300, _WITH_TRADE_NO)} AS value_hex
-FROM {_MARGIN_TRADES}
+FROM {MARGIN_TRADES}
 """
 
 WIRE_HEADER_STRIP = f"""
@@ -195,3 +196,34 @@ SELECT topic, partition_id, sum(records)::BIGINT AS message_count,
        coalesce(max(records) FILTER (key IS NOT NULL), 0) AS top_key_count
 FROM keys JOIN fetches USING (topic, partition_id) GROUP BY topic, partition_id, fetched
 """
+
+OPTIONAL_FIELD_ROLLOUT = f"""
+SELECT arrival_id AS frame_id, if(is_new, new_id, 7) AS writer_schema_id,
+       printf('00%08X', writer_schema_id) || ({_encoded(0, _SIX_FIELDS)})[11:]
+           || CASE WHEN NOT is_new THEN '' WHEN sent IS NULL THEN '00'
+                   ELSE '02' || {_varint("strlen(sent)")} || hex(sent) END AS value_hex,
+       symbol, price_text, quantity_text, trade_time_ms, if(is_new, sent, NULL) AS venue
+FROM (SELECT *, received_at >= TIMESTAMPTZ '2024-05-15 01:00:00+00' AS is_new FROM ({TRADE_COERCE}))
+LEFT JOIN (
+    SELECT frame_id AS arrival_id, text AS sent FROM {PAYLOAD_FIELDS}
+    WHERE name = 'venue' AND kind = 'VARCHAR'
+) USING (arrival_id), (SELECT max(schema_id) + 1 AS new_id FROM schema_versions)
+"""
+
+
+def _sound(records: str) -> str:
+    return f"(FROM {timed(records)} WHERE {positive('price')} AND {positive('quantity')})"
+
+
+MARGIN_SPOT_PREMIUM = f"""
+WITH spot AS (
+    FROM {_sound(SPOT_TRADES)} WHERE hex(message_value)[:10] IN ('0000000003', '0000000007')
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, trade_time_ms ORDER BY partition_id DESC, log_offset DESC) = 1
+)
+SELECT m.partition_id, m.log_offset, m.symbol, m.trade_time_ms, m.price AS margin_price,
+       s.price AS spot_price, m.trade_time_ms - s.trade_time_ms AS spot_age_ms,
+       ((m.price - s.price) / s.price) * 100 AS premium_pct
+FROM {_sound(MARGIN_TRADES)} m
+ASOF LEFT JOIN spot s ON m.symbol = s.symbol AND m.trade_time_ms >= s.trade_time_ms
+"""

@@ -71,15 +71,25 @@ class CassandraBarTable:
         return self
 
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> bool:
-        rows.select(*BAR.names).writeTo(self.identifier).append()
+        to_table_rows(rows).writeTo(self.identifier).append()
         return True
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        bars = self.spark.table(self.identifier).select(*BAR.names)
-        if start is not None:
-            bars = bars.where(F.col("window_start") >= start)
-        return bars if end is None else bars.where(F.col("window_start") <= end)
+        return from_table_rows(self.spark.table(self.identifier), start, end)
 
     def truncate(self) -> None:
         nothing = self.spark.createDataFrame([], BAR)
         nothing.writeTo(self.identifier).option("confirm.truncate", "true").overwrite(F.lit(True))
+
+
+def to_table_rows(bars: DataFrame) -> DataFrame:
+    """Exactly the table's columns. Nulls are written too, since a bar replaces the last whole."""
+    return bars.select(*BAR.names).to(BAR)
+
+
+def from_table_rows(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    """Bars in their usual column order, which Cassandra does not keep, from start through end."""
+    bars = rows.select(*BAR.names)
+    if start is not None:
+        bars = bars.where(F.col("window_start") >= start)
+    return bars if end is None else bars.where(F.col("window_start") <= end)

@@ -7,6 +7,8 @@ from tickloom import schemas
 
 # Enough to keep a large cluster busy, and little enough to redo after a failure.
 BATCH_BYTES = 512 * 1024**3
+# By default a file stream skips files that are a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 DATASETS = {
     "raw_frames": schemas.FRAME,
@@ -49,4 +51,4 @@ def follow_files(
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
     parent, slash, name = uri.rstrip("/").rpartition("/")
-    return reader.load(f"{parent}{slash}{{{name}}}")
+    return reader.options(**ANY_FILE_AGE).load(f"{parent}{slash}{{{name}}}")

@@ -1,34 +1,62 @@
 """Frames that a feed client has landed as files.
 
 ``parquet`` and ``json`` files hold frame_id, received_at and frame_text. ``text`` files hold one
-bare frame per line; those frames have no id, and count as received when their file was written.
+bare frame per line; those frames are numbered here, and count as received when their file was
+written.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import named
 from tickloom.schemas import FRAME, STRING, schema_of
-from tickloom.sources.datasets import follow_files
+from tickloom.sources.datasets import BATCH_BYTES, follow_files
 
 FORMATS = ("parquet", "json", "text")
 
+_BATCH_TIME = "batch_time"
+_ROWS_PER_TASK = 2**33
+
 
 def read_frames(
-    spark: SparkSession, uri: str, file_format: str = "parquet", streaming: bool = False
+    spark: SparkSession,
+    uri: str,
+    file_format: str = "parquet",
+    streaming: bool = False,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """The frames in a file or folder, as a batch or as a stream that follows new files."""
+    """The frames in a file or folder, as a batch or as a stream that follows new files.
+
+    A stream cannot number its rows, so text frames get their ids from :func:`number_lines`.
+    """
     if file_format not in FORMATS:
         raise ValueError(f"frames can be landed as {', '.join(FORMATS)}, not as {file_format}")
     schema = schema_of(value=STRING) if file_format == "text" else FRAME
     reader = (spark.readStream if streaming else spark.read).format(file_format).schema(schema)
-    rows = follow_files(reader, uri) if streaming else reader.load(uri)
+    rows = follow_files(reader, uri, batch_bytes) if streaming else reader.load(uri)
     if file_format != "text":
         return rows
-    return rows.select(
+    frames = rows.select(
         *named(
-            frame_id=F.lit(None).cast("long"),
+            frame_id=F.lit(None).cast("long") if streaming else F.monotonically_increasing_id(),
             received_at="_metadata.file_modification_time",
             frame_text="value",
         )
     )
+    return frames.withColumn(_BATCH_TIME, F.current_timestamp()) if streaming else frames
+
+
+def number_lines(batch: DataFrame) -> DataFrame:
+    """Give a cached micro-batch of text frames unique ids in line order. Others keep theirs.
+
+    Ids count up from the batch's time in nanoseconds, which the checkpoint keeps for a retry. No
+    batch reads a frame per nanosecond, so the next one starts higher.
+    """
+    if _BATCH_TIME not in batch.columns:
+        return batch
+    task = F.spark_partition_id()
+    sizes = dict(batch.groupBy(task).count().collect())
+    starts = np.cumsum([0, *(sizes.get(number, 0) for number in range(max(sizes, default=0)))])
+    line = F.get(F.lit(starts), task) + F.monotonically_increasing_id() % _ROWS_PER_TASK
+    return batch.withColumn("frame_id", F.unix_micros(_BATCH_TIME) * 1000 + line).drop(_BATCH_TIME)

@@ -3,10 +3,15 @@
 A table is a folder of numbered *loads*. Each load is written aside and renamed into place, so a
 reader sees all of it or none, and it carries its writer's id, so writing it again does nothing.
 A load can stand in for earlier ones, which is how a table is replaced, truncated or compacted.
-Files are never changed or removed: a DataFrame keeps reading the loads it started with.
+
+Files are never changed. A writer removes the loads that it wrote itself once they have been
+superseded for ``retention``, so a DataFrame can go on reading its loads for at least that long.
 """
 
+import time
 from collections.abc import Callable, Sequence
+from datetime import timedelta
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -15,7 +20,10 @@ from pyspark.sql import functions as F
 from tickloom.sources.storage import Location, unique_name
 
 LOAD = "load"
+RETENTION = timedelta(hours=1)
+
 _WIDTH = 10
+_FRESH_START = "fresh."
 
 Writer = Callable[[Location], None]
 
@@ -36,6 +44,10 @@ class Load(NamedTuple):
         number, span, load_id = folder_name.removeprefix(f"{LOAD}=").split("-", 2)
         return cls(int(number), int(span), load_id)
 
+    @property
+    def starts_afresh(self) -> bool:
+        return self.load_id.startswith(_FRESH_START)
+
     def covers(self, earlier: "Load") -> bool:
         """Loads of two writers that raced for one number do not cover each other."""
         return self.span > earlier.span and self.number - self.span <= earlier.number - earlier.span
@@ -44,47 +56,65 @@ class Load(NamedTuple):
 class LoadFolder:
     """The loads of one table, whatever their file format."""
 
-    def __init__(self, location: Location):
+    def __init__(self, location: Location, retention: timedelta = RETENTION):
         self.location = location
+        self._retention = retention
+        # The loads written through this object, and since when each has been superseded.
+        self._written: dict[Load, float | None] = {}
 
     def loads(self) -> list[Load]:
         return [Load.parse(name) for name in self.location.names() if name.startswith(f"{LOAD}=")]
 
     def live(self, before: str | None = None) -> list[Load]:
         """The loads that make up the table now, or that did just before the given load."""
-        live: list[Load] = []
-        for load in self.loads():
-            if load.load_id == before:
-                break
-            while live and load.covers(live[-1]):
-                live.pop()
-            live.append(load)
-        return live
+        return live_loads(list(takewhile(lambda load: load.load_id != before, self.loads())))
 
     def uri_of(self, load: Load) -> str:
         return f"{self.location}/{load.folder_name}"
 
     def superseded_uris(self) -> list[str]:
-        """The folders that new readers no longer open, for a retention policy to clear away."""
+        """The folders that new readers no longer open, such as those left by earlier writers."""
         loads = self.loads()
-        live = set(self.live())
+        live = set(live_loads(loads))
         return [self.uri_of(load) for load in loads if load not in live]
 
-    def commit(self, write: Writer, load_id: str | None = None, replace: bool = False) -> bool:
-        """Let ``write`` fill a new load. False, and no call, if that id is committed already."""
-        if load_id is not None and any(load.load_id == load_id for load in self.loads()):
-            return False
+    def commit(self, write: Writer, load_id: str | None = None) -> list[Load] | None:
+        """Let ``write`` fill a new load, and return all loads. One without files is left out.
+
+        Returns None, and makes no call, if that id was committed since the table was last replaced.
+        """
+        if load_id is not None:
+            recent = takewhile(lambda load: not load.starts_afresh, reversed(self.loads()))
+            if any(load.load_id == load_id for load in recent):
+                return None
+        draft = self.draft(write)
+        loads = self.loads()
+        if all(name.startswith(("_", ".")) for name in draft.names()):
+            draft.remove()
+            return loads
+        return [*loads, self._place(draft, Load(_newest(loads) + 1, 1, load_id or unique_name()))]
+
+    def replace(self, write: Writer) -> None:
+        """Let ``write`` fill a load that stands in for all before it."""
         draft = self.draft(write)
         number = self.newest_number() + 1
-        load = Load(number, number if replace else 1, load_id or unique_name())
-        draft.move_to(self.location / load.folder_name)
-        return True
+        self._place(draft, Load(number, number, _FRESH_START + unique_name()))
 
-    def commit_in_place_of(self, loads: Sequence[Load], write: Writer) -> None:
+    def commit_in_place_of(self, loads: Sequence[Load], write: Writer) -> Load:
         """Let ``write`` fill a stand-in for these loads. Loads added meanwhile stay after it."""
         span = loads[-1].number - loads[0].number + loads[0].span
-        load = Load(loads[-1].number, span, unique_name())
-        self.draft(write).move_to(self.location / load.folder_name)
+        return self._place(self.draft(write), Load(loads[-1].number, span, unique_name()))
+
+    def clear_expired(self, loads: Sequence[Load]) -> None:
+        """Remove this writer's long superseded loads. The newest stays, as it may be retried."""
+        live, now = set(live_loads(loads)), time.monotonic()
+        for load, since in list(self._written.items()):
+            if load in live or load.starts_afresh or load.number == _newest(loads):
+                continue
+            self._written[load] = since = since or now
+            if now - since >= self._retention.total_seconds():
+                (self.location / load.folder_name).remove()
+                del self._written[load]
 
     def draft(self, write: Writer) -> Location:
         """A folder filled by ``write`` that no reader sees."""
@@ -93,9 +123,28 @@ class LoadFolder:
         return draft
 
     def newest_number(self) -> int:
-        return max((load.number for load in self.loads()), default=0)
+        return _newest(self.loads())
+
+    def _place(self, draft: Location, load: Load) -> Load:
+        draft.move_to(self.location / load.folder_name)
+        self._written[load] = None
+        return load
+
+
+def live_loads(loads: Sequence[Load]) -> list[Load]:
+    """Those of the loads, given in order, for which no later one stands in."""
+    live: list[Load] = []
+    for load in loads:
+        while live and load.covers(live[-1]):
+            live.pop()
+        live.append(load)
+    return live
 
 
 def load_number() -> Column:
     """The number of the load that a row was read from."""
     return F.substring(LOAD, 1, _WIDTH).cast("long")
+
+
+def _newest(loads: Sequence[Load]) -> int:
+    return loads[-1].number if loads else 0

@@ -44,7 +44,7 @@ class SharedMetadata:
 
     def publish(self, assets: DataFrame) -> None:
         writer = assets.select(*ASSET.names).write.options(**_DIALECT)
-        self._editions.commit(lambda draft: writer.csv(draft.uri), replace=True)
+        self._editions.replace(lambda draft: writer.csv(draft.uri))
 
     def read(self) -> DataFrame:
         location = self._editions.location

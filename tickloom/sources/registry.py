@@ -5,7 +5,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.avro import RecordSchema
+from tickloom.functions.record_schema import RecordSchema
 from tickloom.schemas import SCHEMA_VERSION, TRADE_FIELDS, TRADE_RECORD
 
 VALUE_SUFFIX = "-value"
@@ -61,6 +61,10 @@ def newest_schema(versions: DataFrame, topic: str) -> RecordSchema:
     return RecordSchema.parse(*_registered(versions, topic)[-1])
 
 
+def newest_schema_text(versions: DataFrame, topic: str) -> str:
+    return _registered(versions, topic)[-1][1]
+
+
 def _parse_or_blank(schema_id: int, text: str) -> RecordSchema:
     try:
         return RecordSchema.parse(schema_id, text)

@@ -10,7 +10,6 @@ from functools import cached_property
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-_SCRATCH_PREFIX = "tickloom-scratch-"
 _scoped_folders: ContextVar[list["Location"] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -36,19 +35,6 @@ class Location:
         """The full URI, with the scheme and host that the cluster would assume."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
-    def is_mounted(self) -> bool:
-        """Whether this is a path of the operating system, not of HDFS or an object store."""
-        return self._files.getUri().getScheme() == "file"
-
-    def is_scratch(self) -> bool:
-        """Whether this lies in a :func:`scratch_folder`, and so ends with the application."""
-        return f"/{_SCRATCH_PREFIX}" in self.uri
-
-    def size(self) -> int:
-        """The bytes in and below all files and folders that this path or pattern matches."""
-        matches = self._files.globStatus(self._path) or []
-        return sum(self._files.getContentSummary(m.getPath()).getLength() for m in matches)
-
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -67,6 +53,10 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
+    def remove(self) -> None:
+        """Delete this folder and all in it. Only for one that this application made."""
+        self._files.delete(self._path, True)
+
     def remember(self, name: str, text: str) -> str:
         """Keep a short note in this folder unless it has one, and return the one it has."""
         note = self / name
@@ -106,7 +96,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
 
     It is removed when the enclosing :func:`scratch_scope` ends, or else with the application.
     """
-    folder = Location(spark, f"{_shared_root(spark)}/{_SCRATCH_PREFIX}{purpose}-{unique_name()}")
+    folder = Location(spark, f"{_shared_root(spark)}/tickloom-scratch-{purpose}-{unique_name()}")
     folder.make_folder()
     scope = _scoped_folders.get()
     if scope is None:
@@ -126,7 +116,7 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _scoped_folders.reset(token)
         for folder in folders:
-            folder._files.delete(folder._path, True)
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Parquet tables made of atomic loads, so that a retried write is harmless."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -10,22 +10,29 @@ from pyspark.sql.types import DateType, StructType
 
 from tickloom.functions.times import utc_date
 from tickloom.schemas import BOOLEAN, STRING, columns_of, schema_of
-from tickloom.session import shuffle_partitions
-from tickloom.sources.loads import LOAD, Load, LoadFolder, Writer, load_number
+from tickloom.sources.datasets import ANY_FILE_AGE
+from tickloom.sources.loads import (
+    LOAD,
+    RETENTION,
+    Load,
+    LoadFolder,
+    Writer,
+    live_loads,
+    load_number,
+)
 from tickloom.sources.storage import Location
 
 FOLD_LOADS = 32
 
 _DAY = "load_day"
 _DELETED = "is_deleted"
-_HARMLESS_FILES_PER_DAY = 12
 
 
 class _Table:
-    def __init__(self, location: Location, schema: StructType):
+    def __init__(self, location: Location, schema: StructType, retention: timedelta = RETENTION):
         self.location = location
         self.schema = schema_of(**columns_of(schema))
-        self.folder = LoadFolder(location)
+        self.folder = LoadFolder(location, retention)
 
     def create(self) -> Self:
         """Declare the table if it is absent. Fails if it exists with other columns."""
@@ -65,7 +72,7 @@ class AppendTable(_Table):
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Add the rows, unless a load with that id is there. Returns whether they were added."""
         writer = self._conform(rows).write.partitionBy(*self.partition_by)
-        return self.folder.commit(lambda draft: writer.parquet(draft.uri), load_id)
+        return self.folder.commit(lambda draft: writer.parquet(draft.uri), load_id) is not None
 
     def append_or_reject(self, rows: DataFrame, rejects: "AppendTable", where: Column) -> None:
         """Add rows here, or to ``rejects`` where the condition holds, computing them only once.
@@ -91,8 +98,16 @@ class AppendTable(_Table):
         """Those of the rows whose key the table does not hold yet."""
         return rows.join(self.read().select(*key), list(key), "left_anti")
 
-    def read(self) -> DataFrame:
-        return self._scan(self.folder.live(), self._stored).select(*self.schema.names)
+    def read(self, load_column: str | None = None) -> DataFrame:
+        """All rows, optionally with the number of the load that brought each."""
+        numbers = [load_number().alias(load_column)] if load_column else []
+        return self._scan(self.folder.live(), self._stored).select(*self.schema.names, *numbers)
+
+    def nudge(self) -> None:
+        """Add a file without rows, so that a stream which follows the table runs one more batch."""
+        nothing = self._scan([], self.schema).drop(*self.partition_by)
+        folders = "".join(f"/{name}=0" for name in self.partition_by)
+        self.folder.commit(lambda draft: nothing.write.parquet(draft.uri + folders))
 
     def read_stream(self, latest_for: Location | None = None) -> DataFrame:
         """Follow the table from its first load.
@@ -100,7 +115,8 @@ class AppendTable(_Table):
         Given a stream's checkpoint as ``latest_for``, skip the loads that were there when that
         checkpoint was first used. A restart from the checkpoint skips nothing more.
         """
-        rows = self.location.spark.readStream.schema(self._stored).parquet(self.location.uri)
+        reader = self.location.spark.readStream.schema(self._stored).options(**ANY_FILE_AGE)
+        rows = reader.parquet(self.location.uri)
         if latest_for is not None:
             skipped = latest_for.remember("start_after", str(self.folder.newest_number()))
             rows = rows.where(load_number() > int(skipped))
@@ -123,13 +139,15 @@ class KeyedTable(_Table):
         key: Sequence[str],
         time_key: str | None = None,
         fold_loads: int = FOLD_LOADS,
+        retention: timedelta = RETENTION,
     ):
         if time_key is not None and time_key not in key:
             raise ValueError(f"the time key {time_key} must be part of the key")
-        super().__init__(location, schema)
+        super().__init__(location, schema, retention)
         self.key = list(key)
         self._time_key = time_key
         self._fold_loads = fold_loads
+        self._changed_columns = [*self.schema.names, _DELETED]
         folders = {LOAD: STRING, **({_DAY: DateType()} if time_key else {})}
         self._stored = schema_of(**columns_of(self.schema), **{_DELETED: BOOLEAN}, **folders)
 
@@ -144,17 +162,18 @@ class KeyedTable(_Table):
         if delete is not None:
             tombstones = delete.select(*self.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        is_new = self.folder.commit(self._writer(changes), load_id)
-        self._fold_newest_loads()
-        return is_new
+        loads = self.folder.commit(self._writer(changes), load_id)
+        if loads is not None:
+            self.folder.clear_expired(self._fold_newest(loads))
+        return loads is not None
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows, one per key, the whole table."""
-        self.folder.commit(self._bulk_writer(self._as_changes(rows)), replace=True)
+        self.folder.replace(self._bulk_writer(self._as_changes(rows)))
 
     def truncate(self) -> None:
         """Empty the table and keep its columns."""
-        self.folder.commit(Location.make_folder, replace=True)
+        self.folder.replace(Location.make_folder)
 
     def compact(self) -> None:
         """Fold all revisions into one load, which reads without a shuffle. Writers may go on."""
@@ -183,6 +202,18 @@ class KeyedTable(_Table):
         keys = self._with_day(keys.select(*self.key))
         return self._current(before, lambda rows: rows.join(keys, keys.columns, "left_semi"))
 
+    def read_days(self, days: Sequence[date]) -> DataFrame:
+        """The current rows whose time key lies on one of these UTC days."""
+        return self._current(None, lambda rows: rows.where(F.col(_DAY).isin(*days)))
+
+    def read_since(self, number: int) -> DataFrame:
+        """The current rows, with the ``origin`` kept, replaced or added since that load number."""
+        is_old = F.col(LOAD) <= number
+        was_absent = F.coalesce(F.max_by(_DELETED, F.when(is_old, F.col(LOAD))), F.lit(True))
+        origin = F.when(F.every(is_old), "kept").when(was_absent, "added").otherwise("replaced")
+        rows = self._resolved(self._scan(self.folder.live(), self._stored), origin.alias("origin"))
+        return rows.where(~F.col(_DELETED)).select(*self.schema.names, "origin")
+
     def _current(self, before: str | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         changes = self._latest(self.folder.live(before), narrow)
         return changes.where(~F.col(_DELETED)).select(*self.schema.names)
@@ -191,19 +222,22 @@ class KeyedTable(_Table):
         self, loads: Sequence[Load], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
         """Each key's last change in these loads, which may be its removal."""
-        columns = [*self.schema.names, _DELETED]
         rows = narrow(self._scan(loads, self._stored))
-        if len(loads) > 1:
-            last = [F.max_by(name, LOAD).alias(name) for name in columns if name not in self.key]
-            rows = rows.withColumn(LOAD, load_number()).groupBy(*self.key).agg(*last)
-        return rows.select(*columns)
+        return (self._resolved(rows) if len(loads) > 1 else rows).select(*self._changed_columns)
+
+    def _resolved(self, rows: DataFrame, *extra: Column) -> DataFrame:
+        values = [name for name in self._changed_columns if name not in self.key]
+        last = [F.max_by(name, LOAD).alias(name) for name in values]
+        return rows.withColumn(LOAD, load_number()).groupBy(*self.key).agg(*last, *extra)
 
-    def _fold_newest_loads(self) -> None:
+    def _fold_newest(self, loads: list[Load]) -> list[Load]:
+        """Fold while the newest loads are of one size, and return all loads."""
         while True:
-            newest = self.folder.live()[-self._fold_loads :]
+            newest = live_loads(loads)[-self._fold_loads :]
             if len(newest) < self._fold_loads or len({load.span for load in newest}) > 1:
-                return
-            self.folder.commit_in_place_of(newest, self._bulk_writer(self._latest(newest)))
+                return loads
+            write = self._bulk_writer(self._latest(newest))
+            loads = [*loads, self.folder.commit_in_place_of(newest, write)]
 
     def _as_changes(self, rows: DataFrame) -> DataFrame:
         return self._conform(rows).withColumn(_DELETED, F.lit(False))
@@ -215,20 +249,16 @@ class KeyedTable(_Table):
         if self._time_key is None:
             return lambda draft: changes.write.parquet(draft.uri)
         # In time order, row group statistics let a short look-back skip most of its day.
-        by_day = self._with_day(changes).sortWithinPartitions(_DAY, self._time_key)
-        return lambda draft: by_day.write.parquet(draft.uri, partitionBy=_DAY)
+        ordered = self._with_day(changes).sortWithinPartitions(_DAY, self._time_key)
+        return lambda draft: ordered.write.parquet(draft.uri, partitionBy=_DAY)
 
     def _bulk_writer(self, changes: DataFrame) -> Writer:
-        if self._time_key is not None:
-            changes = in_stretches(changes, list(dict.fromkeys([self._time_key, *self.key])))
-        return self._writer(changes)
+        return self._writer(by_day(changes, self._time_key) if self._time_key else changes)
 
 
-def in_stretches(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Give each task one stretch of a bulk load, in an order that starts with its time key.
+def by_day(rows: DataFrame, time_key: str = "window_start") -> DataFrame:
+    """Bring each day of a bulk load together, in as many tasks as its size needs.
 
     Otherwise every task of a wide job would add a small file to every day.
     """
-    if shuffle_partitions(rows.sparkSession) <= _HARMLESS_FILES_PER_DAY:
-        return rows
-    return rows.repartitionByRange(*order)
+    return rows.withColumn(_DAY, utc_date(time_key)).hint("rebalance", _DAY).drop(_DAY)

@@ -20,7 +20,11 @@ class Topic(Protocol):
     """What the producer and the aggregator need of a topic."""
 
     def publish(self, messages: DataFrame, load_id: str | None = None) -> bool:
-        """Send ``message_key`` and ``message_value``, each key's in ``sequence_no`` order."""
+        """Send ``message_key`` and ``message_value``, all of a key to one partition.
+
+        A folder topic keeps them in ``sequence_no`` order, and Kafka only among those that one task
+        sends. Bars go by trade time, so no busy key needs to pass through a single task.
+        """
 
     def subscribe(self, latest_for: Location | None = None) -> DataFrame:
         """Stream all messages, or for a new checkpoint in ``latest_for`` only those to come."""
@@ -83,25 +87,29 @@ class KafkaTopic:
         }
 
     def publish(self, messages: DataFrame, load_id: str | None = None) -> bool:
-        # Order is kept per task. Funnelling a busy key through one task would buy nothing, since
-        # bars go by trade time.
-        records = messages.sortWithinPartitions("sequence_no").select(
-            *named(key="message_key", value="message_value")
-        )
-        records.write.format("kafka").options(**self.write_options()).save()
+        to_kafka_records(messages).write.format("kafka").options(**self.write_options()).save()
         return True
 
     def subscribe(self, latest_for: Location | None = None) -> DataFrame:
         options = self.read_options(from_latest=latest_for is not None)
-        records = self.spark.readStream.format("kafka").options(**options).load()
-        return records.select(
-            *named(
-                partition_id=F.col("partition").cast("long"),
-                log_offset="offset",
-                message_key="key",
-                message_value="value",
-            )
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+
+
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    return messages.sortWithinPartitions("sequence_no").select(
+        *named(key="message_key", value="message_value")
+    )
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    return records.select(
+        *named(
+            partition_id=F.col("partition").cast("long"),
+            log_offset="offset",
+            message_key="key",
+            message_value="value",
         )
+    )
 
 
 def captured_topic(fetched: DataFrame, name: str) -> DataFrame:

@@ -12,15 +12,15 @@ from tickloom.functions.columns import ColumnOrName, named
 from tickloom.functions.swing import THRESHOLD_PCT, is_anomalous, swing_pct
 from tickloom.functions.times import MINUTE
 from tickloom.operators.bars import aggregate_windows, assign_windows, flag_anomalies, price_range
-from tickloom.operators.joins import broadcast_if_small, join_lookup
+from tickloom.operators.joins import join_lookup
 from tickloom.operators.ordering import has_busy_key, highest, lowest, total, with_preceding
 from tickloom.operators.trades import sound_trades, window_start
 from tickloom.schemas import BAR_KEY, BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from tickloom.sources.bar_tables import bar_table_at
-from tickloom.sources.storage import Location, materialize
+from tickloom.sources.storage import Location, cached, materialize
 from tickloom.sources.tables import AppendTable, KeyedTable
 from tickloom.streaming.bars import LATENESS, live_bars, with_lateness
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import StreamJob, lookup_job
 
 _KEY = {"window_start": TIMESTAMP, "symbol": STRING}
 _RANGE = {"trade_count": LONG, "high_price": DOUBLE, "low_price": DOUBLE}
@@ -55,14 +55,14 @@ def adaptive_alert_job(
     default_threshold: float = THRESHOLD_PCT,
 ) -> StreamJob:
     """Alert on each symbol's own threshold, as the table held it when the job was built."""
-    bars = (
-        live_bars(sound_trades(records), lateness)
-        .join(broadcast_if_small(thresholds.read()), "symbol", "left")
-        .withColumn("is_learned", F.isnotnull("threshold"))
-        .fillna(default_threshold, ["threshold"])
-    )
-    flagged = flag_anomalies(bars, F.col("threshold")).where("is_anomaly")
-    return StreamJob(flagged, alerts.upsert, checkpoint)
+
+    def flagged(bars: DataFrame) -> DataFrame:
+        bars = bars.withColumn("is_learned", F.isnotnull("threshold"))
+        bars = bars.fillna(default_threshold, ["threshold"])
+        return flag_anomalies(bars, F.col("threshold")).where("is_anomaly")
+
+    bars = live_bars(sound_trades(records), lateness)
+    return lookup_job(bars, materialize(thresholds.read()), flagged, alerts.upsert, checkpoint)
 
 
 def first_alert_job(
@@ -110,5 +110,9 @@ def first_alert_job(
         log.append(alerts, load_id)
         ranges.upsert(bars, load_id)
 
+    def parse_once(batch: DataFrame, load_id: str) -> None:
+        with cached(batch):
+            alert(batch, load_id)
+
     columns = window_start(), "symbol", "arrival_id", "received_at", "price"
-    return StreamJob(sound_trades(records).select(*columns), alert, checkpoint, mode="append")
+    return StreamJob(sound_trades(records).select(*columns), parse_once, checkpoint, mode="append")

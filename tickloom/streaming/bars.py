@@ -7,32 +7,27 @@ bar until the newest trade time seen is that far past the bar's end, and is drop
 
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.batches import is_first_copy
 from tickloom.functions.swing import THRESHOLD_PCT
 from tickloom.functions.times import MINUTE, interval
 from tickloom.operators.assets import resolve_assets
-from tickloom.operators.bars import COUNTED_BAR, aggregate_windows, assign_windows, finish_bars
-from tickloom.operators.joins import broadcast_if_small
+from tickloom.operators.bars import COUNTED_BAR, aggregate_windows, assign_windows, flag_anomalies
 from tickloom.operators.trades import ALLOWED_LEAD, is_future_dated, timed_trades
 from tickloom.schemas import ASSET, TIMESTAMP, TRADE_RECORD, columns_of, schema_of
 from tickloom.sources.bar_tables import BarTable
 from tickloom.sources.storage import Location, materialize
 from tickloom.sources.tables import AppendTable, KeyedTable
-from tickloom.streaming.job import LARGE_STATE, StreamJob
+from tickloom.streaming.job import StreamJob, lookup_job
 
 LATENESS = MINUTE
 BAR_CHANGE = schema_of(revised_at=TIMESTAMP, **columns_of(COUNTED_BAR))
 
-# Deduplication remembers every trade, and counting that state would double its lookups.
-_TRADE_STATE = {
-    **LARGE_STATE,
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def with_lateness(trades: DataFrame, lateness: timedelta | None) -> DataFrame:
     if lateness is None:
@@ -47,9 +42,6 @@ def live_bars(
     **extra: Column,
 ) -> DataFrame:
     """One-minute bars of a stream of typed trades. Those equal in ``identity`` count once."""
-    if identity:
-        needed = dict.fromkeys([*identity, "symbol", "price", "quantity", "trade_timestamp"])
-        trades = _thin_out_copies(trades.select(*needed), list(identity))
     windowed = assign_windows(with_lateness(trades, lateness))
     if identity:
         # Keyed on the window, a trade is remembered for exactly as long as its bar is open.
@@ -73,8 +65,8 @@ def bar_job(
 ) -> StreamJob:
     """The main job: upsert every bar a batch changed, open ones too, flagged and enriched."""
     bars = live_bars(timed_trades(records), lateness, identity)
-    finished = finish_bars(bars, broadcast_if_small(static_metadata(assets)), threshold)
-    return StreamJob(finished, table.upsert, checkpoint, settings=_TRADE_STATE if identity else {})
+    flag = partial(flag_anomalies, threshold=threshold)
+    return lookup_job(bars, static_metadata(assets), flag, table.upsert, checkpoint)
 
 
 def counted_bar_job(
@@ -94,8 +86,8 @@ def deduplicated_bar_job(
     lateness: timedelta | None = LATENESS,
 ) -> StreamJob:
     """Upsert bars in which records equal in all six fields count once."""
-    bars = live_bars(timed_trades(records), lateness, TRADE_RECORD.names)
-    return StreamJob(bars, table.upsert, checkpoint, settings=_TRADE_STATE)
+    trades = timed_trades(_thin_out_copies(records.select(*TRADE_RECORD.names)))
+    return StreamJob(live_bars(trades, lateness, TRADE_RECORD.names), table.upsert, checkpoint)
 
 
 def changelog_job(
@@ -136,7 +128,7 @@ def guarded_bar_jobs(
     )
 
 
-def _thin_out_copies(rows: DataFrame, identity: list[str]) -> DataFrame:
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
     """Drop copies within each Arrow batch.
 
     Streaming deduplication has no step before its shuffle, so a flood of one message would
@@ -144,9 +136,6 @@ def _thin_out_copies(rows: DataFrame, identity: list[str]) -> DataFrame:
     """
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch).select(identity).append_column("row", pa.arange(0, len(batch)))
-            firsts = keys.group_by(identity, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+        return (batch.filter(is_first_copy(batch.to_struct_array())) for batch in batches)
 
     return rows.mapInArrow(first_of_each, rows.schema)

@@ -1,37 +1,28 @@
 """A streaming computation together with its sink and its checkpoint."""
 
-import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import interval
-from tickloom.session import shuffle_partitions, temporary_settings
-from tickloom.sources.storage import Location, scratch_scope, unique_name
+from tickloom.operators.joins import fits_broadcast, join_salted
+from tickloom.session import temporary_settings
+from tickloom.sources.storage import Location, cached, scratch_scope, unique_name
 
-# Lets state outgrow memory. It is saved in the checkpoint all the same.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# Any job may meet a backlog that opens more bars than memory holds, and a checkpoint keeps its kind
+# of store for good. So this is the default, unless the session names another store.
 LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-# A mounted file system renames atomically, and Hadoop keeps checksums there already. Spark's
-# defaults would add checksum files of their own and start several processes for every rename.
-_MOUNTED_CHECKPOINT = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-_BACKLOG_BYTES_PER_PARTITION = 4 * 1024**2
-_LARGE_BACKLOG_BYTES = 256 * 1024**2
+BatchWriter = Callable[[DataFrame, str], bool | None]
 
 
 @dataclass(frozen=True)
@@ -43,7 +34,7 @@ class StreamJob:
     """
 
     rows: DataFrame
-    write: Callable[[DataFrame, str], bool | None]
+    write: BatchWriter
     checkpoint: Location
     mode: str = "update"
     settings: Mapping[str, str] = field(default_factory=dict)
@@ -51,30 +42,13 @@ class StreamJob:
     def with_settings(self, settings: Mapping[str, str]) -> "StreamJob":
         return replace(self, settings={**self.settings, **settings})
 
-    def sized_for(self, backlog: Location) -> "StreamJob":
-        """Fit the job's state to the files it has to catch up with.
-
-        A large backlog opens more bars at once than memory holds. A small one cannot fill all the
-        shuffle partitions, and adaptive execution does not merge those of a stream with state. As a
-        checkpoint keeps its partition count for good, only a throwaway one gets fewer.
-        """
-        size = backlog.size()
-        job = self.with_settings(LARGE_STATE) if size > _LARGE_BACKLOG_BYTES else self
-        if not self.checkpoint.is_scratch():
-            return job
-        filled = 1 + math.ceil(size / _BACKLOG_BYTES_PER_PARTITION)
-        partitions = min(filled, shuffle_partitions(self.rows.sparkSession))
-        return job.with_settings({"spark.sql.shuffle.partitions": str(partitions)})
-
     def start(self, every: timedelta = timedelta(0)) -> StreamingQuery:
         """Run until stopped, starting a batch at most this often."""
         return self._start(processingTime=interval(every))
 
     def drain(self) -> StreamingQuery:
-        """Process the input that is there now, and return the finished query."""
-        # Only an appending job has rows left to emit after its last input: the windows it closed.
-        job = self if self.mode == "append" else self.with_settings(NO_EMPTY_BATCHES)
-        query = job._start(availableNow=True)
+        """Process the input that is there now, evict what it closes, and return the ended query."""
+        query = self._start(availableNow=True)
         try:
             query.awaitTermination()
         finally:
@@ -91,8 +65,7 @@ class StreamJob:
                     batch.write.format("noop").mode("append").save()
 
         spark = self.rows.sparkSession
-        defaults = _MOUNTED_CHECKPOINT if self.checkpoint.is_mounted() else {}
-        unless_set = {key: spark.conf.get(key, value) for key, value in defaults.items()}
+        unless_set = {key: spark.conf.get(key, value) for key, value in LARGE_STATE.items()}
         with temporary_settings(spark, {**unless_set, **self.settings}):
             return (
                 self.rows.writeStream.queryName(self.checkpoint.uri)
@@ -104,6 +77,28 @@ class StreamJob:
             )
 
 
+def lookup_job(
+    bars: DataFrame,
+    lookup: DataFrame,
+    finish: Callable[[DataFrame], DataFrame],
+    write: BatchWriter,
+    checkpoint: Location,
+) -> StreamJob:
+    """A job that left-joins live bars to stored rows by symbol, then finishes and writes them.
+
+    A lookup too large to broadcast is joined batch by batch, with that batch's busy symbols spread.
+    """
+    if fits_broadcast(lookup):
+        joined = bars.join(F.broadcast(lookup), "symbol", "left")
+        return StreamJob(finish(joined), write, checkpoint)
+
+    def join_and_write(batch: DataFrame, load_id: str) -> None:
+        with cached(batch):
+            write(finish(join_salted(batch, lookup, ["symbol"], "window_start", "left")), load_id)
+
+    return StreamJob(bars, join_and_write, checkpoint)
+
+
 class Runs:
     """The successive checkpoints of one job. Starting afresh adds one and deletes none."""
 

@@ -5,15 +5,17 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.avro import RecordSchema
+from tickloom.functions.record_schema import RecordSchema
 from tickloom.operators.frames import (
     ACCEPTED,
     accepted_trades,
     check_contract,
     rejected_frames,
+    with_text_members,
     without_accepted_text,
 )
-from tickloom.operators.messages import trade_messages
+from tickloom.operators.messages import optional_text_columns, trade_messages
+from tickloom.sources.frames import number_lines
 from tickloom.sources.storage import Location, cached
 from tickloom.sources.tables import AppendTable
 from tickloom.sources.topics import Topic
@@ -34,21 +36,24 @@ def producer_job(
     """Publish the frames that meet the trade contract and quarantine the rest with a reason.
 
     Each batch's accepted and rejected counts are logged, and appear in the query's progress as
-    the observed metric ``frames``.
+    the observed metric ``frames``. The schema's optional text fields are filled from the frames.
     """
     if topic is None or schema is None:
         raise ValueError("the producer needs a topic and a write schema")
     is_accepted = F.col("verdict") == ACCEPTED
     counts = F.count_if(is_accepted).alias("accepted"), F.count_if(~is_accepted).alias("rejected")
+    optional = optional_text_columns(schema)
 
-    def route(checked: DataFrame, load_id: str) -> None:
-        with cached(checked):
-            accepted, rejected = checked.agg(*counts).first()
+    def route(batch: DataFrame, load_id: str) -> None:
+        with cached(batch):
+            accepted, rejected = batch.agg(*counts).first()
+            checked = number_lines(batch)
             if rejected:
                 quarantine.append(rejected_frames(checked), load_id)
             if accepted:
-                topic.publish(trade_messages(accepted_trades(checked), schema), load_id)
+                trades = accepted_trades(checked, *optional.values())
+                topic.publish(trade_messages(trades, schema), load_id)
         _log.info("load %s: %d frames accepted, %d rejected", load_id, accepted, rejected)
 
-    checked = without_accepted_text(check_contract(frames))
+    checked = without_accepted_text(check_contract(with_text_members(frames, optional)))
     return StreamJob(checked.observe(COUNTS, *counts), route, checkpoint, mode="append")

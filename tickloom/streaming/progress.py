@@ -1,14 +1,18 @@
 """What each micro-batch did to a job's state: the watermark, evictions and late drops."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickloom.functions.times import EPOCH
 from tickloom.schemas import LONG, TIMESTAMP, schema_of
+from tickloom.sources.storage import Location
+from tickloom.sources.tables import AppendTable
 
 _log = logging.getLogger(__name__)
 
@@ -27,6 +31,19 @@ class BatchReport(NamedTuple):
 BATCH_REPORT = schema_of(**dict.fromkeys(BatchReport._fields, LONG) | {"watermark": TIMESTAMP})
 
 
+class BatchLog(AppendTable):
+    """The reports on a job's batches, kept in the folder ``batch_reports`` of its home."""
+
+    def __init__(self, home: Location):
+        super().__init__(home / "batch_reports", BATCH_REPORT)
+        self.create()
+
+    def record(self, reports: Sequence[BatchReport]) -> None:
+        if reports:
+            rows = pa.Table.from_pylist([report._asdict() for report in reports])
+            self.append(self.location.spark.createDataFrame(rows).coalesce(1))
+
+
 class BatchWatcher:
     """Reports each finished batch of a query once."""
 

@@ -1,60 +1,62 @@
-"""Archived rows fed to a stream: all at once, or in slices that reproduce lateness and stops."""
+"""Archived rows fed to a stream in slices, which reproduces lateness and stops."""
 
+import math
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, floor_time
 from tickloom.session import temporary_settings
-from tickloom.sources.datasets import BATCH_BYTES, dataset_uri, stream_dataset
-from tickloom.sources.storage import Location, scratch_folder
+from tickloom.sources.storage import Location
 from tickloom.sources.tables import AppendTable
 from tickloom.streaming.job import NO_EMPTY_BATCHES, StreamJob
-from tickloom.streaming.progress import BatchReport, BatchWatcher
+from tickloom.streaming.progress import BatchLog, BatchReport, BatchWatcher
 
 # A split of an archive spans few slices, so a task can write them side by side without sorting.
 _UNSORTED_STAGING = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
-class Backlog:
-    """A dataset as a stream that a job reads to its present end."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, name: str):
-        self._dataset = spark, data_dir, name
-        self._location = Location(spark, dataset_uri(data_dir, name))
-
-    def stream(self, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-        return stream_dataset(*self._dataset, batch_bytes)
-
-    def drain(self, job: StreamJob) -> None:
-        """Run a job that reads :meth:`stream` until it has caught up."""
-        job.sized_for(self._location).drain()
-
-
 class Replay:
-    """Stages rows once, in parallel, by slice number, and releases the slices in that order."""
+    """Stages rows once, in parallel, by slice number, and releases the slices in that order.
+
+    Released rows stay in ``home``, beside the checkpoint that follows them. The rows' first column
+    identifies them, and another replay in the same home stages only those not released yet.
+    """
 
-    def __init__(self, rows: DataFrame, slice_no: Column):
-        self._folder = scratch_folder(rows.sparkSession, "replay")
-        self._staged = self._folder / "staged"
-        self._inbox = AppendTable(self._folder / "inbox", rows.schema).create()
+    def __init__(self, rows: DataFrame, slice_no: Column, home: Location):
+        self.batch_log = BatchLog(home)
+        self._inbox = AppendTable(home / "inbox", rows.schema).create()
+        sliced = self._inbox.absent(rows, rows.columns[:1]).withColumn("slice", slice_no)
         with temporary_settings(rows.sparkSession, _UNSORTED_STAGING):
-            rows.withColumn("slice", slice_no).write.partitionBy("slice").parquet(self._staged.uri)
+            self._staged = self._inbox.folder.draft(
+                lambda draft: sliced.write.parquet(draft.uri, partitionBy="slice")
+            )
         names = [name for name in self._staged.names() if name.startswith("slice=")]
         self._pending = deque(sorted(int(name.removeprefix("slice=")) for name in names))
 
     @classmethod
-    def by_period(cls, rows: DataFrame, period: timedelta = HOUR) -> "Replay":
-        """One slice for each period in which rows were received."""
-        return cls(rows, F.unix_seconds(floor_time("received_at", period)))
+    def by_period(cls, rows: DataFrame, home: Location, period: timedelta = HOUR) -> Self:
+        """One slice for each period in which rows were received, numbered by its first second."""
+        return cls(rows, F.unix_seconds(floor_time("received_at", period)), home)
 
     @classmethod
-    def cut_at(cls, rows: DataFrame, instants: Sequence[datetime]) -> "Replay":
+    def cut_at(cls, rows: DataFrame, home: Location, instants: Sequence[datetime]) -> Self:
         """Slice 0 was received before the first instant, slice 1 before the second, and so on."""
-        return cls(rows, sum((F.col("received_at") >= cut).cast("int") for cut in instants))
+        return cls(rows, sum((F.col("received_at") >= cut).cast("int") for cut in instants), home)
+
+    @classmethod
+    def in_arrival_order(cls, rows: DataFrame, home: Location, slice_rows: int) -> Self:
+        """Ranges of ``arrival_id`` with about so many rows each."""
+        slices = math.ceil(rows.count() / slice_rows)
+        shares = [number / slices for number in range(1, slices)]
+        cuts = rows.agg(F.approx_percentile("arrival_id", shares)).first()[0] if shares else []
+        passed = F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut < F.col("arrival_id"))
+        return cls(rows, F.size(passed), home)
 
     def stream(self, latest_for: Location | None = None) -> DataFrame:
         """The released rows; with a new checkpoint in ``latest_for``, only those to come."""
@@ -62,28 +64,67 @@ class Replay:
 
     def release_through(self, slice_no: int) -> None:
         while self._pending and self._pending[0] <= slice_no:
-            self._inbox.folder.commit((self._staged / f"slice={self._pending.popleft()}").move_to)
+            self._release_next()
 
     def drain(self, job: StreamJob, through: int) -> None:
         """Release the slices up to this one, and run a job until it has caught up with them."""
         self.release_through(through)
-        job.sized_for(self._folder).drain()
+        job.drain()
 
-    def play(self, job: StreamJob, flush: bool = False) -> list[BatchReport]:
+    def play(self, job: StreamJob, flush: bool = False) -> None:
         """Run a job that reads :meth:`stream`, giving each remaining slice a batch of its own.
 
         ``flush`` adds an empty batch, in which the last slice's watermark takes effect.
         """
-        # An empty batch between two slices would move the watermark early.
-        query = job.sized_for(self._folder).with_settings(NO_EMPTY_BATCHES).start()
-        watcher, reports = BatchWatcher(query), []
-        try:
+        with self._reporting() as reports, _stepping(job, self._inbox) as batches:
             while self._pending:
-                self.release_through(self._pending[0])
-                reports += watcher.wait()
+                self._release_next()
+                reports += batches.wait()
             if flush:
-                self._inbox.append(self._inbox.read().limit(0))
-                reports += watcher.wait()
+                self._inbox.nudge()
+                reports += batches.wait()
+
+    def play_through(self, first: StreamJob, link: AppendTable, second: StreamJob) -> Iterator[int]:
+        """As :meth:`play`, for a job that writes a table which a second job follows.
+
+        Yields each slice's number once both have had their batch for it, even an empty one.
+        """
+        with (
+            self._reporting() as reports,
+            _stepping(first, self._inbox) as first_batches,
+            _stepping(second, link) as second_batches,
+        ):
+            while self._pending:
+                linked, slice_no = link.folder.newest_number(), self._release_next()
+                first_batches.wait()
+                if link.folder.newest_number() == linked:
+                    link.nudge()
+                reports += second_batches.wait()
+                yield slice_no
+
+    def _release_next(self) -> int:
+        slice_no = self._pending.popleft()
+        self._inbox.folder.commit((self._staged / f"slice={slice_no}").move_to)
+        return slice_no
+
+    @contextmanager
+    def _reporting(self) -> Iterator[list[BatchReport]]:
+        reports: list[BatchReport] = []
+        try:
+            yield reports
         finally:
-            query.stop()
-        return reports
+            self.batch_log.record(reports)
+
+
+@contextmanager
+def _stepping(job: StreamJob, source: AppendTable) -> Iterator[BatchWatcher]:
+    """Run a job for the length of the block, having let it finish what an earlier run left."""
+    # An empty batch between two slices would move the watermark early.
+    job = job.with_settings(NO_EMPTY_BATCHES)
+    if source.folder.loads():
+        job.drain()
+    query = job.start()
+    try:
+        yield BatchWatcher(query)
+    finally:
+        query.stop()

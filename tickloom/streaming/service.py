@@ -3,6 +3,7 @@
 import time
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 from threading import Event
 from typing import Self
 
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.swing import THRESHOLD_PCT
 from tickloom.functions.times import MINUTE
 from tickloom.operators.messages import resolve_messages
-from tickloom.schemas import ASSET, REJECTED_FRAME
+from tickloom.schemas import ASSET, FETCHED_MESSAGE, MESSAGE_POSITION, REJECTED_FRAME
 from tickloom.sources.bar_tables import (
     NAMESPACE,
     TABLE,
@@ -20,16 +21,27 @@ from tickloom.sources.bar_tables import (
     CassandraBarTable,
     create_bar_table,
 )
+from tickloom.sources.datasets import BATCH_BYTES, follow_files
 from tickloom.sources.frames import read_frames
 from tickloom.sources.metadata import SharedMetadata, read_asset_csv
-from tickloom.sources.registry import read_registry, schema_history
+from tickloom.sources.registry import newest_schema, read_registry, schema_history
 from tickloom.sources.storage import Location, unique_name
 from tickloom.sources.tables import AppendTable
-from tickloom.sources.topics import PARTITIONS, TRADE_TOPIC, FolderTopic, KafkaTopic, Topic
+from tickloom.sources.topics import (
+    PARTITIONS,
+    TRADE_TOPIC,
+    FolderTopic,
+    KafkaTopic,
+    Topic,
+    captured_topic,
+)
 from tickloom.streaming.bars import LATENESS, bar_job
 from tickloom.streaming.job import Runs, StreamJob
 from tickloom.streaming.producer import producer_job
-from tickloom.streaming.progress import BatchWatcher
+from tickloom.streaming.progress import BatchLog, BatchWatcher
+
+METADATA_FOLDER = "metadata"
+TABLES_FOLDER = "tables"
 
 _POLL_SECONDS = 1
 
@@ -49,22 +61,30 @@ class Settings:
     table: str = TABLE
     lateness: timedelta | None = LATENESS
     threshold: float = THRESHOLD_PCT
-    batch_interval: timedelta = timedelta(0)
+    batch_interval: timedelta = timedelta(seconds=10)
+    batch_bytes: int = BATCH_BYTES
     kafka_brokers: str | None = None
     cassandra_catalog: str | None = None
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """What a launch reads: landed frames, the schema registry table and the asset metadata.
+    """What a launch reads: the schema registry table, landed frames and the asset metadata.
 
-    ``assets`` is a CSV unless it ends in ``.parquet``. Without it the published metadata stays.
+    Without ``frames`` no producer runs, and the aggregator follows a topic that others fill: the
+    service's own, or the records fetched into the Parquet folder ``captured``. ``assets`` is a CSV
+    unless it ends in ``.parquet``. Without it the published metadata stays.
     """
 
-    frames: str
     registry: str
+    frames: str | None = None
     assets: str | None = None
     frame_format: str = "parquet"
+    captured: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.frames and self.captured:
+            raise ValueError("a captured topic is only read, so frames cannot be published to it")
 
 
 class BarService:
@@ -77,9 +97,8 @@ class BarService:
         self._spark = spark
         self.settings = settings
         self.home = Location(spark, settings.home)
-        self.topic = self._open_topic()
         self.table = self._open_table()
-        self.metadata = SharedMetadata(self.home / "metadata")
+        self.metadata = SharedMetadata(self.home / METADATA_FOLDER)
         self.quarantine = AppendTable(self.home / "rejected_frames", REJECTED_FRAME).create()
         self._producer_runs = Runs(self.home / "checkpoints" / "producer")
         self._aggregator_runs = Runs(self.home / "checkpoints" / "aggregator")
@@ -91,14 +110,28 @@ class BarService:
     def __exit__(self, *_: object) -> None:
         self.stop()
 
+    @cached_property
+    def topic(self) -> Topic:
+        settings = self.settings
+        if settings.kafka_brokers:
+            return KafkaTopic(self._spark, settings.kafka_brokers, settings.topic)
+        return FolderTopic(self.home / "topics", settings.topic, settings.partitions)
+
     def start(self, inputs: Inputs) -> list[StreamingQuery]:
-        """Start the producer and the aggregator, each from where it stopped."""
-        return [job.start(self.settings.batch_interval) for job in self._jobs(inputs)]
+        """Start the producer, if there are frames, and then the aggregator, where each stopped.
+
+        The frames that have landed are all published first. The aggregator then meets them in one
+        batch, so none is late merely because of the order of their files.
+        """
+        *producers, aggregator = self._jobs(inputs)
+        for producer in producers:
+            producer.drain()
+        return [job.start(self.settings.batch_interval) for job in (*producers, aggregator)]
 
     def catch_up(self, inputs: Inputs) -> None:
-        """Turn all frames that have landed into bars, and stop."""
-        for job in self._jobs(inputs):
-            job.drain()
+        """Turn all input that is there now into bars, and stop."""
+        *_, aggregator = [job.drain() for job in self._jobs(inputs)]
+        self._record_late_drops(BatchWatcher(aggregator))
 
     def serve(self, inputs: Inputs, interrupted: Event | None = None) -> None:
         """Run until interrupted, a stream fails, or any application asks to stop everywhere."""
@@ -106,11 +139,11 @@ class BarService:
         launch = self._launches / unique_name()
         launch.make_folder()
         try:
-            producer, aggregator = self.start(inputs)
-            watcher = BatchWatcher(aggregator)
+            queries = self.start(inputs)
+            watcher = BatchWatcher(queries[-1])
             while not (interrupted.wait(_POLL_SECONDS) or (launch / "stop").exists()):
-                watcher.poll()
-                if ended := [query for query in (producer, aggregator) if not query.isActive]:
+                self._record_late_drops(watcher)
+                if ended := [query for query in queries if not query.isActive]:
                     ended[0].awaitTermination()
                     break
         finally:
@@ -152,43 +185,60 @@ class BarService:
         self.forget_progress(skip_backlog)
         self.table.truncate()
 
-    def _jobs(self, inputs: Inputs) -> tuple[StreamJob, StreamJob]:
+    def producer(self, frames: DataFrame, registry: str) -> StreamJob:
+        """The job that publishes a stream of frames under the topic's newest schema."""
+        schema = newest_schema(read_registry(self._spark, registry), self.settings.topic)
+        checkpoint = self._producer_runs.current()
+        return producer_job(frames, self.topic, schema, self.quarantine, checkpoint)
+
+    def aggregator(self, inputs: Inputs, table: BarTable | None = None) -> StreamJob:
+        """The job that turns the topic into bars, each message read by its own schema version."""
         spark, settings = self._spark, self.settings
         history = schema_history(read_registry(spark, inputs.registry), settings.topic)
         if inputs.assets:
             self.metadata.publish(self._read_assets(inputs.assets))
 
-        frames = read_frames(spark, inputs.frames, inputs.frame_format, streaming=True)
-        producer = producer_job(
-            frames, self.topic, history[-1], self.quarantine, self._producer_runs.current()
-        )
         checkpoint = self._aggregator_runs.current()
         skips_backlog = checkpoint.remember("starts_at", "earliest") == "latest"
-        messages = self.topic.subscribe(checkpoint if skips_backlog else None)
-        aggregator = bar_job(
-            resolve_messages(messages, history),
+        if not inputs.captured:
+            messages, identity = self.topic.subscribe(checkpoint if skips_backlog else None), []
+        elif skips_backlog:
+            raise ValueError("a captured topic can only be read from its start")
+        else:
+            reader = spark.readStream.format("parquet").schema(FETCHED_MESSAGE)
+            fetched = follow_files(reader, inputs.captured, batch_bytes=None)
+            messages, identity = captured_topic(fetched, settings.topic), MESSAGE_POSITION
+        return bar_job(
+            resolve_messages(messages, history, identity),
             self.metadata.read(),
-            self.table,
+            table or self.table,
             checkpoint,
             settings.lateness,
             settings.threshold,
+            identity,
         )
-        return producer, aggregator.sized_for(Location(spark, inputs.frames))
+
+    def _jobs(self, inputs: Inputs) -> list[StreamJob]:
+        aggregator = self.aggregator(inputs)
+        if not inputs.frames:
+            return [aggregator]
+        frames = read_frames(
+            self._spark, inputs.frames, inputs.frame_format, True, self.settings.batch_bytes
+        )
+        return [self.producer(frames, inputs.registry), aggregator]
+
+    def _record_late_drops(self, watcher: BatchWatcher) -> None:
+        if reports := [report for report in watcher.poll() if report.late_drops]:
+            BatchLog(self.home).record(reports)
 
     def _read_assets(self, uri: str) -> DataFrame:
         if uri.rstrip("/").endswith(".parquet"):
             return self._spark.read.schema(ASSET).parquet(uri)
         return read_asset_csv(self._spark, uri)
 
-    def _open_topic(self) -> Topic:
-        settings = self.settings
-        if settings.kafka_brokers:
-            return KafkaTopic(self._spark, settings.kafka_brokers, settings.topic)
-        return FolderTopic(self.home / "topics", settings.topic, settings.partitions)
-
     def _open_table(self) -> BarTable:
         settings = self.settings
         if settings.cassandra_catalog:
             names = settings.cassandra_catalog, settings.namespace, settings.table
             return CassandraBarTable(self._spark, *names).create()
-        return create_bar_table(self.home / "tables", settings.namespace, settings.table)
+        return create_bar_table(self.home / TABLES_FOLDER, settings.namespace, settings.table)

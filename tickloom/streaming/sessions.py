@@ -2,15 +2,18 @@
 
 Spark's ``session_window`` cannot publish a session before it closes, and sorts all of a symbol's
 trades in one task. Here each batch is reduced to fragments and merged with the stored sessions.
+
+A session is filed under the day it starts, or on a shelf of its own once it is longer than a day.
+So a batch opens only the days next to those of its trades, and that shelf.
 """
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import named
-from tickloom.functions.times import DAY, EPOCH, MINUTE, floor_to_multiple, millis
+from tickloom.functions.times import DAY, MINUTE, floor_to_multiple, millis, utc_date
 from tickloom.operators.bars import price_range
 from tickloom.operators.ordering import merge_spans
 from tickloom.operators.trades import sound_trades
@@ -27,8 +30,9 @@ SESSION = schema_of(
     total_volume=DOUBLE,
     high_price=DOUBLE,
     low_price=DOUBLE,
-    ended_at=TIMESTAMP,
+    filed_at=TIMESTAMP,
 )
+_LONG_SESSIONS = datetime(2200, 1, 1, tzinfo=UTC)
 _MERGES = {
     "trade_count": F.sum,
     "total_volume": F.sum,
@@ -39,15 +43,19 @@ _MERGES = {
 
 
 def create_session_table(location: Location) -> KeyedTable:
-    """Sessions are keyed by their end, so a batch skips the days that ended before its trades."""
-    return KeyedTable(location, SESSION, ["symbol", "ended_at"], time_key="ended_at").create()
+    key = ["filed_at", "symbol", "first_trade_ms"]
+    return KeyedTable(location, SESSION, key, time_key="filed_at").create()
 
 
 def session_job(
     records: DataFrame, sessions: KeyedTable, checkpoint: Location, gap: timedelta = MINUTE
 ) -> StreamJob:
     """Start a new session after a pause longer than ``gap``. A late trade may join two."""
-    gap_ms = millis(gap)
+    gap_ms, day_ms = millis(gap), millis(DAY)
+    first, last = F.col("first_trade_ms"), F.col("last_trade_ms")
+    filed_at = F.when(last - first > day_ms, _LONG_SESSIONS).otherwise(F.timestamp_millis(first))
+    reach = (utc_date(F.timestamp_millis(end)) for end in (first - gap_ms - day_ms, last + gap_ms))
+    day_in_reach = F.explode(F.sequence(*reach))
 
     def merge_batch(trades: DataFrame, load_id: str) -> None:
         # Trades in one slot as long as the gap always share a session.
@@ -62,15 +70,15 @@ def session_job(
             )
         )
         with cached(fragments):
-            earliest_ms = fragments.agg(F.min("first_trade_ms")).first()[0]
-            if earliest_ms is None:
+            days = [day for (day,) in fragments.select(day_in_reach).distinct().collect()]
+            if not days:
                 return
-            reachable = sessions.read(start=EPOCH + timedelta(milliseconds=earliest_ms) - gap)
+            reachable = sessions.read_days([*days, _LONG_SESSIONS.date()])
             stored = reachable.join(fragments, "symbol", "left_semi")
             spans = fragments.unionByName(stored, allowMissingColumns=True)
             merged = merge_spans(
-                spans, ["symbol"], "first_trade_ms", "last_trade_ms", gap_ms, millis(DAY), _MERGES
-            ).withColumn("ended_at", F.timestamp_millis("last_trade_ms"))
+                spans, ["symbol"], "first_trade_ms", "last_trade_ms", gap_ms, day_ms, _MERGES
+            ).withColumn("filed_at", filed_at)
             superseded = stored.join(merged, sessions.key, "left_anti")
             sessions.upsert(merged.where("has_news"), load_id, delete=superseded)
 
