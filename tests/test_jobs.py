@@ -109,7 +109,8 @@ def test_compacting_a_grown_log_includes_its_new_writes(spark, home, tmp_path):
 def test_downtime_reaches_back_over_a_launch_that_wrote_nothing(spark):
     writes = [bar("A", 0, run_no=run, batch_id=0, written_at=minute(run)) for run in (2, 3, 5)]
     launches = launch_history(as_dataframe(spark, BAR_UPDATE, writes))
-    assert_same_rows(launches.select("run_no", "downtime_ms"), [(2, None), (3, 60_000), (5, 120_000)])
+    expected = [(2, None), (3, 60_000), (5, 120_000)]
+    assert_same_rows(launches.select("run_no", "downtime_ms"), expected)
 
 
 def test_compaction_notices_a_repeated_key(spark, home):

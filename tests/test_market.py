@@ -146,7 +146,7 @@ def test_silence_is_judged_by_a_symbols_own_pace(spark):
 
 def test_margin_trades_meet_the_last_spot_trade_at_or_before_them(spark, either_size):
     def records(*rows: tuple):
-        trades = [trade(*made, partition_id=part, log_offset=offset) for part, offset, *made in rows]
+        trades = [trade(*made, partition_id=part, log_offset=at) for part, at, *made in rows]
         return as_dataframe(spark, f"partition_id long, log_offset long, {TRADE.toDDL()}", trades)
 
     spot = records((0, 9, "A", 1, 50), (1, 0, "A", 1, 100), (1, 1, "A", 2, 0), (0, 1, "A", 9, 1))

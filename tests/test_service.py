@@ -156,7 +156,8 @@ def test_a_restart_takes_a_file_that_is_older_than_all_it_has_seen(service, fram
 def test_a_starting_backlog_gives_all_its_bars_under_any_batch_size(spark, home, frames, inputs):
     for number in range(4):
         frames.send(trade_frame("A", 600 * number, 100), age=timedelta(minutes=number))
-    with BarService(spark, Settings(home.uri, batch_interval=timedelta(0), batch_bytes=1)) as service:
+    settings = Settings(home.uri, batch_interval=timedelta(0), batch_bytes=1)
+    with BarService(spark, settings) as service:
         for query in service.start(inputs):
             query.processAllAvailable()
         assert len(service.topic.log.folder.loads()) == service.table.read().count() == 4
@@ -171,14 +172,16 @@ def test_text_frames_get_unique_offsets_in_line_order(service, inputs, tmp_path)
         service.catch_up(replace(inputs, frames=str(lines), frame_format="text"))
         prices += sent
     messages = service.topic.read().orderBy("log_offset").collect()
-    ids = [row.log_offset for row in messages] + [row[0] for row in service.quarantine.read().collect()]
-    assert len(set(ids) - {None}) == 8
-    assert all(str(p).encode() in row.message_value for p, row in zip(prices, messages, strict=True))
+    ids = {row.frame_id for row in service.quarantine.read().collect()}
+    assert len((ids | {row.log_offset for row in messages}) - {None}) == 8
+    for price, row in zip(prices, messages, strict=True):
+        assert str(price).encode() in row.message_value
 
 
 def test_the_aggregator_alone_follows_a_captured_topic(spark, service, inputs, tmp_path):
     def fetched(offset: int, price: str) -> tuple:
-        return offset, "spot_trades", 0, START, b"A", wire_value(7, ("", 0, "A", price, "1", START_MS))
+        value = wire_value(7, ("", 0, "A", price, "1", START_MS))
+        return offset, "spot_trades", 0, START, b"A", value
 
     capture = Inbox(spark, tmp_path / "capture", FETCHED_MESSAGE)
     for records in ([fetched(1, "100")] * 2, [fetched(1, "100"), fetched(9, "110")]):

@@ -251,7 +251,7 @@ def test_adaptive_alerts_are_revised_across_batches_and_a_crash(spark, inbox, ho
     thresholds.replace(as_dataframe(spark, swing.THRESHOLD, [("calm", 0.5)]))
     table = bar_table_at(home / "alerts", alerts.ADAPTIVE_ALERT).create()
     job = alerts.adaptive_alert_job(inbox.stream(), thresholds, table, home / "checkpoint")
-    feed(job, inbox, [trade(symbol, 0, price) for symbol in ("calm", "new") for price in (100, 101)])
+    feed(job, inbox, [trade(name, 0, price) for name in ("calm", "new") for price in (100, 101)])
     assert_same_rows(table.read(), [(minute(0), "calm", 1.0, 0.5, True)])
     crash_and_restart(job)
     feed(job, inbox, [trade("calm", 1, 103), trade("new", 1, 102)])

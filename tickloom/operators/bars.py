@@ -9,7 +9,7 @@ from tickloom.functions.columns import named
 from tickloom.functions.swing import THRESHOLD_PCT, is_anomalous, swing_pct
 from tickloom.functions.times import MINUTE, interval
 from tickloom.operators.joins import join_lookup
-from tickloom.schemas import ASSET, BAR, BAR_KEY, DOUBLE, LONG, STRING, TIMESTAMP, schema_of
+from tickloom.schemas import ASSET, BAR, DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 
 COUNTED_BAR = schema_of(
     window_start=TIMESTAMP,

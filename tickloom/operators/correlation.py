@@ -3,8 +3,8 @@
 Each pair has its own common buckets, so these correlations are no distance that an index could
 prune without missing pairs. The symbols are instead dealt into blocks, and each pair of blocks is
 a tile that one task settles with a few matrix products. No pair becomes a row: a tile emits only
-its symbols' best peers, or a spanning forest of its links. It takes the history a chunk of buckets at
-a time, so its memory, and the number of tiles that a symbol is sent to, do not grow with history.
+its symbols' best peers, or a spanning forest of its links. It takes the history a chunk of buckets
+at a time, so its memory and the number of tiles that a symbol is sent to do not grow with history.
 """
 
 import math

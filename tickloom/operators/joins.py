@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from tickloom.functions.columns import ColumnOrName
 from tickloom.session import shuffle_partitions
 from tickloom.sources.storage import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tickloom.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _BYTES_PER_VALUE = 16
+_PROBED_ROWS_PER_PARTITION = 1000
 
 SALT = "salt"
 
+Keys = Sequence[str]
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows against ``spark.tickloom.broadcastLimitBytes``."""
@@ -34,14 +38,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: Keys, spread_by: ColumnOrName, how: str = "inner"
 ) -> DataFrame:
     """Inner or left join to a lookup: by broadcast if it fits, else by a salted shuffle."""
     return join_stored(rows, materialize(lookup), on, spread_by, how)
 
 
 def join_stored(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: Keys, spread_by: ColumnOrName, how: str = "inner"
 ) -> DataFrame:
     """:func:`join_lookup` for a lookup that is a stored table already, and so cheap to measure."""
     if fits_broadcast(lookup):
@@ -50,30 +54,28 @@ def join_stored(
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: Keys, spread_by: ColumnOrName, how: str = "inner"
 ) -> DataFrame:
-    """A shuffled join that first counts the rows' keys, and spreads the busy ones."""
+    """A shuffled join that first finds the rows' busy keys, and spreads them."""
     spread, copied = salt_busy_keys(rows, lookup, on, spread_by, traffic=rows)
     return spread.join(copied, [*on, SALT], how).drop(SALT)
 
 
 def salt_busy_keys(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, traffic: DataFrame
+    rows: DataFrame, lookup: DataFrame, on: Keys, spread_by: ColumnOrName, traffic: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides a ``salt`` to join on as well, so that no key outweighs a partition.
 
     The rows of keys that are busy in ``traffic`` are spread by their ``spread_by`` column, and only
     those keys' lookup rows are copied. For a stream, ``traffic`` is a batch of its earlier rows.
+    Busy keys are spotted in a few rows per partition. That decides only where a row is joined.
     """
-    on = list(on)
-    sizes = materialize(traffic.groupBy(*on).count())
-    fair_share = (sizes.agg(F.sum("count")).first()[0] or 1) / shuffle_partitions(rows.sparkSession)
-    # Fewer keys than there are partitions can exceed a fair share.
-    busy = F.broadcast(
-        sizes.where(F.col("count") > fair_share).select(
-            *on, F.ceil(4 * F.col("count") / fair_share).alias("_salts")
-        )
-    )
+    on, partitions, size = list(on), shuffle_partitions(rows.sparkSession), max(traffic.count(), 1)
+    fair_share = min(_PROBED_ROWS_PER_PARTITION, size / partitions)
+    sizes = traffic.sample(min(fair_share * partitions / size, 1.0), seed=0).groupBy(*on).count()
+    parts = F.ceil(4 * F.col("count") / fair_share).alias("_salts")
+    # Fewer than two keys per partition can exceed half a fair share.
+    busy = F.broadcast(materialize(sizes.where(F.col("count") > fair_share / 2).select(*on, parts)))
     salts = F.coalesce("_salts", F.lit(1))
     spread = rows.join(busy, on, "left").withColumn(SALT, F.pmod(F.xxhash64(spread_by), salts))
     copied = lookup.join(busy, on, "left").withColumn(

@@ -61,7 +61,7 @@ def message_fates(records: DataFrame, lateness: timedelta) -> DataFrame:
 
 
 def ledger(checked: DataFrame, rejected: DataFrame, fates: DataFrame, bars: DataFrame) -> DataFrame:
-    """The ``COUNTS`` and ``stored_trades`` per symbol. Rejected frames count under a null symbol."""
+    """The ``COUNTS`` and ``stored_trades`` per symbol. Rejected frames have a null symbol."""
     stored = named(stored_bars=F.lit(1), stored_trades="trade_count")
     entries = [
         checked.select("symbol", F.lit(1).alias("frame_count")),

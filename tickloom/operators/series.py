@@ -51,8 +51,9 @@ def sort_series(series: DataFrame, newest_first: bool = False, name: str = "posi
         .count()
         .select(*block, (F.sum("count").over(earlier) - F.col("count")).alias("_offset"))
     )
+    rank = F.row_number().over(Window.partitionBy(*block).orderBy("metric"))
     return (
-        points.withColumn("_rank", F.row_number().over(Window.partitionBy(*block).orderBy("metric")))
+        points.withColumn("_rank", rank)
         .join(offsets, block)
         .select(*series.columns, (F.col("_offset") + F.col("_rank")).alias(name))
     )

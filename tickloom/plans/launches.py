@@ -88,7 +88,8 @@ def reconcile_frames_to_bars(
     with BarService(spark, Settings(workspace(spark, home).uri)) as service:
         counted = schema_of(**columns_of(BAR), trade_count=LONG)
         table = create_bar_table(service.home, name="counted_bars", schema=counted)
-        hours = sum(1 for _ in _land_hourly(service, data_dir, table))
+        for hour in _land_hourly(service, data_dir, table):
+            _log.info("stored the bars of the frames received from %s", hour)
 
     settings = service.settings
     history = schema_history(read_dataset(spark, data_dir, "schema_versions"), settings.topic)
@@ -104,7 +105,7 @@ def reconcile_frames_to_bars(
     unbalanced = KeyedTable(service.home / "unbalanced", ledger.schema, ["symbol"]).create()
     unbalanced.replace(ledger.where(~reconciliation.is_balanced()))
     if symbols := unbalanced.read().count():
-        _log.warning("%d symbols do not balance over %d hours: %s", symbols, hours, unbalanced.location)
+        _log.warning("%d symbols do not balance; see %s", symbols, unbalanced.location)
     return ledger.select("symbol", *reconciliation.COUNTS)
 
 
