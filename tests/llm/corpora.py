@@ -22,8 +22,8 @@ CLASHING = (
 
 
 def prose(random: Random, words: int, language: str = "north") -> str:
-    syllables = SYLLABLES[language]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    parts = SYLLABLES[language]
+    return " ".join("".join(random.choices(parts, k=random.randint(1, 4))) for _ in range(words))
 
 
 def edited(random: Random, text: str, changes: int) -> str:

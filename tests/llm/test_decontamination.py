@@ -23,9 +23,9 @@ def compare_everywhere(text: str | None, items: list[tuple], containment: float)
         offsets = range(width - size + 1)
         for window in (item[i : i + width] for i in range(len(item) - width + 1) if item):
             for start in range(len(seen) - width + 1):
-                if set(window).isdisjoint(seen[start : start + width]):
+                if set(window).isdisjoint(run := seen[start : start + width]):
                     continue
-                same = sum(seen[start + o : start + o + size] == window[o : o + size] for o in offsets)
+                same = sum(run[at : at + size] == window[at : at + size] for at in offsets)
                 if same >= math.ceil(containment * len(offsets)):
                     hit.update(range(start, start + width))
                     found.add(item_id)
@@ -68,7 +68,7 @@ def test_a_lower_containment_finds_edited_windows(spark):
     random = Random(3)
     items = list(enumerate(prose(random, length) for length in (40, 13, 9, 3)))
     texts = [edited(random, text, changes) for _, text in items for changes in (0, 1, 1, 2, 3)]
-    texts = [f"{prose(random, n % 3)} {text} {prose(random, n % 2)}" for n, text in enumerate(texts)]
+    texts = [f"{prose(random, n % 3)} {it} {prose(random, n % 2)}" for n, it in enumerate(texts)]
     with temporary_settings(spark, NOTHING_IS_SMALL):
         assert_like_brute_force(spark, list(enumerate(texts)), items, 0.4)
 

@@ -34,8 +34,8 @@ def test_codewords_are_far_apart(languages, distance):
 
 
 def test_decoding_corrects_wrong_bits_and_heeds_trusted_ones():
-    code = make_codewords(5, 31)
-    model = LanguageModel(tuple("abcde"), code, np.empty(0), np.empty(0), np.full(code.shape, 1 / 15))
+    code, unused = make_codewords(5, 31), np.empty(0)
+    model = LanguageModel(tuple("abcde"), code, unused, unused, np.full(code.shape, 1 / 15))
     wrong = np.flatnonzero(code[2] != code[3])
     logits = 3.0 * code[2:3]
     logits[0, wrong[:3]] *= -1

@@ -15,7 +15,7 @@ def shingles(text: str) -> set[tuple]:
 
 
 def test_short_templates_get_many_thin_bands_and_long_ones_selective_bands():
-    assert band_settings(1, 1, 1e-4) == (1, 70)
+    assert band_settings(1, 1, 1e-4) == (1, 69)
     assert band_settings(30, 24, 1e-4) == (2, 40)
 
 

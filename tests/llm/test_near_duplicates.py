@@ -37,7 +37,8 @@ def test_shingle_sets_are_those_of_plain_python(texts, size):
 
     texts, sets = [text for text, held in zip(texts, sets) if held], list(filter(None, sets))
     if len(texts) > 1:
-        shared, union = shared_shingles(pa.array(texts), size, np.arange(1), np.arange(1, len(texts)))
+        rows = np.arange(len(texts))
+        shared, union = shared_shingles(pa.array(texts), size, rows[:1], rows[1:])
         assert shared[0].tolist() == [len(sets[0] & held) for held in sets[1:]]
         assert union[0].tolist() == [len(sets[0] | held) for held in sets[1:]]
 
@@ -73,7 +74,7 @@ def test_tiles_pair_all_different_labels_once_and_skip_the_usual_one(spark):
     members = as_dataframe(spark, "group long, node long, label long, weight long", rows)
 
     def pairs(tile: pa.Table) -> pa.Table:
-        left, right = (tile["node"].to_numpy()[side] for side in linked_pairs(tile, lambda *_: True))
+        left, right = tile["node"].to_numpy()[np.array(linked_pairs(tile, lambda *_: True))]
         ends = zip(np.minimum(left, right).tolist(), np.maximum(left, right).tolist())
         return pa.table({"rows": [len(tile)], "pairs": [" ".join(f"{a}-{b}" for a, b in ends)]})
 
@@ -116,7 +117,8 @@ def test_one_row_of_each_group_stays(spark):
     random = Random(5)
     one, other, third = (prose(random, 200) for _ in range(3))
     stay = [(1, one), (1, other), (None, third), (7, None), (7, None)]
-    docs = documents(spark, [*stay, (1, one), (2, edited(random, one, 1)), (None, other), (None, third)])
+    go = [(1, one), (2, edited(random, one, 1)), (None, other), (None, third)]
+    docs = documents(spark, stay + go)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), stay)

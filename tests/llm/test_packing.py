@@ -1,3 +1,4 @@
+from itertools import batched
 from random import Random
 
 import numpy as np
@@ -50,10 +51,9 @@ def test_sequences_hold_every_token_once(spark, encoder, library_ids):
     texts = [prose(random, random.randint(1, 30)) for _ in range(60)]
     rows = with_odd_ids([*texts, prose(random, 5000), "a " * 63, "a " * 64, None, "", "b", "c"])
     expected = [
-        (doc_id, start // 64, start, len(ids[start : start + 64]), ids[start : start + 64].tobytes())
+        (doc_id, piece, 64 * piece, len(ids), np.array(ids, "<u4").tobytes())
         for doc_id, text in rows
-        for ids in [np.array([*library_ids(text), 0], "<u4")]
-        for start in range(0, len(ids), 64)
+        for piece, ids in enumerate(batched([*library_ids(text), 0], 64))
     ]
     pieces = materialize(cut_pieces(documents(spark, rows), encoder, capacity=64))
     packed = materialize(pack_pieces(pieces, capacity=64, open_bins=4, shard_pieces=100))

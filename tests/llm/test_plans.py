@@ -15,6 +15,7 @@ from tickloom.llm.corpus import DOCUMENT_COLUMNS, read_corpus
 from tickloom.sources.storage import materialize
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
+ITEM = "item_id long, text string"
 STATED = [
     plans.archived_pages,
     plans.benchmark_contamination,
@@ -30,7 +31,8 @@ def test_a_plan_returns_what_its_sql_states(spark, sample_dir, plan):
             connection.execute(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
         expected = connection.sql(stated_sql(plan)).to_arrow_table()
     actual = plan(spark, sample_dir).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(table_rows(actual), table_rows(expected))
 
 
@@ -51,7 +53,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, library_ids
     random = Random(16)
     languages = ["north", "south"] * 20
     clean = {number: prose(random, 150, lang) for number, lang in enumerate(languages)}
-    passage, item = prose(random, 100), prose(random, 30)
+    passage, item = " ".join(f"w{n:03d}" for n in range(51)), prose(random, 30)
+    long_words = " ".join(f"word{n:03d}" for n in range(40))
+    clean |= {number: f"{clean[number]} {long_words}" for number in (8, 9)}
     planted = {
         100: "12345 ???",
         101: None,
@@ -64,7 +68,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, library_ids
     texts = clean | planted
     langs = [*languages, *["north"] * 6, None]
     rows = [(n, text, lang, None, len(text or "")) for (n, text), lang in zip(texts.items(), langs)]
-    table(spark, "item_id long, text string", [(0, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    table(spark, ITEM, [(0, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
 
     docs = table(spark, DOCUMENT, [*rows, rows[5]])
     *filters, (_, pack) = corpus_pipeline.STAGES
@@ -79,10 +83,10 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, library_ids
         assert_same_rows(docs.select("doc_id", "text", "n_chars"), expected + repeated)
 
     packed = pack(spark, docs, str(tmp_path)).groupBy("doc_id").sum("length")
-    assert_same_rows(packed, [(number, len(library_ids(text)) + 1) for number, text in texts.items()])
+    assert_same_rows(packed, [(n, len(library_ids(text)) + 1) for n, text in texts.items()])
 
 
 def test_the_pipeline_runs_on_no_documents(spark, tmp_path):
     table(spark, DOCUMENT, []).write.parquet(f"{tmp_path}/documents.parquet")
-    table(spark, "item_id long, text string", []).write.parquet(f"{tmp_path}/benchmark.parquet")
+    table(spark, ITEM, []).write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

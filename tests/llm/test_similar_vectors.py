@@ -36,7 +36,8 @@ def test_links_are_those_of_all_pairs(spark):
     random = np.random.default_rng(1)
     centre, *others = unit(random.normal(size=(40, 16)))
     clouds = [turned(random, np.tile(centre, (50, 1)), cosine) for cosine in (0.999, 0.965)]
-    vectors = [*np.vstack([*clouds, others, others[:3]]).tolist(), [1.0, 0.0], [2.0, 0.1], [-1.0, 0.0]]
+    shorter = [[1.0, 0.0], [2.0, 0.1], [-1.0, 0.0]]
+    vectors = np.vstack([*clouds, others, others[:3]]).tolist() + shorter
     unusable = [None, [], [0.0] * 16, *([bad, *centre[1:]] for bad in (None, math.nan, math.inf))]
     extreme = [(centre * scale).tolist() for scale in (1e300, 1e-300)]
     ids, vectors = zip(*with_odd_ids([*vectors, *unusable, *unusable, *extreme]))
@@ -60,9 +61,10 @@ def test_links_are_those_of_all_pairs(spark):
 def test_a_tree_of_cells_recalls_pairs_at_the_threshold(spark):
     random = np.random.default_rng(2)
     originals = unit(random.normal(size=(2000, 64)))
-    vectors = np.vstack([originals, turned(random, originals, 0.951), turned(random, originals, 0.949)])
+    vectors = np.vstack([originals, *(turned(random, originals, to) for to in (0.951, 0.949))])
     rows = table(spark, VECTOR, list(enumerate(vectors.tolist())))
-    found = find_similar_vectors(rows, cells=CellSettings(cell_rows=20, branching=20, sample_rows=500))
+    two_levels = CellSettings(cell_rows=20, branching=20, sample_rows=500)
+    found = find_similar_vectors(rows, cells=two_levels)
     links = found.orderBy("vec_id").toArrow()["n_links"].to_numpy()
     exact = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
     assert (links <= exact).all() and links.sum() >= 0.95 * exact.sum()

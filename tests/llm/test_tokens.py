@@ -11,7 +11,7 @@ from tests.llm.corpora import documents, plan_of, prose, with_odd_ids
 from tickloom.llm.tokens import WholeTokenEncoder, count_tokens
 
 FRAGMENTS = st.sampled_from(
-    ["<|endoftext|>", "<|ENDOFTEXT|>", "<|", "'s", "'LL", "ΟΔΟΣ", "İ", "12", "the", "e\N{COMBINING TILDE}"]
+    ["<|endoftext|>", "<|ENDOFTEXT|>", "<|", "'s", "'LL", "ΟΔΟΣ", "İ", "12", "the", "e"]
     + list(" \n\x1c\x85\xa0\N{IDEOGRAPHIC SPACE}\N{COMBINING ACUTE ACCENT}.'漢😀")
 )
 TEXTS = st.lists(FRAGMENTS | st.text(max_size=4), max_size=12).map("".join)
@@ -56,7 +56,8 @@ def test_every_row_is_counted_without_a_shuffle(spark, encoder, library_ids):
     counted = count_tokens(documents(spark, rows), encoder)
     assert_same_rows(counted, [(*row, row[-1] > 2048) for row in sizes])
 
-    plan = plan_of(count_tokens(spark.range(1).selectExpr("id AS doc_id", "string(id) text"), encoder))
+    unshuffled = spark.range(1).selectExpr("id AS doc_id", "string(id) AS text")
+    plan = plan_of(count_tokens(unshuffled, encoder))
     assert "Exchange" not in plan and plan.count("count(") == 1
 
 

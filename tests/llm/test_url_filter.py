@@ -14,7 +14,7 @@ PAGE = "page_id long, url string"
 def test_the_longest_rule_decides(spark):
     deep = "/a" * 5000
     cases = [
-        ("HTTP://WWW.Example.ORG/es/X?q=/#f", "www.example.org", "/es/X", "example.org/es/", "block"),
+        ("HTTP://M.Example.ORG/es/X?q=/#f", "m.example.org", "/es/X", "example.org/es/", "block"),
         ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
         ("http://example.org/en/2#a://b", "example.org", "/en/2", "org/", "allow"),
         ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),

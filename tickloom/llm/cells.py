@@ -42,8 +42,9 @@ def assign_cells(vectors: DataFrame, merge_above: float, settings: CellSettings)
     cells = max(math.ceil(vectors.count() / settings.cell_rows), 2)
     levels = math.ceil(math.log(cells, settings.branching))
     placed = vectors.select("node", "embedding", F.size("embedding").cast("long").alias("cell"))
+    count = math.ceil(cells ** (1 / levels))
     for _ in range(levels):
-        nearest = materialize(_divide(placed, math.ceil(cells ** (1 / levels)), merge_above, settings))
+        nearest = materialize(_divide(placed, count, merge_above, settings))
         placed = vectors.join(nearest, "node").select(
             "node", "embedding", F.explode("nearest.cell").alias("cell")
         )

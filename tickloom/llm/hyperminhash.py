@@ -40,7 +40,7 @@ class HyperMinHash:
             raise ValueError(f"a register holds 0 to {_MANTISSA_ROOM} mantissa bits")
 
     def sketch(self, sets: int, owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """A row of registers for each set, from its hashes in rising order; zeros if it has none."""
+        """A row of registers for each set, from its hashes in rising order; zeros for none."""
         cells = owners * BUCKETS + (hashes >> (64 - _BUCKET_BITS)).view(np.int64)
         is_least = is_change(cells)
         fraction = (hashes[is_least] << _BUCKET_BITS >> 11) / 2.0**53

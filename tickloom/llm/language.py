@@ -13,14 +13,14 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import ColumnOrName, evaluate_once, named, record
+from tickloom.functions.columns import ColumnOrName, evaluate_once, record
 from tickloom.llm.arrays import at_every_byte, runs
 from tickloom.llm.corpus import boxed
 from tickloom.llm.text import or_empty, utf8
-from tickloom.session import shuffle_partitions
 from tickloom.sources.storage import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -131,7 +131,8 @@ def keep_identified(
 ) -> DataFrame:
     """The documents that have a letter and are not ambiguous, with all their columns."""
     is_kept = _has_letter("doc.text") & ~model.identify("doc.text", min_margin).ambiguous
-    return boxed(docs).select("doc", evaluate_once(is_kept=is_kept)).where("is_kept").select("doc.*")
+    judged = boxed(docs).select("doc", evaluate_once(is_kept=is_kept))
+    return judged.where("is_kept").select("doc.*")
 
 
 def make_codewords(languages: int, most_bits: int) -> np.ndarray:
@@ -186,11 +187,12 @@ def _gram_frequencies(sample: DataFrame) -> tuple[tuple[str, ...], np.ndarray]:
         .agg(F.sum("count").alias("count"))
         .toArrow()
     )
-    classes = counts["lang"].combine_chunks().dictionary_encode()
-    languages, order = np.unique(np.array(classes.dictionary.to_pylist(), object), return_inverse=True)
+    languages = counts["lang"].unique().sort()
+    classes = pc.index_in(counts["lang"], languages).to_numpy()
     table = np.zeros((len(languages), 2**_BUCKET_BITS), np.float32)
-    table[order[classes.indices.to_numpy()], counts["bucket"].to_numpy()] = counts["count"].to_numpy()
-    return tuple(languages), table / table.sum(axis=1, keepdims=True) + _SMOOTHING / 2**_BUCKET_BITS
+    table[classes, counts["bucket"].to_numpy()] = counts["count"].to_numpy()
+    table /= table.sum(axis=1, keepdims=True)
+    return tuple(languages.to_pylist()), table + _SMOOTHING / 2**_BUCKET_BITS
 
 
 def _grams(text: bytes) -> Iterator[np.ndarray]:

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Notice(NamedTuple):
-    """A template. The notices of one ``family`` differ only slightly, so the closest alone counts."""
+    """A template. Notices of one ``family`` differ only slightly, so just the closest counts."""
 
     license: str
     text: str

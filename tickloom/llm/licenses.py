@@ -5,9 +5,10 @@ bands of each window are looked up among those of the templates, and a collision
 around it to an exact check of shingle containment. The corpus is read once and not shuffled.
 
 The bands are derived per template from the worst case that must still be found: a passage with just
-enough of the template's shingles, spread over as many windows as possible. See :func:`band_settings`.
+enough of the template's shingles, spread over the most windows. See :func:`band_settings`.
 """
 
+import json
 import math
 import re
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import evaluate_once, named, record
+from tickloom.functions.columns import evaluate_once
 from tickloom.llm.license_notices import NOTICES, Notice
 from tickloom.llm.text import WORD, positions, shingle_hash, words_of
 
@@ -42,16 +43,18 @@ class Bands(NamedTuple):
 def band_settings(shingles: int, needed: int, miss_chance: float) -> Bands:
     """Bands under which a passage with ``needed`` of a template's shingles is rarely missed.
 
-    Every other window of a text makes a tiling, and the better of the two tilings covers the passage
-    with few windows. One of these holds a fair share of the shingles, and so does a window of the
-    template. That bounds their Jaccard similarity from below. A band takes as many rows as that
-    bound affords, since more rows let fewer chance phrases through.
+    Every other window of a text makes a tiling, and the better of the two tilings covers the
+    passage with few windows. One of these holds a fair share of the shingles, and so does a window
+    of the template. That bounds their Jaccard similarity from below. A band takes as many rows as
+    that bound affords, since more rows let fewer chance phrases through.
     """
     windows = math.ceil((shingles + _STRIDE - 1) / _WINDOW)
     shared = math.ceil(needed / windows)
     similarity = shared / (_WINDOW + min(shingles, _WINDOW) - shared)
+    if similarity == 1:
+        return Bands(_MOST_ROWS, 1)
     options = [
-        Bands(rows, math.ceil(math.log(miss_chance) / math.log1p(-(similarity**rows) * 0.999)))
+        Bands(rows, math.ceil(math.log(miss_chance, 1 - similarity**rows)))
         for rows in range(1, _MOST_ROWS + 1)
     ]
     return max((bands for bands in options if math.prod(bands) <= _MOST_HASHES), default=options[0])
@@ -121,20 +124,13 @@ def _templates(
         bands = band_settings(len(shingles), needed, miss_chance)
         used.add(bands)
         keys += len(shingles) * bands.count
-        values = {
-            "template": number,
-            "license": notice.license,
-            "family": notice.family or notice.license,
-            "words": " ".join(words),
-            "needed": needed,
-            "band_rows": bands.rows,
-            "band_count": bands.count,
-        }
-        rows.append(record(**{name: F.lit(value) for name, value in values.items()}))
+        names = {"license": notice.license, "family": notice.family or notice.license}
+        banding = {"band_rows": bands.rows, "band_count": bands.count}
+        rows.append({"template": number, "words": words, "needed": needed, **names, **banding})
     if not 0 < keys <= _MOST_KEYS:
         raise ValueError(f"the notices have {keys} band keys; a scan takes 1 to {_MOST_KEYS}")
-    templates = spark.range(1).select(F.inline(F.array(*rows)))
-    templates = templates.withColumn("words", F.split("words", " "))
+    columns = "template int, words array<string>, needed int, license string, family string"
+    templates = spark.range(1).select(_inline(rows, f"{columns}, band_rows int, band_count int"))
     return templates.withColumn("shingles", F.array_distinct(_shingles(F.col("words")))), used
 
 
@@ -160,18 +156,23 @@ def _band_keys(texts: DataFrame, settings: set[Bands], stride: int) -> DataFrame
         permuted = ((F.col(name) * F.col(f"factor_{row}")).bitwiseAND(2**32 - 1) for name in hashes)
         return F.when(F.col("rows") > row, F.least(*permuted))
 
-    bands = sorted({(rows, band) for rows, count in settings for band in range(count)})
     return (
         texts.withColumn("start", F.explode(F.when(count > 0, positions(count, stride))))
         .select("*", evaluate_once(**hashes))
-        .select("*", F.inline(F.array(*(_band(*band) for band in bands))))
+        .select("*", _bands(settings))
         .withColumn("key", F.xxhash64("factor_0", *map(least, range(_MOST_ROWS))))
     )
 
 
-def _band(rows: int, band: int) -> Column:
-    random = Random(f"{rows}/{band}")
-    factors = {
-        f"factor_{row}": F.lit(random.getrandbits(32) | 1).cast("long") for row in range(_MOST_ROWS)
-    }
-    return record(rows=F.lit(rows), band=F.lit(band), **factors)
+def _bands(settings: set[Bands]) -> Column:
+    """A row for each band that some template uses, with the multipliers of its hash functions."""
+    factors, bands = [f"factor_{row}" for row in range(_MOST_ROWS)], []
+    for rows, band in sorted({(rows, band) for rows, count in settings for band in range(count)}):
+        random = Random(f"{rows}/{band}")
+        drawn = {name: random.getrandbits(32) | 1 for name in factors}
+        bands.append({"rows": rows, "band": band, **drawn})
+    return _inline(bands, ", ".join(f"{name} long" for name in ("rows", "band", *factors)))
+
+
+def _inline(rows: list[dict], columns: str) -> Column:
+    return F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{columns}>>"))

@@ -137,8 +137,9 @@ def _classify(
         & (F.col("root") == F.col("node"))
         & F.col("component_id").eqNullSafe(F.col("doc_id"))
     )
+    nodes = nodes.select("content", "node", "doc_id", "copies")
     classes = (
-        with_component_ids(nodes.select("content", "node", "doc_id", "copies"), components, "doc_id")
+        with_component_ids(nodes, components, "doc_id")
         .where(~stands_alone)
         .select("content", "root", "component_id")
     )

@@ -43,7 +43,7 @@ class BestFit:
         self._opened = 0
 
     def place(self, length: int) -> tuple[int, int]:
-        """The piece's bin, and its offset there. Room for a new bin is made by closing the fullest."""
+        """The piece's bin, and its offset there. The fullest bin closes to admit a new one."""
         if not 0 < length <= self._capacity:
             raise ValueError(f"a piece of {length} tokens fits no sequence of {self._capacity}")
         if fitting := self._free_spaces >> length << length:
@@ -90,9 +90,9 @@ def cut_pieces(
                 lengths = np.minimum(counts[owners] + 1 - pieces * capacity, capacity)
                 offsets = (offsets_of(lengths) * _ID.itemsize).astype(np.int32)
                 buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
-                columns = [doc_ids.take(owners), pieces.astype(np.int32), pieces * capacity, lengths]
-                columns.append(pa.Array.from_buffers(pa.binary(), len(lengths), buffers))
-                yield pa.record_batch(columns, schema.names)
+                listed = pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+                places = [doc_ids.take(owners), pieces.astype(np.int32), pieces * capacity]
+                yield pa.record_batch([*places, lengths, listed], schema.names)
                 doc_ids = doc_ids[len(counts) :]
 
     return texts.mapInArrow(cut, schema)
@@ -141,7 +141,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` that an attention mask needs."""
+    """Per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` for an attention mask."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces", F.lit(b""), lambda ids, piece: F.concat(ids, piece.ids))
     return (

@@ -31,7 +31,7 @@ URL_RULES = (
     Rule("com", "/de/", BLOCK),
 )
 # Words that mark a URL as a likely gambling, pharmacy, adult, piracy or advertising page.
-BAIT_WORDS = ("casino", "poker", "bets", "betting", "pills", "viagra", "porn", "xxx", "warez", "ads")
+BAIT_WORDS = "casino poker bets betting pills viagra porn xxx warez ads".split()
 
 
 def archived_pages(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
@@ -107,7 +107,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language. A quarter is held out of training, to measure accuracy."""
+    """Each document's predicted language. A quarter is held out, to measure accuracy on."""
     docs = read_corpus(spark, data_dir, "documents")
     is_held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     return identify_languages(docs, fit_language_model(docs.where(~is_held_out))).select(

@@ -1,6 +1,8 @@
 """DuckDB statements of what the corpus plans return. They compare everything with everything."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 ARCHIVED_PAGES = """
 WITH payloads AS (
@@ -22,7 +24,8 @@ items AS (
            least(len(words), 13) AS width
     FROM benchmark),
 windows AS (
-    SELECT item_id, unnest([words[i : i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
+    SELECT item_id,
+           unnest([words[i : i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
     FROM items WHERE width > 0),
 runs AS (
     SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS start,
@@ -44,7 +47,8 @@ NEAR_DUPLICATE_DOCUMENTS = rf"""
 WITH RECURSIVE sets AS (
     SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words,
            if(len(words) < 2, words,
-              list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])) AS held
+              list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])
+           ) AS held
     FROM documents),
 shingles AS (SELECT doc_id, len(held) AS size, unnest(held) AS shingle FROM sets),
 links AS (
@@ -56,7 +60,8 @@ reach AS (
     SELECT doc_id, doc_id AS reached FROM sets
     UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)
 SELECT doc_id, len(held) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)
+FROM sets
+JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)
 """
 
 NEAR_DUPLICATE_EMBEDDINGS = """

@@ -70,20 +70,31 @@ def find_repeats(
     )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    is_unwanted: Callable[[Column], Column] = F.isnotnull,
+) -> DataFrame:
     """The documents without the spans of :func:`find_repeats`, and with all their columns.
 
-    A character that a span cuts through goes with it. A document with nothing but white space left
-    is dropped, and one without spans is untouched.
+    ``is_unwanted`` gets each span's text and may spare it. A character that a span cuts through
+    goes with it. A document with nothing but white space left is dropped, and one without spans is
+    untouched.
     """
-    pieces = _pieces_between(utf8("doc.text"), F.col("spans"))
-    whole_characters = F.transform(
-        pieces, lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit("\N{REPLACEMENT CHARACTER}"))
-    )
-    remainder = F.filter(F.array(F.array_join(whole_characters, "")), lambda text: text.rlike(r"\S"))
-    texts = F.when(F.size("spans") > 0, remainder).otherwise(F.array("doc.text"))
+
+    def unwanted_spans(data: Column) -> Column:
+        return F.filter("spans", lambda span: is_unwanted(_text_of(data, span.start, span.end)))
+
+    def whole_characters(piece: Column) -> Column:
+        return F.btrim(F.make_valid_utf8(piece), F.lit("\N{REPLACEMENT CHARACTER}"))
+
+    data, cuts = utf8("doc.text"), F.col("cuts")
+    remainder = F.array_join(F.transform(_pieces_between(data, cuts), whole_characters), "")
+    unless_blank = F.filter(F.array(remainder), lambda text: text.rlike(r"\S"))
+    texts = F.when(F.size(cuts) > 0, unless_blank).otherwise(F.array("doc.text"))
     return (
         _with_spans(docs, min_bytes, BUCKET_STRETCHES)
+        .select("doc", let(data, unwanted_spans).alias("cuts"))
         .select("doc", F.explode(texts).alias("text"))
         .select(F.col("doc").withField("text", F.col("text")).alias("doc"))
         .select("doc.*")
@@ -104,13 +115,18 @@ def _with_spans(docs: DataFrame, min_bytes: int, bucket_stretches: int) -> DataF
     return keyed.join(spans, _TEXT, "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
+def _text_of(data: Column, start: Column, end: Column) -> Column:
+    """A range of bytes as a string, which need not be valid UTF-8."""
+    return F.substring(data, start + 1, end - start).cast("string")
+
+
 def _pieces_between(data: Column, spans: Column) -> Column:
-    """The bytes before, between and after the spans, as strings that need not be valid UTF-8."""
+    """The texts before, between and after the spans."""
 
     def piece(data: Column, number: Column) -> Column:
         start = F.zeroifnull(F.get(spans, number - 1).end)
         end = F.coalesce(F.get(spans, number).start, F.octet_length(data))
-        return F.substring(data, start + 1, end - start).cast("string")
+        return _text_of(data, start, end)
 
     return let(data, lambda data: F.transform(positions(F.size(spans) + 1), partial(piece, data)))
 
@@ -148,7 +164,7 @@ def _repeated_starts(
         crowded = crowded.withColumnsRenamed(dict(zip(_STRETCH, _TEXT)))
         within = _repeated_starts(crowded, min_bytes, longer_grams, bucket_stretches)
         ranges = ranges.union(merge_spans(within, _TEXT).select(*_TEXT, F.inline("spans")))
-    return join_lookup(stretches, ranges, _STRETCH, "text_id").select(
+    return join_lookup(stretches, ranges, _STRETCH, F.struct(*_TEXT)).select(
         *_TEXT, *named(start=F.col("first") + F.col("start"), end=F.col("first") + F.col("end"))
     )
 
@@ -164,7 +180,7 @@ def _candidates(stretches: DataFrame) -> DataFrame:
         .select("bucket")
     )
     distinct = materialize(
-        join_lookup(stretches, shared, ["bucket"], "text_id")
+        join_lookup(stretches, shared, ["bucket"], F.struct(*_TEXT))
         .groupBy(*_STRETCH)
         .agg(F.sum("copies").alias("copies"), *example)
     )

@@ -86,11 +86,9 @@ def _links(nodes: DataFrame, threshold: float, cells: CellSettings, block_rows:
     """Rows of (node, parent, links) that add up to each node's links and span its component."""
     core_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
     cores = F.filter("nearest", lambda cell: cell.similarity >= core_cosine)
-    placed = materialize(
-        nodes.join(assign_cells(nodes, threshold, cells), "node").select(
-            "node", "copies", "embedding", *named(cells="nearest.cell", core=F.array_min(cores.cell))
-        )
-    )
+    memberships = named(cells="nearest.cell", core=F.array_min(cores.cell))
+    placed = nodes.join(assign_cells(nodes, threshold, cells), "node")
+    placed = materialize(placed.select("node", "copies", "embedding", *memberships))
     among_copies = placed.where(F.col("copies") > 1).select("node", "node", F.col("copies") - 1)
 
     in_cores = placed.where(F.col("core").isNotNull()).select("core", "node", "copies")
@@ -111,8 +109,8 @@ def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
     def compare(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         vectors = matrix_of(tile["embedding"])
         norms = np.linalg.norm(vectors, axis=1)
-        is_close = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
-        return is_close & ~_meet_earlier(tile, left, right)
+        cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
+        return (cosines >= threshold) & ~_meet_earlier(tile, left, right)
 
     left, right = linked_pairs(tile, compare)
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()

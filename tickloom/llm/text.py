@@ -50,7 +50,7 @@ def positions(count: Column, step: int = 1) -> Column:
 
 
 def merge_spans(spans: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per text, the ordered array ``spans`` of the maximal runs that its [start, end) rows cover."""
+    """Per text, the ordered ``spans`` of the maximal runs that its [start, end) rows cover."""
     order = Window.partitionBy(*key).orderBy("start")
     reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(reach.isNull() | (F.col("start") > reach), F.col("start"))

@@ -55,13 +55,13 @@ def open_tiles(members: DataFrame, items: DataFrame, block_weight: int) -> Group
     is_usual = (usual > 0) & (F.col("label") == F.col("usual"))
     block = F.when(is_usual, opened + _dealt(usual)).otherwise(_dealt(opened))
     partners = F.when(is_usual, opened).otherwise(opened + usual)
-    ends = {"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")}
     return (
         join_lookup(members, layouts, ["group"], "node")
         .select("group", "node", "label", *named(block=block, partners=partners))
         .join(items, "node")
         .withColumn("partner", F.explode(positions(F.col("partners"))))
-        .withColumns(ends)
+        .withColumn("left_block", F.least("block", "partner"))
+        .withColumn("right_block", F.greatest("block", "partner"))
         .drop("partner", "partners")
         .groupBy(*_TILE)
     )

@@ -43,7 +43,9 @@ _WORD_SPLITTERS = [
 _BEYOND_LATIN = r"[^\x00-\x{2FF}]"
 # Byte-level vocabularies spell the bytes that Latin-1 cannot print as the characters from 256 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_SPELLING = "".join(chr(256 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n) for n in range(256))
+_SPELLING = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 _WORD_OR_NEWLINE = regex.compile(f"{_WORD_PATTERN}|\n")
 _ENCODED_BYTES = 16 * 1024**2
@@ -141,7 +143,7 @@ class WholeTokenEncoder:
         return [chunk]
 
     def _merge(self, pre_tokens: pa.Array) -> pa.Array:
-        """The ids of each list of pre-tokens: from the table if proven whole, or else by merging."""
+        """The ids of each list of pre-tokens: looked up if proven whole, or else merged."""
         merge, whole = self.tokenizer.model.tokenize, self.whole_tokens
         words = pre_tokens.values.dictionary_encode()
         ids = [
@@ -157,7 +159,9 @@ def encodable(text: ColumnOrName) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
-def count_tokens(docs: DataFrame, encoder: WholeTokenEncoder, limit: int = TOKEN_LIMIT) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, encoder: WholeTokenEncoder, limit: int = TOKEN_LIMIT
+) -> DataFrame:
     """Per row of (doc_id, text): doc_id, n_bytes, n_tokens and whether that is ``over_limit``.
 
     Null and empty texts have no tokens, and long ones are counted whole. A special token's string

@@ -100,7 +100,7 @@ def _longest_fit(rules: Sequence[Rule]) -> Column:
         raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
     host, path = F.col("host"), F.col("path")
     fit = F.when(F.lit(False), record(rule=F.lit(""), verdict=F.lit("")))
-    for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK)):
+    for rule in sorted(rules, key=lambda it: (-len(it.host + it.path), it.verdict != BLOCK)):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
         fit = fit.when(fits, record(rule=F.lit(rule.host + rule.path), verdict=F.lit(rule.verdict)))
     return fit
@@ -113,8 +113,8 @@ def _shape_of(path: Column) -> Column:
 def _templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The template, and its purity, of each host and shape."""
     counts = named(urls=F.count("*"), labelled=F.count("label"), unwanted=F.count_if("label"))
-    segments = F.array_remove(F.split("shape", "/"), "")
-    shapes = materialize(urls.groupBy("host", "shape").agg(*counts).withColumn("segments", segments))
+    segments = F.array_remove(F.split("shape", "/"), "").alias("segments")
+    shapes = materialize(urls.groupBy("host", "shape").agg(*counts, segments))
     depth = shapes.agg(F.max(F.size("segments"))).first()[0] or 0
     for level in range(min(depth, settings.levels)):
         shapes = materialize(_merge_branches(shapes, level, settings))

@@ -128,8 +128,9 @@ class WarcArchive:
 
 
 def _as_records(pages: DataFrame, revisit_bytes: int) -> DataFrame:
+    page_id, url = F.col("page_id").cast("long"), F.make_valid_utf8("url")
     records = (
-        pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("payload"))
+        pages.select(*named(page_id=page_id, url=url, payload=utf8("html")))
         .withColumn("content", fingerprint(F.col("payload")))
         .withColumn("record_id", _name_based_urn(F.to_json(F.struct("page_id", "url", "content"))))
     )
