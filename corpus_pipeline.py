@@ -7,7 +7,7 @@ no documents give no rows.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import DOCUMENT_COLUMNS, read_corpus
@@ -15,9 +15,13 @@ from tickloom.llm.decontamination import drop_contaminated
 from tickloom.llm.language import fit_language_model, keep_identified
 from tickloom.llm.near_duplicates import drop_near_duplicates
 from tickloom.llm.plans import packing_manifest
-from tickloom.llm.repeats import remove_repeats
+from tickloom.llm.repeats import MIN_BYTES, remove_repeats
 from tickloom.sources.storage import materialize_result
 
+# Fifty short words take fewer bytes than a repeat must usually have, so shorter ones are sought.
+PASSAGE_WORDS = 50
+SOUGHT_BYTES = 200
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the corpus's languages, and drop texts that are null, letterless or ambiguous.
@@ -34,12 +38,18 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long passage that repeats, and recount ``n_chars`` where something was cut.
+    """Cut out repeated passages of 400 bytes or of over 50 words, and recount ``n_chars`` there.
 
     A document that had nothing else is dropped. Null and short texts pass unchanged.
     """
+
+    def is_passage(run: Column) -> Column:
+        words = F.regexp_count(run, F.lit(r"\S+"))
+        return (F.octet_length(run) >= MIN_BYTES) | (words > PASSAGE_WORDS)
+
     length = F.length("text").cast("long")
-    cut = remove_repeats(docs.select(*DOCUMENT_COLUMNS, length.alias("length_before")))
+    docs = docs.select(*DOCUMENT_COLUMNS, length.alias("length_before"))
+    cut = remove_repeats(docs, SOUGHT_BYTES, is_passage)
     n_chars = F.when(length < F.col("length_before"), length).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
