@@ -8,9 +8,10 @@ into a table. A pre-token in that table is counted directly, and only the others
 import codecs
 import json
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched
 from pathlib import Path
 from typing import Self
 
@@ -49,7 +50,8 @@ _SPELLING = "".join(
 
 _WORD_OR_NEWLINE = regex.compile(f"{_WORD_PATTERN}|\n")
 _ENCODED_BYTES = 16 * 1024**2
-_LISTED_TOKENS = 2**20
+_LISTED_TOKENS = 2**19
+_STRINGS_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ class WholeTokenEncoder:
         @F.arrow_udf("long")
         def count(texts: pa.Array) -> pa.Array:
             counts = [_token_counts(*encoded) for encoded in self._encode_chunks(texts)]
-            return pa.array(np.concatenate(counts))
+            return pa.array(np.concatenate(counts), pa.int64())
 
         return count(encodable(text))
 
@@ -131,7 +133,7 @@ class WholeTokenEncoder:
         by_kind = [
             self._merge(pa.array(list(map(self._pre_tokens, others)), pa.list_(pa.string()))),
             self._merge(_latin_pre_tokens(latin)),
-            _id_lists([encoding.ids for encoding in encodings]),
+            _id_lists(encoding.ids for encoding in encodings),
         ]
         return pa.concat_arrays(by_kind).take(np.argsort(np.argsort(kinds, stable=True)))
 
@@ -146,10 +148,10 @@ class WholeTokenEncoder:
         """The ids of each list of pre-tokens: looked up if proven whole, or else merged."""
         merge, whole = self.tokenizer.model.tokenize, self.whole_tokens
         words = pre_tokens.values.dictionary_encode()
-        ids = [
-            (whole[word],) if word in whole else tuple([token.id for token in merge(word)])
+        ids = (
+            [whole[word]] if word in whole else [token.id for token in merge(word)]
             for word in _strings(words.dictionary)
-        ]
+        )
         listed = _id_lists(ids).take(words.indices)
         return pa.ListArray.from_arrays(listed.offsets.take(pre_tokens.offsets), listed.values)
 
@@ -174,21 +176,29 @@ def count_tokens(
 
 
 def _token_counts(ids: pa.Array, chunks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return np.diff(offsets_of(ids.value_lengths().to_numpy()[chunks])[offsets])
+    """Every text has a chunk, if only an empty one."""
+    return np.add.reduceat(ids.value_lengths().take(chunks).to_numpy(), offsets[:-1], dtype="i4")
 
 
-def _latin_pre_tokens(chunks: list[str]) -> pa.Array:
-    """What a word-splitting tokenizer makes of Latin chunks, from one pass over all of them."""
-    found = _WORD_OR_NEWLINE.findall("\n".join(chunks).lower())
-    spelled, _ = codecs.charmap_decode(" ".join(found).encode(), "strict", _SPELLING)
-    lines = pc.split_pattern(pa.array([spelled]), _SPELLING[ord("\n")]).flatten()
-    return pc.split_pattern(lines[: len(chunks)], _SPELLING[ord(" ")])
+def _latin_pre_tokens(chunks: Iterable[str]) -> pa.Array:
+    """What a word-splitting tokenizer makes of Latin chunks, taking many in each pass."""
+    parts = [pa.array([], pa.list_(pa.string()))]
+    for part in batched(chunks, _STRINGS_AT_ONCE):
+        found = _WORD_OR_NEWLINE.findall("\n".join(part).lower())
+        spelled, _ = codecs.charmap_decode(" ".join(found).encode(), "strict", _SPELLING)
+        lines = pc.split_pattern(pa.array([spelled]), _SPELLING[ord("\n")]).flatten()
+        parts.append(pc.split_pattern(lines, _SPELLING[ord(" ")]))
+    return pa.concat_arrays(parts)
 
 
-def _strings(values: pa.Array) -> list[str]:
-    return values.to_numpy(zero_copy_only=False).tolist()
+def _strings(values: pa.Array) -> Iterator[str]:
+    for start in range(0, len(values), _STRINGS_AT_ONCE):
+        yield from values.slice(start, _STRINGS_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
 
 
-def _id_lists(ids: list) -> pa.Array:
-    offsets = offsets_of(np.fromiter(map(len, ids), np.int64)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32))
+def _id_lists(lists: Iterable[list[int]]) -> pa.Array:
+    ids, offsets = array("I"), array("i", [0])
+    for listed in lists:
+        ids.fromlist(listed)
+        offsets.append(len(ids))
+    return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
