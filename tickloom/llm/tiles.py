@@ -24,6 +24,9 @@ Comparison = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
 _TILE = ("group", "left_block", "right_block")
 # One in this many members of a block is an anchor, which the group's other blocks hold too.
 _MEMBERS_PER_ANCHOR = 16
+# Large blocks only save copies when they are paired with many others. Elsewhere they are cut to this
+# share of the full weight, which spreads a huge group more evenly and compares fewer pairs.
+_SMALL_BLOCK = 1 / 6
 
 
 def open_tiles(members: DataFrame, items: DataFrame, block_weight: int) -> GroupedData:
@@ -34,9 +37,11 @@ def open_tiles(members: DataFrame, items: DataFrame, block_weight: int) -> Group
     not paired with each other, and a huge class of copies with few outsiders takes linear work.
     """
     weight, usual_weight = F.col("weight"), F.col("usual_weight")
-    is_split = weight > block_weight
-    open_blocks = F.when(is_split, F.ceil((weight - usual_weight) / block_weight)).otherwise(1)
-    usual_blocks = F.when(is_split, F.ceil(usual_weight / block_weight)).otherwise(0)
+    open_weight, small_weight = weight - usual_weight, block_weight * _SMALL_BLOCK
+    is_split = weight > small_weight
+    usual_block = F.greatest(F.least(open_weight, F.lit(block_weight)), F.lit(small_weight))
+    open_blocks = F.when(is_split, F.ceil(open_weight / block_weight)).otherwise(1)
+    usual_blocks = F.when(is_split, F.ceil(usual_weight / usual_block)).otherwise(0)
     layouts = (
         members.groupBy("group", "label")
         .agg(F.sum("weight").alias("weight"))
@@ -127,12 +132,13 @@ def with_component_ids(items: DataFrame, components: DataFrame, id_column: str)
 
 def _circles(members: DataFrame, items: DataFrame, block_weight: int) -> GroupedData:
     """One-block tiles of the nodes around each leader, tied together by shared anchors."""
-    circles = materialize(
-        members.groupBy("node").agg(*named(group=F.min("leader"), weight=F.max("weight")))
-    )
+    small_weight = block_weight * _SMALL_BLOCK
+    # Even the heaviest nodes go two to a block, or none would meet another.
+    weight = F.least(F.max("weight"), F.lit(small_weight / 2))
+    circles = materialize(members.groupBy("node").agg(*named(group=F.min("leader"), weight=weight)))
     layouts = (
         circles.groupBy("group")
-        .agg(*named(blocks=F.ceil(F.sum("weight") / block_weight), nodes=F.count("*")))
+        .agg(*named(blocks=F.ceil(F.sum("weight") / small_weight), nodes=F.count("*")))
         .where(F.col("nodes") > 1)
         .drop("nodes")
     )
