@@ -9,7 +9,13 @@ from hypothesis import strategies as st
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, prose, with_odd_ids
 from tests.rows import as_dataframe
-from tickloom.llm.packing import BestFit, assemble_sequences, cut_pieces, pack_pieces
+from tickloom.llm.packing import (
+    BestFit,
+    assemble_sequences,
+    cut_pieces,
+    pack_documents,
+    pack_pieces,
+)
 from tickloom.sources.storage import materialize
 
 
@@ -68,5 +74,14 @@ def test_sequences_hold_every_token_once(spark, encoder, library_ids):
     assert_same_rows(pack_pieces(packed.repartition(5), 64, 4, 100), packed)
 
 
+def test_documents_become_full_sequences(spark, encoder, library_ids):
+    docs = documents(spark, [(1, "a b c d e"), (2, "f"), (3, None), (4, "g h")])
+    sequences = assemble_sequences(pack_documents(docs, encoder, capacity=4)).collect()
+    a, b, c, d, e, f, g, h = library_ids("a b c d e f g h")
+    contents = {tuple(sorted(np.frombuffer(row.ids, "<u4"))) for row in sequences}
+    assert contents == {(a, b, c, d), (0, 0, e, f), (0, 0, g, h)}
+
+
 def test_no_documents_give_no_pieces(spark, encoder):
     assert pack_pieces(cut_pieces(documents(spark, []), encoder)).isEmpty()
+    assert pack_documents(documents(spark, []), encoder).isEmpty()

@@ -26,6 +26,8 @@ SHARD_PIECES = 65_536
 
 _ID = np.dtype("<u4")
 _SEQUENCES_PER_SHARD = 2**32
+_SHARD_TOKENS = 2**24
+_BYTES_PER_TOKEN = 3
 
 
 class BestFit:
@@ -104,19 +106,25 @@ def pack_pieces(
     open_bins: int = OPEN_BINS,
     shard_pieces: int = SHARD_PIECES,
     lookahead: int = LOOKAHEAD,
+    rough_count: int | None = None,
 ) -> DataFrame:
     """Give each piece a ``sequence_id``, and an ``offset`` that leaves no gap in that sequence.
 
     The packer is fed about ``lookahead`` pieces at a time, longest first, which leaves a tenth of
     the padding that a random order does. Of equally good sequences, the one touched last is chosen.
     Any further columns travel with the pieces, except older ones of the two new names.
+
+    The pieces are stored and counted first, unless a ``rough_count`` says how many shards to make.
     """
     if min(open_bins, shard_pieces, lookahead) < 1:
         raise ValueError("open_bins, shard_pieces and lookahead must be positive")
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
-    count, draw = max(pieces.count(), 1), F.xxhash64(*pieces.columns)
+    pieces = pieces.drop("sequence_id", "offset")
+    if rough_count is None:
+        pieces = materialize(pieces)
+        rough_count = pieces.count()
+    count, draw = max(rough_count, 1), F.xxhash64(*pieces.columns)
     shards = math.ceil(count / shard_pieces)
-    first_id = F.pmod(draw, F.lit(shards)) * _SEQUENCES_PER_SHARD
+    shard_of = F.pmod(draw, F.lit(shards))
     helping = F.pmod(draw, F.lit(shards * math.ceil(count / shards / lookahead)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,13 +141,24 @@ def pack_pieces(
             yield batch.append_column("offset", pa.array(offsets))
 
     return (
-        pieces.withColumn("sequence_id", first_id)
-        .repartition(shards, "sequence_id")
+        pieces.withColumn("sequence_id", shard_of * _SEQUENCES_PER_SHARD)
+        .repartitionById(shards, shard_of.cast("int"))
         .sortWithinPartitions("sequence_id", helping, F.desc("length"), draw)
         .mapInArrow(pack, schema_of(**columns_of(pieces.schema), sequence_id=LONG, offset=LONG))
     )
 
 
+def pack_documents(
+    docs: DataFrame, encoder: WholeTokenEncoder, capacity: int = TOKEN_LIMIT
+) -> DataFrame:
+    """Cut and pack documents. Their ids are shuffled once, in shards of some 30 MB."""
+    lengths = F.octet_length(encodable("text")) / (capacity * _BYTES_PER_TOKEN)
+    rough_count = docs.agg(F.sum(F.floor(lengths) + 1)).first()[0] or 0
+    pieces = cut_pieces(docs, encoder, capacity)
+    shard_pieces = max(_SHARD_TOKENS // capacity, LOOKAHEAD)
+    return pack_pieces(pieces, capacity, shard_pieces=shard_pieces, rough_count=rough_count)
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` for an attention mask."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")

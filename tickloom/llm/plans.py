@@ -118,11 +118,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Where every piece of every document lies among the training sequences."""
-    return packing_manifest(read_corpus(spark, data_dir, "documents"), tokenizer_dir)
-
-
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of these documents, each with a checksum in place of its ids."""
-    pieces = cut_pieces(docs, WholeTokenEncoder.load(TOKENIZER, tokenizer_dir))
+    """Where every piece of every document lies in the sequences, with a checksum of its ids."""
+    encoder = WholeTokenEncoder.load(TOKENIZER, tokenizer_dir)
+    pieces = cut_pieces(read_corpus(spark, data_dir, "documents"), encoder)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
