@@ -14,8 +14,10 @@ from tickloom.llm.corpus import DOCUMENT_COLUMNS, read_corpus
 from tickloom.llm.decontamination import drop_contaminated
 from tickloom.llm.language import fit_language_model, keep_identified
 from tickloom.llm.near_duplicates import drop_near_duplicates
-from tickloom.llm.plans import packing_manifest
+from tickloom.llm.packing import pack_documents
+from tickloom.llm.plans import TOKENIZER
 from tickloom.llm.repeats import MIN_BYTES, remove_repeats
+from tickloom.llm.tokens import WholeTokenEncoder
 from tickloom.sources.storage import materialize_result
 
 # Fifty short words take fewer bytes than a repeat must usually have, so shorter ones are sought.
@@ -61,8 +63,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence. A null text is only its end token."""
-    return packing_manifest(docs)
+    """Every piece of every document, with its ids, their checksum and its place in a sequence.
+
+    A null text is only its end token.
+    """
+    pieces = pack_documents(docs, WholeTokenEncoder.load(TOKENIZER))
+    piece = "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
+    return pieces.select(*piece, "sequence_id", "offset", "ids")
 
 
 STAGES = [
