@@ -33,7 +33,7 @@ def silent_symbols(
     """Symbols that stopped arriving while the rest of the feed went on.
 
     A symbol is listed once it has been quiet for so many of its own mean pauses. Those with few
-    trades to judge by are marked as thin.
+    trades to go by are marked as thin.
     """
     return feed_quality.silent_symbols(trade_records(spark, data_dir), pauses, thin_below)
 
