@@ -1,3 +1,4 @@
+from fractions import Fraction
 from random import Random
 
 import numpy as np
@@ -10,6 +11,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, edited, least_linked_ids, prose, with_odd_ids
 from tests.rows import NOTHING_IS_SMALL, as_dataframe
 from tickloom.llm import near_duplicates
+from tickloom.llm.crowds import thin_out_crowds
 from tickloom.llm.hyperminhash import BUCKETS, HyperMinHash, agreement
 from tickloom.llm.near_duplicates import band_rows, drop_near_duplicates, find_near_duplicates
 from tickloom.llm.shingles import hashed_shingle_sets, shared_shingles
@@ -85,6 +87,19 @@ def test_tiles_pair_all_different_labels_once_and_skip_the_usual_one(spark):
     assert len(tiles) <= 2 * 12 + 3 and max(tile.rows for tile in tiles) < 20
 
 
+def test_a_crowd_is_thinned_by_what_each_text_alone_has(spark):
+    # With 80 shared words, two texts may have 20 of their own between them.
+    footer, own_words = " ".join(f"w{n}" for n in range(80)), [0, 10, 11, 20, 21]
+    rows = [(n, 80 + n, footer + "".join(f" {n}/{i}" for i in range(n))) for n in own_words]
+    texts = as_dataframe(spark, "node long, n_shingles long, text string", rows)
+    places = [*((1, node) for node in own_words), (2, 20), (2, 21)]
+    members = as_dataframe(spark, "group long, node long", places)
+    members = members.selectExpr("*", "node AS root", "node AS label")
+    thinned = thin_out_crowds(members, lambda some: some.join(texts, "node"), 1, Fraction(4, 5), 2)
+    expected = [(1, 0, 0), (1, 10, 10), (1, 11, -1), (1, 20, -1), (2, 20, 20), (2, 21, 21)]
+    assert_same_rows(thinned.drop("root"), expected)
+
+
 def test_components_are_those_of_all_pairs(spark, monkeypatch):
     # Tiny blocks, so that the cloud of borderline copies fills many tiles.
     monkeypatch.setattr(near_duplicates, "_BLOCK_NODES", 16)
@@ -95,6 +110,7 @@ def test_components_are_those_of_all_pairs(spark, monkeypatch):
         chain.append(edited(random, chain[-1], 4))
     texts = [
         *(edited(random, base, random.randint(0, 7)) for _ in range(90)),
+        *(f"{base} {prose(random, random.randint(10, 40), 'south')}" for _ in range(80)),
         *random.sample(chain, len(chain)),
         *(prose(random, 60) for _ in range(10)),
         *("a b c d e", "A\tb c d e f ", "p q r s", "p q r s t", "one", "ONE", "É", "é"),

@@ -7,6 +7,7 @@
 
 Steps 3 and 4 run in bounded tiles and cap nothing, so the only links missed are those that no band
 catches or whose estimate is five standard errors off: a few in a million at the threshold itself.
+Crowds of texts that merely share boilerplate are thinned out first, by :mod:`tickloom.llm.crowds`.
 """
 
 from fractions import Fraction
@@ -14,15 +15,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import named, record
-from tickloom.llm.arrays import bytes_of, portions
+from tickloom.llm.arrays import bytes_of
 from tickloom.llm.corpus import boxed, join_texts
+from tickloom.llm.crowds import thin_out_crowds
 from tickloom.llm.hyperminhash import BUCKETS, REGISTER, HyperMinHash
-from tickloom.llm.shingles import hashed_shingle_sets, shared_shingles
+from tickloom.llm.shingles import shared_shingles, shingle_sets_in_portions
 from tickloom.llm.text import fingerprint, or_empty, positions, utf8
 from tickloom.llm.tiles import linked_components, with_component_ids
 from tickloom.operators.joins import broadcast_if_small, join_lookup
@@ -32,7 +33,6 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
 _MISS_CHANCE = 1e-5
-_SKETCHED_BYTES = 2**19
 _BLOCK_NODES = 512
 _BLOCK_BYTES = 2 * 1024**2
 
@@ -118,20 +118,7 @@ def _classify(
         .groupBy("content")
         .agg(*named(node=F.min("row"), doc_id=F.min("doc_id"), copies=F.count("*")), *alike)
     )
-    families = linked_components(
-        materialize(_shared_buckets(nodes, band_rows(threshold))),
-        nodes.select("node", "n_shingles", "registers"),
-        partial(_may_be_similar, sketcher, threshold),
-        _BLOCK_NODES,
-    )
-    texts = materialize(_family_texts(docs, nodes, families))
-    components = linked_components(
-        texts.select("group", "node", "weight", F.col("group").alias("leader")),
-        texts.select("node", "text"),
-        partial(_are_similar, shingle_words, Fraction(threshold).limit_denominator(10**6)),
-        _BLOCK_BYTES,
-    )
-
+    components = _components(docs, nodes, shingle_words, threshold, sketcher)
     stands_alone = (
         (F.col("copies") == 1)
         & (F.col("root") == F.col("node"))
@@ -151,13 +138,46 @@ def _classify(
     )
 
 
+def _components(
+    docs: DataFrame, nodes: DataFrame, shingle_words: int, threshold: float, sketcher: HyperMinHash
+) -> DataFrame:
+    exact_threshold = Fraction(threshold).limit_denominator(10**6)
+
+    def texts_of(members: DataFrame) -> DataFrame:
+        sizes = nodes.select("node", "n_bytes", "n_shingles", _key().alias("key"))
+        wanted = materialize(members.join(sizes, "node"))
+        texts = join_texts(docs.select(_key().alias("key"), "text"), wanted, ["key"])
+        return materialize(texts.dropDuplicates(["key"]).drop("key"))
+
+    def thin_out(members: DataFrame) -> DataFrame:
+        return thin_out_crowds(members, texts_of, shingle_words, exact_threshold, _BLOCK_NODES)
+
+    families = linked_components(
+        materialize(_shared_buckets(nodes, band_rows(threshold))),
+        nodes.select("node", "n_shingles", "registers"),
+        partial(_may_be_similar, sketcher, threshold),
+        _BLOCK_NODES,
+        thin_out,
+    )
+    relatives = named(node=F.explode(F.array("node", "parent")), group="parent")
+    texts = texts_of(families.select(*relatives).distinct())
+    weight = F.greatest("n_bytes", F.lit(_BLOCK_BYTES // _BLOCK_NODES))
+    weight = F.least(weight, F.lit(_BLOCK_BYTES))
+    return linked_components(
+        texts.select("group", "node", *named(leader="group", weight=weight)),
+        texts.select("node", "text"),
+        partial(_are_similar, shingle_words, exact_threshold),
+        _BLOCK_BYTES,
+        thin_out,
+    )
+
+
 def _sketched(docs: DataFrame, shingle_words: int, sketcher: HyperMinHash) -> DataFrame:
     @F.arrow_udf("n_shingles long, registers binary")
     def sketch(texts: pa.Array) -> pa.Array:
         sizes, registers = [], []
-        for rows in portions(pc.binary_length(texts), _SKETCHED_BYTES):
+        for rows, owners, hashes in shingle_sets_in_portions(texts, shingle_words):
             count = rows.stop - rows.start
-            owners, hashes = hashed_shingle_sets(texts[rows], shingle_words)
             sizes += np.bincount(owners, minlength=count).tolist()
             registers += map(bytes, sketcher.sketch(count, owners, hashes))
         columns = [pa.array(sizes, pa.int64()), pa.array(registers, pa.binary())]
@@ -185,19 +205,6 @@ def _shared_buckets(nodes: DataFrame, rows_per_band: int) -> DataFrame:
     return join_lookup(members, shared, ["group"], "node").withColumn("weight", F.lit(1))
 
 
-def _family_texts(docs: DataFrame, nodes: DataFrame, families: DataFrame) -> DataFrame:
-    """(group, node, weight, text) for the nodes that have a family."""
-    members = families.select(
-        *named(node=F.explode(F.array("node", "parent")), group="parent")
-    ).distinct()
-    weight = F.greatest("n_bytes", F.lit(_BLOCK_BYTES // _BLOCK_NODES))
-    wanted = nodes.join(members, "node").select(
-        "group", "node", *named(key=_key(), weight=F.least(weight, F.lit(_BLOCK_BYTES)))
-    )
-    texts = docs.select(_key().alias("key"), "text")
-    return join_texts(texts, materialize(wanted), ["key"]).dropDuplicates(["key"]).drop("key")
-
-
 def _may_be_similar(
     sketcher: HyperMinHash, threshold: float, tile: pa.Table, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:

@@ -4,18 +4,37 @@ Words are runs of bytes between ASCII white space, with A-Z lower-cased. A text
 than a shingle has the whole sequence as its one shingle, and a text without words has none.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickloom.llm.arrays import GOLDEN, at_every_byte, bytes_of, is_change, mix, offsets_of, unroll
+from tickloom.llm.arrays import (
+    GOLDEN,
+    at_every_byte,
+    bytes_of,
+    is_change,
+    mix,
+    offsets_of,
+    portions,
+    unroll,
+)
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+_HASHED_BYTES = 2**19
 _MATRIX_CELLS = 2**22
 
 
+def shingle_sets_in_portions(
+    texts: pa.Array, size: int
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Slices of the texts that fit a processor's cache, each with :func:`hashed_shingle_sets`."""
+    for rows in portions(pc.binary_length(texts), _HASHED_BYTES):
+        yield rows, *hashed_shingle_sets(texts[rows], size)
+
+
 def hashed_shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(text index, 64-bit hash) of each distinct shingle, in that order."""
     data, offsets = bytes_of(pc.ascii_lower(texts))

@@ -5,7 +5,6 @@ of members exist only as a matrix inside a tile; a tile returns at most one row
 """
 
 from collections.abc import Callable
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +23,15 @@ Comparison = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
 _TILE = ("group", "left_block", "right_block")
 # One in this many members of a block is an anchor, which the group's other blocks hold too.
 _MEMBERS_PER_ANCHOR = 16
-# Large blocks only save copies when they are paired with many others. Elsewhere they are cut to this
-# share of the full weight, which spreads a huge group more evenly and compares fewer pairs.
+# Large blocks only save copies when they are paired with many others. Elsewhere they are cut to
+# this share of the full weight, which spreads a huge group more evenly and compares fewer pairs.
 _SMALL_BLOCK = 1 / 6
 
 
 def open_tiles(members: DataFrame, items: DataFrame, block_weight: int) -> GroupedData:
     """Tiles in which any two members of a group with different labels meet exactly once.
 
-    ``members`` are (group, node, label, weight), and ``items`` add each node's further columns.
+    ``members`` have group, node, label and weight, and ``items`` add further columns by node.
     Members of one label need no comparing. The blocks of a group's heaviest label are therefore
     not paired with each other, and a huge class of copies with few outsiders takes linear work.
     """
@@ -62,7 +61,7 @@ def open_tiles(members: DataFrame, items: DataFrame, block_weight: int) -> Group
     partners = F.when(is_usual, opened).otherwise(opened + usual)
     return (
         join_lookup(members, layouts, ["group"], "node")
-        .select("group", "node", "label", *named(block=block, partners=partners))
+        .select(*members.drop("weight").columns, *named(block=block, partners=partners))
         .join(items, "node")
         .withColumn("partner", F.explode(positions(F.col("partners"))))
         .withColumn("left_block", F.least("block", "partner"))
@@ -87,25 +86,31 @@ def linked_pairs(tile: pa.Table, compare: Comparison) -> tuple[np.ndarray, np.nd
 
 
 def linked_components(
-    members: DataFrame, items: DataFrame, compare: Comparison, block_weight: int
+    members: DataFrame,
+    items: DataFrame,
+    compare: Comparison,
+    block_weight: int,
+    thin_out: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """(node, parent): components under ``compare`` that miss no link within any group.
 
     ``members`` are stored rows of (group, node, leader, weight), where the leader is the group's
     least node. First every node is compared once, in a block of the circle around its least
     leader, which settles most groups. Then groups that still span components are finished in
-    :func:`open_tiles`.
+    :func:`open_tiles`, with each member's ``root`` so far as its ``label``. Before that,
+    ``thin_out`` may drop members that can have no link, or give one label to some that cannot link.
     """
 
     def forests(tiles: GroupedData) -> DataFrame:
-        forest = partial(_spanning_forest, compare)
-        return materialize(tiles.applyInArrow(lambda tile: forest(tile), "node long, parent long"))
+        schema = "node long, parent long"
+        return materialize(tiles.applyInArrow(lambda tile: _spanning_forest(tile, compare), schema))
 
-    settled = connected_components(forests(_circles(members, items, block_weight)))
-    labelled = members.join(settled, "node", "left").select(
-        "group", "node", "weight", F.coalesce("parent", "node").alias("label")
+    circles = _circles(members, items.withColumn("root", F.col("node")), block_weight)
+    settled, root = connected_components(forests(circles)), F.coalesce("parent", "node")
+    members = members.join(settled, "node", "left").select(
+        "group", "node", "weight", *named(root=root, label=root)
     )
-    remaining = forests(open_tiles(materialize(labelled), items, block_weight))
+    remaining = forests(open_tiles(thin_out(materialize(members)), items, block_weight))
     return connected_components(settled.unionByName(remaining))
 
 
@@ -159,10 +164,10 @@ def _dealt(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _spanning_forest(compare: Comparison, tile: pa.Table) -> pa.Table:
-    """Edges between labels, which are nodes too, that connect all that the tile's links do."""
-    labels, label_of = np.unique(tile["label"].to_numpy(), return_inverse=True)
+def _spanning_forest(tile: pa.Table, compare: Comparison) -> pa.Table:
+    """Edges between the members' roots that connect all that the tile's links do."""
+    roots, root_of = np.unique(tile["root"].to_numpy(), return_inverse=True)
     left, right = linked_pairs(tile, compare)
-    parents = labels[local_components(len(labels), label_of[left], label_of[right])]
-    is_child = parents != labels
-    return pa.table({"node": labels[is_child], "parent": parents[is_child]})
+    parents = roots[local_components(len(roots), root_of[left], root_of[right])]
+    is_child = parents != roots
+    return pa.table({"node": roots[is_child], "parent": parents[is_child]})
