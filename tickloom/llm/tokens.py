@@ -49,7 +49,7 @@ _SPELLING = "".join(
 )
 
 _WORD_OR_NEWLINE = regex.compile(f"{_WORD_PATTERN}|\n")
-_ENCODED_BYTES = 16 * 1024**2
+_ENCODED_BYTES = 8 * 1024**2
 _LISTED_TOKENS = 2**19
 _STRINGS_AT_ONCE = 2**14
 
@@ -115,12 +115,18 @@ class WholeTokenEncoder:
         A chunk is what lies between ASCII white space if no token can span that, or else a text.
         """
         for rows in portions(pc.binary_length(texts), _ENCODED_BYTES):
-            chunks, offsets = texts[rows], np.arange(rows.stop - rows.start + 1)
-            if self.splits_words:
-                split = pc.ascii_split_whitespace(chunks)
-                chunks, offsets = split.flatten(), split.offsets.to_numpy()
-            chunks = chunks.dictionary_encode()
-            yield self._chunk_ids(chunks.dictionary), chunks.indices.to_numpy(), offsets
+            chunks, offsets = self._chunks(texts[rows])
+            # Arrow keeps freed memory for reuse, and the worker would keep it after this task too.
+            pa.default_memory_pool().release_unused()
+            ids = self._chunk_ids(chunks.dictionary)
+            pa.default_memory_pool().release_unused()
+            yield ids, chunks.indices.to_numpy(), offsets
+
+    def _chunks(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        if not self.splits_words:
+            return texts.dictionary_encode(), np.arange(len(texts) + 1)
+        split = pc.ascii_split_whitespace(texts)
+        return split.flatten().dictionary_encode(), split.offsets.to_numpy()
 
     def _chunk_ids(self, chunks: pa.Array) -> pa.Array:
         has_added = np.zeros(len(chunks), bool)
