@@ -3,6 +3,9 @@
 Each stage takes what the one before it kept. All but the last return the columns of ``documents``
 and ignore any others. Null ids and repeated rows are handled as the stage's operator describes, and
 no documents give no rows.
+
+The stages follow each other on the same executors, whose memory only fills up. So they lower the
+session's limit on the size of an Arrow batch, unless one has been set.
 """
 
 from functools import partial
@@ -24,19 +27,22 @@ from tickloom.sources.storage import materialize_result
 PASSAGE_WORDS = 50
 SOUGHT_BYTES = 200
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_SIZE = "4MB"
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the corpus's languages, and drop texts that are null, letterless or ambiguous.
 
     A document without a ``lang`` is judged like any other; it only teaches nothing.
     """
-    docs = docs.select(*DOCUMENT_COLUMNS)
+    docs = _documents(docs)
     return keep_identified(docs, fit_language_model(docs))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least doc_id of each group of near copies. Texts without words all stay."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    return drop_near_duplicates(_documents(docs))
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +56,7 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         return (F.octet_length(run) >= MIN_BYTES) | (words > PASSAGE_WORDS)
 
     length = F.length("text").cast("long")
-    docs = docs.select(*DOCUMENT_COLUMNS, length.alias("length_before"))
+    docs = _documents(docs).withColumn("length_before", length)
     cut = remove_repeats(docs, SOUGHT_BYTES, is_passage)
     n_chars = F.when(length < F.col("length_before"), length).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
@@ -59,7 +65,7 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text. Texts without words stay."""
     items = read_corpus(spark, sf_dir, "benchmark")
-    return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), items)
+    return drop_contaminated(_documents(docs), items)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,11 +73,17 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is only its end token.
     """
-    pieces = pack_documents(docs, WholeTokenEncoder.load(TOKENIZER))
+    pieces = pack_documents(_documents(docs), WholeTokenEncoder.load(TOKENIZER))
     piece = "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
     return pieces.select(*piece, "sequence_id", "offset", "ids")
 
 
+def _documents(docs: DataFrame) -> DataFrame:
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_SIZE))
+    return docs.select(*DOCUMENT_COLUMNS)
+
+
 STAGES = [
     ("language_id", filter_languages),
     ("near_dedup", deduplicate_documents),
