@@ -88,7 +88,7 @@ def _links(nodes: DataFrame, threshold: float, cells: CellSettings, block_rows:
     cores = F.filter("nearest", lambda cell: cell.similarity >= core_cosine)
     memberships = named(cells="nearest.cell", core=F.array_min(cores.cell))
     placed = nodes.join(assign_cells(nodes, threshold, cells), "node")
-    placed = materialize(placed.select("node", "copies", "embedding", *memberships))
+    placed = materialize(placed.select("node", "copies", *memberships))
     among_copies = placed.where(F.col("copies") > 1).select("node", "node", F.col("copies") - 1)
 
     in_cores = placed.where(F.col("core").isNotNull()).select("core", "node", "copies")
@@ -99,7 +99,8 @@ def _links(nodes: DataFrame, threshold: float, cells: CellSettings, block_rows:
 
     label = F.coalesce("core", -1 - F.col("node"))
     members = placed.select("node", *named(group=F.explode("cells"), label=label, weight=F.lit(1)))
-    within_cells = open_tiles(members, placed.drop("core"), block_rows).applyInArrow(
+    items = nodes.select("node", "embedding").join(placed.drop("core"), "node")
+    within_cells = open_tiles(members, items, block_rows).applyInArrow(
         lambda tile: _tile_links(tile, threshold), "node long, parent long, links long"
     )
     return within_cells.union(within_cores).union(among_copies)

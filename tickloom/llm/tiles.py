@@ -37,10 +37,11 @@ def open_tiles(members: DataFrame, items: DataFrame, block_weight: int) -> Group
     """
     weight, usual_weight = F.col("weight"), F.col("usual_weight")
     open_weight, small_weight = weight - usual_weight, block_weight * _SMALL_BLOCK
-    is_split = weight > small_weight
+    # Setting a light label apart would save little, and send all the others to one more tile.
+    is_apart = usual_weight > small_weight
     usual_block = F.greatest(F.least(open_weight, F.lit(block_weight)), F.lit(small_weight))
-    open_blocks = F.when(is_split, F.ceil(open_weight / block_weight)).otherwise(1)
-    usual_blocks = F.when(is_split, F.ceil(usual_weight / usual_block)).otherwise(0)
+    open_blocks = F.ceil(F.when(is_apart, open_weight).otherwise(weight) / block_weight)
+    usual_blocks = F.when(is_apart, F.ceil(usual_weight / usual_block)).otherwise(0)
     layouts = (
         members.groupBy("group", "label")
         .agg(F.sum("weight").alias("weight"))
