@@ -4,6 +4,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
+from threading import Event
 
 import pytest
 
@@ -163,6 +164,16 @@ def test_a_starting_backlog_gives_all_its_bars_under_any_batch_size(spark, home,
         assert len(service.topic.log.folder.loads()) == service.table.read().count() == 4
 
 
+def test_a_stop_during_the_backlog_builds_no_bars_from_a_part_of_it(service, frames, inputs):
+    frames.send(trade_frame("A", 0, 100))
+    interrupted = Event()
+    interrupted.set()
+    service.serve(inputs, interrupted)
+    assert service.table.read().isEmpty()
+    service.catch_up(inputs)
+    assert_same_rows(stored(service), [("A", 1.0, False, "Alpha")])
+
+
 def test_text_frames_get_unique_offsets_in_line_order(service, inputs, tmp_path):
     lines, prices = tmp_path / "lines", []
     lines.mkdir()

@@ -21,6 +21,7 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+POLL_SECONDS = 1
 
 BatchWriter = Callable[[DataFrame, str], bool | None]
 
@@ -46,11 +47,13 @@ class StreamJob:
         """Run until stopped, starting a batch at most this often."""
         return self._start(processingTime=interval(every))
 
-    def drain(self) -> StreamingQuery:
+    def drain(self, is_stopped: Callable[[], bool] = lambda: False) -> StreamingQuery:
         """Process the input that is there now, evict what it closes, and return the ended query."""
         query = self._start(availableNow=True)
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(POLL_SECONDS):
+                if is_stopped():
+                    break
         finally:
             query.stop()
         return query

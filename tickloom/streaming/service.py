@@ -1,6 +1,7 @@
 """The whole chain as one service: frames to topic, topic to bar table."""
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
@@ -36,15 +37,13 @@ from tickloom.sources.topics import (
     captured_topic,
 )
 from tickloom.streaming.bars import LATENESS, bar_job
-from tickloom.streaming.job import Runs, StreamJob
+from tickloom.streaming.job import POLL_SECONDS, Runs, StreamJob
 from tickloom.streaming.producer import producer_job
 from tickloom.streaming.progress import BatchLog, BatchWatcher
 
 METADATA_FOLDER = "metadata"
 TABLES_FOLDER = "tables"
 
-_POLL_SECONDS = 1
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -117,15 +116,20 @@ class BarService:
             return KafkaTopic(self._spark, settings.kafka_brokers, settings.topic)
         return FolderTopic(self.home / "topics", settings.topic, settings.partitions)
 
-    def start(self, inputs: Inputs) -> list[StreamingQuery]:
+    def start(
+        self, inputs: Inputs, is_stopped: Callable[[], bool] = lambda: False
+    ) -> list[StreamingQuery]:
         """Start the producer, if there are frames, and then the aggregator, where each stopped.
 
         The frames that have landed are all published first. The aggregator then meets them in one
-        batch, so none is late merely because of the order of their files.
+        batch, so none is late merely because of the order of their files. If a stop is asked for
+        meanwhile, nothing is started.
         """
         *producers, aggregator = self._jobs(inputs)
         for producer in producers:
-            producer.drain()
+            producer.drain(is_stopped)
+        if is_stopped():
+            return []
         return [job.start(self.settings.batch_interval) for job in (*producers, aggregator)]
 
     def catch_up(self, inputs: Inputs) -> None:
@@ -138,10 +142,15 @@ class BarService:
         interrupted = interrupted or Event()
         launch = self._launches / unique_name()
         launch.make_folder()
+
+        def is_stopped() -> bool:
+            return interrupted.is_set() or (launch / "stop").exists()
+
         try:
-            queries = self.start(inputs)
+            if not (queries := self.start(inputs, is_stopped)):
+                return
             watcher = BatchWatcher(queries[-1])
-            while not (interrupted.wait(_POLL_SECONDS) or (launch / "stop").exists()):
+            while not (interrupted.wait(POLL_SECONDS) or is_stopped()):
                 self._record_late_drops(watcher)
                 if ended := [query for query in queries if not query.isActive]:
                     ended[0].awaitTermination()
@@ -169,7 +178,7 @@ class BarService:
         while silent := [launch for launch in running if not (launch / "stopped").exists()]:
             if time.monotonic() >= deadline:
                 raise TimeoutError(f"no answer from {silent}; if they are dead, ask again")
-            time.sleep(_POLL_SECONDS)
+            time.sleep(POLL_SECONDS)
 
     def forget_progress(self, skip_backlog: bool = False) -> None:
         """Have the aggregator start without state, at the topic's oldest or newest message.
