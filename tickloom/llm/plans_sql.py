@@ -15,53 +15,57 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_diges
 FROM payloads
 """
 
-BENCHMARK_CONTAMINATION = rf"""
-WITH docs AS (
-    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM documents),
-items AS (
-    SELECT item_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words,
-           least(len(words), 13) AS width
-    FROM benchmark),
-windows AS (
-    SELECT item_id,
-           unnest([words[i : i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
-    FROM items WHERE width > 0),
-runs AS (
-    SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS start,
-           unnest([words[i : i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
-    FROM docs, (SELECT DISTINCT width FROM items WHERE width > 0)),
+
+def _words(table: str, key: str, pattern: str) -> str:
+    """A row for each word of each text, with its place and the text's number of words."""
+    return f"""(
+    SELECT {key}, len(words) AS size, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM (SELECT {key}, regexp_extract_all({_LOWERED}, '{pattern}') AS words FROM {table}))"""
+
+
+_ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
+BENCHMARK_CONTAMINATION = f"""
+WITH docs AS MATERIALIZED {_words("documents", "doc_id", _ALPHANUMERIC)},
+items AS {_words("benchmark", "item_id", _ALPHANUMERIC)},
+equal_words AS (
+    SELECT doc_id, item_id, least(items.size, 13) AS width, docs.place,
+           docs.place - items.place AS shift,
+           docs.place - row_number() OVER (
+               PARTITION BY doc_id, item_id, shift ORDER BY docs.place) AS run
+    FROM docs JOIN items USING (word)),
 hits AS (
     SELECT doc_id, count(DISTINCT place) AS hit, count(DISTINCT item_id) AS items,
            array_to_string(list_sort(list(DISTINCT item_id::VARCHAR)), ',') AS listed
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS place
-          FROM runs JOIN windows USING (run))
+    FROM (FROM equal_words
+          QUALIFY count(*) OVER (PARTITION BY doc_id, item_id, shift, run) >= width)
     GROUP BY doc_id)
-SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(items, 0) AS n_items,
-       sha256(coalesce(listed, '')) AS items_sha256,
+SELECT doc_id, coalesce(size, 0) AS n_words, coalesce(hit, 0) AS n_hit,
+       coalesce(items, 0) AS n_items, sha256(coalesce(listed, '')) AS items_sha256,
        n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
-FROM docs LEFT JOIN hits USING (doc_id)
+FROM documents
+LEFT JOIN (SELECT DISTINCT doc_id, size FROM docs) USING (doc_id) LEFT JOIN hits USING (doc_id)
 """
 
-NEAR_DUPLICATE_DOCUMENTS = rf"""
-WITH RECURSIVE sets AS (
-    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words,
-           if(len(words) < 2, words,
-              list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])
-           ) AS held
-    FROM documents),
-shingles AS (SELECT doc_id, len(held) AS size, unnest(held) AS shingle FROM sets),
-links AS (
+NEAR_DUPLICATE_DOCUMENTS = f"""
+WITH RECURSIVE shingles AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS held
+    FROM (
+        SELECT DISTINCT doc_id, if(size = 1, word, word || ' ' || lead(word) OVER w) AS shingle
+        FROM {_words("documents", "doc_id", r"[^\x20\x09-\x0D]+")}
+        WINDOW w AS (PARTITION BY doc_id ORDER BY place) QUALIFY shingle IS NOT NULL)),
+links AS MATERIALIZED (
     SELECT a.doc_id AS one, b.doc_id AS other
     FROM shingles a JOIN shingles b USING (shingle)
-    GROUP BY a.doc_id, b.doc_id, a.size, b.size
-    HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+    GROUP BY a.doc_id, b.doc_id, a.held, b.held
+    HAVING 100 * count(*) >= 80 * (a.held + b.held - count(*))),
 reach AS (
-    SELECT doc_id, doc_id AS reached FROM sets
+    SELECT doc_id, doc_id AS reached FROM documents
     UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)
-SELECT doc_id, len(held) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets
-JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)
+SELECT doc_id, coalesce(held, 0) AS n_shingles, min(reached) AS component_id,
+       doc_id = component_id AS kept
+FROM reach LEFT JOIN (SELECT DISTINCT doc_id, held FROM shingles) USING (doc_id)
+GROUP BY doc_id, held
 """
 
 NEAR_DUPLICATE_EMBEDDINGS = """
