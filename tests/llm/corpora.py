@@ -18,6 +18,7 @@ SYLLABLES = {
 CLASHING = (
     "doc key row node group label content words position start end size count spans kept data"
     " component_id n_words n_tokens score found host path payload record_id offset length cell"
+    " passes _slot _set_bits"
 ).split()
 
 

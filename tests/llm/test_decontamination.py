@@ -73,7 +73,7 @@ def test_a_lower_containment_finds_edited_windows(spark):
         assert_like_brute_force(spark, list(enumerate(texts)), items, 0.4)
 
 
-def test_only_contaminated_rows_are_dropped(spark):
+def test_only_contaminated_rows_are_dropped(spark, either_size):
     rows = [(1, "a leak"), (1, "clean"), (None, "the leak"), (None, None), (2, "")]
     docs = documents(spark, rows)
     kept = drop_contaminated(docs, table(spark, ITEM, [(0, "leak")]))

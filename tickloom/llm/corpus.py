@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import named
+from tickloom.llm.bloom import screen
 from tickloom.operators.joins import fits_broadcast
 from tickloom.sources.datasets import dataset_uri
 
@@ -25,9 +26,21 @@ def boxed(docs: DataFrame, **keys: Column) -> DataFrame:
 def join_texts(texts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join to a stored table with one row per wanted text.
 
-    While the wanted keys fit a broadcast, the other texts are dropped before the shuffle.
+    A Bloom filter of bounded size drops the other texts before the shuffle.
     """
-    keys = wanted.select(*on)
-    if fits_broadcast(keys):
-        texts = texts.join(F.broadcast(keys), list(on), "left_semi")
-    return texts.join(wanted, list(on))
+    screened = screen(texts, wanted, F.xxhash64(*on))
+    return screened.where("passes").drop("passes").join(wanted, list(on))
+
+
+def join_findings(docs: DataFrame, findings: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Left or left anti join to a stored table of findings about some of the documents.
+
+    Findings that fit a broadcast go to the documents. Beyond that, the documents are read twice, so
+    that only those which a Bloom filter cannot rule out are shuffled.
+    """
+    if fits_broadcast(findings):
+        return docs.join(F.broadcast(findings), list(on), how)
+    screened = screen(docs, findings, F.xxhash64(*on))
+    joined = screened.where("passes").join(findings, list(on), how)
+    untouched = screened.where(~F.col("passes"))
+    return joined.unionByName(untouched, allowMissingColumns=True).drop("passes")

@@ -12,25 +12,21 @@ rarity order and the candidates, which are then compared with their windows word
 """
 
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import named
-from tickloom.llm.corpus import boxed
+from tickloom.llm.bloom import screen
+from tickloom.llm.corpus import boxed, join_findings
 from tickloom.llm.text import covered, merge_spans, positions, shingle_hash, words_of
-from tickloom.operators.joins import broadcast_if_small, join_lookup, join_stored
+from tickloom.operators.joins import join_lookup, join_stored
 from tickloom.sources.storage import materialize, materialize_result
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
 HIT_SHARE = 0.05
 
-# The Bloom filter has at most this many 64-bit slots, however large the benchmark is.
-_FILTER_SLOTS = 2**21
-_FILTER_BITS_PER_SHINGLE = 4
-
 
 def find_contamination(
     docs: DataFrame,
@@ -89,7 +85,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **settings: float) -> D
     keyed = boxed(docs, doc_id=F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
     findings = find_contamination(keyed.select("doc_id", "doc.text"), items, **settings)
     unwanted = findings.where("contaminated").select("doc_id")
-    return keyed.join(broadcast_if_small(unwanted), "doc_id", "left_anti").select("doc.*")
+    return join_findings(keyed, unwanted, ["doc_id"], "left_anti").select("doc.*")
 
 
 def _windows(items: DataFrame, window_words: int) -> DataFrame:
@@ -122,21 +118,19 @@ def _scan(docs: DataFrame, shingles: DataFrame, window_words: int, shingle_words
     # At most ``shingle_words`` values: only items that are shorter than a shingle add any.
     sizes = [row.size for row in shingles.select("size").distinct().collect()] or [shingle_words]
     shingle, position, size = F.col("shingle"), F.col("position"), F.col("size")
-    slot, bits = _filter_slot(shingle).alias("slot"), _filter_bits(shingle)
-    bloom_filter = shingles.groupBy(slot).agg(F.bit_or(bits).alias("set_bits"))
+    places = (
+        docs.select("doc_id", *named(row=F.monotonically_increasing_id(), words=words_of("text")))
+        .withColumn("position", F.explode(positions(F.size("words"))))
+        .withColumn("size", F.explode(F.lit(sizes)))
+        .withColumn("shingle", shingle_hash("words", position, shingle_words, size))
+    )
 
     reach = F.when(size == shingle_words, window_words - shingle_words).otherwise(0)
     context_start = F.greatest(position - reach, F.lit(0))
     context = F.slice("words", context_start + 1, position + size + reach - context_start)
-    passes = F.col("set_bits").bitwiseAND(bits) == bits
-    is_first = (position == 0) & (size == sizes[0])
+    is_first, passes = (position == 0) & (size == sizes[0]), F.col("passes")
     return (
-        docs.select("doc_id", *named(row=F.monotonically_increasing_id(), words=words_of("text")))
-        .withColumn("position", F.explode(positions(F.size("words"))))
-        .withColumn("size", F.explode(F.lit(sizes)))
-        .withColumn("shingle", shingle_hash("words", position, shingle_words, size))
-        .select("*", slot)
-        .join(F.broadcast(bloom_filter), "slot", "left")
+        screen(places, shingles, shingle)
         .where(is_first | passes)
         .select(
             "row",
@@ -153,19 +147,6 @@ def _scan(docs: DataFrame, shingles: DataFrame, window_words: int, shingle_words
     )
 
 
-def _filter_slot(shingle: Column) -> Column:
-    return F.shiftrightunsigned(shingle, 32).bitwiseAND(_FILTER_SLOTS - 1)
-
-
-def _filter_bits(shingle: Column) -> Column:
-    places = (
-        F.shiftrightunsigned(shingle, 6 * i).bitwiseAND(63).cast("int")
-        for i in range(_FILTER_BITS_PER_SHINGLE)
-    )
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    return reduce(lambda one, other: one.bitwiseOR(other), bits)
-
-
 def _prefixes(shingles: DataFrame, postings: DataFrame) -> DataFrame:
     """Each window's rarest shingles, except those that the corpus lacks and so cannot join."""
     frequencies = postings.groupBy("shingle").agg(F.count("*").alias("frequency"))

@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import named, record
 from tickloom.llm.arrays import bytes_of
-from tickloom.llm.corpus import boxed, join_texts
+from tickloom.llm.corpus import boxed, join_findings, join_texts
 from tickloom.llm.crowds import thin_out_crowds
 from tickloom.llm.hyperminhash import BUCKETS, REGISTER, HyperMinHash
 from tickloom.llm.shingles import shared_shingles, shingle_sets_in_portions
 from tickloom.llm.text import fingerprint, or_empty, positions, utf8
 from tickloom.llm.tiles import linked_components, with_component_ids
-from tickloom.operators.joins import broadcast_if_small, join_lookup
+from tickloom.operators.joins import join_lookup
 from tickloom.sources.storage import materialize, materialize_result
 
 SHINGLE_WORDS = 5
@@ -84,9 +84,9 @@ def drop_near_duplicates(
     doubtful = materialize_result(docs.sparkSession, build)
     keyed = boxed(docs, key=_key(fingerprint(utf8("text"))))
     tied = doubtful.where(F.col("tie").isNotNull()).distinct()
-    winners = keyed.join(broadcast_if_small(tied), "key").groupBy("tie")
+    winners = join_texts(keyed, tied, ["key"]).groupBy("tie")
     return (
-        keyed.join(broadcast_if_small(doubtful.select("key")), "key", "left_anti")
+        join_findings(keyed, doubtful.select("key"), ["key"], "left_anti")
         .select("doc")
         .union(winners.agg(F.min_by("doc", "key.content").alias("doc")).select("doc"))
         .select("doc.*")

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import let, named, record
 from tickloom.llm.arrays import GOLDEN, bytes_of, is_change, mix, portions, unroll
-from tickloom.llm.corpus import boxed, join_texts
+from tickloom.llm.corpus import boxed, join_findings, join_texts
 from tickloom.llm.suffix_sort import MIN_DEPTH, rank_suffixes
 from tickloom.llm.text import merge_spans, positions, utf8
-from tickloom.operators.joins import broadcast_if_small, join_lookup
+from tickloom.operators.joins import join_lookup
 from tickloom.schemas import BOOLEAN, LONG, schema_of
 from tickloom.sources.storage import materialize, materialize_result
 
@@ -111,8 +111,8 @@ def _with_spans(docs: DataFrame, min_bytes: int, bucket_stretches: int) -> DataF
         starts = _repeated_starts(texts, min_bytes, _gram_sizes(min_bytes), bucket_stretches)
         return merge_spans(starts.withColumn("end", F.col("end") + min_bytes - 1), _TEXT)
 
-    spans = broadcast_if_small(materialize_result(docs.sparkSession, build))
-    return keyed.join(spans, _TEXT, "left").withColumn("spans", F.coalesce("spans", F.array()))
+    marked = join_findings(keyed, materialize_result(docs.sparkSession, build), _TEXT, "left")
+    return marked.withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def _text_of(data: Column, start: Column, end: Column) -> Column:
