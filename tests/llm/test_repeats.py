@@ -37,6 +37,23 @@ def assert_like_brute_force(spark, rows: list[tuple], length: int, **options):
     assert_same_rows(found, count_every_string(rows, length))
 
 
+def assert_like_counting_words(spark, rows: list[tuple], length: int, **options):
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    windows = [[text[i : i + length] for i in range(len(text) - length + 1)] for text in texts]
+    counts = Counter(window for own in windows for window in own)
+    expected = []
+    for in_bytes, text, own in zip(count_every_string(rows, 400), texts, windows):
+        is_repeated = np.zeros(len(text), bool)
+        for start, window in enumerate(own):
+            is_repeated[start : start + length] |= counts[window] > 1
+        edges = np.flatnonzero(np.diff(is_repeated, prepend=False, append=False)).tolist()
+        expected.append((*in_bytes, edges[::2], edges[1::2]))
+    found = find_repeats(documents(spark, rows), min_words=length, **options)
+    in_words = "word_spans.start AS first_words", "word_spans.end AS end_words"
+    found = found.selectExpr("doc_id", "n_bytes", "spans.start", "spans.end", "kept", *in_words)
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize("period", range(4, 65))
 def test_the_cover_has_every_difference(period):
     cover = np.flatnonzero(difference_cover(period))
@@ -85,6 +102,36 @@ def test_crowded_buckets_are_divided_without_loss(spark):
         assert_like_brute_force(spark, list(enumerate(texts)), 60, bucket_stretches=2)
 
 
+def test_word_repeats_are_those_of_every_sequence(spark):
+    random = Random(8)
+    base, passage, long = prose(random, 300), prose(random, 51, "east"), prose(random, 40_000)
+    exact, short = (" ".join(random.choices("abcdefgh", k=size)) for size in (51, 50))
+    words, one_word = passage.split(), random.randbytes(250).hex()
+    texts = [
+        prose(random, 60),
+        *(edited(random, base, 5) for _ in range(6)),
+        *(f"< {exact} >", f"[ {exact} ]", f"< {short} >", f"[ {short} ]", f"x{exact}"),
+        *(f"{gap}{gap.join(words)}{gap}" for gap in (" ", "\r\n", " \t\v\f", "\xa0", "\x1f")),
+        *(" ".join(words[:30]), " ".join(words[30:]), passage.upper(), one_word, one_word),
+        *("x " * 51, "y " * 52, "u v w " * 1500),
+        f"{long} {long[250_000:250_700]}",
+        *(None, "", " \n", "short", "short", base, prose(random, 100)),
+    ]
+    assert_like_counting_words(spark, with_odd_ids(texts), 51)
+
+
+def test_crowded_buckets_of_words_are_divided_without_loss(spark):
+    random = Random(9)
+
+    def noise() -> str:
+        return " ".join(random.choices("ab", k=random.randint(0, 51)))
+
+    lines = [prose(random, size) for size in (35, 48, 70)]
+    texts = [f"{noise()}\n{random.choice(lines)}\n\n{noise()}" for _ in range(150)]
+    with temporary_settings(spark, NOTHING_IS_SMALL):
+        assert_like_counting_words(spark, list(enumerate(texts)), 51, bucket_stretches=2)
+
+
 def test_removal_leaves_whole_characters_and_no_empty_documents(spark):
     passage = "x123456789y"
     rows = [(1, f"á{passage}é!"), (2, f"š{passage}è?"), (3, f" {passage}"), (4, None), (5, " ")]
@@ -96,3 +143,7 @@ def test_removal_leaves_whole_characters_and_no_empty_documents(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert find_repeats(documents(spark, [])).isEmpty()
+
+
+def test_no_documents_give_no_word_spans(spark):
+    assert find_repeats(documents(spark, []), min_words=51).select("word_spans").isEmpty()

@@ -32,6 +32,8 @@ URL_RULES = (
 )
 # Words that mark a URL as a likely gambling, pharmacy, adult, piracy or advertising page.
 BAIT_WORDS = "casino poker bets betting pills viagra porn xxx warez ads".split()
+# A passage has over fifty words. If they are short, it has too few bytes to be removed as a repeat.
+MIN_PASSAGE_WORDS = 51
 
 
 def archived_pages(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
@@ -66,14 +68,20 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is a long repeat, and a digest of what is left without these."""
-    return find_repeats(read_corpus(spark, data_dir, "documents")).select(
+    """How much of each document is a long repeat, and a digest of what is left without these.
+
+    The last two columns count its repeated passages of over fifty words, removed or not.
+    """
+    docs = read_corpus(spark, data_dir, "documents")
+    return find_repeats(docs, min_words=MIN_PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         *named(
             n_removed=covered("spans"),
             n_spans=F.size("spans").cast("long"),
             kept_sha256=F.sha2("kept", 256),
+            n_passage_words=covered("word_spans"),
+            n_passages=F.size("word_spans").cast("long"),
         ),
     )
 

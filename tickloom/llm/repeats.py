@@ -11,6 +11,8 @@ multiple. Equal stretches are sorted once, with their number of copies, and a bu
 stretch cannot hold a repeat is not sorted at all. A bucket with very many different stretches,
 such as a common line in ever new surroundings, is divided again by longer grams, in the end by the
 whole string. Nothing is capped or sampled.
+
+Repeated sequences of words are found in the same way, with a word's hash in place of each byte.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -24,10 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import let, named, record
-from tickloom.llm.arrays import GOLDEN, bytes_of, is_change, mix, portions, unroll
+from tickloom.llm.arrays import GOLDEN, is_change, mix, portions, unroll
 from tickloom.llm.corpus import boxed, join_findings, join_texts
 from tickloom.llm.suffix_sort import MIN_DEPTH, rank_suffixes
 from tickloom.llm.text import merge_spans, positions, utf8
+from tickloom.llm.units import BYTES, WORDS, Unit
 from tickloom.operators.joins import join_lookup
 from tickloom.schemas import BOOLEAN, LONG, schema_of
 from tickloom.sources.storage import materialize, materialize_result
@@ -35,7 +38,7 @@ from tickloom.sources.storage import materialize, materialize_result
 MIN_BYTES = 400
 BUCKET_STRETCHES = 512
 
-_SCANNED_BYTES = 2**15
+_SCANNED_SYMBOLS = 2**15
 _BLOCK_BYTES = 2**20
 _STRETCH_SUFFIXES = 1024
 _NARROWING = 16
@@ -51,7 +54,10 @@ _RANGES = schema_of(**dict.fromkeys([*_STRETCH, "start", "end"], LONG))
 
 
 def find_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_stretches: int = BUCKET_STRETCHES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    bucket_stretches: int = BUCKET_STRETCHES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Per row of (doc_id, text): doc_id, n_bytes, spans and the ``kept`` bytes outside them.
 
@@ -59,15 +65,19 @@ def find_repeats(
     ``min_bytes`` which also start somewhere else, in the same or another document. Every occurrence
     counts, overlapping ones too, and no string crosses the end of a document.
 
+    With ``min_words``, ``word_spans`` follows: the same runs for sequences of that many words,
+    counted in words. Any ASCII white space separates words, so a passage is found however short its
+    words are and however it is wrapped. These spans take nothing from ``kept``.
+
     Null is the empty text, and long texts are searched whole. Every row is a document of its own,
     whatever its id, so repeated rows remove each other. Other columns are ignored, and no documents
     give no rows.
     """
     text = utf8("doc.text")
     kept = F.array_join(_pieces_between(text, F.col("spans")), "").cast("binary")
-    return _with_spans(docs.select("doc_id", "text"), min_bytes, bucket_stretches).select(
-        "doc.doc_id", *named(n_bytes=F.octet_length(text).cast("long"), spans="spans", kept=kept)
-    )
+    found = named(n_bytes=F.octet_length(text).cast("long"), spans="spans", kept=kept)
+    marked = _with_spans(docs.select("doc_id", "text"), min_bytes, bucket_stretches, min_words)
+    return marked.select("doc.doc_id", *found, *(["word_spans"] if min_words else []))
 
 
 def remove_repeats(
@@ -101,18 +111,33 @@ def remove_repeats(
     )
 
 
-def _with_spans(docs: DataFrame, min_bytes: int, bucket_stretches: int) -> DataFrame:
+def _with_spans(
+    docs: DataFrame, min_bytes: int, bucket_stretches: int, min_words: int | None = None
+) -> DataFrame:
     if min_bytes < MIN_DEPTH:
         raise ValueError(f"repeats must be at least {MIN_DEPTH} bytes long")
+    if min_words is not None and min_words < 1:
+        raise ValueError("repeats must be at least one word long")
     keyed = boxed(docs, text_id=F.xxhash64("doc_id"), text_hash=F.xxhash64("text"))
     texts = keyed.select(*_TEXT, *named(copies=F.lit(1).cast("long"), data=utf8("doc.text")))
+    stored = partial(materialize_result, docs.sparkSession)
 
-    def build() -> DataFrame:
-        starts = _repeated_starts(texts, min_bytes, _gram_sizes(min_bytes), bucket_stretches)
-        return merge_spans(starts.withColumn("end", F.col("end") + min_bytes - 1), _TEXT)
+    def search(unit: Unit, length: int) -> DataFrame:
+        starts = _repeated_starts(texts, unit, length, _gram_sizes(length), bucket_stretches)
+        return merge_spans(starts.withColumn("end", F.col("end") + length - 1), _TEXT)
 
-    marked = join_findings(keyed, materialize_result(docs.sparkSession, build), _TEXT, "left")
-    return marked.withColumn("spans", F.coalesce("spans", F.array()))
+    def build() -> DataFrame:
+        if min_words is None:
+            return search(BYTES, min_bytes)
+        # Stored one by one, so that the first search's tables are gone before the second starts.
+        in_bytes = stored(partial(search, BYTES, min_bytes))
+        in_words = stored(partial(search, WORDS, min_words))
+        return in_bytes.join(in_words.withColumnRenamed("spans", "word_spans"), _TEXT, "full")
+
+    findings = stored(build)
+    return join_findings(keyed, findings, _TEXT, "left").withColumns(
+        {name: F.coalesce(name, F.array()) for name in findings.drop(*_TEXT).columns}
+    )
 
 
 def _text_of(data: Column, start: Column, end: Column) -> Column:
@@ -131,24 +156,24 @@ def _pieces_between(data: Column, spans: Column) -> Column:
     return let(data, lambda data: F.transform(positions(F.size(spans) + 1), partial(piece, data)))
 
 
-def _gram_sizes(min_bytes: int) -> list[int]:
+def _gram_sizes(length: int) -> list[int]:
     """From about a third of the string up to all of it."""
-    sizes, spare = [], 2 * min_bytes // 3
+    sizes, spare = [], 2 * length // 3
     while spare > 1:
-        sizes.append(min_bytes - spare)
+        sizes.append(length - spare)
         spare //= _NARROWING
-    return [*sizes, min_bytes]
+    return [*sizes, length]
 
 
 def _repeated_starts(
-    texts: DataFrame, min_bytes: int, grams: Sequence[int], bucket_stretches: int
+    texts: DataFrame, unit: Unit, length: int, grams: Sequence[int], bucket_stretches: int
 ) -> DataFrame:
     """Each text's [start, end) ranges of the positions at which a repeated string starts."""
     gram, *longer_grams = grams
-    stretches = materialize(texts.mapInArrow(partial(_cut, min_bytes, gram), _STRETCHES))
+    stretches = materialize(texts.mapInArrow(partial(_cut, unit, length, gram), _STRETCHES))
     candidates = materialize(_candidates(stretches))
     is_crowded = (F.col("variants") > bucket_stretches) & bool(longer_grams)
-    fetched = _fetch(texts, candidates, min_bytes)
+    fetched = _fetch(texts, candidates, unit, length)
     needs_dividing = not candidates.where(is_crowded).isEmpty()
     if needs_dividing:
         fetched = materialize(fetched)
@@ -157,12 +182,12 @@ def _repeated_starts(
         fetched.where(~is_crowded)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_sort_buckets, min_bytes), _RANGES)
+        .mapInArrow(partial(_sort_buckets, unit, length), _RANGES)
     )
     if needs_dividing:
         crowded = fetched.where(is_crowded).select(*_STRETCH, "copies", "data")
         crowded = crowded.withColumnsRenamed(dict(zip(_STRETCH, _TEXT)))
-        within = _repeated_starts(crowded, min_bytes, longer_grams, bucket_stretches)
+        within = _repeated_starts(crowded, unit, length, longer_grams, bucket_stretches)
         ranges = ranges.union(merge_spans(within, _TEXT).select(*_TEXT, F.inline("spans")))
     return join_lookup(stretches, ranges, _STRETCH, F.struct(*_TEXT)).select(
         *_TEXT, *named(start=F.col("first") + F.col("start"), end=F.col("first") + F.col("end"))
@@ -188,7 +213,7 @@ def _candidates(stretches: DataFrame) -> DataFrame:
     return join_lookup(distinct, sizes, ["bucket"], "digest")
 
 
-def _fetch(texts: DataFrame, candidates: DataFrame, min_bytes: int) -> DataFrame:
+def _fetch(texts: DataFrame, candidates: DataFrame, unit: Unit, length: int) -> DataFrame:
     """The candidates with their bytes. Each text is joined once, however many it supplies."""
     kept = [*_STRETCH, "copies", "variants"]
     wanted = candidates.groupBy(*_TEXT).agg(
@@ -196,23 +221,26 @@ def _fetch(texts: DataFrame, candidates: DataFrame, min_bytes: int) -> DataFrame
     )
 
     def cut_out(data: Column, stretch: Column) -> Column:
-        data = F.substring(data, stretch["first"] + 1, stretch["suffixes"] + min_bytes - 1)
+        data = unit.excerpt(data, stretch["first"] + 1, stretch["suffixes"] + length - 1)
         return record(**{name: stretch[name] for name in kept}, data=data)
 
-    pieces = let(F.col("data"), lambda data: F.transform("wanted", partial(cut_out, data)))
+    symbols = unit.split(F.col("data"))
+    pieces = let(symbols, lambda data: F.transform("wanted", partial(cut_out, data)))
     sources = join_texts(texts.drop("copies"), materialize(wanted), _TEXT)
     return sources.dropDuplicates(_TEXT).select(F.inline(pieces))
 
 
-def _cut(min_bytes: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(
+    unit: Unit, length: int, gram: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Divide the suffixes of each text that are long enough into stretches of one bucket."""
     for batch in batches:
         for rows in portions(pc.binary_length(batch["data"]), _BLOCK_BYTES):
-            data, offsets = bytes_of(batch["data"][rows])
-            if len(data) < min_bytes:
+            data, offsets = unit.symbols(batch["data"][rows])
+            if len(data) < length:
                 continue
-            changes, buckets, recurring = _bucket_runs(data, min_bytes, gram)
-            limits = np.maximum(offsets[1:] - min_bytes + 1, offsets[:-1])
+            changes, buckets, recurring = _bucket_runs(data, length, gram)
+            limits = np.maximum(offsets[1:] - length + 1, offsets[:-1])
             cuts = np.union1d(changes, np.concatenate([offsets, limits]))
             run, part = unroll(-(-np.diff(cuts) // _STRETCH_SUFFIXES))
             starts = cuts[run] + part * _STRETCH_SUFFIXES
@@ -221,7 +249,7 @@ def _cut(min_bytes: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterat
             starts, ends, owners = (x[starts < limits[owners]] for x in (starts, ends, owners))
 
             text, run = data.data, np.searchsorted(changes, starts, "right") - 1
-            bounds = zip(starts.tolist(), (ends + min_bytes - 1).tolist())
+            bounds = zip(starts.tolist(), (ends + length - 1).tolist())
             digests = np.fromiter((xxhash.xxh3_64_intdigest(text[a:b]) for a, b in bounds), "u8")
             columns = [
                 *batch[rows].select([*_TEXT, "copies"]).take(owners).columns,
@@ -234,17 +262,17 @@ def _cut(min_bytes: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield pa.record_batch(columns, _STRETCHES.names)
 
 
-def _bucket_runs(data: np.ndarray, min_bytes: int, gram: int) -> list[np.ndarray]:
+def _bucket_runs(data: np.ndarray, length: int, gram: int) -> list[np.ndarray]:
     """The positions at which the bucket changes, the bucket from each on, and recurring buckets.
 
     A bucket recurs if its gram leaves the string and the bucket stays the same. Only then can two
     suffixes of one run be equal.
     """
     found = []
-    for begin in range(0, len(data) - min_bytes + 1, _SCANNED_BYTES):
-        chunk = data[begin : begin + _SCANNED_BYTES + min_bytes].astype(np.uint64)
+    for begin in range(0, len(data) - length + 1, _SCANNED_SYMBOLS):
+        chunk = data[begin : begin + _SCANNED_SYMBOLS + length].astype(np.uint64)
         hashes = _slide((chunk + 1) * GOLDEN, gram, _chain_hashes)
-        least = _slide(hashes, min_bytes - gram + 1, lambda one, other, _: np.minimum(one, other))
+        least = _slide(hashes, length - gram + 1, lambda one, other, _: np.minimum(one, other))
         is_new = is_change(least)
         recurring = least[1:][~is_new[1:] & (hashes[: len(least) - 1] == least[1:])]
         # Chunks overlap by one suffix, which the earlier chunk has reported.
@@ -268,12 +296,15 @@ def _chain_hashes(one: np.ndarray, other: np.ndarray, level: int) -> np.ndarray:
     return one * _MULTIPLIERS[level] + other
 
 
-def _sort_buckets(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_buckets(
+    unit: Unit, length: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for block in _whole_buckets(batches):
-        data, offsets = bytes_of(block["data"])
-        owners, steps = unroll(np.diff(offsets) - min_bytes + 1)
+        data, offsets = unit.symbols(block["data"])
+        owners, steps = unroll(np.diff(offsets) - length + 1)
         buckets = np.cumsum(is_change(block["bucket"].to_numpy())) - 1
-        ranks = rank_suffixes(data, offsets[owners] + steps, buckets[owners], min_bytes)
+        starts, depth = (offsets[owners] + steps) * data.itemsize, length * data.itemsize
+        ranks = rank_suffixes(data.view(np.uint8), starts, buckets[owners], depth)
         is_repeated = np.bincount(ranks, block["copies"].to_numpy()[owners])[ranks] > 1
 
         firsts = np.flatnonzero(is_change(is_repeated) | (steps == 0))
